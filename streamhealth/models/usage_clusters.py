@@ -43,12 +43,12 @@ def cluster_streams(feed: DataFrame, clusters: int = 4) -> DataFrame:
 
 
 def _centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
-    count = profiles.count()
-    if count == 0:
-        return [[0.0] * QUARTERS]
+    some = profiles.select("profile").distinct().take(clusters + 1)
+    if len(some) <= clusters:
+        return sorted(row.profile for row in some) or [[0.0] * QUARTERS]
     # The first centres are drawn per partition, so the layout must follow from the data alone.
     points = (
-        profiles.repartition(count // PROFILES_PER_TASK + 1, "title")
+        profiles.repartition(profiles.count() // PROFILES_PER_TASK + 1, "title")
         .sortWithinPartitions("title")
         .select(array_to_vector("profile").alias("features"))
     )

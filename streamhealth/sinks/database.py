@@ -1,24 +1,34 @@
-"""Tables in a SQL database, reached through Spark's JDBC connector."""
+"""Tables in a SQL database, reached through Spark's JDBC connector.
 
-from collections.abc import Mapping
+Spark commits each task's rows on their own. A failed job would leave some behind, and a task lost
+just after its commit would insert its rows twice. So rows go to a staging table first. Only when
+that holds exactly as many as the job produced does one statement copy them to their table.
+"""
+
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, SparkSession
 
 from streamhealth import scratch
+from streamhealth.frames import small_frame
+
+STAGING_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection that the caller describes.
+    """A JDBC connection that the caller describes. Its user must be able to create tables.
 
     Attributes:
         url: the JDBC URL. The database's connector jar must be on Spark's class path.
         properties: user, password and any further options of Spark's JDBC source.
-        connections: how many tasks may write to one table at once.
+        connections: how many tasks may use one table at once.
         batch_size: rows per insert statement.
     """
 
@@ -36,18 +46,21 @@ class Database:
         return cls(f"jdbc:derby:{folder.path};create=true")
 
     def append(self, table: str, rows: DataFrame) -> int:
-        """Add rows to a table, creating it if need be. Returns how many were written.
+        """Add all of the rows to a table, or none and raise. Returns how many were written.
 
-        Each task writes in one transaction, so a failed task leaves nothing behind, and errors
-        are raised. A task that is lost just after its commit writes its rows again.
+        The table is created if need be, and keeps the rows it has. The frame is counted before it
+        is written, so cache one that is costly to compute.
         """
-        # Spark would declare columns NOT NULL wherever this frame happens to have no nulls.
-        nullable = StructType([StructField(column.name, column.dataType) for column in rows.schema])
-        options = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections)}
-        written = Observation()
-        counted = rows.to(nullable).observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.jdbc(self.url, table, "append", {**options, **self.properties})
-        return written.get["rows"]
+        spark = rows.sparkSession
+        # An empty frame with the same columns, all nullable, creates the table or checks it.
+        self._write(table, small_frame(spark, [], ", ".join(map(" ".join, rows.dtypes))))
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            with self._staging_table(spark) as staging:
+                self._write(staging, rows)
+                if self._publish(spark, staging, table, rows.columns, expected):
+                    return expected
+        raise RuntimeError(f"tasks kept repeating their rows, so nothing was added to {table}")
 
     def read_facts(self, spark: SparkSession, table: str) -> DataFrame:
         """A fact table, read over several connections that share the hours of the day."""
@@ -59,5 +72,46 @@ class Database:
             upperBound=24,
             numPartitions=self.connections,
             # Some databases can't compare the large-text columns that Spark creates for strings.
-            properties={"pushDownPredicate": "false", **self.properties},
+            properties={"pushDownPredicate": "false", "fetchsize": "10000", **self.properties},
         )
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        options = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections)}
+        rows.write.jdbc(self.url, table, "append", {**options, **self.properties})
+
+    def _publish(
+        self, spark: SparkSession, staging: str, table: str, columns: Sequence[str], expected: int
+    ) -> bool:
+        """Copy the staged rows in one transaction, and keep them if they are as many as expected."""
+        with self._connection(spark) as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            names = ", ".join(f"{quote}{column}{quote}" for column in columns)
+            connection.setAutoCommit(False)
+            try:
+                copy = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
+                if connection.createStatement().executeUpdate(copy) != expected:
+                    return False
+                connection.commit()
+                return True
+            finally:
+                connection.rollback()
+
+    @contextmanager
+    def _staging_table(self, spark: SparkSession) -> Iterator[str]:
+        name = f"STAGING_{uuid.uuid4().hex[:20].upper()}"
+        try:
+            yield name
+        finally:
+            # A write that failed early made no table, and its error is the one to report.
+            with suppress(Py4JJavaError), self._connection(spark) as connection:
+                connection.createStatement().executeUpdate(f"DROP TABLE {name}")
+
+    @contextmanager
+    def _connection(self, spark: SparkSession) -> Iterator[JavaObject]:
+        settings = spark._jvm.java.util.Properties()
+        settings.putAll(dict(self.properties))
+        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            yield connection
+        finally:
+            connection.close()

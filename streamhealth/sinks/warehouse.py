@@ -266,5 +266,5 @@ def _partition_clause(partition: str) -> str:
 def _in_partitions(partitions: list[str]) -> Column:
     if _WHOLE_TABLE in partitions:
         return F.lit(True)
-    column = partitions[0].partition("=")[0]
-    return F.col(column).isin([partition.partition("=")[2] for partition in partitions])
+    column = F.col(partitions[0].partition("=")[0])
+    return column.isNotNull() & column.isin([partition.partition("=")[2] for partition in partitions])

@@ -26,7 +26,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_rows(data_dir: str, statement: str) -> pa.Table:
-    return connect(data_dir).execute(statement).to_arrow_table()
+    with connect(data_dir) as connection:
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
