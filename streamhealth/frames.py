@@ -26,6 +26,14 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
+def sort_prefix(keys: Sequence[str]) -> Column:
+    """A hash to put before text keys that Spark sorts by, in a window or an aggregate of structs.
+
+    The groups stay the same, but comparing two numbers settles nearly every step of the sort.
+    """
+    return F.xxhash64(*keys).alias("sort_prefix")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 

@@ -11,6 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from streamhealth.functions.text import ascii_slice
+
 BUCKET_MINUTES = 15
 BUCKETS_PER_HOUR = 60 // BUCKET_MINUTES
 BUCKETS_PER_DAY = 24 * BUCKETS_PER_HOUR
@@ -19,19 +21,10 @@ MS_PER_MINUTE = 60_000
 
 TIME_KEYS = ("date_key", "hour_key", "minute_key")
 
-# The patterns know the calendar, so one match decides validity. Catalyst copies a derived column
-# into any filter on it; with a separate test, a row isn't parsed once to filter and again to use.
-_DAY_OF_EVERY_YEAR = (
-    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])"
-    r"|(?:0[13-9]|1[0-2])-(?:29|30)"
-    r"|(?:0[13578]|1[02])-31"
-)
-_MULTIPLE_OF_FOUR = r"(?:0[48]|[2468][048]|[13579][26])"
-_LEAP_DAY = rf"(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)-02-29"
-_DATE = rf"(?:(?!0000)\d\d\d\d-(?:{_DAY_OF_EVERY_YEAR})|{_LEAP_DAY})"
+# The shapes of the two feeds' time texts. The cast finds impossible dates, except for the year 0.
+_DATE = r"(?!0000)\d\d\d\d-[01]\d-[0-3]\d"
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-
-_UTC_TIME = rf"\A{_DATE}[ T]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d{{1,9}})?(?: UTC|Z)\z"
+_UTC_TIME = rf"\A{_DATE}[ T]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d{{1,9}}+)?+(?: UTC|Z)\z"
 _READABLE_MINUTE = rf"(?s)\A{_DATE}.{_HOUR_AND_MINUTE}"
 
 
@@ -39,21 +32,37 @@ def is_utc_time(text: Column) -> Column:
     """Whether the whole text is a real time like ``2020-03-01 00:05:00.000 UTC``.
 
     ``T`` may stand for the first space, ``Z`` for `` UTC``, and the fraction has up to nine
-    digits. Padding and offsets are invalid. Null gives null.
+    digits. Padding and offsets are invalid. Filtering on this is cheaper than filtering on a
+    decoded time, which Catalyst would decode once for the filter and again for its use.
     """
-    return text.rlike(_UTC_TIME)
+    return text.rlike(_UTC_TIME) & _date_in(text).isNotNull()
 
 
 def has_readable_minute(text: Column) -> Column:
     """Whether characters 1-10 are a real date and 12-16 a real ``HH:mm``, whatever follows."""
-    return text.rlike(_READABLE_MINUTE)
+    return text.rlike(_READABLE_MINUTE) & _date_in(text).isNotNull()
+
+
+def utc_minute_in(text: Column) -> Column:
+    """The minute in a text that has passed :func:`is_utc_time`."""
+    return _minute(_date_in(text), ascii_slice(text, 12, 2), ascii_slice(text, 15, 2))
+
+
+def readable_minute_in(text: Column) -> Column:
+    """The minute in a text that has passed :func:`has_readable_minute`.
 
+    The character after the date may be any, so the time's place in bytes isn't known.
+    """
+    return _minute(_date_in(text), F.substring(text, 12, 2), F.substring(text, 15, 2))
+
+
+def _date_in(text: Column) -> Column:
+    return ascii_slice(text, 1, 10).try_cast("date")
 
-def minute_in(text: Column) -> Column:
-    """The minute in a text that has passed one of the two tests above."""
-    day = F.unix_date(F.substring(text, 1, 10).try_cast("date")).cast("long")
-    hour = F.substring(text, 12, 2).try_cast("int")
-    return day * MINUTES_PER_DAY + hour * 60 + F.substring(text, 15, 2).try_cast("int")
+
+def _minute(day: Column, hour: Column, minute: Column) -> Column:
+    midnight = F.unix_date(day).cast("long") * MINUTES_PER_DAY
+    return midnight + hour.try_cast("int") * 60 + minute.try_cast("int")
 
 
 def epoch_ms_in(text: Column) -> Column:
@@ -63,22 +72,27 @@ def epoch_ms_in(text: Column) -> Column:
 
 def utc_minute(text: Column) -> Column:
     """The minute of a valid UTC time, else null."""
-    return F.when(is_utc_time(text), minute_in(text))
+    return F.when(text.rlike(_UTC_TIME), utc_minute_in(text))
 
 
 def readable_minute(text: Column) -> Column:
     """The minute that the text starts with, taken as UTC even if an offset follows, else null."""
-    return F.when(has_readable_minute(text), minute_in(text))
+    return F.when(text.rlike(_READABLE_MINUTE), readable_minute_in(text))
 
 
 def minute_of(timestamp: Column) -> Column:
     """The minute of a ``timestamp_ntz``."""
-    day = F.unix_date(timestamp.cast("date")).cast("long")
-    return day * MINUTES_PER_DAY + F.hour(timestamp) * 60 + F.minute(timestamp)
+    return _minute(timestamp.cast("date"), F.hour(timestamp), F.minute(timestamp))
+
+
+def epoch_us_of(timestamp: Column) -> Column:
+    """Microseconds since 1970 of a ``timestamp_ntz`` that means UTC."""
+    within_minute = F.extract(F.lit("SECONDS"), timestamp) * 1_000_000
+    return minute_of(timestamp) * (MS_PER_MINUTE * 1000) + within_minute.cast("long")
 
 
 def periods(count: Column, length: int) -> Column:
-    """``count`` divided by ``length`` and floored, so times before 1970 fall in the right period."""
+    """``count`` divided by ``length``, floored so that times before 1970 fall right too."""
     return F.floor(count / length)
 
 
@@ -149,5 +163,5 @@ def time_keys(minute: Column, width: int = BUCKET_MINUTES) -> dict[str, Column]:
 
 def utc_offset_seconds(minute: Column, zone: str) -> Column:
     """How far the named zone's clock is ahead of UTC at a UTC minute."""
-    utc = minute_start(minute)
-    return (F.convert_timezone(F.lit("UTC"), F.lit(zone), utc) - utc).cast("long")
+    seconds = minute * 60
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), zone)) - seconds

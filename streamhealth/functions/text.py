@@ -13,6 +13,15 @@ _DECIMAL_NUMBER = r"\A[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?\z"
 _NAME_DATE = r"(?=([0-9]{4}_[0-9]{2}_[0-9]{2})_)"
 
 
+def ascii_slice(text: Column, start: int, length: int) -> Column:
+    """``substring`` by bytes, for parts that must be ASCII. It needn't walk over the characters."""
+    return F.substring(text.cast("binary"), start, length).cast("string")
+
+
+def is_decimal_number(text: Column) -> Column:
+    return text.rlike(_DECIMAL_NUMBER)
+
+
 def whole_number(text: Column) -> Column:
     """An optional sign and ASCII digits that fit 64 bits, as a long; else null."""
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long"))
@@ -20,17 +29,17 @@ def whole_number(text: Column) -> Column:
 
 def decimal_number(text: Column) -> Column:
     """Digits with an optional sign, fraction and exponent, as a double; else null."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(is_decimal_number(text), text.try_cast("double"))
 
 
 def is_stream_title(title: Column) -> Column:
     """Whether a title has room for a name before its id. A bare id or null is no stream title."""
-    return F.coalesce(F.length(title) > STREAM_ID_LENGTH, F.lit(False))
+    return title.isNotNull() & (F.substring(title, STREAM_ID_LENGTH + 1, 1) != "")
 
 
 def title_id(title: Column) -> Column:
     """The stream id in a title's last 19 characters, or null if they aren't a whole number."""
-    return whole_number(F.substring(title, -STREAM_ID_LENGTH, STREAM_ID_LENGTH))
+    return whole_number(ascii_slice(title, -STREAM_ID_LENGTH, STREAM_ID_LENGTH))
 
 
 def name_dates(name: Column) -> Column:

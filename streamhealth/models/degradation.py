@@ -18,7 +18,7 @@ from streamhealth.operators.series import host_buckets
 from streamhealth.scratch import materialize
 
 REGULARIZATION = 0.01
-MAX_ITERATIONS = 25
+TOLERANCE = 1e-4
 
 
 def predict_degradation(feed: DataFrame, from_date: date) -> DataFrame:
@@ -72,7 +72,7 @@ def _fit(training: DataFrame) -> Column:
         array_to_vector("features").alias("features"),
         F.col("next_degraded").cast("double").alias("label"),
     )
-    model = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS).fit(labelled)
+    model = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE).fit(labelled)
     weights = enumerate(model.coefficients.toArray().tolist())
     score = sum((F.col("features")[at] * weight for at, weight in weights), F.lit(model.intercept))
     return 1 / (1 + F.exp(-score))

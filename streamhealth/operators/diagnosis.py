@@ -38,7 +38,7 @@ def root_causes(feed: DataFrame, max_picks: int = 5) -> DataFrame:
         if pick_number == max_picks or best.isEmpty():
             break
         own_value = F.array(*SUSPECT_DIMENSIONS)[F.col("dimension")]
-        cells = materialize(
+        cells = (
             cells.join(best.drop(*COUNTS), _HOUR_KEYS)
             .where(~own_value.eqNullSafe(F.col("value")))
             .drop("dimension", "value")

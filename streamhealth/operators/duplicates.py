@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.frames import join_null_safe, union_all
+from streamhealth.frames import join_null_safe, sort_prefix, union_all
 from streamhealth.scratch import materialize
 
 MEASUREMENT_KEYS = (
@@ -23,7 +23,7 @@ def newest_measurements(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     newest = F.max(F.struct("arrived_at", "delivery_id", "total_count", "error_count"))
     return (
         feed.join(deliveries.select("delivery_id", "arrived_at"), "delivery_id", "left")
-        .groupBy(*MEASUREMENT_KEYS)
+        .groupBy(sort_prefix(MEASUREMENT_KEYS), *MEASUREMENT_KEYS)
         .agg(newest.alias("newest"), F.count("*").alias("copies"))
         .select(
             *MEASUREMENT_KEYS,

@@ -60,7 +60,7 @@ def bucket_counters(feed: DataFrame, width: int, by: tuple[str, ...]) -> DataFra
     text = F.col("time_text")
     return (
         feed.where(is_stream_title(F.col("title")) & clock.is_utc_time(text))
-        .withColumn("minute", clock.minute_in(text))
+        .withColumn("minute", clock.utc_minute_in(text))
         .withColumn("minute", F.col("minute") - F.pmod("minute", 60) % width)
         .groupBy(*by, "minute")
         .agg(F.count("*").alias("row_count"), *sums(*COUNTS))

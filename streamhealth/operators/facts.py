@@ -49,6 +49,11 @@ class FactModel(ABC):
     fact_columns: tuple[str, ...]
     table_columns: tuple[str, ...]
 
+    @property
+    def detail_columns(self) -> tuple[str, ...]:
+        shared = (column for column in self.fact_columns if column != self.metric)
+        return *shared, self.detail_metric, "time_text"
+
     @abstractmethod
     def keyed(self, rows: DataFrame) -> DataFrame:
         """Add ``bucket``, null if the time can't be read, and the dimensions and measures."""
@@ -121,10 +126,8 @@ class FactModel(ABC):
     def judge_rows(self, rows: DataFrame, by: Sequence[str] = PER_COMPONENT) -> DataFrame:
         """One detail record per row in scope, with the exporter's own rate and time text."""
         keyed = self.keyed(rows).where(self.in_scope()).select("*", *_time_keys())
-        columns = [column for column in self.fact_columns if column != self.metric]
-        return self._judged(keyed, self.detail_metric, self._metric_of_row()).select(
-            *by, *columns, self.detail_metric, "time_text", "reject_reason"
-        )
+        judged = self._judged(keyed, self.detail_metric, self._metric_of_row())
+        return judged.select(*by, *self.detail_columns, "reject_reason")
 
     def merge_facts(self, facts: DataFrame, by: Sequence[str], *more: Column) -> DataFrame:
         """Add up the facts that share a bucket and dimensions; ``more`` are further aggregates."""
@@ -148,7 +151,7 @@ class FactModel(ABC):
     def _judged(self, records: DataFrame, metric: str, value: Column) -> DataFrame:
         first_count, second_count = map(F.col, self.counts)
         reason = (
-            F.when(F.col("date_key").isNull(), "bad_time")
+            F.when(F.col("hour_key").isNull(), "bad_time")
             .when(F.col("stream_id").isNull(), "bad_stream_id")
             .when(first_count.isNull() | second_count.isNull(), "null_count")
             .when(F.col(metric).isNull(), "null_rate")

@@ -1,5 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -11,28 +12,30 @@ from streamhealth.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``-``b`` with its ``group``, one of the group's nodes.
 
-    In every pass each node merges into the node with the smallest hash among itself and its
-    neighbours. That shrinks the graph by a constant factor, so even a long chain takes only a
-    logarithmic number of passes. Neighbours are never gathered, so hubs are harmless.
+    In every pass each node picks the node with the smallest hash among itself and its neighbours,
+    and merges into that node's own pick. That shrinks the graph by a constant factor, so even a
+    long chain takes only a logarithmic number of passes. Neighbours are never gathered, so hubs
+    are harmless.
 
     A node that is linked only to itself is left out.
     """
     edges = materialize(_simplified(edges))
     merges = []
     for seed in count():
-        merges.append(materialize(_merge_targets(edges, seed)))
+        picks = materialize(_picks(edges, seed))
+        merges.append(_followed(picks, picks))
         edges = materialize(_contracted(edges, merges[-1]))
         if edges.isEmpty():
             break
-
     # Composing from the last, smallest pass backwards joins each pass's nodes only once.
-    groups = merges.pop()
-    for merge in reversed(merges):
-        later = groups.select(F.col("node").alias("group"), F.col("group").alias("final"))
-        groups = merge.join(later, "group", "left").select(
-            "node", F.coalesce("final", "group").alias("group")
-        )
-    return groups
+    return reduce(lambda later, earlier: _followed(earlier, later), reversed(merges))
+
+
+def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each node's group after one merge and then another."""
+    onward = second.select(F.col("node").alias("group"), F.col("group").alias("next"))
+    followed = first.join(onward, "group", "left")
+    return followed.select("node", F.coalesce("next", "group").alias("group"))
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -40,7 +43,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _picks(edges: DataFrame, seed: int) -> DataFrame:
     a_wins = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
     winner = F.when(a_wins, F.col("a")).otherwise(F.col("b"))
     return (

@@ -98,10 +98,13 @@ def facility_reports(feed: DataFrame) -> DataFrame:
 
 
 def facility_outages(feed: DataFrame) -> DataFrame:
-    """The buckets in which most of a facility's hosts, and at least two, were degraded."""
+    """The buckets in which most of a facility's hosts, and at least two, were degraded.
+
+    Outages are rare, so streams are only looked at in a second pass, on the hosts that failed.
+    """
     keys = ["c_facility", "bucket"]
-    cells = materialize(sum_counts(facility_reports(feed), *keys, "host", "title"))
-    hosts = sum_counts(cells, *keys, "host").withColumn("degraded", is_degraded())
+    reports = facility_reports(feed)
+    hosts = materialize(sum_counts(reports, *keys, "host")).withColumn("degraded", is_degraded())
     degraded_hosts = F.col("degraded_hosts")
     outages = (
         hosts.groupBy(*keys)
@@ -112,14 +115,14 @@ def facility_outages(feed: DataFrame) -> DataFrame:
         )
         .where((degraded_hosts >= 2) & (2 * degraded_hosts > F.col("host_count")))
     )
-    titles_hit = (
-        cells.where(F.col("error_count") > 0)
-        .join(hosts.where("degraded"), [*keys, "host"], "left_semi")
-        .groupBy(*keys)
+    failed = materialize(hosts.where("degraded").select(*keys, "host").join(outages, keys))
+    return (
+        reports.where(F.col("error_count") > 0)
+        .select(*keys, "host", "title")
+        .join(failed, [*keys, "host"])
+        .groupBy(*outages.columns)
         .agg(F.count_distinct("title").alias("titles_hit"))
-    )
-    return outages.join(titles_hit, keys).select(
-        "c_facility", bucket_start(), "host_count", "degraded_hosts", "titles_hit", *COUNTS
+        .select("c_facility", bucket_start(), "host_count", "degraded_hosts", "titles_hit", *COUNTS)
     )
 
 

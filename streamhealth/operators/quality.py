@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.feeds import AVAILABILITY, SUCCESS
+from streamhealth.feeds import AVAILABILITY, SUCCESS, Feed
 from streamhealth.frames import named, sums, union_all
 from streamhealth.functions import clock
 from streamhealth.functions.health import availability
@@ -93,14 +93,19 @@ def lateness_profile(
 ) -> DataFrame:
     """How many hours after their own hour rows are exported, to show how long buckets stay open."""
     text = F.col("time_text")
-    timed = {
-        AVAILABILITY.name: availability_feed.where(clock.is_utc_time(text)),
-        SUCCESS.name: success_feed.where(clock.has_readable_minute(text)),
-    }
-    row_hour = clock.periods(clock.minute_in(text), 60).alias("row_hour")
-    per_hour = union_all(
-        rows.groupBy("component", "delivery_id", row_hour).count().withColumn("feed", F.lit(name))
-        for name, rows in timed.items()
+
+    def per_delivery_and_hour(feed: Feed, timed: DataFrame, minute: Column) -> DataFrame:
+        hour = clock.periods(minute, 60).alias("row_hour")
+        return timed.groupBy(*PER_DELIVERY, hour).count().withColumn("feed", F.lit(feed.name))
+
+    per_hour = per_delivery_and_hour(
+        AVAILABILITY, availability_feed.where(clock.is_utc_time(text)), clock.utc_minute_in(text)
+    ).unionByName(
+        per_delivery_and_hour(
+            SUCCESS,
+            success_feed.where(clock.has_readable_minute(text)),
+            clock.readable_minute_in(text),
+        )
     )
     source = Window.partitionBy("feed", "component")
     so_far = F.sum("row_count").over(source.orderBy("hours_late"))

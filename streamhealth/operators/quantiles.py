@@ -14,11 +14,12 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.frames import join_null_safe, sums
+from streamhealth.frames import join_null_safe, sort_prefix, sums
 from streamhealth.scratch import materialize
 
 SORT_LIMIT = 1_000_000
 BANDS = 4096
+_HEAPS = 4096
 
 #: Gives a position, counted from 1 in ascending order, from the number of values in a group.
 Position = Callable[[Column], Column]
@@ -26,7 +27,7 @@ Position = Callable[[Column], Column]
 
 def nearest_rank(percent: int) -> Position:
     """The position of a percentile when nothing is interpolated."""
-    return lambda count: F.greatest(F.call_function("div", count * percent + 99, F.lit(100)), F.lit(1))
+    return lambda count: F.greatest(F.ceil(count * percent / 100), F.lit(1))
 
 
 def order_statistics(
@@ -47,11 +48,12 @@ def order_statistics(
         histogram = _narrowed(histogram, keys, positions)
     return (
         _with_places(histogram, keys)
-        .groupBy(*keys)
+        .groupBy("sort_prefix", *keys)
         .agg(
             F.max("value_count").alias("value_count"),
             *(F.max(F.when(_holds(at), F.col("value"))).alias(n) for n, at in positions.items()),
         )
+        .drop("sort_prefix")
     )
 
 
@@ -70,16 +72,19 @@ def medians(
 
 
 def _has_band_over(histogram: DataFrame, keys: Sequence[str], limit: int) -> bool:
-    if histogram.count() <= limit:
-        return False
-    return not histogram.groupBy(*keys, "band").count().where(F.col("count") > limit).isEmpty()
+    def any_over(*groups: Column | str) -> bool:
+        return not histogram.groupBy(*groups).count().where(F.col("count") > limit).isEmpty()
+
+    # Counting a few hashed heaps of groups is much cheaper, and usually settles the question.
+    heap = F.pmod(F.xxhash64(*keys, "band"), _HEAPS)
+    return any_over(heap) and any_over(*keys, "band")
 
 
 def _with_places(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``last_place``, the position of each value's last copy, and the group's count."""
-    ascending = Window.partitionBy(*keys).orderBy("value")
+    ascending = Window.partitionBy("sort_prefix", *keys).orderBy("value")
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
-    return histogram.withColumns(
+    return histogram.select("*", sort_prefix(keys)).withColumns(
         {
             "last_place": F.sum("weight").over(ascending.rowsBetween(start, Window.currentRow)),
             "value_count": F.sum("weight").over(ascending.rowsBetween(start, end)),

@@ -20,7 +20,7 @@ def timed_reports(feed: DataFrame) -> DataFrame:
     text = F.col("time_text")
     return feed.where(clock.is_utc_time(text)).withColumns(
         {
-            "bucket": clock.bucket_of(clock.minute_in(text)),
+            "bucket": clock.bucket_of(clock.utc_minute_in(text)),
             "epoch_ms": clock.epoch_ms_in(text),
             **{count: F.col(count).cast("long") for count in COUNTS},
         }
@@ -54,7 +54,7 @@ def counted_success_reports(feed: DataFrame) -> DataFrame:
         & F.col("successes").isNotNull()
         & clock.has_readable_minute(text)
     )
-    return complete.withColumn("minute", clock.minute_in(text)).withColumns(
+    return complete.withColumn("minute", clock.readable_minute_in(text)).withColumns(
         {
             "bucket": clock.bucket_of(F.col("minute")),
             "failures": F.col("failures").cast("long"),
@@ -70,6 +70,12 @@ def usable_success_reports(feed: DataFrame) -> DataFrame:
     return counted_success_reports(feed.where(possible))
 
 
+def with_arrival(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The reports of listed deliveries, with their arrival in microseconds as ``arrived_us``."""
+    arrived_us = clock.epoch_us_of(F.col("arrived_at")).alias("arrived_us")
+    return reports.join(deliveries.select("delivery_id", arrived_us), "delivery_id")
+
+
 def sum_counts(reports: DataFrame, *keys: Column | str) -> DataFrame:
     """Errors and requests per key."""
     return reports.groupBy(*keys).agg(*sums(*COUNTS))

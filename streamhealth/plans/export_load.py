@@ -38,7 +38,7 @@ def fact_table(feed: Feed, component: str) -> Table:
 
 
 def detail_table(feed: Feed, component: str) -> Table:
-    return Table(feed.detail_table(component), sliced_by="date_key")
+    return Table(feed.detail_table(component), sliced_by="date_key", regroup=False)
 
 
 def group_quarantine(feed: Feed) -> Table:
@@ -136,18 +136,23 @@ def write_exports(
 def read_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The facts of all of a feed's components as one frame, with ``export`` and ``component``."""
     model = FACT_MODELS[feed.name]
-    frames = [model.facts(read_exports(warehouse.spark, feed, []), _PER_EXPORT)]
-    for name in _components_in(warehouse, feed.fact_table_pattern):
-        rows = warehouse.read(fact_table(feed, name)).withColumn("component", F.lit(name))
-        frames.append(model.from_table_rows(rows, name, *_PER_EXPORT))
-    return union_all(frames)
+    frames = [
+        model.from_table_rows(
+            warehouse.read(fact_table(feed, name)).withColumn("component", F.lit(name)),
+            name,
+            *_PER_EXPORT,
+        )
+        for name in _components_in(warehouse, feed.fact_table_pattern)
+    ]
+    return union_all(frames or [model.facts(read_exports(warehouse.spark, feed, []), _PER_EXPORT)])
 
 
 def read_details(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The detail records of all of a feed's components as one frame."""
-    lines = FACT_MODELS[feed.name].judge_rows(read_exports(warehouse.spark, feed, []), _PER_EXPORT)
     names = _components_in(warehouse, DETAIL_TABLE_PATTERN)
-    return union_all([accepted(lines), *(warehouse.read(detail_table(feed, n)) for n in names)])
+    frames = [warehouse.read(detail_table(feed, name)) for name in names]
+    records = union_all(frames or [accepted(_judged_lines(warehouse, feed, []))])
+    return records.select(*_PER_EXPORT, *FACT_MODELS[feed.name].detail_columns)
 
 
 def load_details(warehouse: Warehouse, feed: Feed, exports: Sequence[Export]) -> dict[str, int]:
@@ -158,8 +163,7 @@ def load_details(warehouse: Warehouse, feed: Feed, exports: Sequence[Export]) ->
     Raises:
         Refused: before anything is written.
     """
-    spark = warehouse.spark
-    lines = FACT_MODELS[feed.name].judge_rows(read_exports(spark, feed, exports), _PER_EXPORT)
+    spark, lines = warehouse.spark, _judged_lines(warehouse, feed, exports)
     tables = {name: detail_table(feed, name) for name in _components(exports)}
     with warehouse.load() as load, cached(lines):
         load.append(line_quarantine(feed), rejected(lines))
@@ -171,6 +175,11 @@ def load_details(warehouse: Warehouse, feed: Feed, exports: Sequence[Export]) ->
     return {table.name: count for table, count in zip(tables.values(), written, strict=True)}
 
 
+def _judged_lines(warehouse: Warehouse, feed: Feed, exports: Sequence[Export]) -> DataFrame:
+    rows = read_exports(warehouse.spark, feed, exports)
+    return FACT_MODELS[feed.name].judge_rows(rows, _PER_EXPORT)
+
+
 def _components(exports: Sequence[Export]) -> list[str]:
     return sorted({component_name(export.component) for export in exports})
 

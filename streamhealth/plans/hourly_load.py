@@ -34,7 +34,7 @@ class FeedTables:
             ledger=Table(f"{feed.name}_loaded_deliveries"),
             facts=Table(f"{feed.name}_facts", sliced_by="date_key"),
             rejects=Table(f"{feed.name}_rejects"),
-            archive=Table(f"{feed.name}_archive", sliced_by="name_dates"),
+            archive=Table(f"{feed.name}_archive", sliced_by="name_dates", regroup=False),
             expired=Table(f"{feed.name}_expired_deliveries"),
         )
 
@@ -89,9 +89,7 @@ def expire_archive(
     tables = FeedTables.of(feed)
     run_date = run_date or utc_today()
     last_day = run_date - timedelta(days=age_days)
-    due = warehouse.read(tables.ledger).where(
-        is_due(name_dates(F.col("file_name")), last_day, catch_up)
-    )
+    due = warehouse.read(tables.ledger).where(is_due(F.col("file_name"), last_day, catch_up))
     if warehouse.exists(tables.expired):
         due = due.join(warehouse.read(tables.expired), "delivery_id", "left_anti")
     with warehouse.load() as load:

@@ -13,19 +13,25 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def merge(
-    load: Load, table: Table, changes: DataFrame, combine: Step, finish: Step = lambda rows: rows
+    load: Load,
+    table: Table,
+    changes: DataFrame,
+    combine: Step,
+    finish: Step = lambda rows: rows,
+    one_per_key: bool = True,
 ) -> None:
     """Update the stored rows that the changes touch and insert the others.
 
     Only the slices that have changes are read and rewritten.
 
     Args:
-        changes: the batch's summaries, one per key.
+        changes: the batch's summaries.
         combine: reduces summaries with equal keys to one.
         finish: adds the columns that follow from a complete summary.
+        one_per_key: whether the changes are combined among themselves already.
     """
     if not load.warehouse.exists(table):
-        load.append(table, finish(changes))
+        load.append(table, finish(changes if one_per_key else combine(changes)))
         return
     stored = load.warehouse.read(table).select(*changes.columns)
     if not table.sliced_by:

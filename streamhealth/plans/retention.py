@@ -18,17 +18,18 @@ from streamhealth.sinks.warehouse import Table, Warehouse
 
 RETENTION_DAYS = 3
 
-LISTING = Table("archive_listing", sliced_by="feed")
+LISTING = Table("archive_listing", sliced_by="feed", regroup=False)
 EXPIRED_FILES = Table("expired_files")
 
 _ARCHIVED_FILE = r"\A/([A-Za-z0-9_]+)/archive/[^/]*\z"
 _ELSEWHERE = "-elsewhere"
 
 
-def is_due(dates: Column, last_day: date, catch_up: bool = False) -> Column:
-    """Whether one of a name's dates is ``last_day`` or, when catching up, earlier."""
-    day = F.lit(last_day)
-    return F.exists(dates, lambda named: named <= day if catch_up else named == day)
+def is_due(name: Column, last_day: date, catch_up: bool = False) -> Column:
+    """Whether one of a file name's dates is ``last_day`` or, when catching up, earlier."""
+    if catch_up:
+        return F.exists(name_dates(name), lambda day: day <= F.lit(last_day))
+    return name.contains(f"{last_day:%Y_%m_%d_}")
 
 
 def store_listing(warehouse: Warehouse, listing: DataFrame) -> int:
@@ -59,10 +60,10 @@ def expire_files(
     run_date = run_date or utc_today()
     last_day = run_date - timedelta(days=age_days)
     entries = warehouse.read(LISTING).where(F.col("feed").isin(list(feed_folders)))
-    dates = name_dates(F.substring_index("file_path", "/", -1))
-    due = is_due(dates, last_day, catch_up)
+    name = F.substring_index("file_path", "/", -1)
+    due = is_due(name, last_day, catch_up)
     expired = entries.where(due).select(
-        *("file_path", "feed", F.array_min(dates).alias("archive_date")),
+        *("file_path", "feed", F.array_min(name_dates(name)).alias("archive_date")),
         F.datediff(F.lit(last_day), "archive_date").alias("days_overdue"),
         *("size_bytes", F.lit(run_date).alias("expired_on")),
     )

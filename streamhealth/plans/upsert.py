@@ -3,6 +3,9 @@
 The table keeps rejected groups too, with their sums and reason, as later rows may make them valid.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,29 +32,25 @@ def merge_new_deliveries(
     with warehouse.load() as load:
         new = claim_new(load, ledger, of_feed(deliveries, model.feed.name))
         if new is not None:
-            per_delivery = model.rollup(rows_of(rows, new), PER_DELIVERY)
-            counted = per_delivery.withColumn("delivery_count", F.lit(1))
-            merge_groups(load, model, _add_up(model, counted, "delivery_count"), "delivery_count")
+            groups = model.rollup(rows_of(rows, new), PER_DELIVERY).drop("delivery_id")
+            counted = _sliced(groups).withColumn("delivery_count", F.lit(1).cast("long"))
+            combine = partial(_add_up, model, counters=["row_count", "delivery_count"])
+            merge(load, current_table(model), counted, combine, model.judge, one_per_key=False)
 
 
-def merge_groups(load: Load, model: FactModel, groups: DataFrame, *counters: str) -> None:
+def merge_groups(load: Load, model: FactModel, groups: DataFrame) -> None:
     """Add a per-component rollup to the stored groups, and judge the merged sums."""
-    merge(
-        load,
-        current_table(model),
-        _sliced(groups),
-        combine=lambda both: _sliced(_add_up(model, both, *counters)),
-        finish=model.judge,
-    )
+    combine = partial(_add_up, model, counters=["row_count"])
+    merge(load, current_table(model), _sliced(groups), combine, model.judge)
 
 
 def current_facts(warehouse: Warehouse, model: FactModel, *counters: str) -> DataFrame:
     return model.facts_of(warehouse.read(current_table(model)), PER_COMPONENT, *counters)
 
 
-def _add_up(model: FactModel, groups: DataFrame, *counters: str) -> DataFrame:
-    keyed = groups.groupBy(*PER_COMPONENT, *TIME_KEYS, *model.dimensions)
-    return keyed.agg(*sums("row_count", *counters), *model.measure_sums())
+def _add_up(model: FactModel, groups: DataFrame, counters: Sequence[str]) -> DataFrame:
+    keyed = groups.groupBy(*PER_COMPONENT, "date_slice", *TIME_KEYS, *model.dimensions)
+    return keyed.agg(*sums(*counters), *model.measure_sums())
 
 
 def _sliced(groups: DataFrame) -> DataFrame:

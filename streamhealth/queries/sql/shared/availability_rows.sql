@@ -8,6 +8,7 @@ FROM (
            CASE WHEN regexp_full_match(
                     time_text,
                     '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?( UTC|Z)')
+                 AND time_text NOT LIKE '0000%'
                 THEN try_cast(left(time_text, 19) AS TIMESTAMP) + to_milliseconds(
                     CAST(rpad(regexp_extract(time_text, '\.(\d{1,3})', 1), 3, '0') AS INT))
            END AS event_time,

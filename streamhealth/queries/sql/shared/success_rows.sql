@@ -5,6 +5,7 @@ SELECT *,
 FROM (
     SELECT *,
            CASE WHEN regexp_matches(time_text, '(?s)^\d{4}-\d\d-\d\d.([01]\d|2[0-3]):[0-5]\d')
+                 AND time_text NOT LIKE '0000%'
                 THEN try_cast(left(time_text, 10) || ' ' || substr(time_text, 12, 5) || ':00'
                               AS TIMESTAMP)
            END AS utc_minute

@@ -43,7 +43,8 @@ class Database:
         folder = urlparse(scratch.new_folder(spark, "database"))
         if not scratch.runs_in_one_process(spark) or folder.scheme not in ("", "file"):
             raise RuntimeError("an embedded database needs a local session; give a JDBC URL")
-        return cls(f"jdbc:derby:{folder.path};create=true")
+        # More writers to one Derby table would only wait for each other.
+        return cls(f"jdbc:derby:{folder.path};create=true", connections=2, batch_size=1000)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Add all of the rows to a table, or none and raise. Returns how many were written.

@@ -40,10 +40,17 @@ class ConcurrentLoad(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, and the column whose values (*slices*) can be replaced one by one."""
+    """How a table is laid out.
+
+    Attributes:
+        sliced_by: the column whose values (*slices*) can be replaced one by one.
+        regroup: whether rows are shuffled by slice before they are written. That gives few files
+            per slice, and is worth it for summaries but not for tables as large as a feed.
+    """
 
     name: str
     sliced_by: str | None = None
+    regroup: bool = True
 
     def __post_init__(self) -> None:
         _checked_word(self.name)
@@ -209,8 +216,8 @@ class Load:
         columns = spark.table(name).columns
         if sorted(columns) != sorted(rows.columns):
             raise ValueError(f"{table.name} has the columns {columns}, not {rows.columns}")
-        if table.sliced_by:
-            # Few files per slice, while adaptive execution still splits a large slice over tasks.
+        if table.sliced_by and table.regroup:
+            # Unlike a repartition, this lets adaptive execution split a large slice over tasks.
             rows = rows.hint("rebalance", table.sliced_by)
         written = Observation()
         counted = rows.select(*columns).observe(written, F.count(F.lit(1)).alias("rows"))

@@ -24,7 +24,7 @@ from streamhealth.functions.text import decimal_number, whole_number
 from streamhealth.sources.files import FileHead, list_files, read_heads
 
 # Quotes inside a quoted field are doubled; a backslash means nothing.
-CSV_DIALECT = {"quote": '"', "escape": '"'}
+_CSV_DIALECT = {"quote": '"', "escape": '"'}
 
 _INBOX_LAYOUT = re.compile(
     r"(?P<export>.*/feed=(?P<feed>[^/]+)/component=(?P<component>[^/]*)/[^/]+)(?:/.*)?"
@@ -128,7 +128,7 @@ def read_exports(spark: SparkSession, feed: Feed, exports: Sequence[Export]) ->
         f"{field.column}_at int" for field in feed.fields
     )
     width = max((at + 1 for layout in layouts for at in layout[3:] if at is not None), default=1)
-    lines = _scan(spark, exports, width, CSV_DIALECT)
+    lines = _scan(spark, exports, width, _CSV_DIALECT)
     return lines.join(small_frame(spark, layouts, layout_schema), "file").select(
         "export", "component", *(_field_value(field, width) for field in feed.fields)
     )

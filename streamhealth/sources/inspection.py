@@ -8,15 +8,22 @@ file's header. The lines may come from a table or from
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.feeds import Feed, Kind
+from streamhealth.feeds import FEEDS, Feed, Kind
 from streamhealth.frames import small_frame
-from streamhealth.functions.text import decimal_number, whole_number
-from streamhealth.sources.exports import CSV_DIALECT, typed
+from streamhealth.functions.text import is_decimal_number, whole_number
+from streamhealth.sources.exports import typed
 
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
+_NUMBER_FIELDS = [
+    field for feed in FEEDS.values() for field in feed.fields if field.kind is not Kind.TEXT
+]
+
+# A comma and the field after it, which may be quoted. Spark's CSV reader doesn't tell how many
+# fields a line had, and its column function is several times slower.
+_COMMA_AND_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?![^,])|[^,]*+)'
 
 
 def infer_column_types(
@@ -31,31 +38,40 @@ def infer_column_types(
         [(file, at, name) for file, names in headers.items() for at, name in enumerate(names)],
         f"{key} {dict(lines.dtypes)[key]}, at int, column_name string",
     )
-    value = F.col("value")
-    whole = whole_number(value)
+    value, whole = F.col("value"), F.col("whole")
     type_index = (
         F.when(whole.between(-(2**31), 2**31 - 1), 0)
         .when(whole.isNotNull(), 1)
-        .when(decimal_number(value).isNotNull(), 2)
+        .when(F.col("is_number"), 2)
         .when(value.isNotNull(), 3)
     )
     seen = (
-        _with_fields(lines, max(map(len, headers.values()), default=1))
-        .select(key, F.posexplode("fields").alias("at", "value"))
+        _with_fields(lines)
+        .select(key, F.posexplode("fields").alias("at", "field"))
+        .withColumn("value", _unquoted(F.col("field")))
+        .withColumn("is_number", is_decimal_number(value))
+        .withColumn("whole", F.when(F.col("is_number"), whole_number(value)))
         .groupBy(key, "at")
         .agg(
             F.max(type_index).alias("type_index"),
             F.count(value).alias("value_count"),
-            F.count_if(value.isNull()).alias("null_count"),
+            F.count("*").alias("lines"),
         )
     )
     inferred = F.get(F.lit(list(_TYPES_BY_WIDTH)), F.col("type_index"))
-    return columns.join(seen, [key, "at"], "left").select(
-        key,
-        (F.col("at") + 1).alias("column_position"),
-        "column_name",
-        F.coalesce(inferred, F.lit("string")).alias("inferred_type"),
-        *(F.coalesce(count, F.lit(0)).alias(count) for count in ("value_count", "null_count")),
+    # Every line has a first field, so that position counts the file's lines.
+    line_count = F.max("lines").over(Window.partitionBy(key))
+    return (
+        columns.join(seen, [key, "at"], "left")
+        .fillna(0, ["value_count", "lines"])
+        .select(
+            key,
+            (F.col("at") + 1).alias("column_position"),
+            "column_name",
+            F.coalesce(inferred, F.lit("string")).alias("inferred_type"),
+            "value_count",
+            (line_count - F.col("value_count")).alias("null_count"),
+        )
     )
 
 
@@ -67,50 +83,42 @@ def find_malformed_lines(
     A line has ``too_few_fields`` or ``too_many_fields`` for its header, or else a ``bad_number``
     where its feed expects a count, an id or a rate. Lines of other files are ignored.
     """
+
+    def layout(file: Any, feed: Feed, names: Sequence[str]) -> tuple:
+        positions = feed.positions(names)
+        return file, len(names), *(positions.get(field.column) for field in _NUMBER_FIELDS)
+
     layouts = small_frame(
         lines.sparkSession,
-        [
-            (file, len(names), _at(feed, names, Kind.WHOLE), _at(feed, names, Kind.DECIMAL))
-            for file, (feed, names) in headers.items()
-        ],
-        f"{key} {dict(lines.dtypes)[key]}, width int, whole_at array<int>, decimal_at array<int>",
+        (layout(file, *header) for file, header in headers.items()),
+        f"{key} {dict(lines.dtypes)[key]}, width int, "
+        + ", ".join(f"{field.column}_at int" for field in _NUMBER_FIELDS),
     )
-    outside_quotes = F.regexp_replace("line_text", '"[^"]*"', "")
-    field_count = F.length(outside_quotes) - F.length(F.replace(outside_quotes, F.lit(","))) + 1
-    reason = (
-        F.when(F.col("field_count") < F.col("width"), "too_few_fields")
-        .when(F.col("field_count") > F.col("width"), "too_many_fields")
-        .when(_unreadable("whole_at", Kind.WHOLE), "bad_number")
-        .when(_unreadable("decimal_at", Kind.DECIMAL), "bad_number")
+    field_count = F.size("fields")
+    reason = F.when(field_count < F.col("width"), "too_few_fields").when(
+        field_count > F.col("width"), "too_many_fields"
     )
+    for field in _NUMBER_FIELDS:
+        text = _unquoted(F.get("fields", F.col(f"{field.column}_at")))
+        reason = reason.when(text.isNotNull() & typed(text, field.kind).isNull(), "bad_number")
     return (
-        _with_fields(lines, max((len(names) for _, names in headers.values()), default=1))
+        _with_fields(lines)
         .join(layouts, key)
-        .withColumn("field_count", field_count)
-        .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .groupBy(key, "line_text", "reason", "field_count")
+        .where(reason.isNotNull())
+        .groupBy(key, "line_text", reason.alias("reason"), field_count.alias("field_count"))
         .agg(F.count("*").alias("copies"))
     )
 
 
-def _with_fields(lines: DataFrame, width: int) -> DataFrame:
-    """The non-blank lines, with their first ``width`` fields as the array ``fields``."""
-    names = [f"field_{at}" for at in range(width)]
-    schema = ", ".join(f"{name} string" for name in names)
-    return (
-        lines.where(F.trim("line_text") != "")
-        .withColumn("record", F.from_csv("line_text", F.lit(schema), CSV_DIALECT))
-        .withColumn("fields", F.array(*(F.col("record")[name] for name in names)))
-    )
-
-
-def _at(feed: Feed, header: Sequence[str], kind: Kind) -> list[int]:
-    positions = feed.positions(header)
-    found = (positions[field.column] for field in feed.fields if field.kind is kind)
-    return [at for at in found if at is not None]
+def _with_fields(lines: DataFrame) -> DataFrame:
+    """The non-blank lines, with the array ``fields``; quoted fields keep their quotes."""
+    line = F.col("line_text")
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
+    fields = F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
+    return lines.where(F.trim(line) != "").withColumn("fields", fields)
 
 
-def _unreadable(positions: str, kind: Kind) -> Column:
-    texts = F.transform(positions, lambda at: F.get("fields", at))
-    return F.exists(texts, lambda text: text.isNotNull() & typed(text, kind).isNull())
+def _unquoted(field: Column) -> Column:
+    """A field without its outer quotes, or null if it is empty."""
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -10,7 +10,7 @@ from streamhealth.scratch import cached
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 from streamhealth.streaming import runner
 
-DISTINCT_ROWS = Table("distinct_rows", sliced_by="date_slice")
+DISTINCT_ROWS = Table("distinct_rows", sliced_by="date_slice", regroup=False)
 
 
 def start_dedupe(

@@ -11,7 +11,14 @@ from streamhealth.frames import sums
 from streamhealth.functions import clock
 from streamhealth.functions.health import is_degraded
 from streamhealth.operators.alerts import burst_pieces, host_alerts, merge_bursts
-from streamhealth.operators.reports import COUNTS, HOST_KEYS, host_reports, sum_counts, utc_date_key
+from streamhealth.operators.reports import (
+    COUNTS,
+    HOST_KEYS,
+    host_reports,
+    sum_counts,
+    utc_date_key,
+    with_arrival,
+)
 from streamhealth.plans.merge import merge, merge_sums
 from streamhealth.scratch import cached
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
@@ -38,10 +45,12 @@ def start_host_status(
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         summaries = (
-            batch.join(read_deliveries().select("delivery_id", "arrived_at"), "delivery_id")
-            .where(clock.ms_as_timestamp(F.col("epoch_ms")) <= F.col("arrived_at"))
+            with_arrival(batch, read_deliveries())
+            .where(F.col("epoch_ms") * 1000 <= F.col("arrived_us"))
             .groupBy(*HOST_KEYS, "bucket", "app_version")
-            .agg(F.max("epoch_ms").alias("last_ms"), *sums(*COUNTS), F.count("*").alias("rows_seen"))
+            .agg(
+                F.max("epoch_ms").alias("last_ms"), *sums(*COUNTS), F.count("*").alias("rows_seen")
+            )
         )
         merge(load, HOST_STATUS, _latest_bucket(summaries), _latest_bucket, _with_status)
 

@@ -13,7 +13,13 @@ from streamhealth.functions import clock
 from streamhealth.functions.clock import BUCKETS_PER_HOUR
 from streamhealth.functions.health import availability
 from streamhealth.operators import cross_feed
-from streamhealth.operators.reports import COUNTS, bucket_start, usable_reports, utc_date_key
+from streamhealth.operators.reports import (
+    COUNTS,
+    bucket_start,
+    usable_reports,
+    utc_date_key,
+    with_arrival,
+)
 from streamhealth.plans.merge import merge_sums
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 from streamhealth.streaming import runner
@@ -66,7 +72,9 @@ def start_late_cutoff(
     recorded arrival decides, not the time of reading, so a replay gives the same figures.
     ``read_deliveries`` is called for every batch; list a delivery before its rows land.
     """
-    is_late = F.col("arrived_at") > clock.bucket_start(F.col("bucket") + 1) + open_for
+    microsecond = timedelta(microseconds=1)
+    bucket_end = (F.col("bucket") + 1) * (timedelta(minutes=clock.BUCKET_MINUTES) // microsecond)
+    is_late = F.col("arrived_us") > bucket_end + open_for // microsecond
     late = F.col("late")
     counters = {
         "error_count": F.when(late, 0).otherwise(F.col("error_count")),
@@ -76,15 +84,14 @@ def start_late_cutoff(
     }
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        arrivals = read_deliveries().select("delivery_id", "arrived_at")
-        rows = batch.join(arrivals, "delivery_id").withColumn("late", is_late)
+        rows = with_arrival(batch, read_deliveries()).withColumn("late", is_late)
         buckets = (
             rows.groupBy("component", "bucket")
             .agg(*(F.sum(value).alias(name) for name, value in counters.items()))
             .select("*", utc_date_key())
         )
         publish = partial(merge_sums, load, PUBLISHED_BUCKETS, buckets, list(counters))
-        divert = partial(load.append, LATE_ROWS, rows.where(late).drop("late", "bucket"))
+        divert = partial(load.append, LATE_ROWS, rows.where(late).select(*feed.columns))
         concurrently(warehouse.spark, [publish, divert])
 
     return runner.start(usable_reports(feed).drop("epoch_ms"), warehouse, apply_batch, poll_every)

@@ -47,7 +47,7 @@ def test_offset_keys_ignore_summer_time_and_written_offsets(texts):
     assert_rows(event_time.with_offset_keys(texts), [(text, *keys) for text, _, keys in CASES])
 
 
-def test_the_patterns_know_the_calendar(spark):
+def test_only_real_dates_are_valid(spark):
     def is_real(year: int, month: int, day: int) -> bool:
         try:
             return bool(date(year, month, day))
