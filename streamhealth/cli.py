@@ -13,6 +13,7 @@ from streamhealth.feeds import FEEDS, Refused
 from streamhealth.operators.facts import FACT_MODELS
 from streamhealth.plans import export_load, hourly_load, maintenance, retention
 from streamhealth.queries.catalog import all_queries
+from streamhealth.sinks.connector import Connector
 from streamhealth.sinks.database import Database
 from streamhealth.sinks.warehouse import Warehouse
 from streamhealth.sources.exports import open_export
@@ -39,20 +40,24 @@ def _load(spark: SparkSession, arguments: Arguments) -> Report:
     """Append one CSV export's 15-minute facts to its component's table."""
     warehouse, database = _warehouse(spark, arguments), _database(arguments)
     feed, component = FEEDS[arguments.feed], arguments.component
-    written = export_load.load_component(warehouse, feed, component, arguments.path, database)
+    written = export_load.load_component(
+        warehouse, feed, component, arguments.path, database, arguments.blank_rejects
+    )
     return {feed.fact_table(component): written}
 
 
 def _load_details(spark: SparkSession, arguments: Arguments) -> Report:
     """Append one CSV export's lines, typed but not summed, to its component's detail table."""
-    feed = FEEDS[arguments.feed]
+    warehouse, feed = _warehouse(spark, arguments), FEEDS[arguments.feed]
     export = open_export(spark, feed, arguments.component, arguments.path)
-    return export_load.load_details(_warehouse(spark, arguments), feed, [export])
+    connector = Connector(**_read_json(arguments.connector)) if arguments.connector else None
+    return export_load.load_details(warehouse, feed, [export], connector, arguments.blank_rejects)
 
 
 def _load_inbox(spark: SparkSession, arguments: Arguments) -> Report:
     """Load every CSV export of an inbox that hasn't been loaded yet."""
-    return export_load.load_inbox(_warehouse(spark, arguments), arguments.inbox, _database(arguments))
+    warehouse, database = _warehouse(spark, arguments), _database(arguments)
+    return export_load.load_inbox(warehouse, arguments.inbox, database)
 
 
 def _watch_inbox(spark: SparkSession, arguments: Arguments) -> Report:
@@ -99,7 +104,8 @@ def _expire_files(spark: SparkSession, arguments: Arguments) -> Report:
     if arguments.listing_from:
         listing = read_table(spark, arguments.listing_from, "archive_listing")
         retention.store_listing(warehouse, listing)
-    return {"files_expired": retention.expire_files(warehouse, [arguments.feed], *_expiry(arguments))}
+    expired = retention.expire_files(warehouse, [arguments.feed], *_expiry(arguments))
+    return {"files_expired": expired}
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> Report:
@@ -113,9 +119,12 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
 
 
 def _database(arguments: Arguments) -> Database | None:
-    if not arguments.database:
-        return None
-    return Database(**json.loads(Path(arguments.database).read_text()))
+    return Database(**_read_json(arguments.database)) if arguments.database else None
+
+
+def _read_json(path: str) -> dict:
+    """Settings come from a file so that passwords stay off the command line."""
+    return json.loads(Path(path).read_text())
 
 
 def _expiry(arguments: Arguments) -> tuple[date | None, int, bool]:
@@ -149,6 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     export = options()
     export.add_argument("component", help="the monitored service")
     export.add_argument("path", help="a CSV file, or a folder of part files")
+    export.add_argument(
+        "--blank-rejects", action="store_true", help="write a blank record for each rejected one"
+    )
     inbox = options()
     inbox.add_argument("inbox", help="a folder of feed=<feed>/component=<component>/<export>")
     data = options()
@@ -159,7 +171,10 @@ def _parser() -> argparse.ArgumentParser:
     expiry.add_argument("--catch-up", action="store_true", help="also expire older days")
 
     command(_load, feed, export, warehouse, database)
-    command(_load_details, feed, export, warehouse)
+    details = command(_load_details, feed, export, warehouse)
+    details.add_argument(
+        "--connector", help="a JSON file with the format and options of a store for the records"
+    )
     command(_load_inbox, inbox, warehouse, database)
     watch = command(_watch_inbox, inbox, warehouse, database)
     watch.add_argument("--poll-every", help="such as '1 minute'; without it, catch up and stop")

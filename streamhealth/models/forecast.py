@@ -2,8 +2,8 @@
 
 The model works on logarithms: a level per component and stream, plus a daily rhythm that a
 stream's components share. The rhythm is a sine wave, which a few scattered hours are enough to fit,
-and then a correction per hour of the day that grows with the evidence for it. All streams are fitted
-at once from grouped sums.
+and then a correction per hour of the day that grows with the evidence for it. All streams are
+fitted at once from grouped sums.
 """
 
 import math
@@ -50,9 +50,7 @@ def forecast_traffic(feed: DataFrame, day: date) -> DataFrame:
     deviation = F.log(F.col("actual") / F.col("baseline"))
     clipped = F.greatest(F.least(deviation, F.lit(OUTLIER_LIMIT)), F.lit(-OUTLIER_LIMIT))
     sin, cos, y = F.col("sin"), F.col("cos"), F.col("y")
-    moments = {
-        "ss": sin * sin, "cc": cos * cos, "sc": sin * cos, "sy": sin * y, "cy": cos * y,
-    }
+    moments = {"ss": sin * sin, "cc": cos * cos, "sc": sin * cos, "sy": sin * y, "cy": cos * y}
     residual = past(y - F.col("wave"))
     correction = F.coalesce(F.sum(residual).over(same_hour), F.lit(0.0)) / (
         F.count(residual).over(same_hour) + CORRECTION_PRIOR_HOURS
@@ -66,7 +64,8 @@ def forecast_traffic(feed: DataFrame, day: date) -> DataFrame:
         .withColumns({name: centred(name) for name in ("sin", "cos", "y")})
         .withColumns({name: F.sum(past(term)).over(stream) for name, term in moments.items()})
         .withColumn("wave", _ridge_wave())
-        .withColumn("predicted", F.col("baseline") * F.exp(F.col("level") + F.col("wave") + correction))
+        .withColumn("log_factor", F.col("level") + F.col("wave") + correction)
+        .withColumn("predicted", F.col("baseline") * F.exp("log_factor"))
         .where(~is_past)
         .select(*_SERIES, hour_start(), "actual", "baseline", "predicted")
     )

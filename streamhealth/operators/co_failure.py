@@ -29,14 +29,12 @@ def co_failing_hosts(feed: DataFrame, min_shared: int = 3, tile_size: int = TILE
     """
     hosts = materialize(_degraded_bucket_lists(feed, min_shared))
     patterns = hosts.where(F.col("host") == F.col("pattern")).drop("host")
+    in_both = F.size(F.array_intersect("buckets_a", "buckets_b")).cast("long")
     overlaps = (
         _candidate_patterns(patterns, min_shared, tile_size)
         .join(_side(patterns, "a"), ["c_facility", "pattern_a"])
         .join(_side(patterns, "b"), ["c_facility", "pattern_b"])
-        .select(
-            *("c_facility", "pattern_a", "pattern_b"),
-            F.size(F.array_intersect("buckets_a", "buckets_b")).cast("long").alias("shared_buckets"),
-        )
+        .select("c_facility", "pattern_a", "pattern_b", in_both.alias("shared_buckets"))
         .where(F.col("shared_buckets") >= min_shared)
     )
     members = hosts.withColumn("buckets", F.size("buckets").cast("long"))

@@ -54,7 +54,8 @@ def root_causes(feed: DataFrame, max_picks: int = 5) -> DataFrame:
 def _best_suspects(cells: DataFrame) -> DataFrame:
     values = F.posexplode(F.array(*SUSPECT_DIMENSIONS)).alias("dimension", "value")
     suspects = cells.select(*_HOUR_KEYS, values, *COUNTS).where(F.col("value").isNotNull())
-    greatest_first = F.struct((-excess(DEGRADED_RATE)).alias("order"), "dimension", "value", *COUNTS)
+    order = (-excess(DEGRADED_RATE)).alias("order")
+    greatest_first = F.struct(order, "dimension", "value", *COUNTS)
     return (
         sum_counts(suspects, *_HOUR_KEYS, "dimension", "value")
         .where(excess(DEGRADED_RATE) > 0)

@@ -110,18 +110,8 @@ class FactModel(ABC):
         return self.rejects_of(self.judge(self.rollup(rows, by)), by)
 
     def blanked_facts_of(self, judged: DataFrame, by: Sequence[str]) -> DataFrame:
-        """All groups, the rejected ones as records of zeros and empty texts.
-
-        This serves consumers that count blank records to see failures; it hides the reasons.
-        """
-        types = dict(judged.dtypes)
-        blanked = {
-            column: F.when(F.col("reject_reason").isNull(), F.col(column)).otherwise(
-                F.lit("" if types[column] == "string" else 0)
-            )
-            for column in self.fact_columns
-        }
-        return judged.select(*by, *named(blanked))
+        """One fact per group, where those of the rejected groups are :func:`blanked`."""
+        return blanked(judged.select(*by, *self.fact_columns, "reject_reason"), keep=by)
 
     def judge_rows(self, rows: DataFrame, by: Sequence[str] = PER_COMPONENT) -> DataFrame:
         """One detail record per row in scope, with the exporter's own rate and time text."""
@@ -282,5 +272,19 @@ def rejected(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("reject_reason").isNotNull())
 
 
+def blanked(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """All records, the rejected ones with zeros and empty texts in every column but ``keep``.
+
+    This serves consumers that count blank records to see failures; it hides the reasons.
+    """
+    is_valid = F.col("reject_reason").isNull()
+    values = {
+        column: F.when(is_valid, F.col(column)).otherwise("" if kind == "string" else 0)
+        for column, kind in judged.dtypes
+        if column not in (*keep, "reject_reason")
+    }
+    return judged.select(*keep, *named(values))
+
+
 def _time_keys() -> list[Column]:
     return named(clock.time_keys(F.col("bucket") * clock.BUCKET_MINUTES))

@@ -158,23 +158,26 @@ def rate_mismatches(
 ) -> DataFrame:
     """The rows of either feed whose exported rate disagrees with their own counts."""
 
-    def checked(feed: str, rows: DataFrame, reported: Column, errors: str, total: Column):
-        return rows.where(total > 0).select(
-            *(F.lit(feed).alias("feed"), *PER_DELIVERY, "time_text", "host"),
+    def compared(feed: Feed, rows: DataFrame, reported: Column) -> DataFrame:
+        return rows.where(F.col("total_count") > 0).select(
+            *(F.lit(feed.name).alias("feed"), *PER_DELIVERY, "time_text", "host"),
             reported.alias("reported_pct"),
-            availability(errors, total).alias("computed_pct"),
+            availability().alias("computed_pct"),
         )
 
-    availability_total = F.col("total_count").cast("long")
-    success_total = F.col("failures").cast("long") + F.col("successes")
-    rates = checked(
-        AVAILABILITY.name, availability_feed, F.col("availability_pct"), "error_count",
-        availability_total,
-    ).unionByName(
-        checked(SUCCESS.name, success_feed, F.col("success_rate") * 100, "failures", success_total)
+    availability_rows = availability_feed.withColumn("total_count", _wide("total_count"))
+    success_rows = success_feed.withColumns(
+        {"error_count": F.col("failures"), "total_count": _wide("failures") + _wide("successes")}
+    )
+    rates = compared(AVAILABILITY, availability_rows, F.col("availability_pct")).unionByName(
+        compared(SUCCESS, success_rows, F.col("success_rate") * 100)
     )
     return rates.where(F.abs(F.col("reported_pct") - F.col("computed_pct")) > tolerance)
 
 
+def _wide(count: str) -> Column:
+    return F.col(count).cast("long")
+
+
 def _export_hour() -> Column:
     return clock.periods(clock.minute_of(F.col("export_hour")), 60)

@@ -110,9 +110,9 @@ def _narrowed(
     split = join_null_safe(histogram, ranges, [*keys, "band"]).withColumn("part", part)
     parts = split.groupBy(*keys, "band", "part").agg(F.min("value").alias("value"), *sums("weight"))
     parts = materialize(
-        _with_places(parts, keys).withColumns(
-            {"wanted": reduce(or_, map(_holds, positions.values())), "new_band": F.col("last_place")}
-        )
+        _with_places(parts, keys)
+        .withColumn("wanted", reduce(or_, map(_holds, positions.values())))
+        .withColumn("new_band", F.col("last_place"))
     )
     wanted = parts.where("wanted").select(*keys, "band", "part", "new_band")
     columns = [*keys, "value", "weight", F.col("new_band").alias("band")]

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.frames import sums
+from streamhealth.frames import named, sums
 from streamhealth.functions.text import is_stream_title
 from streamhealth.operators.reports import timed_reports, utc_date
 
@@ -34,10 +34,8 @@ def daily_activity_sketches(feed: DataFrame) -> DataFrame:
 
 def activity_estimates(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     """Distinct streams and pairs per group of daily sketches; what recurs counts once."""
-    return sketches.groupBy(*by).agg(
-        *sums("row_count"),
-        *(
-            F.theta_sketch_estimate(F.theta_union_agg(name, LOG2_SKETCH_SIZE)).alias(f"approx_{name}")
-            for name in _SKETCHES
-        ),
-    )
+    estimates = {
+        f"approx_{name}": F.theta_sketch_estimate(F.theta_union_agg(name, LOG2_SKETCH_SIZE))
+        for name in _SKETCHES
+    }
+    return sketches.groupBy(*by).agg(*sums("row_count"), *named(estimates))

@@ -1 +1 @@
-"""Batch jobs that keep tables in a warehouse. Each changes its tables in one all-or-nothing load."""
+"""Batch jobs that keep tables in a warehouse. Each changes them in one all-or-nothing load."""

@@ -2,6 +2,9 @@
 
 Each export is rolled up on its own, so a bucket that two exports share gives two facts. All
 exports of a feed are read and summed in one pass, however many components they belong to.
+
+Rejected groups and lines always go to a quarantine table. With ``blank_rejects``, each of them also
+leaves a blank record in its component's table, for consumers that count those.
 """
 
 import re
@@ -14,8 +17,9 @@ from pyspark.sql import functions as F
 
 from streamhealth.feeds import COMPONENT_PATTERN, DETAIL_TABLE_PATTERN, Feed, component_name
 from streamhealth.frames import concurrently, small_frame, union_all
-from streamhealth.operators.facts import FACT_MODELS, FactModel, accepted, rejected
+from streamhealth.operators.facts import FACT_MODELS, FactModel, accepted, blanked, rejected
 from streamhealth.scratch import cached
+from streamhealth.sinks.connector import Connector
 from streamhealth.sinks.database import Database
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 from streamhealth.sources.exports import (
@@ -50,7 +54,12 @@ def line_quarantine(feed: Feed) -> Table:
 
 
 def load_component(
-    warehouse: Warehouse, feed: Feed, component: str, path: str, database: Database | None = None
+    warehouse: Warehouse,
+    feed: Feed,
+    component: str,
+    path: str,
+    database: Database | None = None,
+    blank_rejects: bool = False,
 ) -> int:
     """Load the export at a path as a component's, and return how many facts were written.
 
@@ -61,11 +70,14 @@ def load_component(
     """
     component_name(component)
     export = open_export(warehouse.spark, feed, component, path)
-    return load_exports(warehouse, [export], database)[feed.fact_table(component)]
+    return load_exports(warehouse, [export], database, blank_rejects)[feed.fact_table(component)]
 
 
 def load_exports(
-    warehouse: Warehouse, exports: Sequence[Export], database: Database | None = None
+    warehouse: Warehouse,
+    exports: Sequence[Export],
+    database: Database | None = None,
+    blank_rejects: bool = False,
 ) -> dict[str, int]:
     """Load exports that must all be loadable. Returns the facts written per table.
 
@@ -77,7 +89,7 @@ def load_exports(
     for export in exports:
         export.check()
     with warehouse.load() as load:
-        return write_exports(load, exports, database)
+        return write_exports(load, exports, database, blank_rejects)
 
 
 def load_inbox(
@@ -104,7 +116,10 @@ def open_new_exports(warehouse: Warehouse, listing: Mapping[str, Sequence[str]])
 
 
 def write_exports(
-    load: Load, exports: Sequence[Export], database: Database | None = None
+    load: Load,
+    exports: Sequence[Export],
+    database: Database | None = None,
+    blank_rejects: bool = False,
 ) -> dict[str, int]:
     """Write the facts, rejected groups and audit rows of exports. Refused ones are only audited."""
     spark = load.warehouse.spark
@@ -120,7 +135,8 @@ def write_exports(
             keyed = model.keyed(read_exports(spark, model.feed, own))
             groups = stack.enter_context(cached(model.judge(model.sum_up(keyed, _PER_EXPORT))))
             in_scope = groups.where(model.in_scope())
-            facts = model.facts_of(in_scope, _PER_EXPORT)
+            as_facts = model.blanked_facts_of if blank_rejects else model.facts_of
+            facts = as_facts(in_scope, _PER_EXPORT)
             for component in _components(own):
                 write = partial(_write_facts, load, model, component, facts, database)
                 fact_writes[model.feed.fact_table(component)] = write
@@ -155,24 +171,31 @@ def read_details(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return records.select(*_PER_EXPORT, *FACT_MODELS[feed.name].detail_columns)
 
 
-def load_details(warehouse: Warehouse, feed: Feed, exports: Sequence[Export]) -> dict[str, int]:
+def load_details(
+    warehouse: Warehouse,
+    feed: Feed,
+    exports: Sequence[Export],
+    connector: Connector | None = None,
+    blank_rejects: bool = False,
+) -> dict[str, int]:
     """Store every line of a feed's exports as a typed record. Returns the records per table.
 
-    Detail tables are named after the component alone, so each feed needs its own warehouse.
+    Detail tables are named after the component alone, so each feed needs its own warehouse. With a
+    ``connector``, the records are also appended to the tables of the same names there.
 
     Raises:
         Refused: before anything is written.
     """
-    spark, lines = warehouse.spark, _judged_lines(warehouse, feed, exports)
-    tables = {name: detail_table(feed, name) for name in _components(exports)}
+    lines = _judged_lines(warehouse, feed, exports)
     with warehouse.load() as load, cached(lines):
         load.append(line_quarantine(feed), rejected(lines))
-        writes = [
-            partial(load.append, table, accepted(lines).where(F.col("component") == name))
-            for name, table in tables.items()
-        ]
-        written = concurrently(spark, writes)
-    return {table.name: count for table, count in zip(tables.values(), written, strict=True)}
+        records = blanked(lines, keep=_PER_EXPORT) if blank_rejects else accepted(lines)
+        writes = {
+            feed.detail_table(name): partial(_write_details, load, feed, name, records, connector)
+            for name in _components(exports)
+        }
+        written = concurrently(warehouse.spark, list(writes.values()))
+    return dict(zip(writes, written, strict=True))
 
 
 def _judged_lines(warehouse: Warehouse, feed: Feed, exports: Sequence[Export]) -> DataFrame:
@@ -200,6 +223,17 @@ def _write_facts(
     return written
 
 
+def _write_details(
+    load: Load, feed: Feed, component: str, records: DataFrame, connector: Connector | None
+) -> int:
+    own = records.where(F.col("component") == component)
+    table = detail_table(feed, component)
+    written = load.append(table, own)
+    if connector:
+        connector.append(table.name, own.drop(*_PER_EXPORT))
+    return written
+
+
 def _audit_counts(model: FactModel, groups: DataFrame) -> DataFrame:
     is_fact = F.col("reject_reason").isNull()
     return groups.groupBy("export").agg(
@@ -214,8 +248,8 @@ def _audit_rows(exports: Sequence[Export], counts: DataFrame) -> DataFrame:
     def verdict(export: Export) -> tuple[str | None, ...]:
         if refusal := export.refusal():
             return export.name, refusal.status, str(refusal), None, None
-        feed, component = export.feed, export.component
-        return export.name, "loaded", None, feed.fact_table(component), feed.metric_column(component)
+        table = export.feed.fact_table(export.component)
+        return export.name, "loaded", None, table, export.feed.metric_column(export.component)
 
     verdicts = small_frame(
         counts.sparkSession,

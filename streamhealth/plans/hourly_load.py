@@ -12,7 +12,7 @@ from streamhealth.frames import concurrently, distinct_values
 from streamhealth.functions.text import name_dates
 from streamhealth.operators.event_time import utc_today
 from streamhealth.operators.facts import PER_DELIVERY, FactModel
-from streamhealth.plans.ledger import claim_new, of_feed, rows_of
+from streamhealth.plans.ledger import claim_new, of_feed
 from streamhealth.plans.retention import RETENTION_DAYS, is_due
 from streamhealth.scratch import cached
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
@@ -53,11 +53,9 @@ def load_new_deliveries(
         new = claim_new(load, tables.ledger, listed)
         if new is None:
             return 0
-        raw = rows.join(new.select("delivery_id", "name_dates"), "delivery_id")
-        roll_up = partial(write_facts, load, model, rows_of(rows, new))
-        written, _ = concurrently(
-            warehouse.spark, [roll_up, partial(load.append, tables.archive, raw)]
-        )
+        roll_up = partial(write_facts, load, model, new.rows_of(rows))
+        archive = partial(load.append, tables.archive, new.rows_of(rows, "name_dates"))
+        written, _ = concurrently(warehouse.spark, [roll_up, archive])
         return written
 
 
@@ -105,9 +103,11 @@ def delivery_inventory(warehouse: Warehouse, feed: Feed, summed: str) -> DataFra
     archived = warehouse.read(tables.archive).groupBy("delivery_id")
     facts = warehouse.read(tables.facts).groupBy("delivery_id")
     loaded = warehouse.read(tables.ledger).select("delivery_id")
-    expired = warehouse.read(tables.expired) if warehouse.exists(tables.expired) else loaded.limit(0)
+    has_expired = warehouse.exists(tables.expired)
+    expired = warehouse.read(tables.expired) if has_expired else loaded.limit(0)
+    flags = expired.select("delivery_id", F.lit(True).alias("expired"))
     return (
-        loaded.join(expired.select("delivery_id", F.lit(True).alias("expired")), "delivery_id", "left")
+        loaded.join(flags, "delivery_id", "left")
         .join(archived.agg(F.count("*").alias("archived_rows")), "delivery_id", "left")
         .join(
             facts.agg(F.count("*").alias("fact_rows"), F.sum(summed).alias("fact_total")),
@@ -120,5 +120,6 @@ def delivery_inventory(warehouse: Warehouse, feed: Feed, summed: str) -> DataFra
 
 def _name_dates_key() -> Column:
     """All dates in a file's name as one word. Deliveries that share it always expire together."""
-    keys = F.transform(name_dates(F.col("file_name")), lambda day: F.replace(day.cast("string"), F.lit("-")))
-    return F.coalesce(F.nullif(F.array_join(keys, "_"), F.lit("")), F.lit("undated"))
+    dates = name_dates(F.col("file_name")).cast("array<string>")
+    word = F.replace(F.array_join(dates, "_"), F.lit("-"))
+    return F.coalesce(F.nullif(word, F.lit("")), F.lit("undated"))

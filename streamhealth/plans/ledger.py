@@ -4,17 +4,41 @@ The ledger is written in the same load as the job's other tables, so a delivery
 and in all of them, or in none.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.sinks.warehouse import Load, Table
 
+# Up to so many delivery ids are collected and put into a filter.
+MAX_FILTER_IDS = 256
+
+
+@dataclass(frozen=True)
+class Claim:
+    """The deliveries that one load takes in, and their ``ids`` if they are few."""
+
+    deliveries: DataFrame
+    ids: list[int] | None
+
+    def rows_of(self, feed: DataFrame, *columns: str) -> DataFrame:
+        """The feed rows that these deliveries carried, with the named columns of the deliveries.
+
+        A join alone would read the feed's whole history in every hourly run. The filter on the ids
+        reaches the scan, which then skips the files of other deliveries.
+        """
+        if self.ids is not None:
+            feed = feed.where(F.col("delivery_id").isin(self.ids))
+        how = "inner" if columns else "left_semi"
+        return feed.join(self.deliveries.select("delivery_id", *columns), "delivery_id", how)
+
 
 def of_feed(deliveries: DataFrame, feed_name: str) -> DataFrame:
     return deliveries.where(F.col("feed") == feed_name)
 
 
-def claim_new(load: Load, ledger: Table, deliveries: DataFrame) -> DataFrame | None:
+def claim_new(load: Load, ledger: Table, deliveries: DataFrame) -> Claim | None:
     """Record the deliveries that the ledger lacks and return them, or None if there is no work.
 
     They are read back from the ledger, so all of the load's writes see the same ones even if more
@@ -24,9 +48,10 @@ def claim_new(load: Load, ledger: Table, deliveries: DataFrame) -> DataFrame | N
     is_first = not warehouse.exists(ledger)
     if not is_first:
         deliveries = deliveries.join(warehouse.read(ledger), "delivery_id", "left_anti")
-    return load.written(ledger) if load.append(ledger, deliveries) or is_first else None
-
-
-def rows_of(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The feed rows that the given deliveries carried."""
-    return rows.join(deliveries.select("delivery_id"), "delivery_id", "left_semi")
+    count = load.append(ledger, deliveries)
+    if not count and not is_first:
+        return None
+    new = load.written(ledger)
+    if count > MAX_FILTER_IDS:
+        return Claim(new, ids=None)
+    return Claim(new, ids=[row.delivery_id for row in new.select("delivery_id").collect()])

@@ -19,7 +19,9 @@ def rebuild_facts(warehouse: Warehouse, model: FactModel, rows: DataFrame) -> in
         return load.replace(FeedTables.of(model.feed).facts, facts)
 
 
-def backfill(warehouse: Warehouse, model: FactModel, rows: DataFrame, first: date, last: date) -> int:
+def backfill(
+    warehouse: Warehouse, model: FactModel, rows: DataFrame, first: date, last: date
+) -> int:
     """Replace a range of dates with one fact per group, summed from the rows of all deliveries.
 
     The new facts have no ``delivery_id``. Other dates aren't read or rewritten, and a date that

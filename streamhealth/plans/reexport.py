@@ -36,10 +36,10 @@ def apply_exports(
         winners = claim_new(load, ledger, _newest_per_hour(known.unionByName(offered)))
         if winners is None:
             return
-        carried = rows.join(winners.select("delivery_id", table.sliced_by), "delivery_id")
+        carried = winners.rows_of(rows, table.sliced_by)
         facts = model.facts(carried, [*PER_DELIVERY, table.sliced_by])
         if has_facts:
-            replaced = known.join(winners, HOUR_KEYS, "left_semi")
+            replaced = known.join(winners.deliveries, HOUR_KEYS, "left_semi")
             days = distinct_values(replaced, table.sliced_by)
             stored = warehouse.read(table).where(F.col(table.sliced_by).isin(days))
             facts = facts.unionByName(stored.join(replaced, "delivery_id", "left_anti"))

@@ -4,13 +4,13 @@ Beside the catalog, a table keeps one summary per stream and title. Those merge
 maximum, which keeps the count of distinct titles exact without going back to old rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.frames import sums
 from streamhealth.functions import clock
 from streamhealth.functions.text import is_stream_title, title_id
-from streamhealth.plans.ledger import claim_new
+from streamhealth.plans.ledger import Claim, claim_new
 from streamhealth.plans.merge import merge
 from streamhealth.sinks.warehouse import Table, Warehouse
 
@@ -39,17 +39,17 @@ def update_catalog(
             load.replace(CATALOG, _catalog(load.read(_TITLES)))
 
 
-def _sightings(availability_feed: DataFrame, success_feed: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows per delivery, stream and title; the success feed has no titles."""
+def _sightings(availability_feed: DataFrame, success_feed: DataFrame, new: Claim) -> DataFrame:
+    """Rows per export hour, stream and title; the success feed has no titles."""
     titled = (
-        availability_feed.where(is_stream_title(F.col("title")))
-        .join(new, "delivery_id")
+        new.rows_of(availability_feed, "export_hour")
+        .where(is_stream_title(F.col("title")))
         .groupBy("export_hour", "title")
         .agg(F.count("*").alias("availability_rows"))
         .withColumn("stream_id", title_id(F.col("title")))
     )
     untitled = (
-        success_feed.join(new, "delivery_id")
+        new.rows_of(success_feed, "export_hour")
         .groupBy("export_hour", "stream_id")
         .agg(F.count("*").alias("success_rows"))
     )
@@ -62,7 +62,7 @@ def _sightings(availability_feed: DataFrame, success_feed: DataFrame, new: DataF
     )
 
 
-def _extent() -> list:
+def _extent() -> list[Column]:
     return [
         F.min("first_hour").alias("first_hour"),
         F.max("last_hour").alias("last_hour"),

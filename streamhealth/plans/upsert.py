@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from streamhealth.frames import sums
 from streamhealth.functions.clock import TIME_KEYS
 from streamhealth.operators.facts import PER_COMPONENT, PER_DELIVERY, FactModel
-from streamhealth.plans.ledger import claim_new, of_feed, rows_of
+from streamhealth.plans.ledger import claim_new, of_feed
 from streamhealth.plans.merge import merge
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
@@ -32,7 +32,7 @@ def merge_new_deliveries(
     with warehouse.load() as load:
         new = claim_new(load, ledger, of_feed(deliveries, model.feed.name))
         if new is not None:
-            groups = model.rollup(rows_of(rows, new), PER_DELIVERY).drop("delivery_id")
+            groups = model.rollup(new.rows_of(rows), PER_DELIVERY).drop("delivery_id")
             counted = _sliced(groups).withColumn("delivery_count", F.lit(1).cast("long"))
             combine = partial(_add_up, model, counters=["row_count", "delivery_count"])
             merge(load, current_table(model), counted, combine, model.judge, one_per_key=False)

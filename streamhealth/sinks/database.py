@@ -83,7 +83,7 @@ class Database:
     def _publish(
         self, spark: SparkSession, staging: str, table: str, columns: Sequence[str], expected: int
     ) -> bool:
-        """Copy the staged rows in one transaction, and keep them if they are as many as expected."""
+        """Copy the staged rows in one transaction, and keep them if their number is right."""
         with self._connection(spark) as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
             names = ", ".join(f"{quote}{column}{quote}" for column in columns)

@@ -274,4 +274,5 @@ def _in_partitions(partitions: list[str]) -> Column:
     if _WHOLE_TABLE in partitions:
         return F.lit(True)
     column = F.col(partitions[0].partition("=")[0])
-    return column.isNotNull() & column.isin([partition.partition("=")[2] for partition in partitions])
+    values = [partition.partition("=")[2] for partition in partitions]
+    return column.isNotNull() & column.isin(values)

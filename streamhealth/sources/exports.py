@@ -11,7 +11,7 @@ stray word turn a whole column into text.
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -117,20 +117,23 @@ def read_exports(spark: SparkSession, feed: Feed, exports: Sequence[Export]) ->
         Refused: an export has a bad component name or header.
     """
     layouts = []
+    in_use: dict[str, set[int]] = {field.column: set() for field in feed.fields}
     for export in exports:
         export.check()
+        component = component_name(export.component)
         for file in export.files:
             positions = feed.positions(split_header(file.first_line))
-            layouts.append(
-                (file.uri, export.name, component_name(export.component), *positions.values())
-            )
+            layouts.append((file.uri, export.name, component, *positions.values()))
+            for column, position in positions.items():
+                if position is not None:
+                    in_use[column].add(position)
     layout_schema = "file string, export string, component string, " + ", ".join(
         f"{field.column}_at int" for field in feed.fields
     )
-    width = max((at + 1 for layout in layouts for at in layout[3:] if at is not None), default=1)
+    width = 1 + max(set().union(*in_use.values()), default=0)
     lines = _scan(spark, exports, width, _CSV_DIALECT)
     return lines.join(small_frame(spark, layouts, layout_schema), "file").select(
-        "export", "component", *(_field_value(field, width) for field in feed.fields)
+        "export", "component", *(_field_value(field, in_use[field.column]) for field in feed.fields)
     )
 
 
@@ -161,9 +164,11 @@ def _scan(
     return lines.select(F.col("_metadata.file_path").alias("file"), *columns[:width])
 
 
-def _field_value(field: Field, width: int) -> Column:
+def _field_value(field: Field, positions: Collection[int]) -> Column:
+    """A field's value. Naming only the positions it takes lets the scan skip surplus columns."""
     at = F.col(f"{field.column}_at")
-    value = typed(F.elt(at + 1, *(f"field_{index}" for index in range(width))), field.kind)
+    texts = [F.when(at == position, F.col(f"field_{position}")) for position in sorted(positions)]
+    value = typed(F.coalesce(*texts) if texts else F.lit(None).cast("string"), field.kind)
     if field.default is not None:
         value = F.when(at.isNull(), field.default).otherwise(value)
     return value.alias(field.column)

@@ -11,15 +11,13 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.feeds import FEEDS, Feed, Kind
+from streamhealth.feeds import Feed, Kind
 from streamhealth.frames import small_frame
 from streamhealth.functions.text import is_decimal_number, whole_number
 from streamhealth.sources.exports import typed
 
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
-_NUMBER_FIELDS = [
-    field for feed in FEEDS.values() for field in feed.fields if field.kind is not Kind.TEXT
-]
+_NUMBER_KINDS = (Kind.WHOLE, Kind.DECIMAL)
 
 # A comma and the field after it, which may be quoted. Spark's CSV reader doesn't tell how many
 # fields a line had, and its column function is several times slower.
@@ -83,33 +81,43 @@ def find_malformed_lines(
     A line has ``too_few_fields`` or ``too_many_fields`` for its header, or else a ``bad_number``
     where its feed expects a count, an id or a rate. Lines of other files are ignored.
     """
-
-    def layout(file: Any, feed: Feed, names: Sequence[str]) -> tuple:
-        positions = feed.positions(names)
-        return file, len(names), *(positions.get(field.column) for field in _NUMBER_FIELDS)
-
-    layouts = small_frame(
-        lines.sparkSession,
-        (layout(file, *header) for file, header in headers.items()),
-        f"{key} {dict(lines.dtypes)[key]}, width int, "
-        + ", ".join(f"{field.column}_at int" for field in _NUMBER_FIELDS),
+    layouts = [
+        (file, len(names), *(_positions_of(kind, feed, names) for kind in _NUMBER_KINDS))
+        for file, (feed, names) in headers.items()
+    ]
+    schema = f"{key} {dict(lines.dtypes)[key]}, width int, " + ", ".join(
+        f"{kind.name}_at array<int>" for kind in _NUMBER_KINDS
     )
     field_count = F.size("fields")
     reason = F.when(field_count < F.col("width"), "too_few_fields").when(
         field_count > F.col("width"), "too_many_fields"
     )
-    for field in _NUMBER_FIELDS:
-        text = _unquoted(F.get("fields", F.col(f"{field.column}_at")))
-        reason = reason.when(text.isNotNull() & typed(text, field.kind).isNull(), "bad_number")
+    for column, kind in enumerate(_NUMBER_KINDS, start=2):
+        for index in range(max((len(layout[column]) for layout in layouts), default=0)):
+            field = F.get("fields", F.get(f"{kind.name}_at", index))
+            reason = reason.when(_is_no_number(field, kind), "bad_number")
     return (
         _with_fields(lines)
-        .join(layouts, key)
+        .join(small_frame(lines.sparkSession, layouts, schema), key)
         .where(reason.isNotNull())
         .groupBy(key, "line_text", reason.alias("reason"), field_count.alias("field_count"))
         .agg(F.count("*").alias("copies"))
     )
 
 
+def _positions_of(kind: Kind, feed: Feed, names: Sequence[str]) -> list[int]:
+    positions = feed.positions(names)
+    wanted = (positions[field.column] for field in feed.fields if field.kind is kind)
+    return [position for position in wanted if position is not None]
+
+
+def _is_no_number(field: Column, kind: Kind) -> Column:
+    """Whether a field, quoted or not, holds something other than a number of that kind."""
+    text = F.btrim(field, F.lit('"'))
+    # Three quotes in a row mean a quote in the value itself, which the trimming would hide.
+    return field.contains('"""') | ((text != "") & typed(text, kind).isNull())
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     """The non-blank lines, with the array ``fields``; quoted fields keep their quotes."""
     line = F.col("line_text")

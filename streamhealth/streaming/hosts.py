@@ -159,4 +159,5 @@ def _revise_alerts(load: Load, changes: DataFrame) -> None:
             .join(starts, keys)
             .where(F.col("bucket") >= F.col("start"))
         )
-        load.replace(ALERTS, stored.where(settled).drop("changed").unionByName(host_alerts(buckets)))
+        kept = stored.where(settled).drop("changed")
+        load.replace(ALERTS, kept.unionByName(host_alerts(buckets)))

@@ -35,13 +35,14 @@ def start_sliding_availability(
 ) -> StreamingQuery:
     """Keep each region's totals over every hour that starts on a quarter hour."""
     keys, summed = ["component", "c_region", "bucket"], ["row_count", *COUNTS]
+    span_starts = F.sequence(F.col("bucket") - BUCKETS_PER_HOUR + 1, "bucket")
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         # Buckets, not rows, are copied into their four spans. A span goes by its first bucket.
         spans = (
             batch.groupBy(*keys)
             .agg(F.count("*").alias("row_count"), *sums(*COUNTS))
-            .withColumn("bucket", F.explode(F.sequence(F.col("bucket") - BUCKETS_PER_HOUR + 1, "bucket")))
+            .withColumn("bucket", F.explode(span_starts))
             .groupBy(*keys)
             .agg(*sums(*summed))
         )

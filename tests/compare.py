@@ -52,7 +52,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
     """The result has exactly these rows, in any order."""
-    actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (result.collect(), expected))
+    actual = sorted(map(tuple, result.collect()), key=_order)
+    expected = sorted(map(tuple, expected), key=_order)
     assert len(actual) == len(expected), f"{actual} != {expected}"
     for left, right in zip(actual, expected, strict=True):
         assert len(left) == len(right) and all(map(_is_close, left, right)), f"{left} != {right}"

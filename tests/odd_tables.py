@@ -61,12 +61,14 @@ LISTED_PATHS = [
     f"{folder}{name}"
     for folder in (
         *("/availability/archive/", "/success/archive/", "/success/Archive/", "/other/archive/"),
-        *("/success/archive/held_2020_03_07_/", "/x/success/archive/", "/success/archive_2020_03_07_"),
+        *("/success/archive/held_2020_03_07_/", "/x/success/archive/"),
+        "/success/archive_2020_03_07_",
     )
     for name in (
         *("a_2020_03_06_23.csv", "a_2020_03_07_00.csv", "a_2020_03_08_00.csv", "a_2020_03_07.csv"),
-        *("a_2020_03_09_to_2020_03_07_.csv", "a_2020_03_01_to_2020_03_07_.csv", "a_2020-03-07_.csv"),
-        *("a_2020_02_30_.csv", "s992020_03_05_é.csv", "2020_13_2020_03_04_", "line\nbreak_2020_03_07_"),
+        *("a_2020_03_09_to_2020_03_07_.csv", "a_2020_03_01_to_2020_03_07_.csv"),
+        *("a_2020-03-07_.csv", "a_2020_02_30_.csv", "s992020_03_05_é.csv"),
+        *("2020_13_2020_03_04_", "line\nbreak_2020_03_07_"),
     )
 ]
 
@@ -88,7 +90,7 @@ def write_odd_tables(folder: Path, seed: int = 7) -> None:
         "inbox_files": files,
         "inbox_lines": [line for file in files[1:] for line in _inbox_lines(rng, file)],
         "archive_listing": [
-            {"file_path": path + mark, "is_dir": bool(mark), "size_bytes": 1, "modified_at": HOURS[0]}
+            dict(file_path=path + mark, is_dir=bool(mark), size_bytes=1, modified_at=HOURS[0])
             for path in LISTED_PATHS
             for mark in ("", "d")
         ],
@@ -103,7 +105,9 @@ def _sometimes(rng: random.Random, usual: object, odd: Sequence, share: float =
 
 def _deliveries(rng: random.Random) -> list[dict]:
     sources = [("availability", "pillar"), ("availability", "edge"), ("success", "recorder")]
-    slots = [(source, hour) for source in sources for hour in HOURS for _ in range(rng.randrange(3))]
+    slots = [
+        (source, hour) for source in sources for hour in HOURS for _ in range(rng.randrange(3))
+    ]
     rng.shuffle(slots)
     return [
         delivery(
@@ -181,7 +185,9 @@ def _inbox_lines(rng: random.Random, file: dict) -> list[dict]:
     lines = ["", "   ", header]
     for _ in range(60):
         usual = {
-            "_time": _sometimes(rng, time_text(rng.choice(HOURS[:2])), ["junk", "2020-03-01_00:30"]),
+            "_time": _sometimes(
+                rng, time_text(rng.choice(HOURS[:2])), ["junk", "2020-03-01_00:30"]
+            ),
             "title": _sometimes(rng, title(rng.randrange(2)), ["short", f'"a, ""b"" {title()}"']),
             "version": rng.choice(["1.1", "1.10"]),
             "streamid": str(STREAM_ID + rng.randrange(2)),

@@ -22,6 +22,10 @@ def test_loading_exports(run, tmp_path):
     loaded = run("load", "availability", "Edge", path, "--database", database)
     assert loaded == {"w_edge_raw_streams_15m_a": 3}
     assert run("load-details", "availability", "edge", path) == {"edge_raw": 5}
+    store = {"format": "json", "options": {"path": f"{tmp_path}/{{table}}"}}
+    options = ("--connector", write(tmp_path / "store.json", json.dumps(store)), "--blank-rejects")
+    assert run("load-details", "availability", "origin", path, *options) == {"origin_raw": 10}
+    assert (tmp_path / "origin_raw" / "_SUCCESS").exists()
     deliver(tmp_path / "inbox", "success", "recorder", "a.csv", SUCCESS_CSV)
     assert run("load-inbox", tmp_path / "inbox") == {"rio_recorder_availability_15m_a": 4}
     assert run("load-inbox", tmp_path / "inbox") == {}

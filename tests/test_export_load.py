@@ -3,6 +3,7 @@ import pytest
 from streamhealth.feeds import AVAILABILITY, SUCCESS, BadComponent, BadHeader
 from streamhealth.plans import export_load
 from streamhealth.plans.export_load import AUDIT
+from streamhealth.sinks.connector import Connector
 from streamhealth.sinks.database import Database
 from streamhealth.sources.exports import open_export
 from streamhealth.streaming.facts import start_inbox_load
@@ -45,6 +46,30 @@ def test_details_go_to_the_components_raw_table(spark, warehouse, tmp_path):
     assert_rows(quarantined.select("reject_reason"), [("bad_time",), ("bad_stream_id",)])
 
 
+def test_details_also_go_to_any_data_source(spark, warehouse, tmp_path):
+    export = open_export(spark, SUCCESS, "recorder", write(tmp_path / "a.csv", SUCCESS_CSV))
+    connector = Connector("orc", {"path": f"{tmp_path}/details/{{table}}"})
+    for _ in range(2):
+        export_load.load_details(warehouse, SUCCESS, [export], connector)
+    stored = export_load.read_details(warehouse, SUCCESS).drop("export", "component")
+    assert stored.count() == 10
+    assert_rows(spark.read.orc(f"{tmp_path}/details/recorder_raw"), stored.collect())
+
+
+def test_rejects_can_leave_blank_records(spark, warehouse, tmp_path):
+    path = write(tmp_path / "a.csv", SUCCESS_CSV)
+    assert export_load.load_component(warehouse, SUCCESS, "recorder", path, blank_rejects=True) == 6
+    facts = export_load.read_facts(warehouse, SUCCESS).where("date_key = 0")
+    assert_rows(facts, [(path, "recorder", 0, 0, 0, "", "", 0, 0, 0, 0.0)] * 2)
+    assert warehouse.read(export_load.group_quarantine(SUCCESS)).count() == 2
+
+    export = open_export(spark, SUCCESS, "recorder", path)
+    written = export_load.load_details(warehouse, SUCCESS, [export], blank_rejects=True)
+    assert written == {"recorder_raw": 7}
+    details = export_load.read_details(warehouse, SUCCESS).where("date_key = 0")
+    assert_rows(details, [(path, "recorder", 0, 0, 0, "", "", 0, 0, 0, 0.0, "")] * 2)
+
+
 def scheduled(warehouse, inbox):
     export_load.load_inbox(warehouse, str(inbox))
 

@@ -118,9 +118,29 @@ def test_files_can_be_inspected_line_by_line(spark, tmp_path):
     header = split_header(file.first_line)
     assert_rows(raw.select("line_text"), zip(lines[1:]))
     malformed = inspection.find_malformed_lines(raw, "file", {file.uri: (AVAILABILITY, header)})
-    assert_rows(malformed.drop("file"), [(lines[3], "bad_number", 7, 1), ("t", "too_few_fields", 1, 1)])
+    assert_rows(
+        malformed.drop("file"), [(lines[3], "bad_number", 7, 1), ("t", "too_few_fields", 1, 1)]
+    )
     types = inspection.infer_column_types(raw, "file", {file.uri: header})
     assert_rows(
         types.where("column_position > 5").drop("file"),
         [(6, "ErrorCount", "string", 3, 1), (7, "Total", "bigint", 3, 1)],
     )
+
+
+def test_the_line_check_and_the_reader_agree_on_what_a_number_is(spark, tmp_path):
+    numbers = ["7", "-7", "+7", str(2**63 - 1)]
+    others = ['"7"', '7"', '"', " 7", "7.0", "1,204", "NaN", str(2**63)]
+    text = io.StringIO()
+    writer = csv.writer(text, quoting=csv.QUOTE_ALL)
+    writer.writerow(HEADER.split(","))
+    writer.writerows([n, "a", "f", "r", "h", "", total] for n, total in enumerate(numbers + others))
+    export = open_export(spark, AVAILABILITY, "edge", write(tmp_path / "a.csv", text.getvalue()))
+    (file,) = export.files
+
+    unread = read_exports(spark, AVAILABILITY, [export]).where("total_count IS NULL")
+    assert_rows(unread.select("time_text"), [(str(len(numbers) + n),) for n in range(len(others))])
+    headers = {file.uri: (AVAILABILITY, split_header(file.first_line))}
+    malformed = inspection.find_malformed_lines(read_lines(spark, [export]), "file", headers)
+    bad_lines = text.getvalue().splitlines()[1 + len(numbers) :]
+    assert_rows(malformed.select("line_text", "reason"), [(bad, "bad_number") for bad in bad_lines])

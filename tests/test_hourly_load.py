@@ -66,7 +66,8 @@ def test_expiry_deletes_archived_rows_but_not_facts_and_nothing_comes_back(spark
         return hourly_load.expire_archive(warehouse, AVAILABILITY, date(2024, 1, 10), **options)
 
     def on_disk():
-        return spark.read.parquet(f"{warehouse.location}/{TABLES.archive.name}").select("delivery_id")
+        folder = f"{warehouse.location}/{TABLES.archive.name}"
+        return spark.read.parquet(folder).select("delivery_id")
 
     run_through_stops(expire)
     assert_rows(on_disk(), [(0,), (2,), (3,)])
@@ -112,7 +113,10 @@ def test_backfill_follows_the_clock_of_the_success_facts(spark, warehouse):
 
 
 def test_compaction_keeps_the_sums_across_stops(warehouse, load):
-    rows = [report(0, 1, 4), report(0, 1, 4, delivery_id=2), report(15), report(DAY), report(DAY, delivery_id=2)]
+    rows = [
+        *(report(0, 1, 4), report(0, 1, 4, delivery_id=2), report(15)),
+        *(report(DAY), report(DAY, delivery_id=2)),
+    ]
     load(rows, [delivery(1), delivery(2)])
     run_through_stops(lambda: maintenance.compact(warehouse, AVAILABILITY_FACTS, [20200301]))
     assert_rows(

@@ -25,7 +25,9 @@ def test_late_rows_can_make_a_group_valid_or_invalid(spark, warehouse):
         return current.select("date_key", "minute_key", "availability", "delivery_count")
 
     merge(1)
-    assert_rows(facts(), [(20200301, 15, 100.0, 1), (20200301, 30, 50.0, 1), (20200302, 0, 100.0, 1)])
+    assert_rows(
+        facts(), [(20200301, 15, 100.0, 1), (20200301, 30, 50.0, 1), (20200302, 0, 100.0, 1)]
+    )
     run_through_stops(lambda: merge(1, 2))
     assert_rows(facts(), [(20200301, 0, 75.0, 2), (20200301, 30, 75.0, 2), (20200302, 0, 100.0, 1)])
     groups = warehouse.read(upsert.current_table(AVAILABILITY_FACTS))
@@ -64,7 +66,8 @@ def test_the_stream_catalog_merges_titles_and_ignores_replays(spark, warehouse):
     availability = feed(
         spark,
         [
-            *(report(title=title()), report(title=renamed), report(title="no_id_in_this_long_title")),
+            *(report(title=title()), report(title=renamed)),
+            report(title="no_id_in_this_long_title"),
             *(report(title=renamed, delivery_id=2), report(title=also, delivery_id=2)),
         ],
     )

@@ -32,13 +32,14 @@ def scaled_from(rows, first_text: str, column: str):
 def test_the_forecast_covers_the_right_cells(spark, request, folder):
     data_dir, day = request.getfixturevalue(folder), date(2020, 3, 9)
     expected = []
-    series = brute_force.grouped(brute_force.usable_rows(data_dir), lambda r: (r["component"], r["title"]))
+    usable = brute_force.usable_rows(data_dir)
+    series = brute_force.grouped(usable, lambda r: (r["component"], r["title"]))
     for key, rows in series.items():
         cells = brute_force.grouped(rows, lambda row: row["hour_start"])
         actual = {hour: median_total(own) for hour, own in cells.items()}
         if past := [value for hour, value in actual.items() if hour.date() < day]:
             baseline = statistics.median(past)
-            expected += [(*key, h, value, baseline) for h, value in actual.items() if h.date() == day]
+            expected += [(*key, h, actual[h], baseline) for h in actual if h.date() == day]
     result = learned.traffic_forecast(spark, data_dir)
     assert_rows(result.drop("predicted"), expected)
     assert expected and all(0 < row.predicted < math.inf for row in result.collect())
@@ -62,7 +63,8 @@ def test_degradation_examples(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     hosted = [row for row in brute_force.usable_rows(data_dir) if row["host"] is not None]
     buckets = brute_force.grouped(hosted, lambda r: (r["component"], r["host"], r["bucket_start"]))
-    degraded = {key: 100 * e > t for key, (e, t) in ((k, brute_force.counts(v)) for k, v in buckets.items())}
+    counts = {key: brute_force.counts(rows) for key, rows in buckets.items()}
+    degraded = {key: 100 * errors > total for key, (errors, total) in counts.items()}
     expected = [
         (*key, degraded[following])
         for key, bad in degraded.items()
@@ -83,7 +85,8 @@ def test_degradation_is_predicted_on_held_out_days_from_the_past_alone(spark, sa
     wins = sum(bisect_left(calm, p) + bisect_right(calm, p) for p in warned) / 2
     assert len(warned) >= 40 and wins / len(calm) / len(warned) > 0.65
 
-    changed = degradation.predict_degradation(scaled_from(rows, "2020-03-08", "error_count"), from_date)
+    scaled = scaled_from(rows, "2020-03-08", "error_count")
+    changed = degradation.predict_degradation(scaled, from_date)
     seen = {row[:3]: row.probability for row in changed.collect()}
     earlier = [row for row in result if row.bucket_start < datetime(2020, 3, 7, 23, 45)]
     assert [seen[row[:3]] for row in earlier] == pytest.approx([row.probability for row in earlier])
@@ -97,7 +100,8 @@ def test_degradation_without_anything_to_learn_from(spark):
 
 def test_usage_clusters_are_tight_and_repeatable(spark, sample_dir):
     profiles = {}
-    for name, rows in brute_force.grouped(brute_force.usable_rows(sample_dir), lambda r: r["title"]).items():
+    streams = brute_force.grouped(brute_force.usable_rows(sample_dir), lambda r: r["title"])
+    for name, rows in streams.items():
         quarters = brute_force.grouped(rows, lambda row: row["event_time"].hour // 6)
         if len(quarters) == 4:
             requests = np.array([median_total(quarters[quarter]) for quarter in range(4)])
@@ -137,5 +141,5 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark):
     findings = zip(planted, ["error_spike", "traffic_drop", "traffic_surge"], strict=True)
     assert_rows(
         found.select("kind", "bucket_start", "finding"),
-        [(kind, at(minute), finding) for minute, finding in findings for kind in ("stream", "host")],
+        [(kind, at(minute), found) for minute, found in findings for kind in ("stream", "host")],
     )

@@ -4,7 +4,14 @@ import re
 
 import pytest
 
+from streamhealth.feeds import SUCCESS
+from streamhealth.plans import ledger
 from streamhealth.queries import facts, reports, trouble
+from streamhealth.sinks.warehouse import Table
+from streamhealth.sources.exports import open_export, read_exports
+from streamhealth.sources.tables import read_table
+from tests.compare import assert_rows
+from tests.exports import SUCCESS_CSV, write
 
 
 def plan_of(rows) -> str:
@@ -41,9 +48,38 @@ def test_rankings_are_cut_before_the_shuffle(spark, sample_dir):
         assert re.search("WindowGroupLimit .* Partial", plan_of(query(spark, sample_dir)))
 
 
-def test_dates_and_columns_reach_the_scan(spark, sample_dir, capsys):
-    reports.day_over_day_availability(spark, sample_dir).explain("formatted")
-    scan = dict(re.findall(r"^(PushedFilters|ReadSchema): (.*)$", capsys.readouterr().out, re.M))
+@pytest.fixture
+def first_scan(capsys):
+    def describe(rows) -> dict[str, str]:
+        rows.explain("formatted")
+        lines = re.findall(r"^(PushedFilters|ReadSchema): (.*)$", capsys.readouterr().out, re.M)
+        return dict(reversed(lines))
+
+    return describe
+
+
+def test_dates_and_columns_reach_the_scan(spark, sample_dir, first_scan):
+    scan = first_scan(reports.day_over_day_availability(spark, sample_dir))
     assert "GreaterThanOrEqual(time_text,2020-03-08)" in scan["PushedFilters"]
     assert "LessThan(time_text,2020-03-10)" in scan["PushedFilters"]
     assert "host" not in scan["ReadSchema"]
+
+
+def test_few_new_deliveries_reach_the_scan_and_many_are_joined(
+    spark, sample_dir, warehouse, first_scan
+):
+    feed = read_table(spark, sample_dir, "success_feed")
+    sizes = feed.groupBy("delivery_id").count().orderBy("delivery_id")
+    for count, is_pushed in ((20, True), (ledger.MAX_FILTER_IDS + 1, False)):
+        with warehouse.load() as load:
+            new = ledger.claim_new(load, Table(f"ledger_{count}"), sizes.limit(count))
+        rows = new.rows_of(feed)
+        assert ("In(delivery_id" in first_scan(rows)["PushedFilters"]) == is_pushed
+        assert_rows(rows.groupBy("delivery_id").count(), sizes.take(count))
+
+
+def test_surplus_csv_columns_are_not_parsed(spark, tmp_path, first_scan):
+    padded = (f"a,b,{line}" for line in SUCCESS_CSV.splitlines())
+    export = open_export(spark, SUCCESS, "recorder", write(tmp_path / "a.csv", "\n".join(padded)))
+    hosts = read_exports(spark, SUCCESS, [export]).select("host")
+    assert first_scan(hosts)["ReadSchema"] == "struct<field_4:string>"

@@ -30,8 +30,12 @@ def test_order_statistics_are_exact(spark, sort_limit):
     found = order_statistics(
         small_frame(spark, rows, "key string, x double"), ["key"], "x", positions, sort_limit
     )
+
+    def percentile(values: list[float], percent: int) -> float:
+        return sorted(values)[max(math.ceil(len(values) * percent / 100), 1) - 1]
+
     expected = {
-        key: (len(values), *(sorted(values)[max(math.ceil(len(values) * p / 100), 1) - 1] for p in PERCENTS))
+        key: (len(values), *(percentile(values, percent) for percent in PERCENTS))
         for key, values in groups().items()
     }
     assert {key: tuple(rest) for key, *rest in found.collect()} == expected

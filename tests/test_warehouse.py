@@ -60,7 +60,8 @@ def test_a_load_is_all_or_nothing_wherever_it_stops(spark, warehouse, rows):
 def test_write_errors_are_raised_and_publish_nothing(warehouse, rows):
     with pytest.raises(SparkRuntimeException, match="disk full"), warehouse.load() as load:
         load.append(NOTES, rows(("a", 1)))
-        load.append(DAYS, rows(("a", 1)).withColumn("value", F.raise_error("disk full").cast("string")))
+        failing = F.raise_error("disk full").cast("string")
+        load.append(DAYS, rows(("a", 1)).withColumn("value", failing))
     with pytest.raises(ValueError, match="has the columns"), warehouse.load() as load:
         load.append(NOTES, rows(("a", 1)).drop("day"))
     assert warehouse.read(NOTES).count() == 0
