@@ -17,6 +17,7 @@ from streamhealth.sinks.connector import Connector
 from streamhealth.sinks.database import Database
 from streamhealth.sinks.warehouse import Warehouse
 from streamhealth.sources.exports import open_export
+from streamhealth.sources.files import list_store
 from streamhealth.sources.tables import read_table
 from streamhealth.streaming.facts import start_inbox_load
 
@@ -101,7 +102,9 @@ def _expire_archive(spark: SparkSession, arguments: Arguments) -> Report:
 def _expire_files(spark: SparkSession, arguments: Arguments) -> Report:
     """Move a feed folder's files that are due from the stored listing to expired_files."""
     warehouse = _warehouse(spark, arguments)
-    if arguments.listing_from:
+    if arguments.store:
+        retention.store_listing(warehouse, list_store(spark, arguments.store))
+    elif arguments.listing_from:
         listing = read_table(spark, arguments.listing_from, "archive_listing")
         retention.store_listing(warehouse, listing)
     expired = retention.expire_files(warehouse, [arguments.feed], *_expiry(arguments))
@@ -131,6 +134,11 @@ def _expiry(arguments: Arguments) -> tuple[date | None, int, bool]:
     return arguments.run_date, arguments.age_days, arguments.catch_up
 
 
+def _query_list() -> str:
+    entries = (f"  {name}\n      {query.__doc__}" for name, query in all_queries().items())
+    return "\n".join(["queries:", *entries])
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="streamhealth")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -185,9 +193,11 @@ def _parser() -> argparse.ArgumentParser:
     compact = command(_compact, feed, warehouse)
     compact.add_argument("--date-key", type=int, action="append", help="yyyyMMdd; by default all")
     command(_expire_archive, feed, warehouse, expiry)
-    files = command(_expire_files, feed, warehouse, expiry)
-    files.add_argument("--listing-from", help="first store this data folder's archive_listing")
+    listing = command(_expire_files, feed, warehouse, expiry).add_mutually_exclusive_group()
+    listing.add_argument("--store", help="first list this folder, which holds <feed>/archive/")
+    listing.add_argument("--listing-from", help="first store this data folder's archive_listing")
     query = command(_query, data)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
+    query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
     query.add_argument("output", help="a folder that doesn't exist yet")
     return parser

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.frames import named
+from streamhealth.frames import named, sums
 from streamhealth.functions.health import availability, error_rate
-from streamhealth.operators.quantiles import medians, nearest_rank, order_statistics
+from streamhealth.operators.quantiles import histogram_statistics, medians, nearest_rank
 from streamhealth.operators.reports import host_reports, sum_counts, usable_reports, utc_date
 from streamhealth.scratch import materialize
 
@@ -19,17 +19,16 @@ def daily_percentiles(feed: DataFrame, percents: Sequence[int] = (1, 5, 25, 50))
 
     Each *cell*, a stream on a host in a bucket, counts once whatever its traffic.
     """
-    cells = materialize(
-        sum_counts(usable_reports(feed), "component", "title", "host", "bucket").select(
-            "component",
-            utc_date(),
-            availability().alias("availability"),
-            (F.col("error_count") == 0).alias("perfect"),
+    cells = sum_counts(usable_reports(feed), "component", "title", "host", "bucket")
+    histogram = materialize(
+        cells.groupBy("component", utc_date(), availability().alias("value")).agg(
+            F.count("*").alias("weight"),
+            F.count_if(F.col("error_count") == 0).alias("perfect_cells"),
         )
     )
     positions = {"worst": nearest_rank(0), **{f"p{p:02}": nearest_rank(p) for p in percents}}
-    perfect = cells.groupBy(*_DAY_KEYS).agg(F.count_if("perfect").alias("perfect_cells"))
-    percentiles = order_statistics(cells, _DAY_KEYS, "availability", positions)
+    perfect = histogram.groupBy(*_DAY_KEYS).agg(*sums("perfect_cells"))
+    percentiles = histogram_statistics(histogram, _DAY_KEYS, positions)
     return percentiles.withColumnRenamed("value_count", "cell_count").join(perfect, list(_DAY_KEYS))
 
 

@@ -43,7 +43,21 @@ def order_statistics(
         values.where(F.col("value").isNotNull())
         .groupBy(*keys, "value")
         .agg(F.count("*").alias("weight"))
-    ).withColumn("band", F.lit(0))
+    )
+    return histogram_statistics(histogram, keys, positions, sort_limit)
+
+
+def histogram_statistics(
+    histogram: DataFrame,
+    keys: Sequence[str],
+    positions: Mapping[str, Position],
+    sort_limit: int = SORT_LIMIT,
+) -> DataFrame:
+    """:func:`order_statistics` of each group's distinct ``value`` rows, each with its ``weight``.
+
+    The histogram is read several times, so pass a stored one.
+    """
+    histogram = histogram.select(*keys, "value", "weight", F.lit(0).alias("band"))
     while _has_band_over(histogram, keys, sort_limit):
         histogram = _narrowed(histogram, keys, positions)
     return (

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamhealth.functions import clock
 from streamhealth.operators.event_time import dated_between
 from streamhealth.operators.facts import PER_COMPONENT, PER_DELIVERY, FactModel
 from streamhealth.plans.hourly_load import FeedTables, as_stored
@@ -30,11 +31,15 @@ def backfill(
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     day = timedelta(days=1)
-    date_keys = [int(f"{first + n * day:%Y%m%d}") for n in range((last - first).days + 1)]
+    dates = [first + n * day for n in range((last - first).days + 1)]
     # A feed's clock may be up to a day away from the UTC date in its time text.
-    nearby = rows.where(dated_between(first - day, last + day))
-    facts = model.facts(nearby).where(F.col("date_key").between(date_keys[0], date_keys[-1]))
+    nearby = model.keyed(rows.where(dated_between(first - day, last + day)))
+    # Catalyst would inline the time's decoding six times into a range filter on the date key.
+    in_range = clock.day_of(F.col("bucket")).isin([clock.day_number(one) for one in dates])
+    groups = model.sum_up(nearby.where(model.in_scope() & in_range), PER_COMPONENT)
+    facts = model.facts_of(model.judge(groups), PER_COMPONENT)
     merged = as_stored(facts).withColumn("delivery_id", F.lit(None).cast("long"))
+    date_keys = [int(f"{one:%Y%m%d}") for one in dates]
     with warehouse.load() as load:
         return load.replace(FeedTables.of(model.feed).facts, merged, date_keys)
 

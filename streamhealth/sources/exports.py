@@ -11,8 +11,9 @@ stray word turn a whole column into text.
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -116,25 +117,13 @@ def read_exports(spark: SparkSession, feed: Feed, exports: Sequence[Export]) ->
     Raises:
         Refused: an export has a bad component name or header.
     """
-    layouts = []
-    in_use: dict[str, set[int]] = {field.column: set() for field in feed.fields}
     for export in exports:
         export.check()
-        component = component_name(export.component)
-        for file in export.files:
-            positions = feed.positions(split_header(file.first_line))
-            layouts.append((file.uri, export.name, component, *positions.values()))
-            for column, position in positions.items():
-                if position is not None:
-                    in_use[column].add(position)
-    layout_schema = "file string, export string, component string, " + ", ".join(
-        f"{field.column}_at int" for field in feed.fields
-    )
-    width = 1 + max(set().union(*in_use.values()), default=0)
-    lines = _scan(spark, exports, width, _CSV_DIALECT)
-    return lines.join(small_frame(spark, layouts, layout_schema), "file").select(
-        "export", "component", *(_field_value(field, in_use[field.column]) for field in feed.fields)
-    )
+    layouts, choices = _layouts(spark, feed, exports)
+    width = 1 + max(chain(*choices.values()), default=0)
+    lines = _scan(spark, exports, width, _CSV_DIALECT).join(layouts, "file")
+    texts = lines.withColumns({column: _chosen_text(column, at) for column, at in choices.items()})
+    return texts.select("export", "component", *map(_field_value, feed.fields))
 
 
 def read_lines(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
@@ -151,6 +140,32 @@ def typed(text: Column, kind: Kind) -> Column:
     return whole_number(text) if kind is Kind.WHOLE else decimal_number(text)
 
 
+def _layouts(
+    spark: SparkSession, feed: Feed, exports: Sequence[Export]
+) -> tuple[DataFrame, dict[str, list[int]]]:
+    """One row per file, and the positions at which each of the feed's columns occurs in any file.
+
+    A row's ``<column>_choice`` says which of those the file uses, from 1, or is null for none.
+    """
+    files = [(export, file) for export in exports for file in export.files]
+    positions = [feed.positions(split_header(file.first_line)) for _, file in files]
+    choices = {
+        field.column: sorted({own[field.column] for own in positions} - {None})
+        for field in feed.fields
+    }
+    rows = [
+        (
+            *(file.uri, export.name, component_name(export.component)),
+            *(None if at is None else choices[column].index(at) + 1 for column, at in own.items()),
+        )
+        for (export, file), own in zip(files, positions, strict=True)
+    ]
+    schema = "file string, export string, component string, " + ", ".join(
+        f"{column}_choice int" for column in choices
+    )
+    return small_frame(spark, rows, schema), choices
+
+
 def _scan(
     spark: SparkSession, exports: Sequence[Export], width: int, dialect: dict[str, str]
 ) -> DataFrame:
@@ -164,11 +179,15 @@ def _scan(
     return lines.select(F.col("_metadata.file_path").alias("file"), *columns[:width])
 
 
-def _field_value(field: Field, positions: Collection[int]) -> Column:
-    """A field's value. Naming only the positions it takes lets the scan skip surplus columns."""
-    at = F.col(f"{field.column}_at")
-    texts = [F.when(at == position, F.col(f"field_{position}")) for position in sorted(positions)]
-    value = typed(F.coalesce(*texts) if texts else F.lit(None).cast("string"), field.kind)
+def _chosen_text(column: str, positions: Sequence[int]) -> Column:
+    """A column's text. Naming only the positions in use lets the scan skip surplus fields."""
+    if not positions:
+        return F.lit(None).cast("string")
+    return F.elt(f"{column}_choice", *(f"field_{position}" for position in positions))
+
+
+def _field_value(field: Field) -> Column:
+    value = typed(F.col(field.column), field.kind)
     if field.default is not None:
-        value = F.when(at.isNull(), field.default).otherwise(value)
+        value = F.when(F.col(f"{field.column}_choice").isNull(), field.default).otherwise(value)
     return value.alias(field.column)

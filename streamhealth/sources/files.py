@@ -6,7 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from streamhealth.functions.clock import ms_as_timestamp
 
 _PARALLEL_OPENS = 16
 
@@ -34,13 +38,29 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(files.inputFiles())
 
 
+def list_store(spark: SparkSession, root: str) -> DataFrame:
+    """The files below a folder, as an ``archive_listing`` whose paths start at that folder.
+
+    No file is opened. Spark's listing leaves out folders, and files that are hidden or empty.
+    """
+    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+    qualified = folder.getFileSystem(_hadoop_settings(spark)).makeQualified(folder).toString()
+    files = spark.read.format("binaryFile").load(escape_glob(root), recursiveFileLookup=True)
+    return files.select(
+        F.substr("path", F.lit(len(qualified.rstrip("/")) + 1)).alias("file_path"),
+        F.lit(False).alias("is_dir"),
+        F.col("length").alias("size_bytes"),
+        ms_as_timestamp(F.unix_millis("modificationTime")).alias("modified_at"),
+    )
+
+
 def read_heads(spark: SparkSession, uris: Sequence[str]) -> list[FileHead]:
     """The first line of each file, or '' for an empty one.
 
     Spark's CSV reader applies one header to all files. Opening each file for one line, as that
     reader does for the first, costs far less than a second scan of the data.
     """
-    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    jvm, settings = spark._jvm, _hadoop_settings(spark)
     hadoop_path, java_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
     buffered, decoded = jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader
     codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
@@ -58,3 +78,7 @@ def read_heads(spark: SparkSession, uris: Sequence[str]) -> list[FileHead]:
 
     with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
         return list(pool.map(read_head, uris))
+
+
+def _hadoop_settings(spark: SparkSession) -> JavaObject:
+    return spark._jsparkSession.sessionState().newHadoopConf()

@@ -88,18 +88,20 @@ def find_malformed_lines(
     schema = f"{key} {dict(lines.dtypes)[key]}, width int, " + ", ".join(
         f"{kind.name}_at array<int>" for kind in _NUMBER_KINDS
     )
-    field_count = F.size("fields")
-    reason = F.when(field_count < F.col("width"), "too_few_fields").when(
-        field_count > F.col("width"), "too_many_fields"
-    )
+    field_count, width = F.size("fields"), F.col("width")
+    is_malformed = field_count != width
     for column, kind in enumerate(_NUMBER_KINDS, start=2):
         for index in range(max((len(layout[column]) for layout in layouts), default=0)):
-            field = F.get("fields", F.get(f"{kind.name}_at", index))
-            reason = reason.when(_is_no_number(field, kind), "bad_number")
+            is_malformed |= _is_no_number(F.get("fields", F.get(f"{kind.name}_at", index)), kind)
+    reason = (
+        F.when(field_count < width, "too_few_fields")
+        .when(field_count > width, "too_many_fields")
+        .otherwise("bad_number")
+    )
     return (
         _with_fields(lines)
         .join(small_frame(lines.sparkSession, layouts, schema), key)
-        .where(reason.isNotNull())
+        .where(is_malformed)
         .groupBy(key, "line_text", reason.alias("reason"), field_count.alias("field_count"))
         .agg(F.count("*").alias("copies"))
     )

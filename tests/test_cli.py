@@ -3,6 +3,9 @@ import json
 import pytest
 
 from streamhealth.cli import main
+from streamhealth.plans.retention import EXPIRED_FILES
+from streamhealth.queries.catalog import all_queries
+from tests.compare import assert_rows
 from tests.exports import AVAILABILITY_CSV, SUCCESS_CSV, deliver, write
 
 
@@ -52,6 +55,29 @@ def test_keeping_tables(run, odd_dir):
     assert run(*expire_files) == {"files_expired": 0}
 
 
+def test_due_files_of_a_real_folder_are_listed_but_not_deleted(run, warehouse, tmp_path):
+    store, name = tmp_path / "störe [1] 100%", "a b_2020_03_07_%20.csv"
+    paths = [
+        *(f"success/archive/{name}", "success/archive/a_2020_03_08_00.csv"),
+        *(f"success/archive/success/archive/{name}", f"success/archive/k=v/{name}"),
+        f"availability/archive/{name}",
+    ]
+    for path in paths:
+        write(store / path, "text")
+    expired = run("expire-files", "success", "--run-date", "2020-03-10", "--store", f"{store}/")
+    assert expired == {"files_expired": 1}
+    due = warehouse.read(EXPIRED_FILES).select("file_path", "size_bytes")
+    assert_rows(due, [(f"/{paths[0]}", 4)])
+    assert all((store / path).exists() for path in paths)
+
+
+def test_the_help_says_what_each_query_returns(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in all_queries().items())
+
+
 def test_a_query_is_written_to_parquet(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", odd_dir, "outage_episodes", output]) == 0

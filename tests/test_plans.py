@@ -1,17 +1,23 @@
 """The shape of the physical plans, which decides whether a job scales."""
 
+import random
 import re
 
 import pytest
 
-from streamhealth.feeds import SUCCESS
+from streamhealth.feeds import AVAILABILITY, SUCCESS
+from streamhealth.operators.facts import AVAILABILITY_FACTS
 from streamhealth.plans import ledger
 from streamhealth.queries import facts, reports, trouble
 from streamhealth.sinks.warehouse import Table
 from streamhealth.sources.exports import open_export, read_exports
 from streamhealth.sources.tables import read_table
 from tests.compare import assert_rows
-from tests.exports import SUCCESS_CSV, write
+from tests.exports import AVAILABILITY_CSV, SUCCESS_CSV, write
+from tests.rows import title
+
+# The JVM only interprets methods longer than this, which halves a scan's speed.
+JIT_LIMIT_BYTES = 8000
 
 
 def plan_of(rows) -> str:
@@ -83,3 +89,18 @@ def test_surplus_csv_columns_are_not_parsed(spark, tmp_path, first_scan):
     export = open_export(spark, SUCCESS, "recorder", write(tmp_path / "a.csv", "\n".join(padded)))
     hosts = read_exports(spark, SUCCESS, [export]).select("host")
     assert first_scan(hosts)["ReadSchema"] == "struct<field_4:string>"
+
+
+def test_the_code_for_exports_with_many_headers_can_be_compiled(spark, tmp_path, capsys):
+    rng = random.Random(3)
+    names = [*AVAILABILITY_CSV.splitlines()[0].split(","), *(f"extra_{n}" for n in range(40))]
+    for number in range(5):
+        header = ",".join(rng.sample(names, len(names)))
+        write(tmp_path / f"{number}.csv", f"{header}\n{','.join([title()] * len(names))}")
+    export = open_export(spark, AVAILABILITY, "edge", str(tmp_path))
+    rows = read_exports(spark, AVAILABILITY, [export])
+    for result in (AVAILABILITY_FACTS.facts(rows), AVAILABILITY_FACTS.judge_rows(rows)):
+        result.collect()
+        result.explain("codegen")
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+        assert sizes and max(map(int, sizes)) < JIT_LIMIT_BYTES

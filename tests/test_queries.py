@@ -1,22 +1,40 @@
 """Every ready-made query that has SQL gives what its SQL states."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 
 from streamhealth.queries.catalog import all_queries
 from streamhealth.queries.definitions import defined_queries, definition
-from tests.compare import assert_matches_sql, sql_rows
+from tests.compare import assert_same_table, sql_rows
 
 QUERIES = all_queries()
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_on_odd_tables(spark, odd_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, definition(name))
+@pytest.fixture(scope="module", params=["odd_dir", "sample_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """The selected queries' results. They run side by side, as each leaves most cores idle."""
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    selected = (test for test in request.session.items if test.function is test_result)
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", defined_queries())
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, definition(name))
+def test_result(results, data_dir, name):
+    assert_same_table(results[name].result(), sql_rows(data_dir, definition(name)))
 
 
 def test_the_odd_tables_give_every_query_something_to_return(odd_dir):
