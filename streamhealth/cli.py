@@ -70,13 +70,11 @@ def _watch_inbox(spark: SparkSession, arguments: Arguments) -> Report:
 
 def _load_deliveries(spark: SparkSession, arguments: Arguments) -> Report:
     """Load and archive a feed table's new deliveries."""
-    written = hourly_load.load_new_deliveries(
-        _warehouse(spark, arguments),
-        FACT_MODELS[arguments.feed],
-        read_table(spark, arguments.data_dir, f"{arguments.feed}_feed"),
-        read_table(spark, arguments.data_dir, "deliveries"),
-    )
-    return {"facts_written": written}
+    # In this order, every delivery that is seen has its rows among the files that are seen.
+    deliveries = read_table(spark, arguments.data_dir, "deliveries")
+    rows = read_table(spark, arguments.data_dir, f"{arguments.feed}_feed")
+    warehouse, model = _warehouse(spark, arguments), FACT_MODELS[arguments.feed]
+    return {"facts_written": hourly_load.load_new_deliveries(warehouse, model, rows, deliveries)}
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> Report:

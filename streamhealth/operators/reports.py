@@ -70,12 +70,6 @@ def usable_success_reports(feed: DataFrame) -> DataFrame:
     return counted_success_reports(feed.where(possible))
 
 
-def with_arrival(reports: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The reports of listed deliveries, with their arrival in microseconds as ``arrived_us``."""
-    arrived_us = clock.epoch_us_of(F.col("arrived_at")).alias("arrived_us")
-    return reports.join(deliveries.select("delivery_id", arrived_us), "delivery_id")
-
-
 def sum_counts(reports: DataFrame, *keys: Column | str) -> DataFrame:
     """Errors and requests per key."""
     return reports.groupBy(*keys).agg(*sums(*COUNTS))

@@ -33,6 +33,9 @@ from streamhealth.sources.exports import (
 #: One row per export that was loaded or refused.
 AUDIT = Table("load_audit")
 
+#: Takes a fact table's name and its new rows, with their ``export``.
+FactCopy = Callable[[str, DataFrame], object]
+
 _PER_EXPORT = ("export", "component")
 _AUDIT_COUNTS = ("rows_read", "rows_filtered", "facts_written", "groups_rejected")
 
@@ -88,8 +91,9 @@ def load_exports(
     """
     for export in exports:
         export.check()
+    copy = partial(_append_again, database) if database else None
     with warehouse.load() as load:
-        return write_exports(load, exports, database, blank_rejects)
+        return _write_exports(load, exports, copy, blank_rejects)
 
 
 def load_inbox(
@@ -100,26 +104,29 @@ def load_inbox(
     A refused export gets its audit row and doesn't stop the others. To try it again, deliver it
     under a new name.
     """
-    exports = open_new_exports(warehouse, list_inbox(warehouse.spark, inbox))
+    listing = list_inbox(warehouse.spark, inbox)
     with warehouse.load() as load:
-        return write_exports(load, exports, database)
+        return write_new_exports(load, listing, database)
+
 
+def write_new_exports(
+    load: Load, listing: Mapping[str, Sequence[str]], database: Database | None = None
+) -> dict[str, int]:
+    """Write the exports of an inbox listing that the audit table doesn't know.
 
-def open_new_exports(warehouse: Warehouse, listing: Mapping[str, Sequence[str]]) -> list[Export]:
-    """The exports of an inbox listing that the audit table doesn't know."""
-    spark = warehouse.spark
+    The ``database`` keeps its own record of them, as a load may stop after it took their facts.
+    """
+    warehouse, spark = load.warehouse, load.warehouse.spark
     if listing and warehouse.exists(AUDIT):
         names = small_frame(spark, [(name,) for name in listing], "export string")
         new = names.join(warehouse.read(AUDIT), "export", "left_anti").collect()
         listing = {name: listing[name] for (name,) in new}
-    return open_exports(spark, listing)
+    copy = partial(database.append_once, key="export") if database else None
+    return _write_exports(load, open_exports(spark, listing), copy, blank_rejects=False)
 
 
-def write_exports(
-    load: Load,
-    exports: Sequence[Export],
-    database: Database | None = None,
-    blank_rejects: bool = False,
+def _write_exports(
+    load: Load, exports: Sequence[Export], copy: FactCopy | None, blank_rejects: bool
 ) -> dict[str, int]:
     """Write the facts, rejected groups and audit rows of exports. Refused ones are only audited."""
     spark = load.warehouse.spark
@@ -138,7 +145,7 @@ def write_exports(
             as_facts = model.blanked_facts_of if blank_rejects else model.facts_of
             facts = as_facts(in_scope, _PER_EXPORT)
             for component in _components(own):
-                write = partial(_write_facts, load, model, component, facts, database)
+                write = partial(_write_facts, load, model, component, facts, copy)
                 fact_writes[model.feed.fact_table(component)] = write
             rejects = model.rejects_of(in_scope, _PER_EXPORT)
             other_writes.append(partial(load.append, group_quarantine(model.feed), rejects))
@@ -213,16 +220,20 @@ def _components_in(warehouse: Warehouse, table_pattern: str) -> list[str]:
 
 
 def _write_facts(
-    load: Load, model: FactModel, component: str, facts: DataFrame, database: Database | None
+    load: Load, model: FactModel, component: str, facts: DataFrame, copy: FactCopy | None
 ) -> int:
-    own = facts.where(F.col("component") == component)
     table = fact_table(model.feed, component)
-    written = load.append(table, model.as_table_rows(own, component, "export"))
-    if database:
-        database.append(table.name, model.as_table_rows(own, component))
+    rows = model.as_table_rows(facts.where(F.col("component") == component), component, "export")
+    written = load.append(table, rows)
+    if copy:
+        copy(table.name, rows)
     return written
 
 
+def _append_again(database: Database, table_name: str, rows: DataFrame) -> None:
+    database.append(table_name, rows.drop("export"))
+
+
 def _write_details(
     load: Load, feed: Feed, component: str, records: DataFrame, connector: Connector | None
 ) -> int:

@@ -45,7 +45,8 @@ def load_new_deliveries(
     """Load the listed deliveries that aren't loaded yet. Returns how many facts were written.
 
     Each delivery is rolled up on its own, so late rows and re-exports give further facts for a
-    bucket. Rows of unlisted deliveries wait until they are listed.
+    bucket. Rows of unlisted deliveries wait until they are listed. A delivery is loaded only once,
+    so list it after all of its rows have landed, and open ``deliveries`` before ``rows``.
     """
     tables = FeedTables.of(model.feed)
     listed = of_feed(deliveries, model.feed.name).withColumn("name_dates", _name_dates_key())

@@ -1,4 +1,8 @@
-"""Repairs to the per-delivery fact table that the hourly load keeps."""
+"""Repairs to the per-delivery fact table that the hourly load keeps.
+
+Once that load has run, repairs leave out the deliveries that it hasn't taken in yet. Its next run
+will append those, and they would count twice.
+"""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -16,7 +20,7 @@ from streamhealth.sinks.warehouse import Warehouse
 def rebuild_facts(warehouse: Warehouse, model: FactModel, rows: DataFrame) -> int:
     """Put one fact per delivery and group of the rows in the place of the whole fact table."""
     with warehouse.load() as load:
-        facts = as_stored(model.facts(rows, PER_DELIVERY))
+        facts = as_stored(model.facts(_loaded_rows(warehouse, model, rows), PER_DELIVERY))
         return load.replace(FeedTables.of(model.feed).facts, facts)
 
 
@@ -33,10 +37,10 @@ def backfill(
     day = timedelta(days=1)
     dates = [first + n * day for n in range((last - first).days + 1)]
     # A feed's clock may be up to a day away from the UTC date in its time text.
-    nearby = model.keyed(rows.where(dated_between(first - day, last + day)))
+    nearby = _loaded_rows(warehouse, model, rows.where(dated_between(first - day, last + day)))
     # Catalyst would inline the time's decoding six times into a range filter on the date key.
     in_range = clock.day_of(F.col("bucket")).isin([clock.day_number(one) for one in dates])
-    groups = model.sum_up(nearby.where(model.in_scope() & in_range), PER_COMPONENT)
+    groups = model.sum_up(model.keyed(nearby).where(model.in_scope() & in_range), PER_COMPONENT)
     facts = model.facts_of(model.judge(groups), PER_COMPONENT)
     merged = as_stored(facts).withColumn("delivery_id", F.lit(None).cast("long"))
     date_keys = [int(f"{one:%Y%m%d}") for one in dates]
@@ -62,3 +66,10 @@ def compact(warehouse: Warehouse, model: FactModel, date_keys: Sequence[int] | N
     )
     with warehouse.load() as load:
         return load.replace(table, merged, date_keys)
+
+
+def _loaded_rows(warehouse: Warehouse, model: FactModel, rows: DataFrame) -> DataFrame:
+    ledger = FeedTables.of(model.feed).ledger
+    if not warehouse.exists(ledger):
+        return rows
+    return rows.join(warehouse.read(ledger), "delivery_id", "left_semi")

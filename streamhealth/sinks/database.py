@@ -16,9 +16,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from streamhealth import scratch
-from streamhealth.frames import small_frame
+from streamhealth.frames import distinct_values, small_frame
 
 STAGING_ATTEMPTS = 3
+RECEIPTS_TABLE_PATTERN = "{table}_receipts"
+
+# Some databases can't compare the large-text columns that Spark creates for strings.
+_READ_OPTIONS = {"pushDownPredicate": "false", "fetchsize": "10000"}
 
 
 @dataclass(frozen=True)
@@ -52,16 +56,21 @@ class Database:
         The table is created if need be, and keeps the rows it has. The frame is counted before it
         is written, so cache one that is costly to compute.
         """
-        spark = rows.sparkSession
-        # An empty frame with the same columns, all nullable, creates the table or checks it.
-        self._write(table, small_frame(spark, [], ", ".join(map(" ".join, rows.dtypes))))
-        expected = rows.count()
-        for _ in range(STAGING_ATTEMPTS):
-            with self._staging_table(spark) as staging:
-                self._write(staging, rows)
-                if self._publish(spark, staging, table, rows.columns, expected):
-                    return expected
-        raise RuntimeError(f"tasks kept repeating their rows, so nothing was added to {table}")
+        return self._append(table, rows, receipts=[])
+
+    def append_once(self, table: str, rows: DataFrame, key: str) -> int:
+        """:meth:`append` the rows of those deliveries that the table hasn't been given yet.
+
+        The column ``key`` names each row's delivery. The names go to ``<table>_receipts``, in the
+        same transaction as the rows, so a job that stopped can simply offer them all again.
+        """
+        spark, receipts_table = rows.sparkSession, RECEIPTS_TABLE_PATTERN.format(table=table)
+        self._write(receipts_table, small_frame(spark, [], "RECEIPT string"))
+        options = {**_READ_OPTIONS, **self.properties}
+        given = spark.read.jdbc(self.url, receipts_table, properties=options).toDF(key)
+        receipts = distinct_values(rows.select(key).distinct().join(given, key, "left_anti"), key)
+        new = rows.join(small_frame(spark, zip(receipts), f"{key} string"), key, "left_semi")
+        return self._append(table, new.drop(key), receipts)
 
     def read_facts(self, spark: SparkSession, table: str) -> DataFrame:
         """A fact table, read over several connections that share the hours of the day."""
@@ -72,28 +81,35 @@ class Database:
             lowerBound=0,
             upperBound=24,
             numPartitions=self.connections,
-            # Some databases can't compare the large-text columns that Spark creates for strings.
-            properties={"pushDownPredicate": "false", "fetchsize": "10000", **self.properties},
+            properties={**_READ_OPTIONS, **self.properties},
         )
 
+    def _append(self, table: str, rows: DataFrame, receipts: Sequence[str]) -> int:
+        spark = rows.sparkSession
+        # An empty frame with the same columns, all nullable, creates the table or checks it.
+        self._write(table, small_frame(spark, [], ", ".join(map(" ".join, rows.dtypes))))
+        expected = rows.count()
+        for _ in range(STAGING_ATTEMPTS):
+            with self._staging_table(spark) as staging:
+                self._write(staging, rows)
+                with self._transaction(spark) as connection:
+                    if _copy(connection, staging, table, rows.columns) == expected:
+                        _record(connection, table, receipts)
+                        connection.commit()
+                        return expected
+        raise RuntimeError(f"tasks kept repeating their rows, so nothing was added to {table}")
+
     def _write(self, table: str, rows: DataFrame) -> None:
         options = {"batchsize": str(self.batch_size), "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, "append", {**options, **self.properties})
 
-    def _publish(
-        self, spark: SparkSession, staging: str, table: str, columns: Sequence[str], expected: int
-    ) -> bool:
-        """Copy the staged rows in one transaction, and keep them if their number is right."""
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[JavaObject]:
+        """A connection whose changes are undone unless the caller commits them."""
         with self._connection(spark) as connection:
-            quote = connection.getMetaData().getIdentifierQuoteString()
-            names = ", ".join(f"{quote}{column}{quote}" for column in columns)
             connection.setAutoCommit(False)
             try:
-                copy = f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
-                if connection.createStatement().executeUpdate(copy) != expected:
-                    return False
-                connection.commit()
-                return True
+                yield connection
             finally:
                 connection.rollback()
 
@@ -116,3 +132,20 @@ class Database:
             yield connection
         finally:
             connection.close()
+
+
+def _copy(connection: JavaObject, source: str, target: str, columns: Sequence[str]) -> int:
+    quote = connection.getMetaData().getIdentifierQuoteString()
+    names = ", ".join(f"{quote}{column}{quote}" for column in columns)
+    statement = f"INSERT INTO {target} ({names}) SELECT {names} FROM {source}"
+    return connection.createStatement().executeUpdate(statement)
+
+
+def _record(connection: JavaObject, table: str, receipts: Sequence[str]) -> None:
+    if not receipts:
+        return
+    receipts_table = RECEIPTS_TABLE_PATTERN.format(table=table)
+    insert = connection.prepareStatement(f"INSERT INTO {receipts_table} VALUES (?)")
+    for receipt in receipts:
+        insert.setString(1, receipt)
+        insert.executeUpdate()

@@ -63,8 +63,11 @@ class Export:
 
 
 def split_header(line: str | None) -> list[str]:
-    """The names in a header line; none if the line is blank."""
-    return next(csv.reader([line])) if line and line.strip() else []
+    """The names in a header line; none if the line is blank or no CSV at all."""
+    try:
+        return next(csv.reader([line])) if line and line.strip() else []
+    except csv.Error:
+        return []
 
 
 def is_loadable(feed: Feed, component: str, header_line: str | None) -> bool:

@@ -45,8 +45,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream of its files, including those that arrive later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """A table as a stream of its files, including those that arrive later.
+
+    The table must exist, if only as an empty folder, or a mistyped path would look like a lull.
+    """
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source takes a folder or a pattern, so a pattern serves single-file tables too.

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamhealth.frames import distinct_values
 from streamhealth.operators.facts import PER_COMPONENT, FactModel
-from streamhealth.plans.export_load import open_new_exports, write_exports
+from streamhealth.plans.export_load import write_new_exports
 from streamhealth.plans.upsert import merge_groups
 from streamhealth.sinks.database import Database
 from streamhealth.sinks.warehouse import Load, Warehouse
@@ -55,6 +55,6 @@ def start_inbox_load(
     def apply_batch(load: Load, batch: DataFrame) -> None:
         names = set(map(export_name, distinct_values(batch, "file")))
         listing = {name: files for name, files in list_inbox(spark, inbox).items() if name in names}
-        write_exports(load, open_new_exports(warehouse, listing), database)
+        write_new_exports(load, listing, database)
 
     return runner.start(landed, warehouse, apply_batch, poll_every)

@@ -11,18 +11,12 @@ from streamhealth.frames import sums
 from streamhealth.functions import clock
 from streamhealth.functions.health import is_degraded
 from streamhealth.operators.alerts import burst_pieces, host_alerts, merge_bursts
-from streamhealth.operators.reports import (
-    COUNTS,
-    HOST_KEYS,
-    host_reports,
-    sum_counts,
-    utc_date_key,
-    with_arrival,
-)
+from streamhealth.operators.reports import COUNTS, HOST_KEYS, host_reports, sum_counts, utc_date_key
 from streamhealth.plans.merge import merge, merge_sums
 from streamhealth.scratch import cached
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 from streamhealth.streaming import runner
+from streamhealth.streaming.arrivals import listed_rows
 
 HOST_STATUS = Table("host_status")
 DAILY_BURSTS = Table("daily_error_bursts", sliced_by="date_key")
@@ -39,13 +33,13 @@ def start_host_status(
     """Keep one row per host with its latest report and the totals of that report's bucket.
 
     Late rows can't displace a newer one, and rows timed after their delivery arrived, which only
-    a wrong clock produces, are ignored. ``read_deliveries`` is called for every batch; list a
-    delivery before its rows land.
+    a wrong clock produces, are ignored. ``read_deliveries`` is called for every batch, and rows
+    wait until their delivery is listed.
     """
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
         summaries = (
-            with_arrival(batch, read_deliveries())
+            host_reports(listed_rows(load, batch, read_deliveries()))
             .where(F.col("epoch_ms") * 1000 <= F.col("arrived_us"))
             .groupBy(*HOST_KEYS, "bucket", "app_version")
             .agg(
@@ -54,8 +48,8 @@ def start_host_status(
         )
         merge(load, HOST_STATUS, _latest_bucket(summaries), _latest_bucket, _with_status)
 
-    columns = ["delivery_id", *HOST_KEYS, "bucket", "epoch_ms", "app_version", *COUNTS]
-    return runner.start(host_reports(feed).select(*columns), warehouse, apply_batch, poll_every)
+    rows = feed.select("delivery_id", *HOST_KEYS, "time_text", "title", "app_version", *COUNTS)
+    return runner.start(rows, warehouse, apply_batch, poll_every)
 
 
 def host_status(warehouse: Warehouse) -> DataFrame:

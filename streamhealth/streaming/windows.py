@@ -13,16 +13,11 @@ from streamhealth.functions import clock
 from streamhealth.functions.clock import BUCKETS_PER_HOUR
 from streamhealth.functions.health import availability
 from streamhealth.operators import cross_feed
-from streamhealth.operators.reports import (
-    COUNTS,
-    bucket_start,
-    usable_reports,
-    utc_date_key,
-    with_arrival,
-)
+from streamhealth.operators.reports import COUNTS, bucket_start, usable_reports, utc_date_key
 from streamhealth.plans.merge import merge_sums
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 from streamhealth.streaming import runner
+from streamhealth.streaming.arrivals import listed_rows
 
 REGION_SPANS = Table("region_spans", sliced_by="date_key")
 PUBLISHED_BUCKETS = Table("published_buckets", sliced_by="date_key")
@@ -71,7 +66,7 @@ def start_late_cutoff(
 
     Rows whose delivery arrived later go to the table ``late_rows`` and are only counted. The
     recorded arrival decides, not the time of reading, so a replay gives the same figures.
-    ``read_deliveries`` is called for every batch; list a delivery before its rows land.
+    ``read_deliveries`` is called for every batch, and rows wait until their delivery is listed.
     """
     microsecond = timedelta(microseconds=1)
     bucket_end = (F.col("bucket") + 1) * (timedelta(minutes=clock.BUCKET_MINUTES) // microsecond)
@@ -85,7 +80,8 @@ def start_late_cutoff(
     }
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        rows = with_arrival(batch, read_deliveries()).withColumn("late", is_late)
+        reports = usable_reports(listed_rows(load, batch, read_deliveries()))
+        rows = reports.withColumn("late", is_late)
         buckets = (
             rows.groupBy("component", "bucket")
             .agg(*(F.sum(value).alias(name) for name, value in counters.items()))
@@ -95,7 +91,7 @@ def start_late_cutoff(
         divert = partial(load.append, LATE_ROWS, rows.where(late).select(*feed.columns))
         concurrently(warehouse.spark, [publish, divert])
 
-    return runner.start(usable_reports(feed).drop("epoch_ms"), warehouse, apply_batch, poll_every)
+    return runner.start(feed, warehouse, apply_batch, poll_every)
 
 
 def published_buckets(warehouse: Warehouse) -> DataFrame:

@@ -70,32 +70,36 @@ def test_rejects_can_leave_blank_records(spark, warehouse, tmp_path):
     assert_rows(details, [(path, "recorder", 0, 0, 0, "", "", 0, 0, 0, 0.0, "")] * 2)
 
 
-def scheduled(warehouse, inbox):
-    export_load.load_inbox(warehouse, str(inbox))
+def scheduled(warehouse, inbox, database):
+    export_load.load_inbox(warehouse, str(inbox), database)
 
 
-def streamed(warehouse, inbox):
-    start_inbox_load(str(inbox), warehouse, files_per_batch=2).awaitTermination()
+def streamed(warehouse, inbox, database):
+    start_inbox_load(str(inbox), warehouse, database, files_per_batch=2).awaitTermination()
 
 
 @pytest.mark.parametrize("run", [scheduled, streamed])
-def test_each_export_of_an_inbox_is_loaded_once_across_stops(warehouse, tmp_path, run):
+def test_each_export_of_an_inbox_is_loaded_once_across_stops(spark, warehouse, tmp_path, run):
+    database = Database.embedded(spark)
     first = deliver(tmp_path, "availability", "edge", "1.csv", f"{HEADER}\n{FIRST_LINE}")
     bad_name = deliver(tmp_path, "availability", "edge;old", "2.csv", AVAILABILITY_CSV)
-    run(warehouse, tmp_path)
+    run(warehouse, tmp_path, database)
 
     for part in "abc":
         deliver(tmp_path, "availability", "edge", f"3/{part}.csv", f"{HEADER}\n{SECOND_LINE}")
     in_parts = "feed=availability/component=edge/3"
     bad_header = deliver(tmp_path, "success", "recorder", "4.csv", AVAILABILITY_CSV)
     no_lines = deliver(tmp_path, "success", "recorder", "5.csv", SUCCESS_CSV.splitlines()[0])
-    run_through_stops(lambda: run(warehouse, tmp_path))
+    run_through_stops(lambda: run(warehouse, tmp_path, database))
 
     facts = export_load.read_facts(warehouse, AVAILABILITY)
     assert_rows(
         facts.select("export", "minute_key", "total_count", "availability"),
         [(first, 0, 4, 75.0), (in_parts, 0, 36, 100.0)],
     )
+    copied = database.read_facts(spark, AVAILABILITY.fact_table("edge"))
+    assert_rows(copied.select("TOTAL_COUNT", "AVAILABILITY"), [(4, 75.0), (36, 100.0)])
+    assert copied.columns[0] == "DATE_KEY" and len(copied.columns) == 12
     assert_rows(
         warehouse.read(AUDIT).select("export", "status", "rows_read"),
         [

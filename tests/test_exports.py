@@ -93,6 +93,8 @@ def test_odd_file_names_compression_and_part_files(spark, tmp_path):
 def test_bad_exports_are_refused_by_name(spark, tmp_path):
     with pytest.raises(BadHeader, match="empty.csv: the header lacks _time"):
         scan(spark, SUCCESS, write(tmp_path / "empty.csv", ""))
+    with pytest.raises(BadHeader, match="junk.csv"):
+        scan(spark, SUCCESS, write(tmp_path / "junk.csv", "x" * 200_000))
     good = write(tmp_path / "good.csv", SUCCESS_CSV)
     with pytest.raises(BadComponent, match="a;b"):
         read_exports(spark, SUCCESS, [open_export(spark, SUCCESS, "a;b", good)])

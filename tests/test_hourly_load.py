@@ -1,4 +1,5 @@
 from datetime import date
+from functools import partial
 from itertools import count
 
 import pytest
@@ -104,6 +105,22 @@ def test_backfill_replaces_only_its_dates(spark, warehouse, load):
     assert untouched and untouched <= files_of_the_third()
 
 
+@pytest.mark.parametrize(
+    "repair",
+    [
+        partial(maintenance.backfill, first=date(2020, 3, 1), last=date(2020, 3, 1)),
+        maintenance.rebuild_facts,
+    ],
+    ids=["backfill", "rebuild"],
+)
+def test_a_repair_leaves_waiting_deliveries_to_the_next_load(spark, warehouse, load, repair):
+    rows = [report(total=4), report(total=8, delivery_id=2)]
+    load(rows, [delivery(1)])
+    repair(warehouse, AVAILABILITY_FACTS, feed(spark, rows))
+    load(rows, [delivery(1), delivery(2)])
+    assert_rows(facts(warehouse, "total_count"), [(4,), (8,)])
+
+
 def test_backfill_follows_the_clock_of_the_success_facts(spark, warehouse):
     minutes = [299, 300, DAY + 299, DAY + 300]
     rows = frame(spark, "success_feed", map(success_report, minutes))

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from streamhealth.operators.facts import AVAILABILITY_FACTS, SUCCESS_FACTS
 from streamhealth.plans.upsert import current_facts
@@ -14,7 +15,7 @@ from streamhealth.queries.definitions import definition
 from streamhealth.sources.tables import read_table, stream_table
 from streamhealth.streaming import dedupe, facts, hosts, windows
 from tests.compare import assert_matches_sql, assert_rows, sql_rows
-from tests.rows import arrow_table, at, report
+from tests.rows import arrow_table, at, delivery, report
 from tests.stops import run_through_stops
 
 FEEDS = ("availability_feed", "success_feed")
@@ -147,3 +148,20 @@ def test_a_late_row_joins_two_bursts_across_midnight(warehouse, arrivals):
         hosts.error_bursts(warehouse).select("first_at", "last_at", "row_count"),
         [(at(-20), at(20), 3), (at(40.001), at(40.001), 1)],
     )
+
+
+@pytest.mark.parametrize("name", ["streaming_host_status", "streaming_late_cutoff"])
+def test_rows_wait_for_their_delivery_and_then_count_once(spark, warehouse, tmp_path, name):
+    (start, result), data = JOBS[name], Arrivals(spark, tmp_path)
+    steps = [(1, 1, 1), (3, 2, 1), (2, 3, 111), (4, 4, 1111)]
+    for listed, carried, total in steps:
+        data.land("deliveries", arrow_table("deliveries", [delivery(listed)]))
+        row = report(total=10 ** (carried - 1), delivery_id=carried)
+        data.land("availability_feed", arrow_table("availability_feed", [row]))
+        start(data, warehouse).awaitTermination()
+        assert_rows(result(warehouse).select("total_count"), [(total,)])
+
+
+def test_a_stream_over_a_missing_table_is_refused(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        stream_table(spark, str(tmp_path), "availability_feed")

@@ -100,3 +100,19 @@ def test_names_are_checked(spark):
 def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     (file, *_) = scratch.materialize(rows(("a", 1))).inputFiles()
     assert scratch.shared_folder(spark).removeprefix("file:") in file
+
+
+def test_a_hot_slice_is_written_by_several_tasks_and_a_small_one_by_one(spark, warehouse):
+    table = Table("skewed", sliced_by="day")
+    numbers = spark.range(200_000, numPartitions=8)
+    skewed = numbers.selectExpr("IF(id % 1000 = 0, 1, 2) AS day", "hash(id) AS value")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k")
+    try:
+        with warehouse.load() as load:
+            assert load.append(table, skewed) == 200_000
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    stored = warehouse.read(table).select("day", F.input_file_name()).distinct()
+    files = dict(stored.groupBy("day").count().collect())
+    assert files[1] == 1
+    assert files[2] >= 4
