@@ -92,7 +92,7 @@ def _compact(spark: SparkSession, arguments: Arguments) -> Report:
 
 
 def _expire_archive(spark: SparkSession, arguments: Arguments) -> Report:
-    """Delete the archived rows of the deliveries that are due."""
+    """Remove the deliveries that are due from the archive table."""
     warehouse, feed = _warehouse(spark, arguments), FEEDS[arguments.feed]
     return {"deliveries_expired": hourly_load.expire_archive(warehouse, feed, *_expiry(arguments))}
 
@@ -109,6 +109,11 @@ def _expire_files(spark: SparkSession, arguments: Arguments) -> Report:
     return {"files_expired": expired}
 
 
+def _unused_folders(spark: SparkSession, arguments: Arguments) -> Report:
+    """List the warehouse's folders whose rows were replaced or expired, and may be deleted."""
+    return {"unused_folders": _warehouse(spark, arguments).unused_folders()}
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> Report:
     """Run a ready-made query over a data folder and write its result as Parquet."""
     all_queries()[arguments.name](spark, arguments.data_dir).write.parquet(arguments.output)
@@ -194,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     listing = command(_expire_files, feed, warehouse, expiry).add_mutually_exclusive_group()
     listing.add_argument("--store", help="first list this folder, which holds <feed>/archive/")
     listing.add_argument("--listing-from", help="first store this data folder's archive_listing")
+    command(_unused_folders, warehouse)
     query = command(_query, data)
     query.formatter_class, query.epilog = argparse.RawDescriptionHelpFormatter, _query_list()
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")

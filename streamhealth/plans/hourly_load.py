@@ -80,7 +80,7 @@ def expire_archive(
     age_days: int = RETENTION_DAYS,
     catch_up: bool = False,
 ) -> int:
-    """Delete the archived rows of the deliveries that are due. Returns how many deliveries.
+    """Remove the deliveries that are due from the archive table. Returns how many.
 
     The archive is sliced by the dates in the file names, so no row is read or rewritten. Facts
     and ledger stay, which keeps an expired delivery from ever being loaded again.

@@ -1,4 +1,4 @@
-"""Managed Parquet tables that change in numbered, all-or-nothing loads.
+"""Parquet tables that change in numbered, all-or-nothing loads.
 
 Jobs write several tables at once (facts, quarantine, archive, ledger), and may stop between any
 two writes. So a load follows the write-then-publish pattern:
@@ -10,8 +10,9 @@ two writes. So a load follows the write-then-publish pattern:
 The next load drops whatever a stopped one left unpublished, and finishes step 3 if need be.
 Between loads the tables hold exactly their current rows, so plain SQL can read them too.
 
-Rows are only ever removed by dropping partitions of managed tables, which Spark refuses to create
-over existing files. A mistaken location therefore can't cost anybody's data.
+No file of an earlier run is ever deleted. A lasting warehouse has external tables, so a dropped
+partition only leaves the catalog, and :meth:`Warehouse.unused_folders` lists it for the store's
+owner. Only a scratch warehouse, which one run makes for itself, has managed tables.
 """
 
 import re
@@ -19,11 +20,13 @@ import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamhealth import scratch
+from streamhealth.sources.files import list_files, make_folder
 
 LOAD_ID = "load_id"
 
@@ -81,19 +84,22 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         self.spark = spark
         self.database = _checked_word(database)
+        self._is_scratch = False
         place = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name(_LOG_TABLE)} (n INT) USING parquet")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
+        """A new, empty warehouse in the shared folder, which deletes the rows that it replaces."""
         name = f"streamhealth_{uuid.uuid4().hex}"
-        return cls(spark, name, scratch.new_folder(spark, "warehouse"))
+        warehouse = cls(spark, name, scratch.new_folder(spark, "warehouse"))
+        warehouse._is_scratch = True
+        return warehouse
 
     @property
     def location(self) -> str:
-        return self.spark.catalog.getDatabase(self.database).locationUri
+        return unquote(self.spark.catalog.getDatabase(self.database).locationUri)
 
     @property
     def last_stream_batch(self) -> int:
@@ -112,6 +118,22 @@ class Warehouse:
         log = self._log()
         return self._as_of(table, log.published, log.replaced_in(table.name))
 
+    def unused_folders(self) -> list[str]:
+        """The folders whose rows were replaced, expired or never published, and may be deleted."""
+        # A load that is under way may have files in place that the catalog doesn't know yet.
+        published, unused = self._log().published, []
+        for table_name in filter(self._is_loaded_in_steps, self.table_names()):
+            in_use = tuple(f"/{partition.lower()}" for partition in self._partitions(table_name))
+            files = list_files(self.spark, self._folder_of(table_name))
+            unused += [
+                folder
+                for folder in {unquote(uri).rpartition("/")[0] for uri in files}
+                if re.search(rf"/{LOAD_ID}=[0-9]+\Z", folder)
+                and _load_of(folder) <= published
+                and not folder.lower().endswith(in_use)
+            ]
+        return sorted(unused)
+
     @contextmanager
     def load(self, stream_batch: int | None = None) -> Iterator["Load"]:
         """Publish all writes of the ``with`` block at its end, or none if it raises.
@@ -138,6 +160,30 @@ class Warehouse:
     def _sql_name(self, table_name: str) -> str:
         return f"`{self.database}`.`{table_name}`"
 
+    def _prepare(self, table: Table, columns: list[tuple[str, str]]) -> None:
+        """Create a table, or make sure that dropping its partitions will cost no older files."""
+        name = self._sql_name(table.name)
+        if self.exists(table):
+            if not self._is_scratch and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{table.name} must be an external table")
+            return
+        definition = ", ".join(f"`{column}` {kind}" for column, kind in columns)
+        partitioning = ", ".join(filter(None, [table.sliced_by, LOAD_ID]))
+        place = ""
+        if not self._is_scratch:
+            # A folder of its own keeps the files of an earlier table of that name out.
+            folder = f"{self.location}/{table.name}-{uuid.uuid4().hex}"
+            make_folder(self.spark, folder)
+            place = f"LOCATION {_literal(folder)}"
+        self.spark.sql(
+            f"CREATE TABLE {name} ({definition}) USING parquet PARTITIONED BY ({partitioning})"
+            f" {place} TBLPROPERTIES ('loaded_by' = 'streamhealth')"
+        )
+
+    def _folder_of(self, table_name: str) -> str:
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name(table_name)}")
+        return dict(details.select("col_name", "data_type").collect())["Location"]
+
     def _as_of(self, table: Table, load_number: int, replaced: list[str]) -> DataFrame:
         visible = F.col(LOAD_ID) <= load_number
         if replaced:
@@ -206,13 +252,7 @@ class Load:
         """Add rows to a table, matching columns by name. Returns how many were written."""
         spark, name = self.warehouse.spark, self.warehouse._sql_name(table.name)
         rows = rows.withColumn(LOAD_ID, F.lit(self.number))
-        if not self.warehouse.exists(table):
-            definition = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-            partitioning = ", ".join(filter(None, [table.sliced_by, LOAD_ID]))
-            spark.sql(
-                f"CREATE TABLE {name} ({definition}) USING parquet PARTITIONED BY ({partitioning})"
-                " TBLPROPERTIES ('loaded_by' = 'streamhealth')"
-            )
+        self.warehouse._prepare(table, rows.dtypes)
         columns = spark.table(name).columns
         if sorted(columns) != sorted(rows.columns):
             raise ValueError(f"{table.name} has the columns {columns}, not {rows.columns}")

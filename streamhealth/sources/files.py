@@ -1,4 +1,4 @@
-"""File names and first lines, through the file systems that the session is set up for."""
+"""Folders, file names and first lines, through the file systems that the session is set up for."""
 
 import re
 from collections.abc import Sequence
@@ -32,6 +32,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(_hadoop_settings(spark)).mkdirs(folder)
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """The URIs of a file, or of all files below a folder. Hidden files are left out."""
     files = spark.read.option("recursiveFileLookup", True).text(escape_glob(path))

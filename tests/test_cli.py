@@ -50,6 +50,7 @@ def test_keeping_tables(run, odd_dir):
     rebuilt = run("backfill", "success", odd_dir, "--first", "2020-03-04", "--last", "2020-03-04")
     assert rebuilt["facts_written"] > 0
     assert run("expire-archive", "success", "--run-date", "2020-03-07")["deliveries_expired"] > 0
+    assert any("/success_archive-" in folder for folder in run("unused-folders")["unused_folders"])
     expire_files = ("expire-files", "success", "--run-date", "2020-03-10")
     assert run(*expire_files, "--listing-from", odd_dir) == {"files_expired": 4}
     assert run(*expire_files) == {"files_expired": 0}

@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from streamhealth.feeds import AVAILABILITY, SUCCESS, BadComponent, BadHeader
@@ -78,6 +80,23 @@ def streamed(warehouse, inbox, database):
     start_inbox_load(str(inbox), warehouse, database, files_per_batch=2).awaitTermination()
 
 
+def test_a_running_stream_picks_up_exports_as_they_land(warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    folder = inbox / "feed=availability" / "component=edge"
+    folder.mkdir(parents=True)
+    stream = start_inbox_load(str(inbox), warehouse, poll_every="100 milliseconds")
+    try:
+        for number, line in enumerate([FIRST_LINE, SECOND_LINE]):
+            write(tmp_path / "upload", f"{HEADER}\n{line}")
+            (tmp_path / "upload").rename(folder / f"{number}.csv")
+            deadline = time.monotonic() + 120
+            while warehouse.last_stream_batch < number and time.monotonic() < deadline:
+                stream.processAllAvailable()
+            assert export_load.read_facts(warehouse, AVAILABILITY).count() == number + 1
+    finally:
+        stream.stop()
+
+
 @pytest.mark.parametrize("run", [scheduled, streamed])
 def test_each_export_of_an_inbox_is_loaded_once_across_stops(spark, warehouse, tmp_path, run):
     database = Database.embedded(spark)

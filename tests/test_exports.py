@@ -1,3 +1,5 @@
+"""Reading CSV exports. The files are made up for the tests, damaged lines included."""
+
 import csv
 import gzip
 import io

@@ -1,3 +1,4 @@
+import uuid
 from itertools import count
 
 import pytest
@@ -8,7 +9,7 @@ from streamhealth import scratch
 from streamhealth.frames import small_frame
 from streamhealth.sinks.warehouse import ConcurrentLoad, Table, Warehouse
 from tests.compare import assert_rows
-from tests.stops import is_stopped, stop_after
+from tests.stops import is_stopped, run_through_stops, stop_after
 
 DAYS = Table("days", sliced_by="day")
 NOTES = Table("notes")
@@ -82,10 +83,14 @@ def test_other_files_and_tables_are_never_touched(spark, tmp_path, rows):
     warehouse = Warehouse(spark, "beside_other_data", str(tmp_path))
     foreign = rows(("a", 99)).withColumnRenamed("day", "load_id")
     foreign.write.partitionBy("load_id").saveAsTable("beside_other_data.foreign_table")
-    with pytest.raises(Exception, match="LOCATION_ALREADY_EXISTS"), warehouse.load() as load:
-        load.replace(NOTES, rows(("a", 1)))
-    with warehouse.load():
-        pass
+
+    def replace_notes():
+        with warehouse.load() as load:
+            load.replace(NOTES, rows(("a", 1)))
+
+    run_through_stops(replace_notes)
+    assert_rows(warehouse.read(NOTES), [("a", 1)])
+    assert all("/notes-" in folder for folder in warehouse.unused_folders())
     assert precious.read_text() == "keep"
     assert spark.table("beside_other_data.foreign_table").count() == 1
 
@@ -116,3 +121,33 @@ def test_a_hot_slice_is_written_by_several_tasks_and_a_small_one_by_one(spark, w
     files = dict(stored.groupBy("day").count().collect())
     assert files[1] == 1
     assert files[2] >= 4
+
+
+def test_a_lasting_warehouse_deletes_nothing_and_lists_what_is_unused(spark, rows, tmp_path):
+    folder = tmp_path / "a wäre%20house"
+    warehouse = Warehouse(spark, f"lasting_{uuid.uuid4().hex}", str(folder))
+    warehouse._prepare(NOTES, [("value", "string"), ("load_id", "int")])
+    assert warehouse.unused_folders() == []
+    with warehouse.load() as load:
+        load.append(DAYS, rows(("a", 1), ("b", 11), ("c", None)))
+    first_files = set(folder.rglob("*.parquet"))
+
+    def replace_a_day():
+        with warehouse.load() as load:
+            load.replace(DAYS, rows(("new", 1)), slices=[1])
+
+    run_through_stops(replace_a_day)
+    assert_rows(spark.table(f"{warehouse.database}.days").select("value"), zip(["new", "b", "c"]))
+    assert first_files < set(folder.rglob("*.parquet"))
+    (table_folder,) = folder.glob("days-*")
+    unused = [f"file://{table_folder}/day=1/load_id={number}" for number in (1, 2, 3)]
+    assert warehouse.unused_folders() == unused
+
+
+def test_a_lasting_warehouse_refuses_a_table_whose_files_spark_would_delete(spark, warehouse, rows):
+    with warehouse.load() as load:
+        load.append(DAYS, rows(("a", 1)))
+    with pytest.raises(ValueError, match="external"):
+        with Warehouse(spark, warehouse.database).load() as load:
+            load.replace(DAYS, rows(("new", 1)))
+    assert_rows(warehouse.read(DAYS), [("a", 1)])
