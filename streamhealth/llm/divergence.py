@@ -5,6 +5,7 @@ and one small reference row, so the texts are never shuffled.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,7 +63,7 @@ def language_references(
         .where(F.col("documents") >= min_documents)
     )
     vocabulary = (
-        docs.select("lang", F.explode(words(F.lower("text"))).alias("word"))
+        docs.select("lang", F.explode(words(F.col("text"))).alias("word"))
         .groupBy("lang", "word")
         .count()
     )
@@ -158,7 +159,7 @@ def _measures(text: Column) -> Column:
             let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).alias("n_dup_lines"),
             _repeated_words(tokens).alias("n_repeat_words"),
             jensen_shannon(classes, F.col("char_shares")).alias("char_divergence"),
-            jensen_shannon(_word_counts(text), F.col("word_shares")).alias("word_divergence"),
+            jensen_shannon(_word_counts(tokens), F.col("word_shares")).alias("word_divergence"),
         )
 
     return let(words(text), lambda tokens: let(_char_counts(text), lambda c: measure(tokens, c)))
@@ -167,42 +168,59 @@ def _measures(text: Column) -> Column:
 def _char_counts(text: Column) -> Column:
     """How many characters are a-z, white space, in each of ``RARER_CLASSES``, and anything else."""
 
-    def count(unlettered: Column, rare: Column) -> Column:
-        common = [F.length(text) - F.length(unlettered), F.length(unlettered) - F.length(rare)]
-        rarer = [F.regexp_count(rare, F.lit(f"[{members}]")) for members in RARER_CLASSES]
-        return _with_remainder(F.array(*common, *rarer), F.length(text))
+    def count(spaces: Column, rare: Column) -> Column:
+        def among_rare(members: str) -> Column:
+            return F.length(rare) - F.length(F.regexp_replace(rare, f"[{members}]+", ""))
 
-    # Once the two common classes are gone, little is left to search for the others.
-    return let(
-        F.regexp_replace(text, "[a-z]+", ""),
-        lambda rest: let(F.regexp_replace(rest, r"[\x20\x09-\x0D]+", ""), lambda r: count(rest, r)),
-    )
+        common = [F.length(text) - spaces - F.length(rare), spaces + among_rare(r"\x09-\x0D")]
+        return _with_remainder(F.array(*common, *map(among_rare, RARER_CLASSES)), F.length(text))
 
+    # Without a-z and the space, little is left to search for the other classes.
+    rare = F.array_join(F.regexp_extract_all(text, F.lit(r"[^a-z\x20]+"), 0), "")
+    return let(_occurrences(text, F.lit(" ")), lambda n: let(rare, lambda own: count(n, own)))
 
-def _word_counts(text: Column) -> Column:
-    """How often each of the reference's common words occurs in any case, and all other words."""
 
-    def count(tokens: Column) -> Column:
-        common = F.transform(
-            "common_words", lambda word: F.size(tokens) - F.size(F.array_remove(tokens, word))
-        )
-        return _with_remainder(common, F.size(tokens))
+def _word_counts(tokens: Column) -> Column:
+    """How often each of the reference's common words occurs, and then all other words."""
+
+    def spaced(text: Column) -> Column:
+        return F.concat(F.lit(" "), text, F.lit(" "))
+
+    common = let(
+        spaced(F.array_join(tokens, "  ")),
+        lambda text: F.transform("common_words", lambda word: _occurrences(text, spaced(word))),
+    )
+    return _with_remainder(common, F.size(tokens))
 
-    return let(words(F.lower(text)), count)
+
+def _occurrences(text: Column, part: Column) -> Column:
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, part, F.lit("")))
+    return F.call_function("div", removed, F.octet_length(part))
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """Sorting the windows brings equal ones together, so long texts take no quadratic time."""
+    """Sorting the windows brings equal ones together, so long texts take no quadratic time.
+
+    All windows are sorted as numbers, each a hash above its start. Only those that share a hash
+    are then sorted and compared as text.
+    """
 
-    def window(start: Column) -> Column:
-        phrase = F.concat_ws(" ", *(tokens[start + shift] for shift in range(REPEAT_WINDOW)))
-        return F.struct(phrase.alias("phrase"), start.alias("start"))
+    def window(start: Column) -> list[Column]:
+        return [tokens[start + shift] if shift else tokens[start] for shift in range(REPEAT_WINDOW)]
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(own: Column, at: Column) -> Column:
-            return own["phrase"].isin(*(F.get(ordered, at + side)["phrase"] for side in (-1, 1)))
+    def with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+        def search(ordered: Column) -> Column:
+            def has_twin(own: Column, at: Column) -> Column:
+                before, after = (key(F.get(ordered, at + side)) for side in (-1, 1))
+                return (key(own) == before) | (key(own) == after)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+            return F.filter(ordered, has_twin)
+
+        return let(F.sort_array(values), search)
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(0xFFFFFFFF).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("phrase"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def added(start: Column, at: Column) -> Column:
@@ -210,8 +228,13 @@ def _repeated_words(tokens: Column) -> Column:
 
         return total(F.transform(starts, added), "long")
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW), window)
-    count = let(let(F.sort_array(windows), repeated_starts), covered)
+    hashed = F.transform(
+        F.sequence(F.lit(0), F.size(tokens) - REPEAT_WINDOW),
+        lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start,
+    )
+    suspects = F.transform(with_twins(hashed, lambda own: F.shiftright(own, 32)), spelled)
+    repeated = with_twins(suspects, lambda own: own["phrase"])
+    count = let(F.sort_array(repeated["start"]), covered)
     return F.when(F.size(tokens) > REPEAT_WINDOW, count).otherwise(0)
 
 

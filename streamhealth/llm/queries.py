@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from streamhealth.llm.boilerplate import strip_boilerplate
 from streamhealth.llm.columns import or_empty
+from streamhealth.llm.decontamination import find_leaks
 from streamhealth.llm.divergence import judge_documents
+from streamhealth.llm.document_classifier import train_classifier
+from streamhealth.llm.language_model import score_texts, train_model
 from streamhealth.llm.mixing import Recipe, plan_mix, repeating
+from streamhealth.llm.near_duplicates import near_duplicate_groups
 from streamhealth.llm.secret_scan import RANDOM, SHAPES, find_secrets
 from streamhealth.llm.sharding import assign_shards
+from streamhealth.llm.site_quality import score_quality
 from streamhealth.llm.tables import read_corpus_table
 from streamhealth.llm.web import url_host, visible_text
 
@@ -45,6 +50,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one that stays."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"))
+
+
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of each page, without the lines that its site repeats."""
     pages = read_corpus_table(spark, data_dir, "pages").select(
@@ -69,6 +79,48 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability, under a model trained on all but a held-out seventh."""
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    docs = read_corpus_table(spark, data_dir, "documents").select(
+        "doc_id", "text", fold.eqNullSafe(2).alias("held_out")
+    )
+    model = train_model(docs.where(~F.col("held_out")))
+    return score_texts(docs, model, carry=["doc_id", "held_out"]).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.summary.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which, as item:start_word:end_word."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    searched = find_leaks(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    return searched.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+        _listed(F.col("leaks"), "item_id", "start_word", "end_word").alias("leaks"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's risks of being junk or toxic, and whether it is kept.
+
+    These documents have no URL, so the source stands for the host and the language for the path.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    models = train_classifier(docs, labels)
+    scores = score_quality(docs, labels, models, host=F.col("source"), path=F.col("lang"))
+    return scores.drop("text_hash", "host", "path")
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     """An array of structs as text, with colons between fields and commas between structs."""
     texts = F.transform(structs, lambda own: F.concat_ws(":", *(own[name] for name in fields)))
