@@ -1,5 +1,7 @@
 """The corpus operators with production settings, each over a whole table of a data folder."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from streamhealth.llm.web import url_host, visible_text
 MIX = Recipe(weights=repeating(5, 2, 1), volume=1.5, max_repeats=2)
 SHARDS = 24
 
+_SQL_FOLDER = Path(__file__).parent / "sql"
+NEAR_DUPLICATE_COMPONENTS_SQL = (_SQL_FOLDER / "near_duplicate_components.sql").read_text()
+
 
 def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the quality rules keep it."""
