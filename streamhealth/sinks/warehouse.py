@@ -7,7 +7,8 @@ two writes. So a load follows the write-then-publish pattern:
 2. One catalog update publishes the load's number, and names the partitions that it replaces.
 3. The replaced partitions are dropped.
 
-The next load drops whatever a stopped one left unpublished, and finishes step 3 if need be.
+The log lists every load that began and wasn't published, so its rows stay hidden even if it goes on
+writing after a later one overtook it. The next load drops them, and finishes step 3 if need be.
 Between loads the tables hold exactly their current rows, so plain SQL can read them too.
 
 No file of an earlier run is ever deleted. A lasting warehouse has external tables, so a dropped
@@ -16,9 +17,10 @@ owner. Only a scratch warehouse, which one run makes for itself, has managed tab
 """
 
 import re
+import secrets
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -32,8 +34,13 @@ LOAD_ID = "load_id"
 
 _LOG_TABLE = "load_log"
 _REPLACED = "replaced."
+_UNPUBLISHED = "unpublished."
 _WHOLE_TABLE = "*"
 
+# A load's number is its place in the sequence, followed by so many random values. Two writers that
+# begin at the same moment thus never share partitions.
+_TOKENS = 10**10
+
 Slice = int | str
 
 
@@ -67,6 +74,12 @@ class _Log:
     published: int
     stream_batch: int
     replaced: Mapping[str, str]
+    # For each load that began since the last clean-up: "open", "failed" or "published".
+    states: Mapping[int, str]
+
+    @property
+    def unpublished(self) -> list[int]:
+        return [number for number, state in self.states.items() if state != "published"]
 
     def replaced_in(self, table_name: str) -> list[str]:
         """The partitions, like ``date_key=20200301``, that the last load replaced."""
@@ -116,7 +129,7 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         """The table's published rows. Use the frame before a later load replaces any of them."""
         log = self._log()
-        return self._as_of(table, log.published, log.replaced_in(table.name))
+        return self._as_of(table, log.published, log.replaced_in(table.name), log.unpublished)
 
     def unused_folders(self) -> list[str]:
         """The folders whose rows were replaced, expired or never published, and may be deleted."""
@@ -141,21 +154,32 @@ class Warehouse:
         A stream passes its micro-batch number, which is published in the same step.
         """
         log = self._log()
-        self._drop_unpublished(log)
-        self._drop_replaced(log)
-        load = Load(self, log.opened + 1)
-        self._update_log({"opened": load.number})
-        yield load
-
-        if self._log().opened != load.number:
-            raise ConcurrentLoad(f"load {load.number} of {self.database} was overtaken")
+        number = (log.opened // _TOKENS + 1) * _TOKENS + secrets.randbelow(_TOKENS)
+        state = f"{_UNPUBLISHED}{number}"
+        try:
+            # Earlier loads are overtaken first, so none can be published once its rows are dropped.
+            self._update_log({"opened": number, state: "open"})
+            log = self._log()
+            earlier = [other for other in log.unpublished if other < number]
+            self._drop_unpublished(log, earlier)
+            self._drop_replaced(log)
+            load = Load(self, number, earlier)
+            yield load
+            if self._log().opened != number:
+                raise ConcurrentLoad(f"load {number} of {self.database} was overtaken")
+        except Exception:
+            # If even this fails, the load just stays listed as open, like one whose process died.
+            with suppress(Exception):
+                self._update_log({state: "failed"})
+            raise
+
         replaced = {
             f"{_REPLACED}{table_name}.{index}": partition
             for index, (table_name, partition) in enumerate(load.replaced)
         }
         batch = log.stream_batch if stream_batch is None else stream_batch
-        self._update_log({"published": load.number, "stream_batch": batch, **replaced})
-        self._drop_replaced(_Log(load.number, load.number, batch, replaced))
+        self._update_log({"published": number, state: "published", "stream_batch": batch, **replaced})
+        self._drop_replaced(_Log(number, number, batch, replaced, {}))
 
     def _sql_name(self, table_name: str) -> str:
         return f"`{self.database}`.`{table_name}`"
@@ -184,8 +208,12 @@ class Warehouse:
         details = self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name(table_name)}")
         return dict(details.select("col_name", "data_type").collect())["Location"]
 
-    def _as_of(self, table: Table, load_number: int, replaced: list[str]) -> DataFrame:
+    def _as_of(
+        self, table: Table, load_number: int, replaced: list[str], hidden: list[int]
+    ) -> DataFrame:
         visible = F.col(LOAD_ID) <= load_number
+        if hidden:
+            visible &= ~F.col(LOAD_ID).isin(hidden)
         if replaced:
             visible &= (F.col(LOAD_ID) == load_number) | ~_in_partitions(replaced)
         return self.spark.table(self._sql_name(table.name)).where(visible).drop(LOAD_ID)
@@ -197,18 +225,25 @@ class Warehouse:
             published=int(values.get("published", 0)),
             stream_batch=int(values.get("stream_batch", -1)),
             replaced={key: value for key, value in values.items() if key.startswith(_REPLACED)},
+            states={
+                int(key.removeprefix(_UNPUBLISHED)): state
+                for key, state in values.items()
+                if key.startswith(_UNPUBLISHED)
+            },
         )
 
     def _update_log(self, values: Mapping[str, object]) -> None:
         pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in values.items())
         self.spark.sql(f"ALTER TABLE {self._sql_name(_LOG_TABLE)} SET TBLPROPERTIES ({pairs})")
 
-    def _drop_unpublished(self, log: _Log) -> None:
-        if log.opened == log.published:
-            return
-        for table_name in filter(self._is_loaded_in_steps, self.table_names()):
+    def _drop_unpublished(self, log: _Log, numbers: list[int]) -> None:
+        """Drop the rows of these loads. One that may still be writing stays listed for next time."""
+        for table_name in filter(self._is_loaded_in_steps, self.table_names() if numbers else []):
             partitions = self._partitions(table_name)
-            self._drop(table_name, [p for p in partitions if _load_of(p) > log.published])
+            self._drop(table_name, [p for p in partitions if _load_of(p) in numbers])
+        ended = [number for number in numbers if log.states[number] == "failed"]
+        ended += [number for number, state in log.states.items() if state == "published"]
+        self._forget([f"{_UNPUBLISHED}{number}" for number in ended])
 
     def _is_loaded_in_steps(self, table_name: str) -> bool:
         """Whether a table is one of ours, rather than one that someone keeps beside them."""
@@ -227,8 +262,12 @@ class Warehouse:
                 and (_WHOLE_TABLE in replaced or partition.split("/")[0] in replaced)
             ]
             self._drop(table_name, stale)
-        keys = ", ".join(map(_literal, log.replaced))
-        self.spark.sql(f"ALTER TABLE {self._sql_name(_LOG_TABLE)} UNSET TBLPROPERTIES ({keys})")
+        self._forget(log.replaced)
+
+    def _forget(self, keys: Collection[str]) -> None:
+        if keys:
+            listed, name = ", ".join(map(_literal, keys)), self._sql_name(_LOG_TABLE)
+            self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({listed})")
 
     def _partitions(self, table_name: str) -> list[str]:
         listing = self.spark.sql(f"SHOW PARTITIONS {self._sql_name(table_name)}")
@@ -243,9 +282,10 @@ class Warehouse:
 class Load:
     """The writes of one load. Tables are created on first use, and write errors are raised."""
 
-    def __init__(self, warehouse: Warehouse, number: int) -> None:
+    def __init__(self, warehouse: Warehouse, number: int, hidden: list[int]) -> None:
         self.warehouse = warehouse
         self.number = number
+        self._hidden = hidden
         self.replaced: list[tuple[str, str]] = []
 
     def append(self, table: Table, rows: DataFrame) -> int:
@@ -283,11 +323,11 @@ class Load:
     def read(self, table: Table) -> DataFrame:
         """The table as it will be once the writes so far are published."""
         replaced = [partition for name, partition in self.replaced if name == table.name]
-        return self.warehouse._as_of(table, self.number, replaced)
+        return self.warehouse._as_of(table, self.number, replaced, self._hidden)
 
     def written(self, table: Table) -> DataFrame:
         """Only the rows that this load has written to the table."""
-        return self.warehouse._as_of(table, self.number, [_WHOLE_TABLE])
+        return self.warehouse._as_of(table, self.number, [_WHOLE_TABLE], [])
 
 
 def _checked_word(word: str) -> str:

@@ -76,6 +76,32 @@ def test_an_overtaken_load_is_not_published(warehouse, rows):
     assert_rows(warehouse.read(NOTES), [("fast", 1)])
 
 
+def test_what_a_load_writes_after_it_was_overtaken_never_shows(spark, warehouse, rows):
+    with pytest.raises(ConcurrentLoad), warehouse.load() as slow:
+        for name in ("fast", "faster"):
+            with warehouse.load() as fast:
+                fast.append(NOTES, rows((name, 1)))
+                assert ("slow", 1) not in fast.read(NOTES).collect()
+            slow.append(NOTES, rows(*[("slow", 1)] * 10))
+            assert ("slow", 1) not in warehouse.read(NOTES).collect()
+    with warehouse.load() as load:
+        load.append(NOTES, rows(("next", 1)))
+    expected = [("fast", 1), ("faster", 1), ("next", 1)]
+    assert_rows(warehouse.read(NOTES), expected)
+    assert_rows(spark.table(f"{warehouse.database}.notes").drop("load_id"), expected)
+
+
+def test_loads_that_begin_at_the_same_moment_get_different_numbers(warehouse, monkeypatch):
+    before, numbers = warehouse._log(), set()
+    read_log = warehouse._log
+    for _ in range(2):
+        answers = iter([before])
+        monkeypatch.setattr(warehouse, "_log", lambda: next(answers, None) or read_log())
+        with warehouse.load() as load:
+            numbers.add(load.number)
+    assert len(numbers) == 2
+
+
 def test_other_files_and_tables_are_never_touched(spark, tmp_path, rows):
     precious = tmp_path / "notes" / "precious.txt"
     precious.parent.mkdir()
@@ -126,7 +152,7 @@ def test_a_hot_slice_is_written_by_several_tasks_and_a_small_one_by_one(spark, w
 def test_a_lasting_warehouse_deletes_nothing_and_lists_what_is_unused(spark, rows, tmp_path):
     folder = tmp_path / "a wäre%20house"
     warehouse = Warehouse(spark, f"lasting_{uuid.uuid4().hex}", str(folder))
-    warehouse._prepare(NOTES, [("value", "string"), ("load_id", "int")])
+    warehouse._prepare(NOTES, [("value", "string"), ("load_id", "bigint")])
     assert warehouse.unused_folders() == []
     with warehouse.load() as load:
         load.append(DAYS, rows(("a", 1), ("b", 11), ("c", None)))
@@ -140,8 +166,8 @@ def test_a_lasting_warehouse_deletes_nothing_and_lists_what_is_unused(spark, row
     assert_rows(spark.table(f"{warehouse.database}.days").select("value"), zip(["new", "b", "c"]))
     assert first_files < set(folder.rglob("*.parquet"))
     (table_folder,) = folder.glob("days-*")
-    unused = [f"file://{table_folder}/day=1/load_id={number}" for number in (1, 2, 3)]
-    assert warehouse.unused_folders() == unused
+    *unused, current = sorted(f"file://{path}" for path in table_folder.glob("day=1/load_id=*"))
+    assert len(unused) >= 2 and warehouse.unused_folders() == unused
 
 
 def test_a_lasting_warehouse_refuses_a_table_whose_files_spark_would_delete(spark, warehouse, rows):
