@@ -12,7 +12,7 @@ from streamhealth.frames import concurrently, distinct_values
 from streamhealth.functions.text import name_dates
 from streamhealth.operators.event_time import utc_today
 from streamhealth.operators.facts import PER_DELIVERY, FactModel
-from streamhealth.plans.ledger import claim_new, of_feed
+from streamhealth.plans.ledger import Claim, of_feed, take_in
 from streamhealth.plans.retention import RETENTION_DAYS, is_due
 from streamhealth.scratch import cached
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
@@ -50,15 +50,15 @@ def load_new_deliveries(
     """
     tables = FeedTables.of(model.feed)
     listed = of_feed(deliveries, model.feed.name).withColumn("name_dates", _name_dates_key())
-    with warehouse.load() as load:
-        new = claim_new(load, tables.ledger, listed)
-        if new is None:
-            return 0
+
+    def write(load: Load, new: Claim) -> int:
         roll_up = partial(write_facts, load, model, new.rows_of(rows))
         archive = partial(load.append, tables.archive, new.rows_of(rows, "name_dates"))
         written, _ = concurrently(warehouse.spark, [roll_up, archive])
         return written
 
+    return sum(take_in(warehouse, tables.ledger, lambda: listed, write))
+
 
 def write_facts(load: Load, model: FactModel, rows: DataFrame) -> int:
     """Append one fact per delivery and group, and quarantine the groups that fail."""

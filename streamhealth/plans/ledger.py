@@ -4,23 +4,27 @@ The ledger is written in the same load as the job's other tables, so a delivery
 and in all of them, or in none.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.sinks.warehouse import Load, Table
+from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
-# Up to so many delivery ids are collected and put into a filter.
-MAX_FILTER_IDS = 256
+T = TypeVar("T")
+
+# One load takes in at most so many deliveries, as their ids are collected and put into a filter.
+DELIVERIES_PER_LOAD = 10_000
 
 
 @dataclass(frozen=True)
 class Claim:
-    """The deliveries that one load takes in, and their ``ids`` if they are few."""
+    """The deliveries that one load takes in, and their ``ids``."""
 
     deliveries: DataFrame
-    ids: list[int] | None
+    ids: list[int]
 
     def rows_of(self, feed: DataFrame, *columns: str) -> DataFrame:
         """The feed rows that these deliveries carried, with the named columns of the deliveries.
@@ -28,30 +32,51 @@ class Claim:
         A join alone would read the feed's whole history in every hourly run. The filter on the ids
         reaches the scan, which then skips the files of other deliveries.
         """
-        if self.ids is not None:
-            feed = feed.where(F.col("delivery_id").isin(self.ids))
-        how = "inner" if columns else "left_semi"
-        return feed.join(self.deliveries.select("delivery_id", *columns), "delivery_id", how)
+        listed = ", ".join(f"{number}L" for number in self.ids)
+        feed = feed.where(f"delivery_id IN ({listed or 'NULL'})")
+        if not columns:
+            return feed
+        return feed.join(self.deliveries.select("delivery_id", *columns), "delivery_id")
 
 
 def of_feed(deliveries: DataFrame, feed_name: str) -> DataFrame:
     return deliveries.where(F.col("feed") == feed_name)
 
 
-def claim_new(load: Load, ledger: Table, deliveries: DataFrame) -> Claim | None:
-    """Record the deliveries that the ledger lacks and return them, or None if there is no work.
+def take_in(
+    warehouse: Warehouse,
+    ledger: Table,
+    offer: Callable[[], DataFrame],
+    write: Callable[[Load, Claim], T],
+) -> list[T]:
+    """Have ``write`` load the offered deliveries that the ledger lacks, and return its results.
+
+    A backlog is worked off in several loads, each recorded and published on its own. ``offer`` is
+    asked again for each of them.
+    """
+    results = []
+    while True:
+        with warehouse.load() as load:
+            claim, count = _claim(load, ledger, offer())
+            if claim:
+                results.append(write(load, claim))
+        if count < DELIVERIES_PER_LOAD:
+            return results
+
+
+def _claim(load: Load, ledger: Table, deliveries: DataFrame) -> tuple[Claim | None, int]:
+    """Record the next deliveries and return them, or None if there is no work, and their number.
 
     They are read back from the ledger, so all of the load's writes see the same ones even if more
     arrive meanwhile. The very first load always goes ahead, to create the job's tables.
     """
     warehouse = load.warehouse
     is_first = not warehouse.exists(ledger)
+    deliveries = deliveries.where(F.col("delivery_id").isNotNull())
     if not is_first:
         deliveries = deliveries.join(warehouse.read(ledger), "delivery_id", "left_anti")
-    count = load.append(ledger, deliveries)
+    count = load.append(ledger, deliveries.orderBy("delivery_id").limit(DELIVERIES_PER_LOAD))
     if not count and not is_first:
-        return None
+        return None, 0
     new = load.written(ledger)
-    if count > MAX_FILTER_IDS:
-        return Claim(new, ids=None)
-    return Claim(new, ids=[row.delivery_id for row in new.select("delivery_id").collect()])
+    return Claim(new, [row.delivery_id for row in new.select("delivery_id").collect()]), count

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from streamhealth.frames import distinct_values
 from streamhealth.functions import clock
 from streamhealth.operators.facts import PER_DELIVERY, FactModel
-from streamhealth.plans.ledger import claim_new, of_feed
-from streamhealth.sinks.warehouse import Table, Warehouse
+from streamhealth.plans.ledger import Claim, of_feed, take_in
+from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
 HOUR_KEYS = ["component", "export_hour"]
 
@@ -30,22 +30,23 @@ def apply_exports(
         *(*HOUR_KEYS, "arrived_at", "delivery_id"),
         clock.date_key(F.col("export_hour")).alias(table.sliced_by),
     )
-    has_facts = warehouse.exists(table)
-    known = warehouse.read(ledger) if has_facts else offered.limit(0)
-    with warehouse.load() as load:
-        winners = claim_new(load, ledger, _newest_per_hour(known.unionByName(offered)))
-        if winners is None:
-            return
+
+    def known() -> DataFrame:
+        return warehouse.read(ledger) if warehouse.exists(table) else offered.limit(0)
+
+    def write(load: Load, winners: Claim) -> None:
         carried = winners.rows_of(rows, table.sliced_by)
         facts = model.facts(carried, [*PER_DELIVERY, table.sliced_by])
-        if has_facts:
-            replaced = known.join(winners.deliveries, HOUR_KEYS, "left_semi")
+        if warehouse.exists(table):
+            replaced = known().join(winners.deliveries, HOUR_KEYS, "left_semi")
             days = distinct_values(replaced, table.sliced_by)
             stored = warehouse.read(table).where(F.col(table.sliced_by).isin(days))
             facts = facts.unionByName(stored.join(replaced, "delivery_id", "left_anti"))
             load.clear(table, days)
         load.append(table, facts)
 
+    take_in(warehouse, ledger, lambda: _newest_per_hour(known().unionByName(offered)), write)
+
 
 def newest_facts(warehouse: Warehouse, model: FactModel) -> DataFrame:
     return warehouse.read(newest_table(model)).select(*PER_DELIVERY, *model.fact_columns)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from streamhealth.frames import sums
 from streamhealth.functions import clock
 from streamhealth.functions.text import is_stream_title, title_id
-from streamhealth.plans.ledger import Claim, claim_new
+from streamhealth.plans.ledger import Claim, take_in
 from streamhealth.plans.merge import merge
-from streamhealth.sinks.warehouse import Table, Warehouse
+from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
 CATALOG = Table("stream_catalog")
 
@@ -31,12 +31,13 @@ def update_catalog(
 
     A sighting's time is its delivery's ``export_hour``, so a host's wrong clock can't distort it.
     """
-    with warehouse.load() as load:
-        new = claim_new(load, _LEDGER, deliveries.select("delivery_id", "export_hour"))
-        if new is not None:
-            sightings = _sightings(availability_feed, success_feed, new)
-            merge(load, _TITLES, _per_title(sightings), _per_title)
-            load.replace(CATALOG, _catalog(load.read(_TITLES)))
+
+    def write(load: Load, new: Claim) -> None:
+        sightings = _sightings(availability_feed, success_feed, new)
+        merge(load, _TITLES, _per_title(sightings), _per_title)
+        load.replace(CATALOG, _catalog(load.read(_TITLES)))
+
+    take_in(warehouse, _LEDGER, lambda: deliveries.select("delivery_id", "export_hour"), write)
 
 
 def _sightings(availability_feed: DataFrame, success_feed: DataFrame, new: Claim) -> DataFrame:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from streamhealth.frames import sums
 from streamhealth.functions.clock import TIME_KEYS
 from streamhealth.operators.facts import PER_COMPONENT, PER_DELIVERY, FactModel
-from streamhealth.plans.ledger import claim_new, of_feed
+from streamhealth.plans.ledger import Claim, of_feed, take_in
 from streamhealth.plans.merge import merge
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
 
 def current_table(model: FactModel) -> Table:
-    return Table(f"{model.feed.name}_current_groups", sliced_by="date_slice")
+    return Table(f"{model.feed.name}_current_groups", sliced_by="hour_slice")
 
 
 def merge_new_deliveries(
@@ -29,13 +29,14 @@ def merge_new_deliveries(
     Since each delivery is merged once, ``delivery_count`` adds up like any other sum.
     """
     ledger = Table(f"{model.feed.name}_merged_deliveries")
-    with warehouse.load() as load:
-        new = claim_new(load, ledger, of_feed(deliveries, model.feed.name))
-        if new is not None:
-            groups = model.rollup(new.rows_of(rows), PER_DELIVERY).drop("delivery_id")
-            counted = _sliced(groups).withColumn("delivery_count", F.lit(1).cast("long"))
-            combine = partial(_add_up, model, counters=["row_count", "delivery_count"])
-            merge(load, current_table(model), counted, combine, model.judge, one_per_key=False)
+
+    def write(load: Load, new: Claim) -> None:
+        groups = model.rollup(new.rows_of(rows), PER_DELIVERY).drop("delivery_id")
+        counted = _sliced(groups).withColumn("delivery_count", F.lit(1).cast("long"))
+        combine = partial(_add_up, model, counters=["row_count", "delivery_count"])
+        merge(load, current_table(model), counted, combine, model.judge, one_per_key=False)
+
+    take_in(warehouse, ledger, lambda: of_feed(deliveries, model.feed.name), write)
 
 
 def merge_groups(load: Load, model: FactModel, groups: DataFrame) -> None:
@@ -49,10 +50,11 @@ def current_facts(warehouse: Warehouse, model: FactModel, *counters: str) -> Dat
 
 
 def _add_up(model: FactModel, groups: DataFrame, counters: Sequence[str]) -> DataFrame:
-    keyed = groups.groupBy(*PER_COMPONENT, "date_slice", *TIME_KEYS, *model.dimensions)
+    keyed = groups.groupBy(*PER_COMPONENT, "hour_slice", *TIME_KEYS, *model.dimensions)
     return keyed.agg(*sums(*counters), *model.measure_sums())
 
 
 def _sliced(groups: DataFrame) -> DataFrame:
-    """Groups without a readable time share the slice 0."""
-    return groups.withColumn("date_slice", F.coalesce("date_key", F.lit(0)))
+    """One slice per hour, so a late row rewrites only that. Unreadable times share the slice 0."""
+    hour = F.col("date_key").cast("long") * 100 + F.col("hour_key")
+    return groups.withColumn("hour_slice", F.coalesce(hour, F.lit(0)))

@@ -71,17 +71,19 @@ def test_dates_and_columns_reach_the_scan(spark, sample_dir, first_scan):
     assert "host" not in scan["ReadSchema"]
 
 
-def test_few_new_deliveries_reach_the_scan_and_many_are_joined(
-    spark, sample_dir, warehouse, first_scan
+@pytest.mark.parametrize(("count", "loads"), [(10, 1), (1000, 3)])
+def test_new_deliveries_reach_the_scan_however_many_they_are(
+    spark, sample_dir, warehouse, first_scan, monkeypatch, count, loads
 ):
-    feed = read_table(spark, sample_dir, "success_feed")
-    sizes = feed.groupBy("delivery_id").count().orderBy("delivery_id")
-    for count, is_pushed in ((20, True), (ledger.MAX_FILTER_IDS + 1, False)):
-        with warehouse.load() as load:
-            new = ledger.claim_new(load, Table(f"ledger_{count}"), sizes.limit(count))
-        rows = new.rows_of(feed)
-        assert ("In(delivery_id" in first_scan(rows)["PushedFilters"]) == is_pushed
-        assert_rows(rows.groupBy("delivery_id").count(), sizes.take(count))
+    monkeypatch.setattr(ledger, "DELIVERIES_PER_LOAD", 400)
+    feed = read_table(spark, sample_dir, "availability_feed")
+    offered = feed.select("delivery_id").distinct().orderBy("delivery_id").limit(count // 2)
+    offered = offered.union(spark.range(-count // 2, 0))
+    claims = ledger.take_in(warehouse, Table("ledger"), lambda: offered, lambda _, claim: claim)
+    assert len(claims) == loads
+    assert all("In(delivery_id" in first_scan(own.rows_of(feed))["PushedFilters"] for own in claims)
+    expected = feed.join(offered, "delivery_id").count()
+    assert sum(own.rows_of(feed).count() for own in claims) == expected > 0
 
 
 def test_surplus_csv_columns_are_not_parsed(spark, tmp_path, first_scan):
