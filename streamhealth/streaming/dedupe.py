@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamhealth.frames import distinct_values, join_null_safe
-from streamhealth.functions import clock
 from streamhealth.scratch import cached
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 from streamhealth.streaming import runner
 
-DISTINCT_ROWS = Table("distinct_rows", sliced_by="date_slice", regroup=False)
+DISTINCT_ROWS = Table("distinct_rows", sliced_by="hour_slice")
 
 
 def start_dedupe(
@@ -19,7 +18,7 @@ def start_dedupe(
     """Append the rows not seen before, comparing all columns but ``delivery_id``.
 
     The output is its own memory, so a repeat is recognised after any time. Equal rows have equal
-    time texts, so a batch is only compared with the stored rows of its own dates.
+    time texts, so a batch is only compared with the stored rows of its own hours.
     """
     return runner.start(feed.drop("delivery_id"), warehouse, _append_unseen, poll_every)
 
@@ -29,12 +28,14 @@ def distinct_rows(warehouse: Warehouse) -> DataFrame:
 
 
 def _append_unseen(load: Load, batch: DataFrame) -> None:
-    day = F.substring("time_text", 1, 10).try_cast("date")
-    rows = batch.distinct().withColumn("date_slice", F.coalesce(clock.date_key(day), F.lit(0)))
+    # The digits of the date and hour as they are written. Any other time text goes to slice 0.
+    written = F.regexp_extract("time_text", "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}", 0)
+    hour = F.regexp_replace(written, "[^0-9]", "").try_cast("long")
+    rows = batch.distinct().withColumn("hour_slice", F.coalesce(hour, F.lit(0)))
     if not load.warehouse.exists(DISTINCT_ROWS):
         load.append(DISTINCT_ROWS, rows)
         return
     with cached(rows):
-        dates = F.col("date_slice").isin(distinct_values(rows, "date_slice"))
-        seen = load.warehouse.read(DISTINCT_ROWS).where(dates)
+        hours = F.col("hour_slice").isin(distinct_values(rows, "hour_slice"))
+        seen = load.warehouse.read(DISTINCT_ROWS).where(hours)
         load.append(DISTINCT_ROWS, join_null_safe(rows, seen, rows.columns, "left_anti"))

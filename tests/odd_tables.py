@@ -28,7 +28,7 @@ ODD_TIMES = [
     *("2020-03-01T00:07:00.000-0700", "2020-03-01T00:07:00Z", "2020-03-01 00:14:59.999999999 UTC"),
     *("1969-12-31 23:59:59.990 UTC", "1970-01-01 00:00:00.000 UTC", "2024-03-10 02:30:00.000 UTC"),
     *("2020-03-01\n00:30", "2020-03-01📺00:30", "２０２０-03-01 00:00:00.000 UTC"),
-    "0000-03-01 00:00:00.000 UTC",
+    *("0000-03-01 00:00:00.000 UTC", "235959", "9999999", "-999999"),
 ]
 ODD_TITLES = [
     *(None, "", "short", str(STREAM_ID), "📺" + "1" * 18, "channel_without_any_id"),

@@ -165,3 +165,12 @@ def test_rows_wait_for_their_delivery_and_then_count_once(spark, warehouse, tmp_
 def test_a_stream_over_a_missing_table_is_refused(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_table(spark, str(tmp_path), "availability_feed")
+
+
+def test_numbers_in_the_place_of_a_time_pass_the_dedupe(spark, warehouse, tmp_path):
+    times = ["235959", "9999999", "-999999", "9999-99-99 99", None]
+    rows = arrow_table("availability_feed", [report(time_text=text) for text in times * 2])
+    pq.write_table(rows, tmp_path / "availability_feed.parquet")
+    landing = stream_table(spark, str(tmp_path), "availability_feed")
+    dedupe.start_dedupe(landing, warehouse).awaitTermination()
+    assert_rows(dedupe.distinct_rows(warehouse).select("time_text"), zip(times))
