@@ -10,7 +10,7 @@ WITH timed AS (
                 THEN try_cast(concat(substr(time_text, 1, 10), ' ', substr(time_text, 12, 5))
                               AS TIMESTAMP_NTZ) - INTERVAL 5 HOURS
            END AS local_time
-    FROM success_rows
+    FROM IDENTIFIER(:view)
 )
 SELECT component,
        CAST(CAST(local_time AS DATE) AS STRING) AS date_text,
@@ -25,10 +25,12 @@ SELECT component,
        time_text
 FROM timed
 """
-SUCCESS_PROJECTION_VIEW = "success_rows"
 
 
 def query_feed(feed: DataFrame, view_name: str, sql: str) -> DataFrame:
-    """Offer the feed as a temporary view, which stays for later queries, and run SQL on it."""
+    """Offer the feed as a temporary view, which stays for later queries, and run SQL on it.
+
+    The SQL may name the view itself, or refer to it as ``IDENTIFIER(:view)`` to work with any name.
+    """
     feed.createOrReplaceTempView(view_name)
-    return feed.sparkSession.sql(sql)
+    return feed.sparkSession.sql(sql, args={"view": view_name})

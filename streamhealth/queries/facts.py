@@ -114,11 +114,10 @@ def invalid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sql_over_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The success feed with its time keys, by SQL text over a view of it."""
-    return feed_sql.query_feed(
-        success_feed(spark, data_dir), feed_sql.SUCCESS_PROJECTION_VIEW, feed_sql.SUCCESS_PROJECTION
-    )
+def sql_over_feed(spark: SparkSession, data_dir: str, view_name: str = "success_rows") -> DataFrame:
+    """The success feed with its time keys, by SQL text over a view of it with the given name."""
+    feed = success_feed(spark, data_dir)
+    return feed_sql.query_feed(feed, view_name, feed_sql.SUCCESS_PROJECTION)
 
 
 def normalize_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
