@@ -1,27 +1,30 @@
 """Buckets in which a stream or a host departs from its own normal behaviour.
 
 Normal is learned per series with medians, so the anomalies themselves don't shift it. Scores are
-distances from normal in robust standard deviations.
+distances from normal in robust standard deviations. A young series starts from what is normal for
+its component, and moves to its own normal as its history grows.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streamhealth.frames import sums
+from streamhealth.frames import join_null_safe, sums
 from streamhealth.functions import clock
 from streamhealth.functions.health import error_rate
 from streamhealth.operators.reports import COUNTS, bucket_start, usable_reports
+from streamhealth.scratch import materialize
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
 # The least spread assumed: a tenth in traffic, and the noise of counting in errors.
 MIN_TRAFFIC_SPREAD = 0.1
 MIN_ERROR_SPREAD = 1.0
-# A series needs this many buckets to be scored, and an hour of its day this many for its traffic.
-MIN_SERIES_BUCKETS = 24
-MIN_HOUR_BUCKETS = 9
+# With this many buckets a series is judged by its own history alone, and so is an hour of its day.
+MATURE_SERIES_BUCKETS = 24
+MATURE_HOUR_BUCKETS = 9
 
-_SERIES = ("kind", "component", "name")
+_POOL = ("kind", "component")
+_SERIES = (*_POOL, "name")
 
 
 def score_buckets(feed: DataFrame) -> DataFrame:
@@ -30,13 +33,24 @@ def score_buckets(feed: DataFrame) -> DataFrame:
     Traffic is the geometric mean of the requests per report, which neither repeated rows nor one
     wild counter move much, against the same hour of the other days. Errors are compared with those
     the series' usual rate would give, on the square-root scale where counting noise is constant.
-    A score is null while there is too little history. Windows hold at most 96 rows per day.
+    Windows hold at most 96 rows per day.
     """
     series = Window.partitionBy(*_SERIES)
-    same_hour = Window.partitionBy(*_SERIES, F.pmod(clock.hour_of(F.col("bucket")), 24))
-    usual_traffic = F.when(
-        F.count("*").over(same_hour) >= MIN_HOUR_BUCKETS, F.median("log_traffic").over(same_hour)
+    same_hour = Window.partitionBy(*_SERIES, "hour")
+    buckets = materialize(
+        _series_buckets(feed)
+        .withColumn("hour", F.pmod(clock.hour_of(F.col("bucket")), 24))
+        .withColumn("swing", F.col("log_traffic") - F.median("log_traffic").over(series))
     )
+    pools = buckets.groupBy(*_POOL).agg(F.percentile_approx(error_rate(), 0.5).alias("pooled_rate"))
+    days = buckets.groupBy(*_POOL, "hour").agg(F.percentile_approx("swing", 0.5).alias("hour_effect"))
+    buckets = join_null_safe(buckets, join_null_safe(days, pools, _POOL), [*_POOL, "hour"])
+
+    level = F.median(F.col("log_traffic") - F.col("hour_effect")).over(series)
+    trust = _maturity(same_hour, MATURE_HOUR_BUCKETS)
+    own_traffic = F.median("log_traffic").over(same_hour)
+    usual_traffic = trust * own_traffic + (1 - trust) * (level + F.col("hour_effect"))
+    usual_rate = _shrunk(F.median(error_rate()).over(series), F.col("pooled_rate"), series)
     expected_errors = F.col("usual_error_rate") * F.col("total_count")
     gaps = {
         "traffic_gap": F.col("log_traffic") - F.col("usual_traffic"),
@@ -47,10 +61,9 @@ def score_buckets(feed: DataFrame) -> DataFrame:
         "error_score": _robust_score("error_gap", series, MIN_ERROR_SPREAD),
     }
     return (
-        _series_buckets(feed)
-        .repartition(*_SERIES)
+        buckets.repartition(*_SERIES)
         .withColumn("usual_traffic", usual_traffic)
-        .withColumn("usual_error_rate", F.median(error_rate()).over(series))
+        .withColumn("usual_error_rate", usual_rate)
         .withColumns(gaps)
         .withColumns(scores)
         .select(
@@ -99,4 +112,14 @@ def _stabilised(count: Column) -> Column:
 
 def _robust_score(gap: str, series: WindowSpec, min_spread: float) -> Column:
     spread = F.greatest(MAD_TO_SIGMA * F.median(F.abs(gap)).over(series), F.lit(min_spread))
-    return F.when(F.count("*").over(series) >= MIN_SERIES_BUCKETS, F.col(gap) / spread)
+    return F.col(gap) / _shrunk(spread, F.lit(min_spread), series)
+
+
+def _maturity(history: WindowSpec, mature_buckets: int) -> Column:
+    return F.least(F.count("*").over(history) / mature_buckets, F.lit(1.0))
+
+
+def _shrunk(own: Column, prior: Column, series: WindowSpec) -> Column:
+    """A geometric mean, so that a series that has only ever failed doesn't make failing normal."""
+    trust = _maturity(series, MATURE_SERIES_BUCKETS)
+    return F.pow(own, trust) * F.pow(prior, 1 - trust)

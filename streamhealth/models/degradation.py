@@ -66,8 +66,8 @@ def _fit(training: DataFrame) -> Column:
     """The fitted model, as an expression over ``features``."""
     outcomes = dict(training.groupBy("next_degraded").count().collect())
     if len(outcomes) < 2:
-        # Nothing tells the outcomes apart yet, so rank hosts by how close they are to the limit.
-        return F.col("features")[0]
+        # Nothing tells the outcomes apart yet, so every host gets the smoothed base rate.
+        return F.lit((outcomes.get(True, 0) + 1) / (sum(outcomes.values()) + 2))
     labelled = training.select(
         array_to_vector("features").alias("features"),
         F.col("next_degraded").cast("double").alias("label"),

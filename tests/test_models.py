@@ -139,7 +139,15 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark):
     odd = [report(0, 900, host=None, title=title(1)), report(time_text="junk"), report(0, 5, 0)]
     found = anomalies.find_anomalies(feed(spark, [*rows, *rows[:100], *odd]))
     findings = zip(planted, ["error_spike", "traffic_drop", "traffic_surge"], strict=True)
-    assert_rows(
-        found.select("kind", "bucket_start", "finding"),
-        [(kind, at(minute), found) for minute, found in findings for kind in ("stream", "host")],
-    )
+    expected = [(kind, at(minute), own) for minute, own in findings for kind in ("stream", "host")]
+    # The stream without a host has only one bucket, in which nine requests out of ten fail.
+    expected.append(("stream", at(0), "error_spike"))
+    assert_rows(found.select("kind", "bucket_start", "finding"), expected)
+
+
+def test_a_new_host_that_fails_from_the_start_is_an_anomaly(spark):
+    rows = [report(15 * n, 1 + n % 3, host=f"old_{k}", title=title(k)) for n in range(96) for k in (0, 1)]
+    rows += [report(15 * n, 1000, host="failing", title=title(2)) for n in range(5)]
+    rows += [report(15 * n, 2, 900, host="healthy", title=title(3)) for n in range(5)]
+    found = anomalies.find_anomalies(feed(spark, rows)).groupBy("name", "finding").count()
+    assert_rows(found, [("failing", "error_spike", 5), (title(2), "error_spike", 5)])
