@@ -9,6 +9,7 @@ This is a set-overlap join over each host's degraded buckets, solved with prefix
   facility-wide outage or two thus pairs nobody.
 * The patterns that do meet in a bucket are split into tiles, so no task handles a crowded bucket
   alone. Every candidate is then counted exactly.
+* The hosts of a pattern are split into tiles too, so no task lists all pairs of a large one.
 """
 
 from pyspark.sql import DataFrame
@@ -37,11 +38,16 @@ def co_failing_hosts(feed: DataFrame, min_shared: int = 3, tile_size: int = TILE
         .select("c_facility", "pattern_a", "pattern_b", in_both.alias("shared_buckets"))
         .where(F.col("shared_buckets") >= min_shared)
     )
-    members = hosts.withColumn("buckets", F.size("buckets").cast("long"))
+    tiles = _member_tiles(hosts, tile_size)
+    # Adaptive execution would merge these few rows into one task, unless it is given a number.
+    tasks = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shared = F.col("shared_buckets")
     return (
-        overlaps.join(_side(members, "a"), ["c_facility", "pattern_a"])
-        .join(_side(members, "b"), ["c_facility", "pattern_b"])
+        overlaps.join(_side(tiles, "a"), ["c_facility", "pattern_a"])
+        .join(_side(tiles, "b"), ["c_facility", "pattern_b"])
+        .repartition(tasks, "c_facility", "pattern_a", "tile_a", "pattern_b", "tile_b")
+        .withColumn("host_a", F.explode("hosts_a"))
+        .withColumn("host_b", F.explode("hosts_b"))
         .where(F.col("host_a") < F.col("host_b"))
         .select(
             *("c_facility", "host_a", "host_b", "shared_buckets", "buckets_a", "buckets_b"),
@@ -50,6 +56,21 @@ def co_failing_hosts(feed: DataFrame, min_shared: int = 3, tile_size: int = TILE
     )
 
 
+def _member_tiles(hosts: DataFrame, tile_size: int) -> DataFrame:
+    """Each pattern's ``hosts`` in lists of about ``tile_size``, with its number of ``buckets``."""
+    pattern = ["c_facility", "pattern"]
+    counts = hosts.groupBy(*pattern).agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
+    return (
+        hosts.join(counts, pattern)
+        .groupBy(
+            *pattern,
+            F.pmod(F.xxhash64("host"), "tiles").alias("tile"),
+            F.size("buckets").cast("long").alias("buckets"),
+        )
+        .agg(F.collect_list("host").alias("hosts"))
+    )
+
+
 def _degraded_bucket_lists(feed: DataFrame, min_shared: int) -> DataFrame:
     """Per host, its degraded ``buckets``, rare ones first, and the first host with that list.
 

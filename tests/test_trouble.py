@@ -3,6 +3,7 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamhealth.frames import small_frame
 from streamhealth.operators import co_failure, diagnosis, incidents
@@ -66,3 +67,10 @@ def test_co_failing_pairs_are_complete_when_buckets_are_tiled(spark):
     ]
     assert 0 < len(expected) < 40 * 39 / 2
     assert_rows(co_failure.co_failing_hosts(feed(spark, rows), tile_size=2), expected)
+
+
+def test_the_pairs_of_one_large_pattern_are_spread_over_tasks(spark):
+    rows = [report(minutes, 500, host=f"host_{n}") for n in range(3000) for minutes in (0, 15, 30)]
+    pairs = co_failure.co_failing_hosts(feed(spark, rows))
+    per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 2999 // 2 and max(per_task) < sum(per_task) / 3
