@@ -45,7 +45,8 @@ def fact_table(feed: Feed, component: str) -> Table:
 
 
 def detail_table(feed: Feed, component: str) -> Table:
-    return Table(feed.detail_table(component), sliced_by="date_key", regroup=False)
+    """A warehouse is one namespace, so there the table's name starts with its feed's."""
+    return Table(f"{feed.name}_{feed.detail_table(component)}", sliced_by="date_key", regroup=False)
 
 
 def group_quarantine(feed: Feed) -> Table:
@@ -84,16 +85,20 @@ def load_exports(
 ) -> dict[str, int]:
     """Load exports that must all be loadable. Returns the facts written per table.
 
-    With a ``database``, the facts are also appended to the tables of the same names there.
+    With a ``database``, the facts are also appended to the tables of the same names there. That
+    happens once the load is published, so a load that fails leaves no copy for its retry to double.
 
     Raises:
         Refused: before anything is written.
     """
     for export in exports:
         export.check()
-    copy = partial(_append_again, database) if database else None
     with warehouse.load() as load:
-        return _write_exports(load, exports, copy, blank_rejects)
+        written = _write_exports(load, exports, None, blank_rejects)
+    if database:
+        for table in {fact_table(export.feed, export.component) for export in exports}:
+            database.append(table.name, _as_written(load, table).drop("export"))
+    return written
 
 
 def load_inbox(
@@ -172,7 +177,7 @@ def read_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 def read_details(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The detail records of all of a feed's components as one frame."""
-    names = _components_in(warehouse, DETAIL_TABLE_PATTERN)
+    names = _components_in(warehouse, f"{feed.name}_{DETAIL_TABLE_PATTERN}")
     frames = [warehouse.read(detail_table(feed, name)) for name in names]
     records = union_all(frames or [accepted(_judged_lines(warehouse, feed, []))])
     return records.select(*_PER_EXPORT, *FACT_MODELS[feed.name].detail_columns)
@@ -187,22 +192,31 @@ def load_details(
 ) -> dict[str, int]:
     """Store every line of a feed's exports as a typed record. Returns the records per table.
 
-    Detail tables are named after the component alone, so each feed needs its own warehouse. With a
-    ``connector``, the records are also appended to the tables of the same names there.
+    With a ``connector``, the published records are then also appended to its ``<component>_raw``.
+    Nothing is cached: each component's table is written from that component's files alone, and the
+    quarantine from one more scan.
 
     Raises:
         Refused: before anything is written.
     """
-    lines = _judged_lines(warehouse, feed, exports)
-    with warehouse.load() as load, cached(lines):
-        load.append(line_quarantine(feed), rejected(lines))
+    rejects = rejected(_judged_lines(warehouse, feed, exports))
+    names = _components(exports)
+
+    def write(load: Load, name: str) -> int:
+        own = [export for export in exports if component_name(export.component) == name]
+        lines = _judged_lines(warehouse, feed, own)
         records = blanked(lines, keep=_PER_EXPORT) if blank_rejects else accepted(lines)
-        writes = {
-            feed.detail_table(name): partial(_write_details, load, feed, name, records, connector)
-            for name in _components(exports)
-        }
-        written = concurrently(warehouse.spark, list(writes.values()))
-    return dict(zip(writes, written, strict=True))
+        return load.append(detail_table(feed, name), records)
+
+    with warehouse.load() as load:
+        writes = [partial(write, load, name) for name in names]
+        quarantine = partial(load.append, line_quarantine(feed), rejects)
+        *written, _ = concurrently(warehouse.spark, [*writes, quarantine])
+    for name in names if connector else []:
+        records = load.written(detail_table(feed, name))
+        columns = FACT_MODELS[feed.name].detail_columns
+        connector.append(feed.detail_table(name), records.select(*columns))
+    return dict(zip(map(feed.detail_table, names), written, strict=True))
 
 
 def _judged_lines(warehouse: Warehouse, feed: Feed, exports: Sequence[Export]) -> DataFrame:
@@ -230,19 +244,10 @@ def _write_facts(
     return written
 
 
-def _append_again(database: Database, table_name: str, rows: DataFrame) -> None:
-    database.append(table_name, rows.drop("export"))
-
-
-def _write_details(
-    load: Load, feed: Feed, component: str, records: DataFrame, connector: Connector | None
-) -> int:
-    own = records.where(F.col("component") == component)
-    table = detail_table(feed, component)
-    written = load.append(table, own)
-    if connector:
-        connector.append(table.name, own.drop(*_PER_EXPORT))
-    return written
+def _as_written(load: Load, table: Table) -> DataFrame:
+    """A load's rows of a fact table, with the date back in front, where SQL tables have it."""
+    rows = load.written(table)
+    return rows.select(table.sliced_by, *(name for name in rows.columns if name != table.sliced_by))
 
 
 def _audit_counts(model: FactModel, groups: DataFrame) -> DataFrame:

@@ -109,20 +109,20 @@ def _expired_files(spark: SparkSession, data_dir: str, run_date: date, catch_up:
 def availability_sql_append(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """What a database's availability tables hold after an append; by default an embedded one's."""
+    """What a database's availability tables hold after an append; by default the session's."""
     return _append_and_read(AVAILABILITY_FACTS, availability_feed(spark, data_dir), database)
 
 
 def success_sql_append(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """What a database's success tables hold after an append; by default an embedded one's."""
+    """What a database's success tables hold after an append; by default the session's."""
     return _append_and_read(SUCCESS_FACTS, success_feed(spark, data_dir), database)
 
 
 def _append_and_read(model: FactModel, rows: DataFrame, database: Database | None) -> DataFrame:
     spark = rows.sparkSession
-    database = database or Database.embedded(spark)
+    database = database or Database.of_session(spark)
     held = [model.facts(rows.limit(0), by=()).select(F.lit("").alias("table_name"), "*")]
     for component in database_load.append_feed(database, model, rows):
         table = model.feed.fact_table(component)

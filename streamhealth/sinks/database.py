@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from streamhealth import scratch
 from streamhealth.frames import distinct_values, small_frame
 
+URL_SETTING = "spark.streamhealth.jdbc.url"
 STAGING_ATTEMPTS = 3
 RECEIPTS_TABLE_PATTERN = "{table}_receipts"
 
@@ -41,12 +42,18 @@ class Database:
     connections: int = 8
     batch_size: int = 10_000
 
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session names in ``URL_SETTING``, or else an embedded one."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(url) if url else cls.embedded(spark)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new, empty Derby database inside this process, for local sessions."""
         folder = urlparse(scratch.new_folder(spark, "database"))
         if not scratch.runs_in_one_process(spark) or folder.scheme not in ("", "file"):
-            raise RuntimeError("an embedded database needs a local session; give a JDBC URL")
+            raise RuntimeError(f"an embedded database needs a local session; set {URL_SETTING}")
         # More writers to one Derby table would only wait for each other.
         return cls(f"jdbc:derby:{folder.path};create=true", connections=2, batch_size=1000)
 

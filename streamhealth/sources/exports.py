@@ -92,8 +92,20 @@ def list_inbox(spark: SparkSession, inbox: str) -> dict[str, list[str]]:
 
     An export's name is that relative path.
     """
+    return _by_export(list_files(spark, inbox))
+
+
+def list_exports_of(spark: SparkSession, uris: Sequence[str]) -> dict[str, list[str]]:
+    """``list_inbox`` for only the exports that these files belong to; no other folder is listed."""
+    roots = {uri: _INBOX_LAYOUT.fullmatch(uri)["export"] for uri in uris if export_name(uri)}
+    single_files = [uri for uri, root in roots.items() if uri == root]
+    folders = sorted({unquote(root) for uri, root in roots.items() if uri != root})
+    return _by_export(single_files + (list_files(spark, *folders) if folders else []))
+
+
+def _by_export(uris: Sequence[str]) -> dict[str, list[str]]:
     listing = defaultdict(list)
-    for uri in list_files(spark, inbox):
+    for uri in uris:
         if name := export_name(uri):
             listing[name].append(uri)
     return dict(listing)

@@ -37,9 +37,9 @@ def make_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(_hadoop_settings(spark)).mkdirs(folder)
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """The URIs of a file, or of all files below a folder. Hidden files are left out."""
-    files = spark.read.option("recursiveFileLookup", True).text(escape_glob(path))
+def list_files(spark: SparkSession, *paths: str) -> list[str]:
+    """The URIs of files, or of all files below folders. Hidden files are left out."""
+    files = spark.read.option("recursiveFileLookup", True).text(list(map(escape_glob, paths)))
     return sorted(files.inputFiles())
 
 

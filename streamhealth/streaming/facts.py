@@ -10,7 +10,7 @@ from streamhealth.plans.export_load import write_new_exports
 from streamhealth.plans.upsert import merge_groups
 from streamhealth.sinks.database import Database
 from streamhealth.sinks.warehouse import Load, Warehouse
-from streamhealth.sources.exports import export_name, list_inbox
+from streamhealth.sources.exports import list_exports_of
 from streamhealth.sources.files import escape_glob
 from streamhealth.streaming import runner
 
@@ -53,8 +53,6 @@ def start_inbox_load(
     )
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        names = set(map(export_name, distinct_values(batch, "file")))
-        listing = {name: files for name, files in list_inbox(spark, inbox).items() if name in names}
-        write_new_exports(load, listing, database)
+        write_new_exports(load, list_exports_of(spark, distinct_values(batch, "file")), database)
 
     return runner.start(landed, warehouse, apply_batch, poll_every)
