@@ -18,18 +18,36 @@ CLOSING_RATE = Fraction(5, 1000)
 BURST_PAUSE = timedelta(minutes=20)
 
 
-def host_alerts(buckets: DataFrame) -> DataFrame:
-    """The alerts in each host's buckets, from ``opened_bucket`` to ``closed_bucket``, if any.
+def daily_stretches(buckets: DataFrame) -> DataFrame:
+    """Each host's buckets of a day, in stretches after which the same limit was crossed last.
+
+    ``crossing`` is true for the upper limit, false for the lower, and null while neither was
+    crossed that day. A day's stretches thus depend on no other day.
+    """
+    day = [*HOST_KEYS, "date_key"]
+    in_time_order = Window.partitionBy(*day).orderBy("bucket")
+    crossing = F.when(excess(OPENING_RATE) > 0, True).when(excess(CLOSING_RATE) < 0, False)
+    changed = ~F.col("crossing").eqNullSafe(F.lag("crossing").over(in_time_order))
+    return (
+        buckets.withColumn("crossing", F.last(crossing, ignorenulls=True).over(in_time_order))
+        .withColumn("stretch", F.count_if(changed).over(in_time_order))
+        .groupBy(*day, "stretch", "crossing")
+        .agg(F.min("bucket").alias("bucket"), F.count("*").alias("buckets"), *sums("error_count"))
+        .drop("stretch")
+    )
+
+
+def host_alerts(stretches: DataFrame) -> DataFrame:
+    """The alerts in each host's stretches, from ``opened_bucket`` to ``closed_bucket``, if any.
 
     No loop is needed: an alert is open exactly when the latest bucket that crossed either limit
     crossed the upper one. The closing bucket doesn't count towards the alert's sums.
     """
     in_time_order = Window.partitionBy(*HOST_KEYS).orderBy("bucket")
-    crossing = F.when(excess(OPENING_RATE) > 0, True).when(excess(CLOSING_RATE) < 0, False)
     is_open, was_open = F.col("is_open"), F.col("was_open")
-    latest_crossing = F.last(crossing, ignorenulls=True).over(in_time_order)
+    latest_crossing = F.last("crossing", ignorenulls=True).over(in_time_order)
     return (
-        buckets.withColumn("is_open", F.coalesce(latest_crossing, F.lit(False)))
+        stretches.withColumn("is_open", F.coalesce(latest_crossing, F.lit(False)))
         .withColumn("was_open", F.lag("is_open", default=False).over(in_time_order))
         .where(is_open | was_open)
         .withColumn("alert", F.count_if(~was_open).over(in_time_order))
@@ -37,7 +55,7 @@ def host_alerts(buckets: DataFrame) -> DataFrame:
         .agg(
             F.min("bucket").alias("opened_bucket"),
             F.max(F.when(~is_open, F.col("bucket"))).alias("closed_bucket"),
-            F.count_if(is_open).alias("bucket_count"),
+            F.sum(F.when(is_open, F.col("buckets"))).alias("bucket_count"),
             F.sum(F.when(is_open, F.col("error_count"))).alias("error_count"),
         )
         .drop("alert")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamhealth.frames import sums
+from streamhealth.frames import distinct_values, sums
 from streamhealth.functions import clock
 from streamhealth.functions.health import is_degraded
-from streamhealth.operators.alerts import burst_pieces, host_alerts, merge_bursts
+from streamhealth.operators.alerts import burst_pieces, daily_stretches, host_alerts, merge_bursts
 from streamhealth.operators.reports import COUNTS, HOST_KEYS, host_reports, sum_counts, utc_date_key
 from streamhealth.plans.merge import merge, merge_sums
 from streamhealth.scratch import cached
@@ -21,7 +21,7 @@ from streamhealth.streaming.arrivals import listed_rows
 HOST_STATUS = Table("host_status")
 DAILY_BURSTS = Table("daily_error_bursts", sliced_by="date_key")
 HOST_BUCKETS = Table("host_buckets", sliced_by="date_key")
-ALERTS = Table("host_alerts")
+ALERT_STRETCHES = Table("host_alert_stretches", sliced_by="date_key")
 
 
 def start_host_status(
@@ -106,52 +106,26 @@ def error_bursts(warehouse: Warehouse) -> DataFrame:
 def start_alerts(
     feed: DataFrame, warehouse: Warehouse, poll_every: str | None = None
 ) -> StreamingQuery:
-    """Keep each host's alerts, and revise them when late rows change a bucket."""
+    """Keep each host's alerts, and revise them when late rows change a bucket.
+
+    Alerts are stored as stretches of single days and joined when they are read. So a batch reads
+    and rewrites only its own dates, even if a wrong clock puts one of them decades back.
+    """
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        changes = sum_counts(batch, *HOST_KEYS, "bucket").select("*", utc_date_key())
-        if not warehouse.exists(ALERTS):
-            merge_sums(load, HOST_BUCKETS, changes, COUNTS)
-            load.append(ALERTS, host_alerts(load.read(HOST_BUCKETS)))
-            return
-        with cached(changes):
+        with cached(sum_counts(batch, *HOST_KEYS, "bucket").select("*", utc_date_key())) as changes:
             merge_sums(load, HOST_BUCKETS, changes, COUNTS)
-            _revise_alerts(load, changes)
+            dates = distinct_values(changes, "date_key")
+        load.replace(ALERT_STRETCHES, daily_stretches(load.written(HOST_BUCKETS)), dates)
 
     rows = host_reports(feed).select(*HOST_KEYS, "bucket", *COUNTS)
     return runner.start(rows, warehouse, apply_batch, poll_every)
 
 
 def alerts(warehouse: Warehouse) -> DataFrame:
-    return warehouse.read(ALERTS).select(
+    return host_alerts(warehouse.read(ALERT_STRETCHES)).select(
         *HOST_KEYS,
         clock.bucket_start(F.col("opened_bucket")).alias("opened_at"),
         clock.bucket_start(F.col("closed_bucket")).alias("closed_at"),
         *("bucket_count", "error_count"),
     )
-
-
-def _revise_alerts(load: Load, changes: DataFrame) -> None:
-    """Keep the alerts that closed before their host's first change, and work out the rest anew.
-
-    That starts at the change, or where the alert that was open then began. Older buckets aren't
-    read.
-    """
-    keys = list(HOST_KEYS)
-    first_changes = changes.groupBy(*keys).agg(F.min("bucket").alias("changed"))
-    stored = load.warehouse.read(ALERTS).join(first_changes, keys, "left")
-    settled = F.col("changed").isNull() | F.coalesce(
-        F.col("closed_bucket") < F.col("changed"), F.lit(False)
-    )
-    reopened = stored.where(~settled).select(*keys, F.col("opened_bucket").alias("changed"))
-    starts = first_changes.unionByName(reopened).groupBy(*keys).agg(F.min("changed").alias("start"))
-    with cached(starts):
-        first_date = starts.agg(F.min("start").alias("bucket")).select(utc_date_key()).first()[0]
-        buckets = (
-            load.read(HOST_BUCKETS)
-            .where(F.col("date_key") >= F.lit(first_date))
-            .join(starts, keys)
-            .where(F.col("bucket") >= F.col("start"))
-        )
-        kept = stored.where(settled).drop("changed")
-        load.replace(ALERTS, kept.unionByName(host_alerts(buckets)))

@@ -174,3 +174,21 @@ def test_numbers_in_the_place_of_a_time_pass_the_dedupe(spark, warehouse, tmp_pa
     landing = stream_table(spark, str(tmp_path), "availability_feed")
     dedupe.start_dedupe(landing, warehouse).awaitTermination()
     assert_rows(dedupe.distinct_rows(warehouse).select("time_text"), zip(times))
+
+
+def test_a_row_from_a_wrong_clock_touches_no_other_day_of_the_alerts(spark, warehouse, tmp_path):
+    def run(name, rows):
+        folder = tmp_path / "availability_feed.parquet"
+        folder.mkdir(exist_ok=True)
+        pq.write_table(arrow_table("availability_feed", rows), folder / name)
+        landing = stream_table(spark, str(tmp_path), "availability_feed")
+        hosts.start_alerts(landing, warehouse).awaitTermination()
+        tables = hosts.HOST_BUCKETS, hosts.ALERT_STRETCHES
+        return {file for table in tables for file in warehouse.read(table).inputFiles()}
+
+    before = run("a.parquet", [report(0, 10), report(24 * 60, 10), report(48 * 60, 0)])
+    assert hosts.alerts(warehouse).count() == 0
+    after = run("b.parquet", [report(errors=500, time_text="1970-01-01 00:00:00.000 UTC")])
+    assert before < after and all("date_key=19700101" in file for file in after - before)
+    found = hosts.alerts(warehouse).select("closed_at", "bucket_count", "error_count")
+    assert_rows(found, [(at(48 * 60), 3, 520)])
