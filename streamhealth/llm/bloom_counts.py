@@ -1,9 +1,9 @@
 """A log-frequency Bloom filter (Talbot and Osborne, 2007): approximate counts without the keys.
 
-A count is rounded to a level on a logarithmic scale, and the key is inserted once for every level up
-to its own. Reading it back probes level after level until one is absent, so the error is one-sided,
-and each further level of overestimate is far less likely than the last. All bits of one insertion
-lie in one 64-bit word, so a probe touches memory once.
+A count is rounded to a level on a logarithmic scale, and the key is inserted once for every level
+up to its own. Reading it back probes level after level until one is absent, so the error is
+one-sided, and each further level of overestimate is far less likely than the last. All bits of one
+insertion lie in one 64-bit word, so a probe touches memory once.
 """
 
 import math

@@ -67,7 +67,7 @@ def known_faults(labels: DataFrame) -> DataFrame:
 def train_classifier(
     docs: DataFrame, labels: DataFrame, max_training_docs: int = 20_000, seed: int = 0
 ) -> dict[str, FaultModel]:
-    """Fit a model for each of ``FAULTS`` on a seeded sample of at most ``max_training_docs`` ids."""
+    """Fit a model for each fault, on a seeded sample of at most ``max_training_docs`` ids."""
     chosen = (
         known_faults(labels)
         .join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -175,7 +175,9 @@ def _fit(
     return FaultModel(words, odds, weights, rate)
 
 
-def _features(style: np.ndarray, words: Ragged, lexicon: np.ndarray, odds: np.ndarray) -> np.ndarray:
+def _features(
+    style: np.ndarray, words: Ragged, lexicon: np.ndarray, odds: np.ndarray
+) -> np.ndarray:
     """The style, four summaries of the lexicon's words in the text, and a constant."""
     found, places = find(lexicon, words.values)
     owners, own = words.owners[found], odds[places]
@@ -183,7 +185,9 @@ def _features(style: np.ndarray, words: Ragged, lexicon: np.ndarray, odds: np.nd
     np.maximum.at(strongest, owners, own)
     pro, contra = (np.bincount(owners, np.maximum(side, 0), len(style)) for side in (own, -own))
     density = contra / np.maximum(words.counts, 1)
-    return np.column_stack([style, strongest, np.log1p(pro), np.log1p(contra), density, np.ones(len(style))])
+    return np.column_stack(
+        [style, strongest, np.log1p(pro), np.log1p(contra), density, np.ones(len(style))]
+    )
 
 
 def _logistic_regression(features: np.ndarray, outcomes: np.ndarray) -> np.ndarray:

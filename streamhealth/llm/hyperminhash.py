@@ -16,7 +16,9 @@ MANTISSA_BITS = 10
 _VALUE_BITS = 52
 
 # For each bucket, the order in which it looks through the others for a register to borrow.
-_LENDERS = np.argsort(mix(np.arange(1, BUCKETS * BUCKETS + 1, dtype=np.uint64)).reshape(BUCKETS, -1))
+_LENDERS = np.argsort(
+    mix(np.arange(1, BUCKETS * BUCKETS + 1, dtype=np.uint64)).reshape(BUCKETS, -1)
+)
 
 
 def sketch(sets: Ragged) -> np.ndarray:

@@ -89,7 +89,9 @@ def _kind_uniformity(token: Column, alphabet: Column) -> Column:
 
     def tail(terms: Column) -> Column:
         statistic = total(terms) - F.length(token)
-        return F.when(F.size(terms) > 1, _chi_squared_tail(statistic, F.size(terms) - 1)).otherwise(1)
+        return F.when(
+            F.size(terms) > 1, _chi_squared_tail(statistic, F.size(terms) - 1)
+        ).otherwise(1)
 
     return let(F.array_compact(F.transform(F.array(*map(F.lit, _CHARACTER_KINDS)), term)), tail)
 
@@ -106,7 +108,9 @@ def _runs(symbols: Column, width: Column) -> Column:
 def _serial_correlation(symbols: Column, width: Column) -> Column:
     mean, variance = (width - 1) / 2, (width * width - 1) / 12
     products = F.transform(
-        symbols, lambda own, at: F.coalesce((own - mean) * (F.get(symbols, at + 1) - mean), F.lit(0))
+        symbols, lambda own, at: F.coalesce(
+            (own - mean) * (F.get(symbols, at + 1) - mean), F.lit(0)
+        )
     )
     return 2 * _normal_tail(F.abs(total(products)) / variance / F.sqrt(F.size(symbols) - 1))
 

@@ -76,7 +76,9 @@ def resolve_revisits(records: DataFrame, updated: Sequence[str] = UPDATED_HEADER
         records.where(is_full)
         .select(content.alias("content"), F.struct(*fields, "payload").alias("original"))
         .join(wanted, "content")
-        .select("content", "original", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
+        .select(
+            "content", "original", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
+        )
         .dropDuplicates(["content", "lane"])
     )
     joined = asking.join(originals, ["content", "lane"], "left").withColumn("outcome", _outcome())
@@ -104,7 +106,9 @@ def _latest_before(captures: DataFrame) -> DataFrame:
     )
 
     def latest(keys: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = Window.partitionBy(*keys).orderBy(order).rowsBetween(
+            Window.unboundedPreceding, -1
+        )
         return F.max("response").over(earlier)
 
     hours = instants.groupBy("url", "hour").agg(F.max("response").alias("response"))
@@ -139,6 +143,8 @@ def _merged_headers(updated: Sequence[str]) -> Column:
     fresh = F.filter(sent, lambda header: header["name"].isin(names))
     unchanged = F.filter(
         "original.headers",
-        lambda header: ~(header["name"].isin(names) & F.array_contains(sent["name"], header["name"])),
+        lambda header: ~(
+            header["name"].isin(names) & F.array_contains(sent["name"], header["name"])
+        ),
     )
     return F.concat(unchanged, fresh)

@@ -3,7 +3,7 @@
 Everything here is built-in Spark functions. The texts are read once and never shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,12 @@ from streamhealth.llm.randomness import battery, combined_p_value, inferred_enco
 from streamhealth.llm.rows import restore, set_aside
 from streamhealth.scratch import materialize
 
-# The known shapes: a pattern, the group that is the secret and ends the match, and its least length.
+# The known shapes: a pattern, the group that is the secret and ends the match, and its least
+# length.
 SHAPES = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),
@@ -106,7 +108,7 @@ def _matches(text: Column, pattern: str, group: int, min_length: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 
 
-def _labeller(kind: str):
+def _labeller(kind: str) -> Callable[[Column], Column]:
     """Makes spans that sort by start and then by kind."""
     rank = F.lit(KINDS.index(kind)).alias("rank")
     return lambda match: F.struct(match["start"].alias("start"), rank, match["end"].alias("end"))

@@ -1,8 +1,8 @@
 """Cutting a corpus into shards of equal bytes, by splitters drawn from size-weighted samples.
 
 The splitters cut the keys into many more ranges than there are shards, and overfull ranges are
-sampled again and subdivided. Each range is then sorted on its own, and the exact sizes of the ranges
-before it tell every row its place in the whole. So no task sorts a whole shard.
+sampled again and subdivided. Each range is then sorted on its own, and the exact sizes of the
+ranges before it tell every row its place in the whole. So no task sorts a whole shard.
 """
 
 from dataclasses import dataclass
@@ -79,7 +79,9 @@ def _choose_ranges(keys: DataFrame, wanted: int) -> _Ranges:
     for attempt in count():
         pieces = sum(own.bytes for own in overfull.values()) * wanted // max(total, 1) + 1
         inside = keys.where(_range_of(splitters).isin(list(overfull)))
-        sample = _weighted_sample(inside, min(pieces * _SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS), attempt)
+        sample = _weighted_sample(
+            inside, min(pieces * _SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS), attempt
+        )
         chosen = [splitters]
         homes = np.searchsorted(splitters, sample[:, 0], side="right")
         for number, own in overfull.items():

@@ -30,9 +30,9 @@ def score_quality(
     """For every row: doc_id, text_hash, host, path, a prior and a risk per fault, and ``kept``.
 
     ``models`` come from ``train_classifier``. For web pages, ``host`` and ``path`` would be
-    ``url_host`` and ``url_section``. The rates count all documents: a labelled one by its label, any
-    other by the classifier's probability. A document is left out of its own prior, so its own label
-    reaches it only through the models. It is kept unless a risk is above ``max_risk``.
+    ``url_host`` and ``url_section``. The rates count all documents: a labelled one by its label,
+    any other by the classifier's probability. A document is left out of its own prior, so its own
+    label reaches it only through the models. It is kept unless a risk is above ``max_risk``.
 
     A null text is empty, and texts of any length are read whole. A document without a host gets the
     corpus's rate, and a null path is a path of its own. Repeated rows count each time and are all

@@ -55,7 +55,8 @@ def applied(spark, function, values):
 
 def test_visible_text(spark):
     cases = {
-        '<title>t</title><script>a="</p>"</script><P>a <b>b</b><br/> c &amp;lt; 1 < 2': "a b\nc &lt; 1 < 2",
+        '<title>t</title><script>a="</p>"</script><P>a <b>b</b>': "a b",
+        "a<br/> c &amp;lt; 1 < 2": "a\nc &lt; 1 < 2",
         "seen<!-- never closed <p>hidden": "seen",
         "": "",
         None: None,

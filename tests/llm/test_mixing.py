@@ -18,7 +18,9 @@ ROWS = [(at, prose(at, 5 + at % 90), "en", SOURCES[at % 8]) for at in range(1200
 def test_seats_go_to_the_highest_quotients_one_by_one(seats, parties):
     won = [0] * len(parties)
     for _ in range(seats):
-        bids = [(w / (2 * won[i] + 1), -i) for i, (w, cap) in enumerate(parties) if w and won[i] < cap]
+        bids = [
+            (w / (2 * won[i] + 1), -i) for i, (w, cap) in enumerate(parties) if w and won[i] < cap
+        ]
         if bids:
             won[-max(bids)[1]] += 1
     assert sainte_lague(seats, *np.array(parties).T).tolist() == won
@@ -67,4 +69,6 @@ def test_odd_rows_are_planned_and_mixed_whole(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None)]])
 def test_no_words(spark, rows):
-    assert [row.taken for row in plan_mix(documents(spark, rows), RECIPE).collect()] == [0] * len(rows)
+    assert [
+        row.taken for row in plan_mix(documents(spark, rows), RECIPE).collect()
+    ] == [0] * len(rows)

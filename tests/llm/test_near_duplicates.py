@@ -36,15 +36,20 @@ def edited(text, edits, seed):
 
 
 def test_groups_match_brute_force(spark):
-    template, passage, chain = prose("template", 150), prose("passage", 100), prose("chain", 400).split()
+    template, passage = prose("template", 150), prose("passage", 100)
+    chain = prose("chain", 400).split()
     own = [edited(template, 1 + seed % 8, seed) for seed in range(120)]
     own += [edited(own[at], 2, -at) for at in range(5, 120, 8)]
     own += [f"{passage} {prose(seed, 8 + seed)}" for seed in range(60)]
     own += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
-    own += ["a b c d e f g", "A b\tc d e f g h", "a b c d e f g h i j k", "a b", "A  B", "b a", "É", "é"]
+    own += [
+        "a b c d e f g", "A b\tc d e f g h", "a b c d e f g h i j k", "a b", "A  B", "b a", "É", "é"
+    ]
     own += [None, None, "", " ", template.upper()]
     random.Random(0).shuffle(own)
-    assert sorted(map(tuple, near_duplicate_groups(texts(spark, own)).collect())) == brute_force(own)
+    assert sorted(
+        map(tuple, near_duplicate_groups(texts(spark, own)).collect())
+    ) == brute_force(own)
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
@@ -70,12 +75,16 @@ def test_words_and_shingles_hash_alike_only_if_equal():
     own = [row[1] or "" for row in odd_rows()] + ["abcdefgh abcdefghi abcdefghj a\0 a abcdefghi"]
     hashed, _ = split_words([text.encode() for text in own], AT_WHITE_SPACE)
     plain = [word for text in own for word in lowered_words(text)]
-    assert len(set(zip(plain, hashed.values, strict=True))) == len(set(plain)) == len(set(hashed.values))
+    assert len(
+        set(zip(plain, hashed.values, strict=True))
+    ) == len(set(plain)) == len(set(hashed.values))
     assert shingle_sets(hashed, 5).counts.tolist() == [len(shingles(text)) for text in own]
 
 
 def sketches(sets):
-    return sketch(Ragged(np.concatenate([np.sort(s) for s in sets]), offsets_of(list(map(len, sets)))))
+    return sketch(
+        Ragged(np.concatenate([np.sort(s) for s in sets]), offsets_of(list(map(len, sets))))
+    )
 
 
 @pytest.mark.parametrize("size", [40, 400, 8000])

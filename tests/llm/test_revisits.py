@@ -11,19 +11,24 @@ from streamhealth.llm import revisits
 from streamhealth.llm.revisits import resolve_revisits
 from streamhealth.llm.warc import parse_records, read_warc_files
 
+START = datetime(2024, 3, 10)
 URL = "http://example.com/"
 TAG = 'ETag: "1"'
 
 
 def record(name, minute, status, headers=(TAG,), payload=b"", url=URL, fields=()):
     block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + payload
-    date = minute if isinstance(minute, str) else f"{datetime(2024, 3, 10) + timedelta(minutes=minute):%FT%TZ}"
+    date = minute if isinstance(minute, str) else f"{START + timedelta(minutes=minute):%FT%TZ}"
     head = [f"WARC-Record-ID: {name}", f"WARC-Date: {date}", f"WARC-Target-URI: {url}", *fields]
     if status == 304:
-        head += ["WARC-Type: revisit", "WARC-Profile: http://example.org/revisit/server-not-modified"]
+        head += [
+            "WARC-Type: revisit", "WARC-Profile: http://example.org/revisit/server-not-modified"
+        ]
     else:
         head += ["warc-type: response"]
-    return "\r\n".join(["WARC/1.1", *head, f"Content-Length: {len(block)}", "", ""]).encode() + block
+    return "\r\n".join(
+        ["WARC/1.1", *head, f"Content-Length: {len(block)}", "", ""]
+    ).encode() + block
 
 
 def resolved(spark, records):
@@ -36,7 +41,9 @@ def test_originals_match_a_brute_force_search(spark, monkeypatch):
     monkeypatch.setattr(revisits, "REVISITS_PER_TASK", 2)
     rng = random.Random(0)
     captures = [
-        (f"r{at:03}", 20 * rng.randrange(40), rng.choice([200, 404, 304, 304, 304]), rng.choice("aaabc"))
+        (f"r{at:03}", 20 * rng.randrange(40), rng.choice(
+            [200, 404, 304, 304, 304]
+        ), rng.choice("aaabc"))
         for at in range(300)
     ]
     records = [record(*own[:3], payload=own[0].encode(), url=URL + own[3]) for own in captures]

@@ -30,7 +30,9 @@ def shaped(text):
 
 def test_known_shapes_match_brute_force(spark):
     rng = random.Random(1)
-    pieces = ["token", "API_KEY", "Secret", " = ", ":", "=", '"', "😀", "é ", "AKIA", "ABCD2345", "\n"]
+    pieces = [
+        "token", "API_KEY", "Secret", " = ", ":", "=", '"', "😀", "é ", "AKIA", "ABCD2345", "\n"
+    ]
     pieces += ["0123abcdef12", "abc", " ", "paſſword", "-"]
     made = ["".join(rng.choices(pieces, k=60)) for _ in range(150)]
     made += ["token=token: abcdefg", "token=abcde", "a" * 23, "a" * 24, "token=abcdef " * 5000]
@@ -50,7 +52,9 @@ def test_random_tokens_are_found_and_orderly_ones_dismissed(spark):
         for length in (24, 40, 64) * 10
     ]
     plain = ["".join(rng.choices(SYLLABLES, k=11)) for _ in range(100)]
-    plain += ["A" * 30 + "1", "0123456789" * 4, "ABAB12" * 8, "abcdefghijklmnopqrstuvwxyz0123456789"]
+    plain += [
+        "A" * 30 + "1", "0123456789" * 4, "ABAB12" * 8, "abcdefghijklmnopqrstuvwxyz0123456789"
+    ]
     found = find_secrets(texts(spark, [f"é {token} ." for token in keys + plain])).collect()
     # The long run of digits has the known shape of hex, whatever the battery says of it.
     spans = {row.doc_id: row.secrets for row in found if row.secrets not in ([], [("hex", 2, 42)])}

@@ -24,7 +24,9 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
 def test_reruns_agree_in_any_partitioning(spark):
     rows = [(at, prose(at % 150, 20), "en", "a") for at in range(400)]
     one, other = (
-        sorted(assign_shards(documents(spark, rows, n), 5).select("doc_id", "shard", "slot").collect())
+        sorted(
+            assign_shards(documents(spark, rows, n), 5).select("doc_id", "shard", "slot").collect()
+        )
         for n in (1, 9)
     )
     assert one == other
@@ -33,7 +35,9 @@ def test_reruns_agree_in_any_partitioning(spark):
 def test_odd_rows_survive_the_round_trip(spark, tmp_path):
     assigned = assign_shards(documents(spark, odd_rows()), 4)
     write_shards(assigned, str(tmp_path / "shards"))
-    rows = [row for own in by_shard(spark.read.parquet(str(tmp_path / "shards"))).values() for row in own]
+    rows = [row for own in by_shard(
+        spark.read.parquet(str(tmp_path / "shards"))
+    ).values() for row in own]
     assert Counter((row.doc_id, row.text, row["size"], row.key) for row in rows) == Counter(
         (doc_id, text, len((text or "").encode()) + 8, "mine") for doc_id, text, *_ in odd_rows()
     )

@@ -31,7 +31,9 @@ def example(at):
 def test_held_out_documents_are_judged_rightly(spark):
     docs = documents(spark, [(at, example(at)[0], "en", f"s{at % 5}") for at in range(900)])
     rows = [(at, *example(at)[1:]) for at in range(600)]
-    labels = small_frame(spark, [*rows, *rows[:9], (None, 0, 1), (2, None, None), (-5, 0, 1)], LABELS)
+    labels = small_frame(
+        spark, [*rows, *rows[:9], (None, 0, 1), (2, None, None), (-5, 0, 1)], LABELS
+    )
     models = train_classifier(docs, labels, max_training_docs=400)
     kept = drop_rejected(docs, score_quality(docs, labels, models, **site()), **site())
     assert kept.columns == docs.columns
