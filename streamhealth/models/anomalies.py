@@ -43,7 +43,9 @@ def score_buckets(feed: DataFrame) -> DataFrame:
         .withColumn("swing", F.col("log_traffic") - F.median("log_traffic").over(series))
     )
     pools = buckets.groupBy(*_POOL).agg(F.percentile_approx(error_rate(), 0.5).alias("pooled_rate"))
-    days = buckets.groupBy(*_POOL, "hour").agg(F.percentile_approx("swing", 0.5).alias("hour_effect"))
+    days = buckets.groupBy(*_POOL, "hour").agg(
+        F.percentile_approx("swing", 0.5).alias("hour_effect")
+    )
     buckets = join_null_safe(buckets, join_null_safe(days, pools, _POOL), [*_POOL, "hour"])
 
     level = F.median(F.col("log_traffic") - F.col("hour_effect")).over(series)

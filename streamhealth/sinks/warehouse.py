@@ -178,7 +178,9 @@ class Warehouse:
             for index, (table_name, partition) in enumerate(load.replaced)
         }
         batch = log.stream_batch if stream_batch is None else stream_batch
-        self._update_log({"published": number, state: "published", "stream_batch": batch, **replaced})
+        self._update_log(
+            {"published": number, state: "published", "stream_batch": batch, **replaced}
+        )
         self._drop_replaced(_Log(number, number, batch, replaced, {}))
 
     def _sql_name(self, table_name: str) -> str:
@@ -237,7 +239,7 @@ class Warehouse:
         self.spark.sql(f"ALTER TABLE {self._sql_name(_LOG_TABLE)} SET TBLPROPERTIES ({pairs})")
 
     def _drop_unpublished(self, log: _Log, numbers: list[int]) -> None:
-        """Drop the rows of these loads. One that may still be writing stays listed for next time."""
+        """Drop these loads' rows. One that may still be writing stays listed for next time."""
         for table_name in filter(self._is_loaded_in_steps, self.table_names() if numbers else []):
             partitions = self._partitions(table_name)
             self._drop(table_name, [p for p in partitions if _load_of(p) in numbers])

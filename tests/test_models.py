@@ -146,7 +146,9 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark):
 
 
 def test_a_new_host_that_fails_from_the_start_is_an_anomaly(spark):
-    rows = [report(15 * n, 1 + n % 3, host=f"old_{k}", title=title(k)) for n in range(96) for k in (0, 1)]
+    rows = [report(
+        15 * n, 1 + n % 3, host=f"old_{k}", title=title(k)
+    ) for n in range(96) for k in (0, 1)]
     rows += [report(15 * n, 1000, host="failing", title=title(2)) for n in range(5)]
     rows += [report(15 * n, 2, 900, host="healthy", title=title(3)) for n in range(5)]
     found = anomalies.find_anomalies(feed(spark, rows)).groupBy("name", "finding").count()

@@ -12,7 +12,6 @@ from streamhealth.queries import facts, reports, trouble
 from streamhealth.sinks.warehouse import Table
 from streamhealth.sources.exports import open_export, read_exports
 from streamhealth.sources.tables import read_table
-from tests.compare import assert_rows
 from tests.exports import AVAILABILITY_CSV, SUCCESS_CSV, write
 from tests.rows import title
 

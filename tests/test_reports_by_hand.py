@@ -30,7 +30,9 @@ def folder(tmp_path):
 
 @pytest.fixture
 def run(spark, folder):
-    return lambda query, rows, *columns: query(spark, folder(availability_feed=rows)).select(*columns)
+    return lambda query, rows, *columns: query(
+        spark, folder(availability_feed=rows)
+    ).select(*columns)
 
 
 def test_exactly_thirty_minutes_is_no_gap(run):
@@ -64,7 +66,9 @@ def test_a_burn_exactly_at_its_limit_does_not_exceed_it(run):
 
 
 def test_equal_traffic_ranks_by_title_and_shares_count_the_unlisted(run):
-    rows = [report(0, 0, 100, title=title(n)) for n in range(11)] + [report(5, 0, 900, title=title(9))]
+    rows = [
+        report(0, 0, 100, title=title(n)) for n in range(11)
+    ] + [report(5, 0, 900, title=title(9))]
     top = run(reports.top_streams_per_hour, rows, "traffic_rank", "title", "traffic_share")
     assert_rows(top, [(1, title(9), 0.5), *((n + 2, title(n), 0.05) for n in range(9))])
 
@@ -132,7 +136,9 @@ def test_smoothing_skips_silent_buckets_and_crosses_days(run):
 
 
 def test_availability_is_a_ratio_of_sums(run):
-    rows = [report(0, 1, 4), report(0, None, 12, time_text="junk"), report(0, 0, 0, c_facility=None)]
+    rows = [
+        report(0, 1, 4), report(0, None, 12, time_text="junk"), report(0, 0, 0, c_facility=None)
+    ]
     ratios = run(facts.weighted_availability, rows, "c_facility", "availability_ratio")
     assert_rows(ratios, [("fac_0", 15 / 16), (None, None)])
 
