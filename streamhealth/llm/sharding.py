@@ -77,11 +77,10 @@ def _choose_ranges(keys: DataFrame, wanted: int) -> _Ranges:
     splitters = np.zeros(0, np.int64)
     overfull = {0: Row(bytes=total, low=0, high=1 << 62)}
     for attempt in count():
-        pieces = sum(own.bytes for own in overfull.values()) * wanted // max(total, 1) + 1
+        share = sum(own.bytes for own in overfull.values())
+        size = min((share * wanted // max(total, 1) + 1) * _SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS // 2)
         inside = keys.where(_range_of(splitters).isin(list(overfull)))
-        sample = _weighted_sample(
-            inside, min(pieces * _SAMPLES_PER_RANGE, MAX_SAMPLE_ROWS), attempt
-        )
+        sample = _weighted_sample(inside, share / size, attempt)
         chosen = [splitters]
         homes = np.searchsorted(splitters, sample[:, 0], side="right")
         for number, own in overfull.items():
@@ -102,14 +101,18 @@ def _choose_ranges(keys: DataFrame, wanted: int) -> _Ranges:
             return _Ranges(splitters, sorted(filled), total, limit)
 
 
-def _weighted_sample(keys: DataFrame, size: int, attempt: int) -> np.ndarray:
-    """Keys and the bytes that each stands for, by priority sampling (Duffield, Lund and Thorup)."""
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(attempt), "member"), 11) + 1) / 2.0**53
-    ranked = keys.select("key", "size", (F.col("size") / uniform).alias("priority"))
-    drawn = ranked.orderBy(F.desc("priority"), "key").limit(size).toArrow()
-    threshold = drawn["priority"][-1].as_py() if len(drawn) == size else 0
-    weights = np.maximum(drawn["size"].to_numpy(), int(threshold))
-    return np.column_stack([drawn["key"].to_numpy(), weights])
+def _weighted_sample(keys: DataFrame, bytes_per_draw: float, attempt: int) -> np.ndarray:
+    """Keys drawn with a chance in proportion to their size, and the bytes that each stands for."""
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(attempt), "member"), 11) / 2.0**53
+    drawn = (
+        keys.where(uniform * bytes_per_draw < F.col("size"))
+        .groupBy("key")
+        .agg(F.sum(F.greatest("size", F.lit(int(bytes_per_draw)))).alias("bytes"))
+        .orderBy("key")
+        .limit(MAX_SAMPLE_ROWS)
+        .toArrow()
+    )
+    return np.column_stack([drawn["key"].to_numpy(), drawn["bytes"].to_numpy()])
 
 
 def _quantile_splitters(sample: np.ndarray, own: Row, ranges_per_byte: float) -> np.ndarray:
@@ -117,7 +120,6 @@ def _quantile_splitters(sample: np.ndarray, own: Row, ranges_per_byte: float) ->
     step = 1 if own.low >> _MEMBER_BITS == own.high >> _MEMBER_BITS else 1 << _MEMBER_BITS
     picks = np.array([own.low])
     if len(sample):
-        sample = sample[np.argsort(sample[:, 0])]
         weights = np.cumsum(sample[:, 1])
         quantiles = np.linspace(0, weights[-1], int(own.bytes * ranges_per_byte) + 2)[1:-1]
         picks = np.append(picks, sample[np.searchsorted(weights, quantiles), 0])

@@ -11,8 +11,9 @@ from streamhealth.llm.randomness import ALPHABETS, battery, inferred_encoding
 from streamhealth.llm.secret_scan import find_secrets
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, runs_python, texts
 
+NAMES = "password|passwd|secret|token|api_?key"
 PATTERNS = [
-    ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", rf"""(?ai)(?:{NAMES})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
     ("access", "(AKIA[A-Z0-9]+)", 20),
     ("hex", "([0-9a-f]+)", 24),
 ]
