@@ -113,23 +113,24 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     worded = sketches.where(F.col("n_shingles") > 0)
     same_set = ["set_high", "set_low"]
     firsts = worded.groupBy(*same_set).agg(F.min("node").alias("first"), F.count("*").alias("rows"))
-    copies = materialize(
-        worded.select("node", *same_set)
-        .join(firsts.where(F.col("rows") > 1), same_set)
+    copies = _stored(
+        worded.join(_stored(firsts.where(F.col("rows") > 1)), same_set)
         .where(F.col("node") != F.col("first"))
         .select("node", "first")
     )
-    distinct = worded.join(broadcast_if_small(copies), "node", "left_anti")
-    labels = _linked(docs, distinct, similarity)
+    labels = _linked(docs, worded.join(copies, "node", "left_anti"), similarity)
 
+    rows = sketches.select("node", "doc_id", "text_hash", "n_shingles").join(copies, "node", "left")
+    rows = _with_label(rows.withColumn("node", F.coalesce("first", "node")), labels)
     own = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
-    rows = (
-        sketches.select("node", "doc_id", "text_hash", "n_shingles")
-        .join(copies, "node", "left")
-        .withColumn("node", F.coalesce("first", "node"))
-    )
-    rows = _with_label(rows, labels)
-    return rows.join(rows.groupBy("label").agg(F.min(own).alias("keeper")), "label")
+    groups = rows.groupBy("label").agg(F.min(own).alias("keeper"), F.count("*").alias("rows"))
+    rows = rows.join(_stored(groups.where(F.col("rows") > 1)), "label", "left")
+    return rows.withColumn("keeper", F.coalesce("keeper", own))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write a narrow table. Joined to it, a hot key is then either broadcast to or split."""
+    return broadcast_if_small(materialize(rows))
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,30 +153,34 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _linked(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``group`` of every ``node`` that has a link."""
+    """The ``group`` of each ``node``. Those without a link may be left out."""
     size = F.col("n_shingles")
     # A set so small that one more shingle takes it under the threshold can only match its equals.
     banded = sketches.where(similarity.reached(size, size + 1))
     banded = banded.select("node", F.explode("buckets").alias("bucket"))
-    shared = materialize(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    members = materialize(banded.join(broadcast_if_small(shared), "bucket"))
-    centrality = materialize(members.groupBy("node").agg(F.sum("count").alias("centrality")))
-    candidates = _with_sets(docs, sketches.join(broadcast_if_small(centrality), "node"), similarity)
+    shared = _stored(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    members = materialize(banded.join(shared, "bucket"))
+    centrality = _stored(members.groupBy("node").agg(F.sum("count").alias("centrality")))
+    candidates = _with_sets(docs, sketches.join(centrality, "node"), similarity)
 
     hubs = members.join(centrality, "node").groupBy("bucket")
-    hubs = hubs.agg(F.max(F.struct("centrality", "node"))["node"].alias("b"))
+    hubs = _stored(hubs.agg(F.max(F.struct("centrality", "node"))["node"].alias("b")))
     spokes = members.join(hubs, "bucket").select(F.col("node").alias("a"), "b")
-    labels = materialize(connected_components(_confirmed(spokes, candidates, similarity)))
+    labels = _stored(connected_components(_confirmed(spokes, candidates, similarity)))
 
     crowded = _with_label(members.where(F.col("count") > 2), labels)
     mixed = crowded.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed"))
-    unsettled = crowded.join(mixed.where("mixed"), "bucket").select("node", "label").distinct()
-    pairs = _pairs_by_rare_shingles(candidates, materialize(unsettled), similarity)
+    unsettled = crowded.join(_stored(mixed.where("mixed")), "bucket").select("node", "label")
+    pairs = _pairs_by_rare_shingles(candidates, _stored(unsettled.distinct()), similarity)
     late_links = materialize(_confirmed(pairs, candidates, similarity))
     if late_links.isEmpty():
         return labels
-    known_links = labels.select(F.col("node").alias("a"), F.col("group").alias("b"))
-    return materialize(connected_components(known_links.union(late_links)))
+    for end in ("a", "b"):
+        labelled = _with_label(late_links.withColumnRenamed(end, "node"), labels)
+        late_links = labelled.drop("node").withColumnRenamed("label", end)
+    merged = _stored(connected_components(late_links))
+    rows = _with_label(candidates.select("node"), labels).toDF("member", "node")
+    return _stored(_with_label(rows, merged).select("member", "label").toDF("node", "group"))
 
 
 def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -185,11 +190,11 @@ def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _with_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with their registers and full sets of ``shingles``, from the texts once more."""
-    wanted = materialize(
+    wanted = _stored(
         sketches.select("node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
-    texts = docs.join(broadcast_if_small(wanted), same).select("node", "text")
+    texts = docs.join(wanted, same).select("node", "text")
 
     def compute(texts: list[bytes]) -> list:
         sets = similarity.sets_of(texts)
@@ -203,10 +208,12 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity)
     """The pairs ``a``-``b`` that pass the estimate and then the exact comparison."""
 
     def with_both(ends: DataFrame, *columns: str) -> DataFrame:
-        for end in ("a", "b"):
-            renamed = [F.col(name).alias(f"{end}_{name}") for name in columns]
-            ends = ends.join(candidates.select(F.col("node").alias(end), *renamed), end)
-        return ends
+        ends = _stored(ends)
+        a, b = (
+            candidates.select("node", *columns).toDF(end, *(f"{end}_{name}" for name in columns))
+            for end in "ab"
+        )
+        return a.join(ends, "a").join(b.join(ends, "b", "left_semi"), "b")
 
     threshold, slack = similarity.threshold, similarity.estimate_slack
 
@@ -240,10 +247,10 @@ def _pairs_by_rare_shingles(
     With every set ordered from its rarest shingle to its commonest, two sets overlap in no more
     than the ``rest`` of either from their first common shingle on (Xiao, Wang, Lin and Yu, 2008).
     """
-    tokens = candidates.join(broadcast_if_small(nodes), "node").select(
+    tokens = candidates.join(nodes, "node").select(
         "node", "label", "size", F.explode("shingles").alias("shingle")
     )
-    frequencies = tokens.groupBy("shingle").count().where(F.col("count") > 1)
+    frequencies = _stored(tokens.groupBy("shingle").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     size, rest = F.col("size"), F.col("rest")
     prefixes = materialize(
@@ -259,8 +266,10 @@ def _pairs_by_rare_shingles(
 
     # The smaller set of a pair asks, and it asks whole groups first, so that no two members of one
     # group are ever put together.
-    groups = prefixes.groupBy("shingle", F.col("label").alias("other")).agg(
-        F.max("rest").alias("most_rest"), F.min("size").alias("least_size")
+    groups = _stored(
+        prefixes.groupBy("shingle", F.col("label").alias("other")).agg(
+            F.max("rest").alias("most_rest"), F.min("size").alias("least_size")
+        )
     )
     others = prefixes.select(
         "shingle",
