@@ -59,8 +59,10 @@ def distinct_values(rows: DataFrame, column: str) -> list[Any]:
     return [value for (value,) in rows.select(column).distinct().collect()]
 
 
-def concurrently(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
+def concurrently(
+    spark: SparkSession, actions: Sequence[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> list[T]:
     """Run independent Spark actions side by side. All of them end before an error is raised."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

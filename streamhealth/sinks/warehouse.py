@@ -63,7 +63,7 @@ class Table:
     regroup: bool = True
 
     def __post_init__(self) -> None:
-        _checked_word(self.name)
+        checked_word(self.name)
 
 
 @dataclass(frozen=True)
@@ -90,15 +90,15 @@ class _Log:
 class Warehouse:
     """A database in the session's catalog, with one writer at a time.
 
-    Give jobs that run side by side a warehouse each. The catalog must be a lasting one, such as
-    a Hive metastore, for tables to outlive the session.
+    Give jobs that run side by side a warehouse each, or a ``JobStore`` if they only append. The
+    catalog must be a lasting one, such as a Hive metastore, for tables to outlive the session.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         self.spark = spark
-        self.database = _checked_word(database)
+        self.database = checked_word(database)
         self._is_scratch = False
-        place = f" LOCATION {_literal(location)}" if location else ""
+        place = f" LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name(_LOG_TABLE)} (n INT) USING parquet")
 
@@ -200,7 +200,7 @@ class Warehouse:
             # A folder of its own keeps the files of an earlier table of that name out.
             folder = f"{self.location}/{table.name}-{uuid.uuid4().hex}"
             make_folder(self.spark, folder)
-            place = f"LOCATION {_literal(folder)}"
+            place = f"LOCATION {sql_literal(folder)}"
         self.spark.sql(
             f"CREATE TABLE {name} ({definition}) USING parquet PARTITIONED BY ({partitioning})"
             f" {place} TBLPROPERTIES ('loaded_by' = 'streamhealth')"
@@ -235,7 +235,7 @@ class Warehouse:
         )
 
     def _update_log(self, values: Mapping[str, object]) -> None:
-        pairs = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in values.items())
+        pairs = ", ".join(" = ".join(map(sql_literal, pair)) for pair in values.items())
         self.spark.sql(f"ALTER TABLE {self._sql_name(_LOG_TABLE)} SET TBLPROPERTIES ({pairs})")
 
     def _drop_unpublished(self, log: _Log, numbers: list[int]) -> None:
@@ -268,7 +268,7 @@ class Warehouse:
 
     def _forget(self, keys: Collection[str]) -> None:
         if keys:
-            listed, name = ", ".join(map(_literal, keys)), self._sql_name(_LOG_TABLE)
+            listed, name = ", ".join(map(sql_literal, keys)), self._sql_name(_LOG_TABLE)
             self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({listed})")
 
     def _partitions(self, table_name: str) -> list[str]:
@@ -319,7 +319,7 @@ class Load:
         if slices is None:
             self.replaced.append((table.name, _WHOLE_TABLE))
         else:
-            values = [_checked_word(str(value)) for value in slices]
+            values = [checked_word(str(value)) for value in slices]
             self.replaced.extend((table.name, f"{table.sliced_by}={value}") for value in values)
 
     def read(self, table: Table) -> DataFrame:
@@ -332,13 +332,13 @@ class Load:
         return self.warehouse._as_of(table, self.number, [_WHOLE_TABLE], [])
 
 
-def _checked_word(word: str) -> str:
+def checked_word(word: str) -> str:
     if not re.fullmatch(r"-?[A-Za-z0-9_]+", word):
         raise ValueError(f"expected letters, digits and underscores, not {word!r}")
     return word
 
 
-def _literal(value: object) -> str:
+def sql_literal(value: object) -> str:
     escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"
 
@@ -349,7 +349,8 @@ def _load_of(partition: str) -> int:
 
 def _partition_clause(partition: str) -> str:
     pairs = (level.split("=") for level in partition.split("/"))
-    return f"PARTITION ({', '.join(f'`{name}` = {_literal(value)}' for name, value in pairs)})"
+    levels = ", ".join(f"`{name}` = {sql_literal(value)}" for name, value in pairs)
+    return f"PARTITION ({levels})"
 
 
 def _in_partitions(partitions: list[str]) -> Column:
