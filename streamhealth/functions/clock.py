@@ -24,7 +24,9 @@ TIME_KEYS = ("date_key", "hour_key", "minute_key")
 # The shapes of the two feeds' time texts. The cast finds impossible dates, except for the year 0.
 _DATE = r"(?!0000)\d\d\d\d-[01]\d-[0-3]\d"
 _HOUR_AND_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
-_UTC_TIME = rf"\A{_DATE}[ T]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d{{1,9}}+)?+(?: UTC|Z)\z"
+_WALL_TIME = rf"\A{_DATE}[ T]{_HOUR_AND_MINUTE}:[0-5]\d(?:\.\d{{1,9}}+)?+"
+_UTC_TIME = rf"{_WALL_TIME}(?: UTC|Z)\z"
+_ZONED_TIME = rf"{_WALL_TIME}(?: UTC|Z|([+-](?:0\d|1[0-4])[0-5]\d))?\z"
 _READABLE_MINUTE = rf"(?s)\A{_DATE}.{_HOUR_AND_MINUTE}"
 
 
@@ -75,6 +77,13 @@ def utc_minute(text: Column) -> Column:
     return F.when(text.rlike(_UTC_TIME), utc_minute_in(text))
 
 
+def zoned_minute(text: Column) -> Column:
+    """Like :func:`utc_minute`, but the time may also end in ``+HHmm``, ``-HHmm`` or no zone."""
+    offset = F.coalesce(F.regexp_extract(text, _ZONED_TIME, 1).try_cast("int"), F.lit(0))
+    ahead = (offset / 100).cast("int") * 60 + offset % 100
+    return F.when(text.rlike(_ZONED_TIME), utc_minute_in(text) - ahead)
+
+
 def readable_minute(text: Column) -> Column:
     """The minute that the text starts with, taken as UTC even if an offset follows, else null."""
     return F.when(text.rlike(_READABLE_MINUTE), readable_minute_in(text))
