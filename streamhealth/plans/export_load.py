@@ -15,7 +15,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.feeds import COMPONENT_PATTERN, DETAIL_TABLE_PATTERN, Feed, component_name
+from streamhealth.feeds import (
+    AVAILABILITY,
+    COMPONENT_PATTERN,
+    DETAIL_TABLE_PATTERN,
+    Feed,
+    component_name,
+)
 from streamhealth.frames import concurrently, small_frame, union_all
 from streamhealth.operators.facts import FACT_MODELS, FactModel, accepted, blanked, rejected
 from streamhealth.scratch import cached
@@ -219,6 +225,31 @@ def load_details(
     return dict(zip(map(feed.detail_table, names), written, strict=True))
 
 
+def load_all_details(warehouse: Warehouse, exports: Sequence[Export]) -> list[Export]:
+    """Store the lines of any feed's exports, feed by feed. Returns the refused ones, left out."""
+    loadable = [export for export in exports if not export.refusal()]
+    for feed in dict.fromkeys(export.feed for export in loadable):
+        load_details(warehouse, feed, [export for export in loadable if export.feed == feed])
+    return [export for export in exports if export.refusal()]
+
+
+def detail_totals(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """A feed's stored records, errors and requests per detail table, date and stream."""
+    errors, others = (F.col(name).cast("decimal(20)") for name in FACT_MODELS[feed.name].counts)
+    requests = others if feed == AVAILABILITY else errors + others
+    table_name = F.format_string(DETAIL_TABLE_PATTERN.format(component="%s"), "component")
+    keys = F.lit(feed.name).alias("feed"), table_name.alias("table_name"), "date_key", "stream_id"
+    return (
+        read_details(warehouse, feed)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("record_count"),
+            F.sum(errors).try_cast("long").alias("error_count"),
+            F.sum(requests).try_cast("long").alias("request_count"),
+        )
+    )
+
+
 def _judged_lines(warehouse: Warehouse, feed: Feed, exports: Sequence[Export]) -> DataFrame:
     rows = read_exports(warehouse.spark, feed, exports)
     return FACT_MODELS[feed.name].judge_rows(rows, _PER_EXPORT)

@@ -6,7 +6,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamhealth.feeds import AVAILABILITY, FEEDS
+from streamhealth.feeds import AVAILABILITY, FEEDS, SUCCESS
 from streamhealth.frames import union_all
 from streamhealth.operators.facts import (
     AVAILABILITY_FACTS,
@@ -20,7 +20,10 @@ from streamhealth.plans import (
     hourly_load,
     maintenance,
     reexport,
+    replay,
+    report_revisions,
     retention,
+    scheduled_loads,
     stream_catalog,
     upsert,
 )
@@ -34,6 +37,7 @@ from streamhealth.queries.common import (
     success_feed,
 )
 from streamhealth.sinks.database import Database
+from streamhealth.sinks.job_store import JobStore
 from streamhealth.sinks.warehouse import Warehouse
 from streamhealth.sources.tables import read_table
 
@@ -198,3 +202,38 @@ def stream_catalog_upsert(
     for batch in split_by_arrival(deliveries(spark, data_dir), first_run_at):
         stream_catalog.update_catalog(warehouse, *feeds, batch)
     return warehouse.read(stream_catalog.CATALOG)
+
+
+def daily_report_revisions(
+    spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
+) -> DataFrame:
+    """The daily reports and their corrections, after the early runs, the rest and a repeat."""
+    warehouse = Warehouse.scratch(spark)
+    rows, listed = availability_feed(spark, data_dir), deliveries(spark, data_dir)
+    early, _ = split_by_arrival(listed, first_run_at)
+    for arrived, before in ((early, first_run_at), (listed, None), (listed, None)):
+        report_revisions.publish_revisions(warehouse, rows, arrived, before)
+    return report_revisions.read_revisions(warehouse)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts recovered from quarantined availability rows, after two replays."""
+    warehouse = Warehouse.scratch(spark)
+    replay.store_with_quarantine(warehouse, availability_feed(spark, data_dir))
+    for _ in range(2):
+        replay.replay_quarantine(warehouse)
+    *described, errors, total, percentage = AVAILABILITY_FACTS.fact_columns
+    released = warehouse.read(replay.RELEASES)
+    return released.select(*PER_DELIVERY, *described, "released_rows", errors, total, percentage)
+
+
+def overlapping_component_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one store holds of each delivery after all scheduled loads started twice at once."""
+    store = JobStore.scratch(spark)
+    jobs = scheduled_loads.scheduled_jobs(read_table(spark, data_dir, "load_schedule"))
+    feeds = {
+        AVAILABILITY.name: availability_feed(spark, data_dir),
+        SUCCESS.name: success_feed(spark, data_dir),
+    }
+    scheduled_loads.run_together(store, jobs * 2, feeds, deliveries(spark, data_dir))
+    return scheduled_loads.loaded_deliveries(store, jobs)
