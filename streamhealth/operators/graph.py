@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.scratch import materialize
+from streamhealth.scratch import materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,14 +19,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node that is linked only to itself is left out.
     """
-    edges = materialize(_simplified(edges))
-    merges = []
+    edges, left = materialize_counted(_without_loops(edges))
+    merges, halved = [], True
     for seed in count():
         picks = materialize(_picks(edges, seed))
         merges.append(_followed(picks, picks))
-        edges = materialize(_contracted(edges, merges[-1]))
-        if edges.isEmpty():
+        contracted, before = _contracted(edges, merges[-1]), left
+        # Parallel edges change no pick, so they are worth a shuffle only once they pile up.
+        edges, left = materialize_counted(contracted if halved else contracted.distinct())
+        if not left:
             break
+        halved = left <= before // 2
     # Composing from the last, smallest pass backwards joins each pass's nodes only once.
     return reduce(lambda later, earlier: _followed(earlier, later), reversed(merges))
 
@@ -38,9 +41,9 @@ def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("next", "group").alias("group"))
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
+def _without_loops(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    return ordered.where(F.col("a") != F.col("b"))
 
 
 def _picks(edges: DataFrame, seed: int) -> DataFrame:
@@ -57,4 +60,4 @@ def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = edges.join(merge, F.col(end) == F.col("node")).withColumn(end, F.col("group"))
         edges = edges.select("a", "b")
-    return _simplified(edges)
+    return _without_loops(edges)
