@@ -12,18 +12,17 @@ from streamhealth.scratch import materialize, materialize_counted
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the edges ``a``-``b`` with its ``group``, one of the group's nodes.
 
-    In every pass each node picks the node with the smallest hash among itself and its neighbours,
-    and merges into that node's own pick. That shrinks the graph by a constant factor, so even a
-    long chain takes only a logarithmic number of passes. Neighbours are never gathered, so hubs
-    are harmless.
+    In every pass each node picks its neighbour with the smallest hash, and merges into that or into
+    its own pick, whichever has the smaller hash. That shrinks the graph by a constant factor, so
+    even a long chain takes only a logarithmic number of passes, and a star of any size takes one.
+    Neighbours are never gathered, so hubs are harmless.
 
     A node that is linked only to itself is left out.
     """
     edges, left = materialize_counted(_without_loops(edges))
     merges, halved = [], True
     for seed in count():
-        picks = materialize(_picks(edges, seed))
-        merges.append(_followed(picks, picks))
+        merges.append(_merged(materialize(_picks(edges, seed)), seed))
         contracted, before = _contracted(edges, merges[-1]), left
         # Parallel edges change no pick, so they are worth a shuffle only once they pile up.
         edges, left = materialize_counted(contracted if halved else contracted.distinct())
@@ -34,11 +33,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return reduce(lambda later, earlier: _followed(earlier, later), reversed(merges))
 
 
+def _with_next(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Each node's ``group`` in the first table, and that group's own in the second as ``next``."""
+    onward = second.select(F.col("node").alias("group"), F.col("group").alias("next"))
+    return first.join(onward, "group", "left")
+
+
 def _followed(first: DataFrame, second: DataFrame) -> DataFrame:
     """Each node's group after one merge and then another."""
-    onward = second.select(F.col("node").alias("group"), F.col("group").alias("next"))
-    followed = first.join(onward, "group", "left")
-    return followed.select("node", F.coalesce("next", "group").alias("group"))
+    return _with_next(first, second).select("node", F.coalesce("next", "group").alias("group"))
+
+
+def _merged(picks: DataFrame, seed: int) -> DataFrame:
+    onward = F.xxhash64("next", F.lit(seed)) < F.xxhash64("group", F.lit(seed))
+    group = F.when(onward, F.col("next")).otherwise(F.col("group"))
+    return _with_next(picks, picks).select("node", group.alias("group"))
 
 
 def _without_loops(edges: DataFrame) -> DataFrame:
@@ -47,12 +56,14 @@ def _without_loops(edges: DataFrame) -> DataFrame:
 
 
 def _picks(edges: DataFrame, seed: int) -> DataFrame:
-    a_wins = F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed))
-    winner = F.when(a_wins, F.col("a")).otherwise(F.col("b"))
+    both_ways = (
+        F.struct(F.col(node).alias("node"), F.col(other).alias("other"))
+        for node, other in ("ab", "ba")
+    )
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
+        edges.select(F.inline(F.array(*both_ways)))
         .groupBy("node")
-        .agg(F.min_by("winner", F.xxhash64("winner", F.lit(seed))).alias("group"))
+        .agg(F.min_by("other", F.xxhash64("other", F.lit(seed))).alias("group"))
     )
 
 

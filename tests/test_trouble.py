@@ -36,6 +36,14 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
     assert all(labels[a] == labels[b] for a, b in chain + hub)
 
 
+def test_a_star_of_any_size_takes_one_pass(spark):
+    star = spark.range(1, 5000).select(F.lit(0).cast("long").alias("a"), F.col("id").alias("b"))
+    labels = connected_components(star)
+    # The labels are read from one stored table for each pass.
+    assert len({path.rsplit("/", 1)[0] for path in labels.inputFiles()}) == 1
+    assert labels.groupBy("group").count().select("count").collect() == [(5000,)]
+
+
 def test_an_incident_passes_through_hosts_and_streams_but_not_through_a_gap(spark):
     cells = [(0, "a", 0), (15, "a", 1), (30, "b", 1), (30, "b", 2), (60, "b", 2), (0, "c", 3)]
     rows = [report(minutes, 50, host=host, title=title(n)) for minutes, host, n in cells]
