@@ -25,7 +25,7 @@ from streamhealth.llm.hashing import (
     shingle_sets,
     split_words,
 )
-from streamhealth.scratch import materialize
+from streamhealth.scratch import materialize, materialize_counted
 
 FAULTS = ("junk", "toxic")
 MAX_LEXICON_WORDS = 20_000
@@ -74,7 +74,7 @@ def train_classifier(
         .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
         .limit(max_training_docs)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(materialize(chosen)), "doc_id")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def compute(run: list[bytes]) -> list:
         style, words, family = describe(run)
@@ -85,7 +85,7 @@ def train_classifier(
     )
     # One text stands for its near copies, or their rare words would seem to cause their label.
     firsts = described.groupBy("doc_id").agg(F.min("family").alias("family"))
-    firsts = materialize(firsts.groupBy("family").agg(F.min("doc_id").alias("doc_id")))
+    firsts = firsts.groupBy("family").agg(F.min("doc_id").alias("doc_id"))
     sample = described.join(F.broadcast(firsts), ["family", "doc_id"])
     sample = materialize(sample.dropDuplicates(["family"]))
 
@@ -96,9 +96,9 @@ def train_classifier(
     ]
     totals = sample.agg(*tallies).first()
     usage = sample.select(F.explode("words").alias("word"), *FAULTS).groupBy("word").agg(*tallies)
-    usage = materialize(usage)
+    usage, vocabulary = materialize_counted(usage)
     # Among this many words, chance alone is unlikely to give any a higher G statistic.
-    significance = 2 * math.log(usage.count() + 1)
+    significance = 2 * math.log(vocabulary + 1)
     return {
         fault: _fit(sample, usage, fault, totals[f"{fault}_0"], totals[f"{fault}_1"], significance)
         for fault in FAULTS

@@ -29,9 +29,9 @@ from streamhealth.llm.hashing import (
     split_words,
 )
 from streamhealth.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketch
-from streamhealth.llm.rows import broadcast_if_small, join_back, restore, set_aside
+from streamhealth.llm.rows import join_back, restore, set_aside, store_for_join
 from streamhealth.operators.graph import connected_components
-from streamhealth.scratch import materialize
+from streamhealth.scratch import materialize, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -112,13 +112,18 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(_sketches(docs, similarity))
     worded = sketches.where(F.col("n_shingles") > 0)
     same_set = ["set_high", "set_low"]
-    firsts = worded.groupBy(*same_set).agg(F.min("node").alias("first"), F.count("*").alias("rows"))
+    firsts = worded.groupBy(*same_set).agg(
+        F.min("node").alias("first"),
+        F.min_by("doc_id", "node").alias("first_id"),
+        F.count("*").alias("rows"),
+    )
     copies = _stored(
         worded.join(_stored(firsts.where(F.col("rows") > 1)), same_set)
         .where(F.col("node") != F.col("first"))
-        .select("node", "first")
+        .select("node", "first", F.col("doc_id").eqNullSafe(F.col("first_id")).alias("same_id"))
     )
-    labels = _linked(docs, worded.join(copies, "node", "left_anti"), similarity)
+    ids_repeat = not copies.where("same_id").isEmpty()
+    labels = _linked(docs, worded.join(copies, "node", "left_anti"), similarity, ids_repeat)
 
     rows = sketches.select("node", "doc_id", "text_hash", "n_shingles").join(copies, "node", "left")
     rows = _with_label(rows.withColumn("node", F.coalesce("first", "node")), labels)
@@ -130,7 +135,7 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _stored(rows: DataFrame) -> DataFrame:
     """Write a narrow table. Joined to it, a hot key is then either broadcast to or split."""
-    return broadcast_if_small(materialize(rows))
+    return store_for_join(rows)[0]
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -152,7 +157,9 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return per_text(docs, compute, schema).withColumn("node", F.monotonically_increasing_id())
 
 
-def _linked(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+def _linked(
+    docs: DataFrame, sketches: DataFrame, similarity: Similarity, ids_repeat: bool
+) -> DataFrame:
     """The ``group`` of each ``node``. Those without a link may be left out."""
     size = F.col("n_shingles")
     # A set so small that one more shingle takes it under the threshold can only match its equals.
@@ -161,7 +168,7 @@ def _linked(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
     shared = _stored(banded.groupBy("bucket").count().where(F.col("count") > 1))
     members = materialize(banded.join(shared, "bucket"))
     centrality = _stored(members.groupBy("node").agg(F.sum("count").alias("centrality")))
-    candidates = _with_sets(docs, sketches.join(centrality, "node"), similarity)
+    candidates = _with_sets(docs, sketches.join(centrality, "node"), similarity, ids_repeat)
 
     hubs = members.join(centrality, "node").groupBy("bucket")
     hubs = _stored(hubs.agg(F.max(F.struct("centrality", "node"))["node"].alias("b")))
@@ -170,10 +177,13 @@ def _linked(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Dat
 
     crowded = _with_label(members.where(F.col("count") > 2), labels)
     mixed = crowded.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed"))
-    unsettled = crowded.join(_stored(mixed.where("mixed")), "bucket").select("node", "label")
+    mixed, mixed_count = store_for_join(mixed.where("mixed"))
+    if not mixed_count:
+        return labels
+    unsettled = crowded.join(mixed, "bucket").select("node", "label")
     pairs = _pairs_by_rare_shingles(candidates, _stored(unsettled.distinct()), similarity)
-    late_links = materialize(_confirmed(pairs, candidates, similarity))
-    if late_links.isEmpty():
+    late_links, late_count = materialize_counted(_confirmed(pairs, candidates, similarity))
+    if not late_count:
         return labels
     for end in ("a", "b"):
         labelled = _with_label(late_links.withColumnRenamed(end, "node"), labels)
@@ -188,20 +198,28 @@ def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("group", "node")).drop("group")
 
 
-def _with_sets(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with their registers and full sets of ``shingles``, from the texts once more."""
+def _with_sets(
+    docs: DataFrame, sketches: DataFrame, similarity: Similarity, ids_repeat: bool
+) -> DataFrame:
+    """The nodes with their registers and full sets of ``shingles``, from the texts once more.
+
+    A node finds its text by doc_id and hash. Only if ``ids_repeat`` among copies can it find
+    several rows, and only then are the texts shuffled to leave one.
+    """
     wanted = _stored(
         sketches.select("node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
     )
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     texts = docs.join(wanted, same).select("node", "text")
+    if ids_repeat:
+        texts = texts.dropDuplicates(["node"])
 
     def compute(texts: list[bytes]) -> list:
         sets = similarity.sets_of(texts)
         return [sets.counts, [row.tobytes() for row in sketch(sets)], sets.to_arrow()]
 
     schema = "size long, registers binary, shingles array<long>"
-    return materialize(per_text(texts.dropDuplicates(["node"]), compute, schema))
+    return materialize(per_text(texts, compute, schema))
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

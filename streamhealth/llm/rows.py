@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.frames import named
+from streamhealth.scratch import materialize_counted
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -31,7 +32,17 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
     That spares the other side, which usually holds the texts, from being shuffled.
     """
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    return _hinted(stored, stored.count())
+
+
+def store_for_join(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Write a narrow table, and return it as ``broadcast_if_small`` would, with its row count."""
+    stored, count = materialize_counted(rows)
+    return _hinted(stored, count), count
+
+
+def _hinted(stored: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored
 
 
 def join_back(docs: DataFrame, keys: DataFrame, how: str, **identity: Column) -> DataFrame:

@@ -67,6 +67,13 @@ def test_odd_rows_keep_one_of_each_group(spark):
     assert Counter(tuple(row[:4]) for row in kept.collect()) == Counter(set(odd_rows()))
 
 
+def test_a_row_repeated_many_times_is_linked_like_a_single_one(spark):
+    text = prose("repeated", 100)
+    rows = [(7, text, "en", "a")] * 500 + [(3, edited(text, 1, 0), "en", "a")]
+    groups = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id", "kept")
+    assert Counter(map(tuple, groups.collect())) == {(7, 3, False): 500, (3, 3, True): 1}
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
