@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.scratch import materialize, materialize_counted
+from streamhealth.scratch import in_few_files, materialize, materialize_counted
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,10 +22,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, left = materialize_counted(_without_loops(edges))
     merges, halved = [], True
     for seed in count():
-        merges.append(_merged(materialize(_picks(edges, seed)), seed))
+        picks = materialize(in_few_files(_picks(edges, seed), 2 * left))
+        merges.append(_merged(picks, seed))
         contracted, before = _contracted(edges, merges[-1]), left
         # Parallel edges change no pick, so they are worth a shuffle only once they pile up.
-        edges, left = materialize_counted(contracted if halved else contracted.distinct())
+        contracted = contracted if halved else contracted.distinct()
+        edges, left = materialize_counted(in_few_files(contracted, before))
         if not left:
             break
         halved = left <= before // 2

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+NARROW_ROWS_PER_FILE = 1_000_000
+
+# Fewer files than this cost less to write and open than a further shuffle does.
+_FILES_WORTH_A_SHUFFLE = 64
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -55,6 +59,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def in_few_files(rows: DataFrame, expected_rows: int) -> DataFrame:
+    """Deal a narrow result evenly to as many files as its size calls for, if that spares many.
+
+    A short aggregate may otherwise be written as one file per shuffle partition, all of which each
+    use opens again. The work before the write keeps its parallelism, and a large result stays as
+    it is. A wrong ``expected_rows`` changes only the size of the files.
+    """
+    files = expected_rows // NARROW_ROWS_PER_FILE + 1
+    spared = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) - files
+    return rows.repartition(files) if spared >= _FILES_WORTH_A_SHUFFLE else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors while several writes use them; lost blocks are recomputed."""
