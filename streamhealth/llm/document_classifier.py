@@ -25,7 +25,7 @@ from streamhealth.llm.hashing import (
     shingle_sets,
     split_words,
 )
-from streamhealth.scratch import materialize, materialize_counted
+from streamhealth.scratch import in_few_files, materialize, materialize_counted
 
 FAULTS = ("junk", "toxic")
 MAX_LEXICON_WORDS = 20_000
@@ -36,6 +36,8 @@ _CLASS_OF_BYTE = np.array([[chr(b) in own for own in _BYTE_CLASSES] for b in ran
 _STYLE_FEATURES = 2 * len(_BYTE_CLASSES) + 6
 _RIDGE = 2.0
 _NEWTON_STEPS = 25
+# About how many distinct words a text has, which sizes the files of the sample.
+_USUAL_WORDS = 250
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,8 @@ def train_classifier(
     firsts = described.groupBy("doc_id").agg(F.min("family").alias("family"))
     firsts = firsts.groupBy("family").agg(F.min("doc_id").alias("doc_id"))
     sample = described.join(F.broadcast(firsts), ["family", "doc_id"])
-    sample = materialize(sample.dropDuplicates(["family"]))
+    expected_words = max_training_docs * _USUAL_WORDS
+    sample = materialize(in_few_files(sample.dropDuplicates(["family"]), expected_words))
 
     tallies = [
         F.count_if(F.col(fault) == outcome).alias(f"{fault}_{outcome}")
@@ -96,7 +99,7 @@ def train_classifier(
     ]
     totals = sample.agg(*tallies).first()
     usage = sample.select(F.explode("words").alias("word"), *FAULTS).groupBy("word").agg(*tallies)
-    usage, vocabulary = materialize_counted(usage)
+    usage, vocabulary = materialize_counted(in_few_files(usage, expected_words))
     # Among this many words, chance alone is unlikely to give any a higher G statistic.
     significance = 2 * math.log(vocabulary + 1)
     return {

@@ -17,7 +17,7 @@ from streamhealth.frames import join_null_safe, small_frame
 from streamhealth.llm.apportionment import capped_shares, sainte_lague
 from streamhealth.llm.columns import word_count
 from streamhealth.llm.rows import restore, set_aside
-from streamhealth.scratch import materialize
+from streamhealth.scratch import in_few_files, materialize
 
 MAX_SOURCES = 100_000
 MAX_SHARDS_PER_SOURCE = 1 << 16
@@ -82,7 +82,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
         "shard", F.col("number") * MAX_SHARDS_PER_SOURCE + shard
     )
     shard_sizes = rows.groupBy("number", "shard").agg(F.sum("size").alias("ring"))
-    quotas = _quotas(materialize(shard_sizes), [name for name, _ in sources], recipe)
+    shard_sizes = materialize(in_few_files(shard_sizes, sum(shards for _, shards in sources)))
+    quotas = _quotas(shard_sizes, [name for name, _ in sources], recipe)
 
     in_order = Window.partitionBy("shard").orderBy("order")
     twins = in_order.rangeBetween(Window.currentRow, Window.currentRow)

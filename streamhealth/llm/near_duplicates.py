@@ -29,7 +29,7 @@ from streamhealth.llm.hashing import (
     split_words,
 )
 from streamhealth.llm.hyperminhash import BUCKETS, band_keys, estimate_jaccard, sketch
-from streamhealth.llm.rows import join_back, restore, set_aside, store_for_join
+from streamhealth.llm.rows import NarrowStore, join_back, restore, set_aside
 from streamhealth.operators.graph import connected_components
 from streamhealth.scratch import materialize, materialize_counted
 
@@ -75,7 +75,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     only if that has no other. Other columns are ignored.
     """
     component = F.col("keeper.doc_id")
-    return _grouped(docs, similarity).select(
+    rows, _ = _grouped(docs, similarity)
+    return rows.select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -91,12 +92,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     is_keeper = F.col("doc_id").eqNullSafe(F.col("keeper.doc_id")) & (
         F.col("text_hash") == F.col("keeper.text_hash")
     )
-    surplus = materialize(
-        _grouped(docs, similarity)
-        .groupBy("doc_id", "text_hash", is_keeper.alias("stays"))
-        .count()
-        .where(~F.col("stays") | (F.col("count") > 1))
-    )
+    rows, store = _grouped(docs, similarity)
+    counts = rows.groupBy("doc_id", "text_hash", is_keeper.alias("stays")).count()
+    surplus = materialize(store.gathered(counts.where(~F.col("stays") | (F.col("count") > 1))))
     identity = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
     single = join_back(docs, surplus, "left_anti", **identity)
     repeated = surplus.where("stays")
@@ -106,10 +104,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return single.union(restore(repeats.dropDuplicates(list(identity)), docs.columns))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's doc_id, text_hash and n_shingles, and the ``keeper`` of its group."""
+def _grouped(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, NarrowStore]:
+    """Each row's doc_id, text_hash, n_shingles and group's ``keeper``, and a store to fit them."""
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     sketches = materialize(_sketches(docs, similarity))
+    # The working tables have a row for each band or for each shingle of some of the texts.
+    entries = F.sum(F.greatest("n_shingles", F.lit(similarity.bands)))
+    store = NarrowStore(sketches.agg(entries).first()[0] or 0)
     worded = sketches.where(F.col("n_shingles") > 0)
     same_set = ["set_high", "set_low"]
     firsts = worded.groupBy(*same_set).agg(
@@ -117,25 +118,20 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
         F.min_by("doc_id", "node").alias("first_id"),
         F.count("*").alias("rows"),
     )
-    copies = _stored(
-        worded.join(_stored(firsts.where(F.col("rows") > 1)), same_set)
+    copies = store.for_join(
+        worded.join(store.for_join(firsts.where(F.col("rows") > 1)), same_set)
         .where(F.col("node") != F.col("first"))
         .select("node", "first", F.col("doc_id").eqNullSafe(F.col("first_id")).alias("same_id"))
     )
     ids_repeat = not copies.where("same_id").isEmpty()
-    labels = _linked(docs, worded.join(copies, "node", "left_anti"), similarity, ids_repeat)
+    labels = _linked(docs, worded.join(copies, "node", "left_anti"), similarity, store, ids_repeat)
 
     rows = sketches.select("node", "doc_id", "text_hash", "n_shingles").join(copies, "node", "left")
     rows = _with_label(rows.withColumn("node", F.coalesce("first", "node")), labels)
     own = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
     groups = rows.groupBy("label").agg(F.min(own).alias("keeper"), F.count("*").alias("rows"))
-    rows = rows.join(_stored(groups.where(F.col("rows") > 1)), "label", "left")
-    return rows.withColumn("keeper", F.coalesce("keeper", own))
-
-
-def _stored(rows: DataFrame) -> DataFrame:
-    """Write a narrow table. Joined to it, a hot key is then either broadcast to or split."""
-    return store_for_join(rows)[0]
+    rows = rows.join(store.for_join(groups.where(F.col("rows") > 1)), "label", "left")
+    return rows.withColumn("keeper", F.coalesce("keeper", own)), store
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -158,39 +154,44 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _linked(
-    docs: DataFrame, sketches: DataFrame, similarity: Similarity, ids_repeat: bool
+    docs: DataFrame,
+    sketches: DataFrame,
+    similarity: Similarity,
+    store: NarrowStore,
+    ids_repeat: bool,
 ) -> DataFrame:
     """The ``group`` of each ``node``. Those without a link may be left out."""
     size = F.col("n_shingles")
     # A set so small that one more shingle takes it under the threshold can only match its equals.
     banded = sketches.where(similarity.reached(size, size + 1))
     banded = banded.select("node", F.explode("buckets").alias("bucket"))
-    shared = _stored(banded.groupBy("bucket").count().where(F.col("count") > 1))
+    shared = store.for_join(banded.groupBy("bucket").count().where(F.col("count") > 1))
     members = materialize(banded.join(shared, "bucket"))
-    centrality = _stored(members.groupBy("node").agg(F.sum("count").alias("centrality")))
-    candidates = _with_sets(docs, sketches.join(centrality, "node"), similarity, ids_repeat)
+    centrality = store.for_join(members.groupBy("node").agg(F.sum("count").alias("centrality")))
+    wanted = sketches.join(centrality, "node").select("node", "doc_id", "text_hash")
+    candidates = _with_sets(docs, store.for_join(wanted), similarity, ids_repeat)
 
     hubs = members.join(centrality, "node").groupBy("bucket")
-    hubs = _stored(hubs.agg(F.max(F.struct("centrality", "node"))["node"].alias("b")))
+    hubs = store.for_join(hubs.agg(F.max(F.struct("centrality", "node"))["node"].alias("b")))
     spokes = members.join(hubs, "bucket").select(F.col("node").alias("a"), "b")
-    labels = _stored(connected_components(_confirmed(spokes, candidates, similarity)))
+    labels = store.for_join(connected_components(_confirmed(spokes, candidates, similarity, store)))
 
     crowded = _with_label(members.where(F.col("count") > 2), labels)
     mixed = crowded.groupBy("bucket").agg((F.min("label") != F.max("label")).alias("mixed"))
-    mixed, mixed_count = store_for_join(mixed.where("mixed"))
+    mixed, mixed_count = store.counted(mixed.where("mixed"))
     if not mixed_count:
         return labels
-    unsettled = crowded.join(mixed, "bucket").select("node", "label")
-    pairs = _pairs_by_rare_shingles(candidates, _stored(unsettled.distinct()), similarity)
-    late_links, late_count = materialize_counted(_confirmed(pairs, candidates, similarity))
+    unsettled = store.for_join(crowded.join(mixed, "bucket").select("node", "label").distinct())
+    pairs = _pairs_by_rare_shingles(candidates, unsettled, similarity, store)
+    late_links, late_count = materialize_counted(_confirmed(pairs, candidates, similarity, store))
     if not late_count:
         return labels
     for end in ("a", "b"):
         labelled = _with_label(late_links.withColumnRenamed(end, "node"), labels)
         late_links = labelled.drop("node").withColumnRenamed("label", end)
-    merged = _stored(connected_components(late_links))
+    merged = store.for_join(connected_components(late_links))
     rows = _with_label(candidates.select("node"), labels).toDF("member", "node")
-    return _stored(_with_label(rows, merged).select("member", "label").toDF("node", "group"))
+    return store.for_join(_with_label(rows, merged).select("member", "label").toDF("node", "group"))
 
 
 def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -199,16 +200,14 @@ def _with_label(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _with_sets(
-    docs: DataFrame, sketches: DataFrame, similarity: Similarity, ids_repeat: bool
+    docs: DataFrame, nodes: DataFrame, similarity: Similarity, ids_repeat: bool
 ) -> DataFrame:
     """The nodes with their registers and full sets of ``shingles``, from the texts once more.
 
     A node finds its text by doc_id and hash. Only if ``ids_repeat`` among copies can it find
     several rows, and only then are the texts shuffled to leave one.
     """
-    wanted = _stored(
-        sketches.select("node", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
-    )
+    wanted = nodes.withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))
     texts = docs.join(wanted, same).select("node", "text")
     if ids_repeat:
@@ -222,11 +221,13 @@ def _with_sets(
     return materialize(per_text(texts, compute, schema))
 
 
-def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed(
+    pairs: DataFrame, candidates: DataFrame, similarity: Similarity, store: NarrowStore
+) -> DataFrame:
     """The pairs ``a``-``b`` that pass the estimate and then the exact comparison."""
 
     def with_both(ends: DataFrame, *columns: str) -> DataFrame:
-        ends = _stored(ends)
+        ends = store.for_join(ends)
         a, b = (
             candidates.select("node", *columns).toDF(end, *(f"{end}_{name}" for name in columns))
             for end in "ab"
@@ -254,11 +255,12 @@ def _confirmed(pairs: DataFrame, candidates: DataFrame, similarity: Similarity)
         "a", "b", "a_size", "b_size", F.explode(F.array(shared)).alias("shared")
     )
     union = F.col("a_size") + F.col("b_size") - F.col("shared")
-    return counted.where(similarity.reached(F.col("shared"), union)).select("a", "b")
+    links = counted.where(similarity.reached(F.col("shared"), union)).select("a", "b")
+    return store.gathered(links)
 
 
 def _pairs_by_rare_shingles(
-    candidates: DataFrame, nodes: DataFrame, similarity: Similarity
+    candidates: DataFrame, nodes: DataFrame, similarity: Similarity, store: NarrowStore
 ) -> DataFrame:
     """All pairs of differently labelled nodes that might be linked, by prefix filtering.
 
@@ -268,15 +270,14 @@ def _pairs_by_rare_shingles(
     tokens = candidates.join(nodes, "node").select(
         "node", "label", "size", F.explode("shingles").alias("shingle")
     )
-    frequencies = _stored(tokens.groupBy("shingle").count().where(F.col("count") > 1))
+    frequencies = store.for_join(tokens.groupBy("shingle").count().where(F.col("count") > 1))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
     size, rest = F.col("size"), F.col("rest")
-    prefixes = materialize(
-        tokens.join(frequencies, "shingle")
-        .withColumn("rest", F.row_number().over(commonest_first))
-        .where(similarity.reached(rest, size))
-        .drop("count")
+    ordered = tokens.join(frequencies, "shingle").withColumn(
+        "rest", F.row_number().over(commonest_first)
     )
+    prefixes = ordered.where(similarity.reached(rest, size)).drop("count")
+    prefixes = materialize(store.gathered(prefixes))
 
     def could_link(other_rest: str, other_size: str) -> Column:
         overlap = F.least(rest, other_rest)
@@ -284,7 +285,7 @@ def _pairs_by_rare_shingles(
 
     # The smaller set of a pair asks, and it asks whole groups first, so that no two members of one
     # group are ever put together.
-    groups = _stored(
+    groups = store.for_join(
         prefixes.groupBy("shingle", F.col("label").alias("other")).agg(
             F.max("rest").alias("most_rest"), F.min("size").alias("least_size")
         )

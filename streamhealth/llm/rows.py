@@ -1,12 +1,13 @@
 """Carrying a caller's rows through an operator, and finding them again afterwards."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.frames import named
-from streamhealth.scratch import materialize_counted
+from streamhealth.scratch import in_few_files, materialize_counted
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -35,10 +36,23 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return _hinted(stored, stored.count())
 
 
-def store_for_join(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Write a narrow table, and return it as ``broadcast_if_small`` would, with its row count."""
-    stored, count = materialize_counted(rows)
-    return _hinted(stored, count), count
+@dataclass(frozen=True)
+class NarrowStore:
+    """Writes tables of a few numbers per row, in files sized for up to ``expected_rows`` rows."""
+
+    expected_rows: int
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        return in_few_files(rows, self.expected_rows)
+
+    def counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The written table, as ``broadcast_if_small`` would return it, and its row count."""
+        stored, count = materialize_counted(self.gathered(rows))
+        return _hinted(stored, count), count
+
+    def for_join(self, rows: DataFrame) -> DataFrame:
+        """The written table. Joined to it, a hot key is either broadcast to or split."""
+        return self.counted(rows)[0]
 
 
 def _hinted(stored: DataFrame, count: int) -> DataFrame:

@@ -35,7 +35,9 @@ def edited(text, edits, seed):
     return " ".join(own)
 
 
-def test_groups_match_brute_force(spark):
+@pytest.mark.parametrize("session", ["spark", "many_partitions"])
+def test_groups_match_brute_force(spark, request, session):
+    request.getfixturevalue(session)
     template, passage = prose("template", 150), prose("passage", 100)
     chain = prose("chain", 400).split()
     own = [edited(template, 1 + seed % 8, seed) for seed in range(120)]
