@@ -26,7 +26,10 @@ def sainte_lague(seats: int, weights: np.ndarray, caps: np.ndarray) -> np.ndarra
         return caps
 
     def won(quotient: float) -> np.ndarray:
-        return np.minimum(np.floor((weights / quotient + 1) / 2), caps).astype(np.int64)
+        count = np.minimum(np.floor((weights / quotient + 1) / 2), caps).astype(np.int64)
+        # Rounding can leave the count one off, which would give a tie to the wrong party.
+        count -= (count > 0) & (weights / (2 * count - 1) < quotient)
+        return count + ((count < caps) & (weights / (2 * count + 1) >= quotient))
 
     low, high = weights[weights > 0].min() / (2 * caps.max() + 1), 2.0 * weights.max()
     while low < (middle := (low + high) / 2) < high:

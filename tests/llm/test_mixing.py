@@ -2,7 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from streamhealth.llm.apportionment import capped_shares, sainte_lague
@@ -14,6 +14,7 @@ SOURCES = ["hot"] * 4 + ["B", "é", "a", None]
 ROWS = [(at, prose(at, 5 + at % 90), "en", SOURCES[at % 8]) for at in range(1200)]
 
 
+@example(2, [(9, 2), (3, 1)])
 @given(st.integers(0, 80), st.lists(st.tuples(st.integers(0, 9), st.integers(0, 30)), min_size=1))
 def test_seats_go_to_the_highest_quotients_one_by_one(seats, parties):
     won = [0] * len(parties)
