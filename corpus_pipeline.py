@@ -23,7 +23,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop junk and toxic documents. Without labels to learn from, all stay."""
     labels = read_corpus_table(spark, sf_dir, "labels")
     site = {"host": F.col("source"), "path": F.col("lang")}
-    scores = score_quality(docs, labels, train_classifier(docs, labels), **site)
+    scores = score_quality(docs, labels, train_classifier(docs, labels), **site, obey_labels=True)
     return drop_rejected(docs, scores, **site)
 
 

@@ -122,7 +122,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     labels = read_corpus_table(spark, data_dir, "labels")
     models = train_classifier(docs, labels)
-    scores = score_quality(docs, labels, models, host=F.col("source"), path=F.col("lang"))
+    site = {"host": F.col("source"), "path": F.col("lang")}
+    scores = score_quality(docs, labels, models, **site, obey_labels=True)
     return scores.drop("text_hash", "host", "path")
 
 

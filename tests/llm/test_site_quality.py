@@ -61,6 +61,17 @@ def test_large_sites_speak_for_themselves_and_sparse_ones_shrink(spark):
     assert rejected - {("tiny", "a")} == {("spam", "a"), ("mixed", "bad")}
 
 
+def test_a_label_rejects_its_document_whatever_the_text_says(spark):
+    docs = documents(spark, [(at, "x", "en", "a") for at in range(40)])
+    rows = [(0, 1, 1), (1, 0, None), (2, None, 1), (2, 1, 0), (3, None, None)]
+    labels = small_frame(spark, rows + [(at, 1, 0) for at in range(4, 30)], LABELS)
+    blind = train_classifier(docs, labels.limit(0))
+    scores = score_quality(docs, labels, blind, **site(), obey_labels=True)
+    assert {row.doc_id for row in drop_rejected(docs, scores, **site()).collect()} == set(
+        range(3, 40)
+    )
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 @pytest.mark.parametrize("known", [[], [(9001, 1, 0), (9008, 1, None)]], ids=["none", "clean"])
 def test_without_examples_of_a_fault_every_row_stays(spark, rows, known):
