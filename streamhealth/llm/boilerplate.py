@@ -12,10 +12,13 @@ from streamhealth.llm.rows import restore, set_aside
 from streamhealth.scratch import materialize
 
 
-def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(
+    pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 5, min_majority: int = 3
+) -> DataFrame:
     """The ``line`` hashes that are on over ``max_ratio`` of a ``host``'s pages, with the counts.
 
-    A line must also be on ``min_pages`` pages, or a small site would lose all it has.
+    A line must also be on ``min_pages`` pages, or a small site would lose all it has. If it is on
+    most of the host's pages, ``min_majority`` pages are enough.
     """
     if not 0 < max_ratio <= 1:
         raise ValueError("max_ratio must be above 0 and at most 1")
@@ -26,14 +29,17 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.05, min_pages: int
         sited.select("host", F.explode_outer(hashes).alias("line"))
         .groupBy("host", "line")
         .agg(F.count("line").alias("line_pages"))
-        .where(F.col("line_pages") >= max(min_pages, 1))
+        .where(F.col("line_pages") >= max(min(min_pages, min_majority), 1))
     )
     totals = sited.groupBy("host").agg(F.count("*").alias("host_pages"))
-    counted = frequent.join(totals, "host")
-    return counted.where(F.col("line_pages") / F.col("host_pages") > max_ratio)
+    share = F.col("line_pages") / F.col("host_pages")
+    repeated = (F.col("line_pages") >= min_pages) | (share > 0.5)
+    return frequent.join(totals, "host").where(repeated & (share > max_ratio))
 
 
-def strip_boilerplate(pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def strip_boilerplate(
+    pages: DataFrame, max_ratio: float = 0.05, min_pages: int = 5, min_majority: int = 3
+) -> DataFrame:
     """Remove each host's boilerplate from ``text``, and add ``n_lines`` and ``n_dropped_lines``.
 
     Lines are compared without surrounding blanks, and count once per page. Lines without a word
@@ -45,7 +51,7 @@ def strip_boilerplate(pages: DataFrame, max_ratio: float = 0.05, min_pages: int
     """
     # A host's list is bounded: it has under 1 / max_ratio times the lines of its average page.
     lists = (
-        boilerplate_lines(pages, max_ratio, min_pages)
+        boilerplate_lines(pages, max_ratio, min_pages, min_majority)
         .groupBy("host")
         .agg(F.sort_array(F.collect_list("line")).alias("boilerplate"))
     )

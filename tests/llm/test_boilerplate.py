@@ -44,6 +44,19 @@ def test_lines_go_by_their_share_of_a_hosts_pages(spark):
     assert (1, "own 1\n\nquarter 1\nown 1", 6, 2) in stripped and not runs_python(result)
 
 
+def test_a_small_site_loses_its_menu_and_keeps_its_own_lines(spark):
+    sites = {"one": (1, 1), "two": (2, 2), "three": (3, 3), "four": (4, 4), "most": (4, 7)}
+    sites |= {"half": (4, 8), "pair": (2, 3)}
+    rows = [
+        (at, "menu\n" * (at < holders) + f"own {at}", "en", host)
+        for host, (holders, size) in sites.items()
+        for at in range(size)
+    ]
+    result = strip_boilerplate(pages(spark, rows)).collect()
+    assert all(row.text.endswith(f"own {row.doc_id}") for row in result)
+    assert {row.host for row in result if "menu" in row.text} == {"one", "two", "half", "pair"}
+
+
 def test_no_pages(spark):
     assert strip_boilerplate(pages(spark, [])).count() == 0
 
