@@ -44,6 +44,15 @@ def running_totals(numbers: Column) -> Column:
     return let(numbers, lambda values: F.aggregate(_powers_of_two(values), values, sweep))
 
 
+def running_maxima(numbers: Column) -> Column:
+    """The inclusive prefix maxima of an array, in a logarithmic number of sweeps."""
+
+    def sweep(maxima: Column, gap: Column) -> Column:
+        return F.transform(maxima, lambda x, at: F.greatest(x, F.get(maxima, at - gap)))
+
+    return let(numbers, lambda values: F.aggregate(_powers_of_two(values), values, sweep))
+
+
 def sorted_contains(ascending: Column, value: Column) -> Column:
     """``array_contains`` by binary search, for an ascending array without nulls."""
 

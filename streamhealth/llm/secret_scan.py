@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.llm.columns import let, or_empty, running_totals
+from streamhealth.llm.columns import let, or_empty, running_maxima, running_totals
 from streamhealth.llm.randomness import battery, combined_p_value, inferred_encoding
 from streamhealth.llm.rows import restore, set_aside
 from streamhealth.scratch import materialize
@@ -28,7 +28,8 @@ SHAPES = {
 RANDOM = "random"
 KINDS = (*SHAPES, RANDOM)
 
-_TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+# The signs of base64 and of base64url. No encoding has signs of both.
+_SIGNS = ("+/", "_-")
 # P-values are ranked on a grid with this many steps per power of ten, down to 1e-30.
 _STEPS_PER_DECADE, _LAST_STEP = 20, 600
 
@@ -45,6 +46,8 @@ def find_secrets(
     ``KINDS``. All matches of ``SHAPES`` are reported. Beyond those, every token of at least
     ``min_length`` characters goes through a battery of randomness tests for its encoding, and is a
     ``random`` secret unless the battery discovers order in it or a known shape already covers it.
+    A token with signs of both base64 and base64url is split at the signs foreign to each, and every
+    piece of that length is tested. Random pieces that overlap are one secret.
 
     Discoveries are controlled by the procedure of Benjamini and Hochberg over the corpus's distinct
     tokens, apart for each encoding and each doubling of the length, since the tests' power grows
@@ -59,13 +62,14 @@ def find_secrets(
     shaped = [
         F.transform(_matches(text, *shape), _labeller(kind)) for kind, shape in SHAPES.items()
     ]
-    token = f"(?<!{_TOKEN_CHARACTER}){_TOKEN_CHARACTER}{{{min_length},}}"
+    tokens = _tokens(text, "".join(_SIGNS), min_length)
+    tokens = F.flatten(F.transform(tokens, lambda token: _pieces(token, min_length)))
     rows = set_aside(docs, text=or_empty("text"))
     carried = [f"input_{docs.columns.index(name)}" for name in carry]
     scanned = rows.select(
         *(F.col(name).alias(f"input_{at}") for at, name in enumerate(carried)),
         F.concat(*shaped).alias("shaped"),
-        F.transform(_matches(text, token, 0, min_length), _tested).alias("tokens"),
+        F.transform(tokens, _tested).alias("tokens"),
     )
     scanned = materialize(scanned)
     cutoffs = _cutoffs(scanned.select(F.inline("tokens")), false_discovery_rate)
@@ -74,7 +78,8 @@ def find_secrets(
         cutoff = F.coalesce(F.try_element_at(cutoffs, own["stratum"]), F.lit(_LAST_STEP + 1))
         return own["stratum"].isNotNull() & (own["step"] < cutoff)
 
-    random = F.transform(F.filter("tokens", looks_random), _labeller(RANDOM))
+    random = let(F.sort_array(F.filter("tokens", looks_random)), _merged)
+    random = F.transform(random, _labeller(RANDOM))
     spans = let(F.sort_array(F.concat("shaped", random)), _without_covered)
     secrets = F.transform(
         spans,
@@ -108,6 +113,25 @@ def _matches(text: Column, pattern: str, group: int, min_length: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 
 
+def _tokens(text: Column, signs: str, min_length: int) -> Column:
+    """The whole runs of letters, digits and ``signs`` that are long enough."""
+    character = f"[A-Za-z0-9{signs}]"
+    return _matches(text, f"(?<!{character}){character}{{{min_length},}}", 0, min_length)
+
+
+def _pieces(match: Column, min_length: int) -> Column:
+    """A token itself or, if it mixes the signs of two encodings, its runs in either of them."""
+    token = match["value"]
+
+    def placed(run: Column) -> Column:
+        start, end = ((match["start"] + run[name]).alias(name) for name in ("start", "end"))
+        return F.struct(run["value"].alias("value"), start, end)
+
+    runs = F.concat(*(_tokens(token, signs, min_length) for signs in _SIGNS))
+    mixed = token.rlike(f"[{_SIGNS[0]}]") & token.rlike(f"[{_SIGNS[1]}]")
+    return F.when(mixed, F.transform(runs, placed)).otherwise(F.array(match))
+
+
 def _labeller(kind: str) -> Callable[[Column], Column]:
     """Makes spans that sort by start and then by kind."""
     rank = F.lit(KINDS.index(kind)).alias("rank")
@@ -152,11 +176,30 @@ def _cutoffs(tokens: DataFrame, rate: float) -> Column:
     return F.create_map(*(F.lit(value) for row in cutoffs for value in row)).cast("map<string,int>")
 
 
+def _merged(spans: Column) -> Column:
+    """One start and end for each chain of overlapping spans, which are in order of start."""
+
+    def merge(reach: Column) -> Column:
+        def apart(at: Column) -> Column:
+            return F.coalesce(F.get(spans, at)["start"] >= F.get(reach, at - 1), F.lit(True))
+
+        return F.zip_with(
+            F.filter(spans["start"], lambda _, at: apart(at)),
+            F.filter(reach, lambda _, at: apart(at + 1)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    return let(running_maxima(spans["end"]), merge)
+
+
 def _without_covered(spans: Column) -> Column:
-    """Drop the random spans that lie inside one of the known shapes just before them in order."""
+    """Drop the random spans that lie inside one of the known shapes before them in order."""
+
+    def uncovered(reach: Column) -> Column:
+        def covered(span: Column, at: Column) -> Column:
+            inside = F.coalesce(F.get(reach, at - 1), F.lit(0)) >= span["end"]
+            return (span["rank"] == KINDS.index(RANDOM)) & inside
 
-    def covered(span: Column, at: Column) -> Column:
-        ends = [F.get(spans, at - back)["end"] for back in range(1, len(SHAPES) + 1)]
-        return (span["rank"] == KINDS.index(RANDOM)) & (F.greatest(*ends, F.lit(0)) >= span["end"])
+        return F.filter(spans, lambda span, at: ~covered(span, at))
 
-    return F.filter(spans, lambda span, at: ~covered(span, at))
+    return let(running_maxima(spans["end"]), uncovered)

@@ -68,6 +68,29 @@ def test_a_known_shape_is_not_reported_twice(spark):
     assert row.secrets == [("assign", 8, 40), ("hex", 8, 40)]
 
 
+def test_keys_are_found_in_tokens_that_mix_two_encodings(spark):
+    url_key, key = "q7Xf-2LmZ0a_Rk9TbV4wHs8Ny1Ec", "Zp3Kd+8uWq1Hx/6GtYb0Mn5Rj2Lc"
+    halves = "h4Tq9XbL2mWz7KdP0sVy5Nc+G8rJ1fYe6UaM3xQo9BtZ2k"
+    own = [
+        f"é https://example.org/v1/{url_key}/raw",
+        f"é sk_live_{key}",
+        f"é k_{halves}",
+        "token=" + "/".join([url_key] * 6),
+        "example.org/some-long-path/with_ordinary_words_in_it/and-nothing-else-at-all",
+        f"é https://example.org/v1/{url_key}",
+    ]
+    found = {row.doc_id: row.secrets for row in find_secrets(texts(spark, own)).collect()}
+    assert found == {
+        # The key's end and the path after it are a random run of base64 too.
+        0: [("random", 25, len(own[0]))],
+        1: [("random", 10, 10 + len(key))],
+        2: [("random", 2, 4 + len(halves))],
+        3: [("assign", 6, len(own[3]))],
+        4: [],
+        5: [("random", 25, 25 + len(url_key))],
+    }
+
+
 def test_p_values_of_random_tokens_are_spread_evenly(spark):
     rng = random.Random(3)
     rows = [("".join(rng.choices(ALPHABETS["base64"], k=200)),) for _ in range(400)]
