@@ -1,5 +1,6 @@
 """The corpus operators with production settings, each over a whole table of a data folder."""
 
+import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,17 +14,24 @@ from streamhealth.llm.document_classifier import train_classifier
 from streamhealth.llm.language_model import score_texts, train_model
 from streamhealth.llm.mixing import Recipe, plan_mix, repeating
 from streamhealth.llm.near_duplicates import near_duplicate_groups
+from streamhealth.llm.packing import plan_packing
 from streamhealth.llm.secret_scan import RANDOM, SHAPES, find_secrets
 from streamhealth.llm.sharding import assign_shards
 from streamhealth.llm.site_quality import score_quality
+from streamhealth.llm.source_audit import audit_sources
 from streamhealth.llm.tables import read_corpus_table
+from streamhealth.llm.tokenizing import tokenize
 from streamhealth.llm.web import url_host, visible_text
 
 MIX = Recipe(weights=repeating(5, 2, 1), volume=1.5, max_repeats=2)
 SHARDS = 24
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 2
+SEQUENCE_TOKENS = 4096
 
 _SQL_FOLDER = Path(__file__).parent / "sql"
 NEAR_DUPLICATE_COMPONENTS_SQL = (_SQL_FOLDER / "near_duplicate_components.sql").read_text()
+SOURCE_DIVERGENCE_SQL = (_SQL_FOLDER / "source_divergence.sql").read_text()
 
 
 def divergence_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +135,27 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.drop("text_hash", "host", "path")
 
 
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and the terms that it overuses."""
+    return audit_sources(read_corpus_table(spark, data_dir, "documents"))
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids.
+
+    The tokenizer's folder is by default the one that ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    tokens = tokenize(read_corpus_table(spark, data_dir, "documents"), tokenizer, END_ID)
+    plan = plan_packing(tokens, SEQUENCE_TOKENS)
+    pieces = plan.pieces().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return plan.place(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def _listed(structs: Column, *fields: str) -> Column:
     """An array of structs as text, with colons between fields and commas between structs."""
     texts = F.transform(structs, lambda own: F.concat_ws(":", *(own[name] for name in fields)))
