@@ -21,9 +21,8 @@ from streamhealth.llm.word_lists import binary_array, number_words
 
 ID_BYTES = 4
 
-# A task remembers the ids of the first so many words that it meets, which include the common ones.
-REMEMBERED_WORDS = 1 << 20
-_REMEMBERED_BYTES = 64 << 20
+# A worker remembers the ids of the first words that it meets, which include the common ones.
+REMEMBERED_BYTES = 96 << 20
 _BLOCK_BYTES = 4 << 20
 _WORDS_PER_CALL = 4096
 
@@ -52,10 +51,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder_type = _WordEncoder if encodes_words_alone(json.loads(definition)) else _Encoder
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_type(shared.value)
+        # A worker keeps a broadcast's value from task to task, and with it the encoder's memory.
+        if not (encoder := shared.value.get("encoder")):
+            encoder = shared.value["encoder"] = encoder_type(shared.value["definition"])
         for batch in batches:
             for start, texts in text_slices(batch["text"], _BLOCK_BYTES):
                 tokens = encoder.encode(texts)
@@ -100,13 +101,16 @@ class _WordEncoder(_Encoder):
 
     def encode(self, texts: Sequence[bytes]) -> Ragged:
         words, spellings = number_words(texts)
-        places = pc.index_in(spellings, self._words).fill_null(-1).to_numpy().copy()
+        # This way round, the hash table is built from the smaller side.
+        met = pc.index_in(self._words, spellings).fill_null(-1).to_numpy()
+        places = np.full(len(spellings), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
         is_new = places < 0
         new = spellings.filter(is_new)
         places[is_new] = len(self._words) + np.arange(len(new))
         calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
         known = pa.concat_arrays([self._ids, *map(self._ids_of, calls)])
-        if len(known) <= REMEMBERED_WORDS and known.nbytes <= _REMEMBERED_BYTES:
+        if self._words.nbytes + new.nbytes + known.nbytes <= REMEMBERED_BYTES:
             self._words, self._ids = pa.concat_arrays([self._words, new]), known
         ids = known.take(places[words.values])
         return Ragged(ids.values.to_numpy(), ids.offsets.to_numpy()[words.offsets])

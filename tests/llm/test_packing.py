@@ -88,10 +88,10 @@ def test_a_plan_for_billions_of_documents_stays_small():
 
 @pytest.mark.parametrize(
     ("name", "remembered"),
-    [(queries.TOKENIZER, 10**6), (queries.TOKENIZER, 300), ("byte_bpe_50k.json", 0)],
+    [(queries.TOKENIZER, 10**8), (queries.TOKENIZER, 50_000), ("byte_bpe_50k.json", 0)],
 )
 def test_ids_are_those_of_the_whole_text(spark, monkeypatch, name, remembered):
-    monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", remembered)
+    monkeypatch.setattr(tokenizing, "REMEMBERED_BYTES", remembered)
     monkeypatch.setattr(tokenizing, "_BLOCK_BYTES", 5000)
     definition = json.loads(Path(tokenizer_file(name)).read_text())
     assert encodes_words_alone(definition) == (name == queries.TOKENIZER)
