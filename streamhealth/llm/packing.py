@@ -22,8 +22,10 @@ from streamhealth.llm.rows import restore, set_aside
 from streamhealth.llm.tokenizing import ID_BYTES
 from streamhealth.scratch import in_few_files, materialize
 
-# The pieces of one length are ranked in buckets of about so many tokens.
+# The pieces of one length are ranked in buckets. None is meant to hold more than so many tokens, or
+# more than this share of all pieces.
 BUCKET_TOKENS = 16_000_000
+_BUCKET_SHARE = 0.001
 
 _SLOT_SCHEMA = (
     "length long, cell long, first_rank long, end_rank long, copies long,"
@@ -108,7 +110,11 @@ class PackingPlan:
                 slots[length] += 1
         # Ranks are looked up by cell. With as many cells as slots, few slots meet in each.
         strides = {length: -(-totals[length] // slots[length]) for length in totals}
-        buckets = {length: totals[length] * length // BUCKET_TOKENS + 1 for length in totals}
+        most_pieces = totals.total() * _BUCKET_SHARE + 1
+        buckets = {
+            length: math.ceil(count / min(most_pieces, BUCKET_TOKENS / length))
+            for length, count in totals.items()
+        }
         lengths = small_frame(
             spark,
             ((length, buckets[length], strides[length]) for length in totals),
