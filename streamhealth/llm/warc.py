@@ -1,10 +1,11 @@
 """Reading web archives in the WARC format (ISO 28500)."""
 
-import gzip
 import io
+import re
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
+from itertools import groupby
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,24 +15,36 @@ from streamhealth.llm.columns import let
 
 _BLANK_LINE = "\r\n\r\n"
 _BATCH_BYTES = 8 << 20
-_GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_MAGIC = b"\x1f\x8b\x08"
+_INFLATED_AT_ONCE = 16 << 10
+_SIGNS = re.compile(b"WARC/|" + _GZIP_MAGIC)
+_PADDING = re.compile(b"\0*")
+_ROW = pa.schema({"file": pa.string(), "record": pa.binary(), "damage": pa.string()})
+
+
+class _Damage(NamedTuple):
+    start: int
+    end: int
+    reason: str
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and the bytes of each ``record`` of WARC files, plain or gzipped.
 
-    A task holds one file as it is stored, and unpacks it a record at a time. A file that breaks off
-    gives the records before the break; bytes between records are skipped.
+    A task holds one file as it is stored, and unpacks it a gzip member at a time. A corrupt member
+    costs only its own records, and one that breaks off only those from the break on. Either gives a
+    row without a record, whose ``damage`` names the bytes and the fault. Bytes between records are
+    skipped, and an empty file gives no row.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for records in _in_batches(_records(content.as_py())):
-                    yield pa.record_batch({"file": [file] * len(records), "record": records})
+                for rows in _in_batches(_rows(content.as_py())):
+                    yield pa.record_batch([[file] * len(rows), *zip(*rows)], schema=_ROW)
 
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "file string, record binary")
+    return files.mapInArrow(split, "file string, record binary, damage string")
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -98,30 +111,90 @@ def _headers(head: Column) -> Column:
     return F.transform(F.filter(lines, lambda line, at: (at > 0) & line.contains(":")), header)
 
 
-def _records(content: bytes) -> Iterator[bytes]:
-    stream: BinaryIO = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        for line in stream:
-            if not line.startswith(b"WARC/"):
-                continue
-            head, length = [line], 0
-            while head[-1].strip() and (line := stream.readline()):
-                head.append(line)
-                name, _, value = line.partition(b":")
-                if name.lower() == b"content-length" and value.strip().isdigit():
-                    length = min(int(value), (1 << 31) - 1)
-            yield b"".join(head) + stream.read(length)
-    except (EOFError, gzip.BadGzipFile, zlib.error):
+def _rows(content: bytes) -> Iterator[tuple[bytes | None, str | None]]:
+    # Whichever comes first tells the kind of file, even if its very first bytes are damaged.
+    if (first_sign := _SIGNS.search(content)) and first_sign[0] != _GZIP_MAGIC:
+        yield from ((record, None) for record, _ in _records(io.BytesIO(content)))
         return
-
-
-def _in_batches(records: Iterator[bytes]) -> Iterator[list[bytes]]:
+    unfinished = []
+    for is_damage, parts in groupby(_members(content), lambda part: isinstance(part, _Damage)):
+        if is_damage:
+            first, *later = parts
+            unfinished.clear()
+            yield None, f"bytes {first.start} to {[first, *later][-1].end}: {first.reason}"
+            continue
+        for record, is_whole in _records(io.BufferedReader(_Chunks(parts))):
+            if is_whole:
+                yield record, None
+            else:
+                unfinished.append((record, None))
+    yield from unfinished
+
+
+def _members(content: bytes) -> Iterator[bytes | _Damage]:
+    """What the gzip members hold. Nothing of a member is passed on before its checksum is known."""
+    start = 0
+    while (start := _PADDING.match(content, start).end()) < len(content):
+        held, size, end, fault = [], 0, None, "the member breaks off"
+        try:
+            for chunk, end in _inflated(content, start):
+                size += len(chunk)
+                held.append(chunk if size <= _BATCH_BYTES else b"")
+        except zlib.error as error:
+            fault = str(error)
+        else:
+            # A large member is unpacked twice rather than held.
+            yield from held if size <= _BATCH_BYTES else (own for own, _ in _inflated(content, start))
+        if end is None:
+            following = content.find(_GZIP_MAGIC, start + 1)
+            end = len(content) if following < 0 else following
+            yield _Damage(start, end, fault)
+        start = end
+
+
+def _inflated(content: bytes, start: int) -> Iterator[tuple[bytes, int | None]]:
+    """A member's chunks. With the last comes where the member ends, if it does."""
+    inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+    while start < len(content) and not inflater.eof:
+        packed = content[start : start + _INFLATED_AT_ONCE]
+        chunk, start = inflater.decompress(packed), start + len(packed)
+        yield chunk, start - len(inflater.unused_data) if inflater.eof else None
+
+
+class _Chunks(io.RawIOBase):
+    def __init__(self, chunks: Iterator[bytes]) -> None:
+        self._chunks, self._rest = filter(None, chunks), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        rest = self._rest or memoryview(next(self._chunks, b""))
+        size = min(len(buffer), len(rest))
+        buffer[:size], self._rest = rest[:size], rest[size:]
+        return size
+
+
+def _records(stream: BinaryIO) -> Iterator[tuple[bytes, bool]]:
+    """Each record, and whether the stream held all of it."""
+    for line in stream:
+        if not line.startswith(b"WARC/"):
+            continue
+        head, length = [line], 0
+        while head[-1].strip() and (line := stream.readline()):
+            head.append(line)
+            name, _, value = line.partition(b":")
+            if name.lower() == b"content-length" and value.strip().isdigit():
+                length = min(int(value), (1 << 31) - 1)
+        block = stream.read(length)
+        yield b"".join(head) + block, bool(line) and len(block) == length
+
+
+def _in_batches(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
     batch, size = [], 0
-    for record in records:
-        batch.append(record)
-        size += len(record)
+    for record, damage in rows:
+        batch.append((record, damage))
+        size += len(record or damage)
         if size >= _BATCH_BYTES:
             yield batch
             batch, size = [], 0

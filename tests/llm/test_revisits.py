@@ -2,12 +2,15 @@
 
 import gzip
 import random
+from collections import defaultdict
+import random
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from streamhealth.frames import small_frame
 from streamhealth.llm import revisits
+from streamhealth.llm import warc
 from streamhealth.llm.revisits import resolve_revisits
 from streamhealth.llm.warc import parse_records, read_warc_files
 
@@ -107,4 +110,33 @@ def test_files_give_back_their_records(spark, tmp_path):
     (tmp_path / "packed.warc.gz").write_bytes(b"".join(members))
     (tmp_path / "torn.warc.gz").write_bytes(members[0] + members[1][:20])
     read = read_warc_files(spark, str(tmp_path)).collect()
-    assert sorted(row.record for row in read) == sorted(records * 2 + records[:1])
+    assert sorted(row.record for row in read if not row.damage) == sorted(records * 2 + records[:1])
+    ((file, _, damage),) = (row for row in read if row.record is None)
+    assert file.endswith("torn.warc.gz") and damage.endswith("breaks off")
+
+
+def test_a_bad_member_costs_only_its_own_record_and_is_reported(spark, tmp_path, monkeypatch):
+    # The damage is made up for the test. Members over this size take the path for large ones.
+    monkeypatch.setattr(warc, "_BATCH_BYTES", 1000)
+    rng = random.Random(0)
+    records = [record(f"r{at}", at, 200, payload=rng.randbytes(at * 20)) for at in range(100)]
+    members = [gzip.compress(own + b"\r\n\r\n") for own in records]
+    flips = {"checksum": (2, -6), "first byte": (0, 0), "body": (80, 900), "last": (99, -1)}
+    for name, (number, at) in flips.items():
+        broken = bytearray(members[number])
+        broken[at] ^= 0xFF
+        (tmp_path / name).write_bytes(b"".join([*members[:number], broken, *members[number + 1 :]]))
+    joined = b"\r\n\r\n".join(records)
+    blocks = (gzip.compress(joined[at : at + 777]) for at in range(0, len(joined), 777))
+    (tmp_path / "blocks").write_bytes(b"".join(blocks) + bytes(50))
+    (tmp_path / "torn").write_bytes(gzip.compress(joined)[:-1000])
+
+    found, damage = defaultdict(list), defaultdict(list)
+    for row in read_warc_files(spark, str(tmp_path)).collect():
+        (damage if row.damage else found)[row.file.rpartition("/")[2]].append(row.record or row.damage)
+    for name, (number, _) in flips.items():
+        start = len(b"".join(members[:number]))
+        assert found[name] == records[:number] + records[number + 1 :]
+        (report,) = damage.pop(name)
+        assert report.startswith(f"bytes {start} to {start + len(members[number])}:")
+    assert found["blocks"] == records and found["torn"] == records[:-1] and list(damage) == ["torn"]
