@@ -37,17 +37,21 @@ class Limits:
     min_words_to_compare: int = 50
     # Longer ones are forgiven this many times the divergence that sampling alone is expected to give.
     noise_allowance: float = 2.0
+    # Common words learnt from n texts count for n / (n + this), as those of a few are just topics.
+    word_prior_documents: float = 10.0
 
 
 def language_references(
-    docs: DataFrame, common_words: int = 16, min_documents: int = 10, min_chars: int = 200
+    docs: DataFrame, common_words: int = 16, prior_documents: float = 2.0, min_chars: int = 200
 ) -> DataFrame:
     """Learn what each ``lang`` looks like from all its texts of at least ``min_chars`` characters.
 
-    Returns lang, ``char_shares``, the ``common_words`` and their ``word_shares``, the last share
-    being that of all other words. Character shares are medians over documents, so junk in the
-    corpus doesn't move them. A null lang is a language of its own, and one with fewer than
-    ``min_documents`` texts gets no reference.
+    Returns lang, the number of ``documents``, ``char_shares``, the ``common_words`` and their
+    ``word_shares``, the last share being that of all other words. Character shares are medians over
+    documents, so junk in the corpus doesn't move them. They are shrunk towards those of all
+    languages of the same script, Latin or other, which count for ``prior_documents``. So even a
+    language of a single text has a reference that isn't just that text. A null lang is a language
+    of its own.
     """
     docs = docs.select("lang", "text").where(F.length("text") >= max(min_chars, 1))
     # Rounding leaves a median at most a thousand distinct values to count, in any group.
@@ -60,8 +64,8 @@ def language_references(
         docs.select("lang", F.explode(F.array(shares)).alias("shares"))
         .groupBy("lang")
         .agg(F.array(*medians).alias("char_shares"), F.count("*").alias("documents"))
-        .where(F.col("documents") >= min_documents)
     )
+    characters = _shrunk(materialize(characters), len(medians), prior_documents)
     vocabulary = (
         docs.select("lang", F.explode(words(F.col("text"))).alias("word"))
         .groupBy("lang", "word")
@@ -82,6 +86,7 @@ def language_references(
     return materialize(
         joined.select(
             "lang",
+            "documents",
             _normalised(F.col("char_shares")).alias("char_shares"),
             F.col("top.word").alias("common_words"),
             _normalised(word_counts).alias("word_shares"),
@@ -105,7 +110,8 @@ def judge_documents(
     * ``kept``: neither the base rules nor a distance failed the text.
 
     A null text is empty, so it fails. Texts of any length are read whole. Every row, repeated or
-    not, gives one row, and other columns stay unless a result has their name.
+    not, gives one row, so an empty table gives none. Other columns stay unless a result has their
+    name. Of equally common words, the reference takes the first by code point.
     """
     if references is None:
         references = language_references(docs, min_chars=limits.min_chars_to_compare)
@@ -125,7 +131,8 @@ def judge_documents(
         return F.coalesce(divergence > distance**2 + limits.noise_allowance * noise, F.lit(False))
 
     diverges = too_far(char_divergence, limits.max_char_distance, "char_shares", n_chars)
-    diverges |= too_far(word_divergence, limits.max_word_distance, "word_shares", n_words)
+    trust = F.col("documents") / (F.col("documents") + limits.word_prior_documents)
+    diverges |= too_far(trust * word_divergence, limits.max_word_distance, "word_shares", n_words)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return restore(
         rows,
@@ -148,6 +155,16 @@ def jensen_shannon(counts: Column, shares: Column) -> Column:
     return F.abs(total(terms))
 
 
+def _shrunk(characters: DataFrame, classes: int, prior_documents: float) -> DataFrame:
+    shares, documents = F.col("char_shares"), F.col("documents")
+    # The first class is a-z, and the fourth all other letters that aren't upper case.
+    languages = characters.withColumn("is_latin", shares[0] >= shares[3])
+    means = (F.sum(shares[at] * documents) / F.sum(documents) for at in range(classes))
+    scripts = languages.groupBy("is_latin").agg(F.array(*means).alias("pooled"))
+    shrunk = F.zip_with(shares, "pooled", lambda own, pool: own * documents + pool * prior_documents)
+    return languages.join(scripts, "is_latin").withColumn("char_shares", shrunk)
+
+
 def _measures(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
 

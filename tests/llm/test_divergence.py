@@ -1,4 +1,5 @@
 import math
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 from streamhealth.llm.divergence import jensen_shannon, judge_documents, language_references
 from tests.llm.corpus import STOP_WORDS, documents, odd_rows, prose, runs_python, texts, words
 
+CYRILLIC = {ord("a") + at: ord("а") + at for at in range(26)}
+
 
 def statistics(text):
     own = words(text)
@@ -50,6 +53,56 @@ def test_divergent_texts_go_and_prose_stays(spark, references):
     assert sorted(row.doc_id for row in judged.where("kept").collect()) == [3, 4, 5, 6]
 
 
+@pytest.mark.parametrize("others", [0, 20])
+def test_junk_goes_in_a_language_of_three_documents_or_of_one(spark, others):
+    junk = " ".join(f"{number}###" for number in range(3000))
+    rows = [(1, prose(1, 200), "xx", "a"), (2, prose(2, 90), "xx", "a"), (3, junk, "xx", "a")]
+    if others:
+        rows += [(4, junk, "yy", "a"), (5, prose(5, 200).translate(CYRILLIC), "zz", "a")]
+    rows += [(10 + at, prose(at, 200), "en", "a") for at in range(others)]
+    rejected = judge_documents(documents(spark, rows)).where("NOT kept").collect()
+    assert sorted(row.doc_id for row in rejected) == ([3, 4] if others else [3])
+
+
+def character_class(character):
+    category = unicodedata.category(character)
+    tests = ["a" <= character <= "z", character in " \t\n\x0b\x0c\r", category == "Lu"]
+    tests += [category[0] in "LM", category[0] == "N", character in ".,;:?'\"()-", True]
+    return tests.index(True)
+
+
+def divergence(counts, shares):
+    def entropy(own):
+        return -sum(share * math.log2(share) for share in own if share)
+
+    own = [count / sum(counts) for count in counts]
+    mean = [(p + q) / 2 for p, q in zip(own, shares, strict=True)]
+    return entropy(mean) - (entropy(own) + entropy(shares)) / 2
+
+
+def test_distances_and_verdicts_match_brute_force(spark, references):
+    (reference,) = references.collect()
+    noises = [f"{number}É٣#!" for number in range(60)], [f"{word}x" for word in prose(0, 900).split()]
+    own = [
+        " ".join([prose(at, 150), *noise[: len(noise) * at // 12]])
+        for noise in noises
+        for at in range(12)
+    ]
+    judged = judge_documents(texts(spark, own), references).collect()
+    for row in judged:
+        classes, tokens = Counter(map(character_class, row.text)), words(row.text)
+        common = [tokens.count(word) for word in reference.common_words]
+        of_chars = divergence([classes[at] for at in range(7)], reference.char_shares)
+        of_words = divergence([*common, len(tokens) - sum(common)], reference.word_shares)
+        assert (row.char_distance**2, row.word_distance**2) == pytest.approx((of_chars, of_words))
+        allowance = 2 / (8 * math.log(2))
+        assert row.kept == (
+            of_chars <= 0.17**2 + allowance * 6 / len(row.text)
+            and of_words * 30 / 40 <= 0.25**2 + allowance * 16 / len(tokens)
+        )
+    assert 3 < sum(row.kept for row in judged) < 21
+
+
 def test_short_texts_and_unknown_languages_have_no_distance(spark, references):
     rows = [(1, "SHORT ###", "en", "a"), (2, prose(1, 200).upper(), "xx", "a")]
     judged = judge_documents(documents(spark, rows), references).orderBy("doc_id").collect()
