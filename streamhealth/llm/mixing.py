@@ -22,7 +22,6 @@ from streamhealth.scratch import in_few_files, materialize
 MAX_SOURCES = 100_000
 MAX_SHARDS_PER_SOURCE = 1 << 16
 MIN_DOCUMENTS_PER_SHARD = 128
-MIN_BLOCKS_PER_SOURCE = 1000
 
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
@@ -32,7 +31,8 @@ class Recipe:
     """``weights`` maps sources to weights, or computes them from the sorted list of sources.
 
     The mix holds ``volume`` times the words of the corpus, and no word more than ``max_repeats``
-    times. Blocks have ``block_words`` words, or fewer if a source would get under a thousand.
+    times. Blocks have ``block_words`` words. Where whole ones miss a source's target by more than
+    the share ``tolerance``, as they do for a tiny source, its last block is a short one.
     """
 
     weights: Weights
@@ -40,6 +40,7 @@ class Recipe:
     max_repeats: int = 1
     block_words: int = 2048
     seed: int = 0
+    tolerance: float = 0.001
 
     def weights_of(self, sources: Sequence[str | None]) -> np.ndarray:
         if callable(self.weights):
@@ -63,7 +64,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     Sources sort by code point. Null is a source of its own and comes last; a source without a
     weight gives nothing. A null or empty text has no words, so none of it is taken. Equal rows
     share what is taken of them equally, rounded down. Other columns stay unless a result has their
-    name. Weights are set per source, so over ``MAX_SOURCES`` sources are refused.
+    name. A text longer than a block spans several, and an empty table gives an empty plan. Weights
+    are set per source, so over ``MAX_SOURCES`` sources are refused.
     """
     sources = _sources(docs)
     listed = small_frame(
@@ -135,18 +137,19 @@ def _quotas(shard_sizes: DataFrame, sources: Sequence[str | None], recipe: Recip
     if not (weights >= 0).all():
         raise ValueError("weights must be numbers from zero up")
     targets = capped_shares(recipe.volume * sizes.sum(), weights, repeats * sizes)
-    smallest = targets[targets > 0].min(initial=np.inf)
-    block = int(np.clip(smallest / MIN_BLOCKS_PER_SOURCE, 1, recipe.block_words))
-    blocks = sainte_lague(round(targets.sum() / block), weights, -(-repeats * sizes // block))
+    block = recipe.block_words
+    words = sainte_lague(round(targets.sum() / block), weights, -(-repeats * sizes // block)) * block
+    is_off = np.abs(words - targets) > recipe.tolerance * targets
+    words[is_off] = np.rint(targets[is_off])
 
     def share_out(shards: pa.Table) -> pa.Table:
         shards = shards.sort_by("shard")
         number, rings = shards["number"][0].as_py(), shards["ring"].to_numpy()
         caps = repeats * rings
-        quotas = np.minimum(sainte_lague(blocks[number], rings, caps // block) * block, caps)
+        quotas = sainte_lague(words[number] // block, rings, caps // block) * block
         # Where whole blocks can't fill the source's quota, the shards' last, short blocks do.
         room = caps - quotas
-        missing = blocks[number] * block - quotas.sum()
+        missing = words[number] - quotas.sum()
         quotas += np.clip(missing - (np.cumsum(room) - room), 0, room)
         return pa.table(
             {

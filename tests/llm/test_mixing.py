@@ -1,12 +1,20 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from hypothesis import example, given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from streamhealth.llm.apportionment import capped_shares, sainte_lague
-from streamhealth.llm.mixing import Recipe, mix_documents, plan_mix, repeating
+from streamhealth.llm.mixing import (
+    MAX_SHARDS_PER_SOURCE,
+    Recipe,
+    mix_documents,
+    plan_mix,
+    repeating,
+)
 from tests.llm.corpus import documents, odd_rows, prose, words
 
 RECIPE = Recipe(repeating(5, 2, 1), volume=1.5, max_repeats=2)
@@ -14,9 +22,7 @@ SOURCES = ["hot"] * 4 + ["B", "é", "a", None]
 ROWS = [(at, prose(at, 5 + at % 90), "en", SOURCES[at % 8]) for at in range(1200)]
 
 
-@example(2, [(9, 2), (3, 1)])
-@given(st.integers(0, 80), st.lists(st.tuples(st.integers(0, 9), st.integers(0, 30)), min_size=1))
-def test_seats_go_to_the_highest_quotients_one_by_one(seats, parties):
+def seat_by_seat(seats, parties):
     won = [0] * len(parties)
     for _ in range(seats):
         bids = [
@@ -24,7 +30,24 @@ def test_seats_go_to_the_highest_quotients_one_by_one(seats, parties):
         ]
         if bids:
             won[-max(bids)[1]] += 1
-    assert sainte_lague(seats, *np.array(parties).T).tolist() == won
+    return won
+
+
+def plain_targets(sizes, weights):
+    capped = set()
+    while True:
+        left = 1.5 * sum(sizes) - sum(2 * sizes[at] for at in capped)
+        rate = left / sum(weight for at, weight in enumerate(weights) if at not in capped)
+        over = {at for at, weight in enumerate(weights) if rate * weight > 2 * sizes[at]}
+        if over <= capped:
+            return [min(2 * size, rate * weight) for size, weight in zip(sizes, weights)]
+        capped |= over
+
+
+@example(2, [(9, 2), (3, 1)])
+@given(st.integers(0, 80), st.lists(st.tuples(st.integers(0, 9), st.integers(0, 30)), min_size=1))
+def test_seats_go_to_the_highest_quotients_one_by_one(seats, parties):
+    assert sainte_lague(seats, *np.array(parties).T).tolist() == seat_by_seat(seats, parties)
 
 
 def test_the_excess_over_a_cap_is_shared_again():
@@ -36,14 +59,47 @@ def test_sources_reach_their_targets(spark):
     planned = plan_mix(documents(spark, ROWS), RECIPE).collect()
     order = ["B", "a", "hot", "é", None]
     sizes = np.array([sum(len(words(row[1])) for row in ROWS if row[3] == s) for s in order])
-    targets = capped_shares(1.5 * sizes.sum(), np.array([5, 2, 1, 5, 2]), 2 * sizes)
+    targets = plain_targets(sizes, [5, 2, 1, 5, 2])
     for source, size, target in zip(order, sizes, targets, strict=True):
         own = [row for row in planned if row.source == source]
-        assert {(row.source_size, row.target) for row in own} == {(size, target)}
+        assert [*{(row.source_size, row.target) for row in own}] == [(size, pytest.approx(target))]
         assert sum(row.taken for row in own) == pytest.approx(target, rel=0.002)
     assert all(0 <= row.taken <= 2 * row["size"] for row in planned)
 
 
+def test_a_tiny_source_gets_a_short_block_and_the_plan_matches_brute_force(spark):
+    docs, block = documents(spark, [*ROWS, (-1, "just three words", "en", "tiny")]), 16
+    order = F.xxhash64(F.lit(0), "doc_id", "text")
+    rows = sorted(docs.select(order, F.xxhash64(order), "doc_id", "text", "source").collect())
+    numbers = spark.range(6 * 4).select(F.expr(f"id div 4 * {MAX_SHARDS_PER_SOURCE} + id % 4 AS n"))
+    draws = [draw for (draw,) in numbers.select(F.xxhash64(F.lit(0), "n")).collect()]
+
+    rings = []
+    for source in ["B", "a", "hot", "tiny", "é", None]:
+        own = [row for row in rows if row.source == source]
+        rings.append([[] for _ in range(max(len(own) // 128, 1))])
+        for _, draw, doc_id, text, _ in own:
+            rings[-1][draw % len(rings[-1])] += [doc_id] * len(words(text))
+    sizes, weights = [sum(map(len, own)) for own in rings], [5, 2, 1] * 2
+    caps = [-(-2 * size // block) for size in sizes]
+    seats = seat_by_seat(round(1.5 * sum(sizes) / block), list(zip(weights, caps)))
+    taken, whole = Counter(), []
+    for at, target in enumerate(plain_targets(sizes, weights)):
+        whole.append(abs(seats[at] * block - target) <= 0.001 * target)
+        wanted = seats[at] * block if whole[-1] else round(target)
+        won = seat_by_seat(wanted // block, [(len(r), 2 * len(r) // block) for r in rings[at]])
+        missing = wanted - sum(won) * block
+        for shard, ring in enumerate(rings[at]):
+            extra = min(missing, 2 * len(ring) - won[shard] * block)
+            first = draws[4 * at + shard] % -(-len(ring) // block) * block
+            taken.update((ring * 3)[first : first + won[shard] * block + extra])
+            missing -= extra
+
+    planned = plan_mix(docs, replace(RECIPE, block_words=block)).collect()
+    assert Counter({row.doc_id: row.taken for row in planned}) == taken
+    assert taken[-1] == 6 and not whole[3] and sum(whole) >= 4
+
+
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     def taken(partitions, seed):
         recipe = Recipe({"hot": 1, "a": 1}, volume=0.1, seed=seed)
