@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
 but the last return the columns of ``docs`` and leave the rows that they keep unchanged, so they
-share their operators' handling of nulls, long texts, repeated rows and extra columns.
+share their operators' handling of nulls, long texts, repeated rows and extra columns. An empty
+table stays empty through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop junk and toxic documents. Without labels to learn from, all stay."""
     labels = read_corpus_table(spark, sf_dir, "labels")
     site = {"host": F.col("source"), "path": F.col("lang")}
-    scores = score_quality(docs, labels, train_classifier(docs, labels), **site, obey_labels=True)
+    scores = score_quality(docs, labels, train_classifier(docs, labels), **site)
     return drop_rejected(docs, scores, **site)
 
 
