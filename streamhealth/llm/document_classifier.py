@@ -1,8 +1,9 @@
 """The evidence that a document's own text gives about whether it is junk or toxic.
 
 For each fault there is a logistic regression on two kinds of features: the style of the text, and
-its strongest words in a lexicon. The lexicon holds the words that go with the fault, or against it,
-beyond any chance. Both are learnt from a bounded sample of labelled documents.
+the weights of its words and their stems. Every word has a weight, in a table of fixed width: its log
+odds, times the chance that it goes with the fault at all. Both are learnt from a bounded sample of
+labelled documents.
 """
 
 import math
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamhealth.frames import named
 from streamhealth.llm.hashing import (
     AT_PUNCTUATION,
     Ragged,
@@ -25,10 +27,15 @@ from streamhealth.llm.hashing import (
     shingle_sets,
     split_words,
 )
-from streamhealth.scratch import in_few_files, materialize, materialize_counted
+from streamhealth.scratch import in_few_files, materialize
 
 FAULTS = ("junk", "toxic")
-MAX_LEXICON_WORDS = 20_000
+
+# Words are hashed into 2^24 slots. A stem lets the forms of a word share what is known of them.
+SLOT_BITS = 24
+STEM_BYTES = 6
+# Before any label is seen, this is the chance that a word says something about a fault.
+TELLING_SHARE = 0.0005
 
 # The bytes whose shares of a text are features of its style.
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, "#*$%&|<>^~", "!?", ".,;:", "\n", " ")
@@ -42,16 +49,17 @@ _USUAL_WORDS = 250
 
 @dataclass(frozen=True)
 class FaultModel:
-    """``words`` are ascending hashes. Without examples of both outcomes, all weights are zero."""
+    """``slots`` ascend, and all others weigh zero. So does everything without both outcomes."""
 
-    words: np.ndarray
-    word_odds: np.ndarray
+    slots: np.ndarray
+    slot_weights: np.ndarray
     weights: np.ndarray
     base_rate: float
 
     def evidence(self, style: np.ndarray, words: Ragged) -> np.ndarray:
         """The log likelihood ratio of each text: its log odds, less those of the sample."""
-        return _features(style, words, self.words, self.word_odds) @ self.weights
+        found, places = find(self.slots, words.values)
+        return _features(style, words, found, self.slot_weights[places]) @ self.weights
 
 
 def known_faults(labels: DataFrame) -> DataFrame:
@@ -69,7 +77,12 @@ def known_faults(labels: DataFrame) -> DataFrame:
 def train_classifier(
     docs: DataFrame, labels: DataFrame, max_training_docs: int = 20_000, seed: int = 0
 ) -> dict[str, FaultModel]:
-    """Fit a model for each fault, on a seeded sample of at most ``max_training_docs`` ids."""
+    """Fit a model for each fault, on a seeded sample of at most ``max_training_docs`` ids.
+
+    Labels without a document or an id are ignored. A null text is empty, and texts of any length
+    are read whole. Repeated rows and near copies count once. If a fault has no labelled examples of
+    both outcomes, as in an empty table, its model gives no evidence.
+    """
     chosen = (
         known_faults(labels)
         .join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -99,18 +112,20 @@ def train_classifier(
     ]
     totals = sample.agg(*tallies).first()
     usage = sample.select(F.explode("words").alias("word"), *FAULTS).groupBy("word").agg(*tallies)
-    usage, vocabulary = materialize_counted(in_few_files(usage, expected_words))
-    # Among this many words, chance alone is unlikely to give any a higher G statistic.
-    significance = 2 * math.log(vocabulary + 1)
+    usage = materialize(in_few_files(usage, expected_words))
     return {
-        fault: _fit(sample, usage, fault, totals[f"{fault}_0"], totals[f"{fault}_1"], significance)
+        fault: _fit(sample, usage, fault, totals[f"{fault}_0"], totals[f"{fault}_1"])
         for fault in FAULTS
     }
 
 
 def describe(texts: list[bytes]) -> tuple[np.ndarray, Ragged, np.ndarray]:
-    """Each text's style, its distinct words, and a MinHash that its near copies likely share."""
-    words, lengths = split_words(fold_case(texts), AT_PUNCTUATION)
+    """Each text's style, the slots of its words and stems, and a MinHash of its near copies."""
+    folded = fold_case(texts)
+    words, lengths = split_words(folded, AT_PUNCTUATION)
+    stems, _ = split_words(folded, AT_PUNCTUATION, STEM_BYTES)
+    both = np.column_stack([words.values, stems.values]).ravel()
+    slots = shingle_sets(Ragged(both >> 64 - SLOT_BITS, 2 * words.offsets), 1)
     distinct, phrases = shingle_sets(words, 1), shingle_sets(words, 4)
     histograms = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in texts])
     shares = histograms @ _CLASS_OF_BYTE / np.maximum(histograms.sum(axis=1), 1)[:, None]
@@ -129,40 +144,35 @@ def describe(texts: list[bytes]) -> tuple[np.ndarray, Ragged, np.ndarray]:
     )
     family = np.zeros(len(texts), np.uint64)
     family[phrases.counts > 0] = phrases.values[phrases.offsets[:-1][phrases.counts > 0]]
-    return style, distinct, family
+    return style, slots, family
 
 
-def _fit(
-    sample: DataFrame, usage: DataFrame, fault: str, clean: int, faulty: int, significance: float
-) -> FaultModel:
+def _fit(sample: DataFrame, usage: DataFrame, fault: str, clean: int, faulty: int) -> FaultModel:
     if not clean or not faulty:
         nothing = np.zeros(0, np.uint64), np.zeros(0)
         return FaultModel(*nothing, np.zeros(_STYLE_FEATURES + 5), float(faulty > 0))
     rate = faulty / (clean + faulty)
     hits, misses = F.col(f"{fault}_1"), F.col(f"{fault}_0")
-
-    def surprise(seen: Column, share: float) -> Column:
-        return F.when(seen > 0, 2 * seen * F.ln(seen / ((hits + misses) * share))).otherwise(0)
-
-    lexicon = (
-        usage.select(
-            "word",
-            (surprise(hits, rate) + surprise(misses, 1 - rate)).alias("g"),
-            F.ln((hits + rate) / (misses + 1 - rate) * (1 - rate) / rate).alias("odds"),
-        )
-        .where(F.col("g") > significance)
-        .orderBy(F.desc("g"), "word")
-        .limit(MAX_LEXICON_WORDS)
-        .toArrow()
-    )
-    words = lexicon["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    words, odds = words[order], lexicon["odds"].to_numpy()[order]
+    # An example sees its words as they would weigh without it, like a new text does. Otherwise the
+    # regression would learn to expect more evidence than new texts bring.
+    variants = {
+        "clean_left_out": _word_weight(hits, misses - 1, rate),
+        "faulty_left_out": _word_weight(hits - 1, misses, rate),
+        "weight": _word_weight(hits, misses, rate),
+    }
+    weighed = usage.select("word", *named(variants))
+    lexicon = weighed.where(F.greatest(*map(F.abs, variants)) > 0).toArrow()
+    slots = lexicon["word"].to_numpy().view(np.uint64)
+    order = np.argsort(slots)
+    slots, table = slots[order], np.array([lexicon[name].to_numpy()[order] for name in variants])
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             style = batch["style"].flatten().to_numpy().reshape(-1, _STYLE_FEATURES)
-            features = _features(style, ragged_from_arrow(batch["words"]), words, odds)
+            words = ragged_from_arrow(batch["words"])
+            found, places = find(slots, words.values)
+            outcomes = batch[fault].to_numpy()[words.owners[found]]
+            features = _features(style, words, found, table[outcomes, places])
             columns = pa.array(features.tolist(), pa.list_(pa.float64()))
             yield batch.select(["family", fault]).append_column("features", columns)
 
@@ -175,15 +185,23 @@ def _fit(
     features = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1)
     weights = _logistic_regression(features, examples[fault].to_numpy())
     weights[-1] -= math.log(rate / (1 - rate))
-    return FaultModel(words, odds, weights, rate)
+    return FaultModel(slots, table[-1], weights, rate)
+
+
+def _word_weight(hits: Column, misses: Column, rate: float) -> Column:
+    """In tenths, from the faulty and the clean texts that have the word."""
+
+    def surprise(seen: Column, share: float) -> Column:
+        return F.when(seen > 0, seen * F.ln(seen / ((hits + misses) * share))).otherwise(0)
+
+    is_telling = 1 / (1 + F.exp(-surprise(hits, rate) - surprise(misses, 1 - rate)) / TELLING_SHARE)
+    odds = F.ln((hits + rate) / (misses + 1 - rate) * (1 - rate) / rate)
+    return F.when(F.least(hits, misses) >= 0, F.rint(10 * is_telling * odds) / 10).otherwise(0.0)
 
 
-def _features(
-    style: np.ndarray, words: Ragged, lexicon: np.ndarray, odds: np.ndarray
-) -> np.ndarray:
-    """The style, four summaries of the lexicon's words in the text, and a constant."""
-    found, places = find(lexicon, words.values)
-    owners, own = words.owners[found], odds[places]
+def _features(style: np.ndarray, words: Ragged, found: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The style, four summaries of the weights of the ``found`` words, and a constant."""
+    owners = words.owners[found]
     strongest = np.zeros(len(style))
     np.maximum.at(strongest, owners, own)
     pro, contra = (np.bincount(owners, np.maximum(side, 0), len(style)) for side in (own, -own))

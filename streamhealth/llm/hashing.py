@@ -83,12 +83,16 @@ def find(ascending: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return found, places[found]
 
 
-def split_words(texts: Sequence[bytes], separators: bytes) -> tuple[Ragged, np.ndarray]:
-    """The hashes of the words of UTF-8 texts, and each word's length in bytes."""
+def split_words(
+    texts: Sequence[bytes], separators: bytes, stem_bytes: int | None = None
+) -> tuple[Ragged, np.ndarray]:
+    """The hashes of the words of UTF-8 texts, or of their stems, and their lengths in bytes."""
     data = b" ".join([b"", *texts, b" " * 8]).translate(separators)
     inside = np.frombuffer(data, np.uint8) != _SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, lengths = edges[0::2].copy(), edges[1::2] - edges[0::2]
+    if stem_bytes:
+        lengths = np.minimum(lengths, stem_bytes)
     # Words are hashed eight bytes at a time, through a view that has a number at every byte.
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     heads = eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]

@@ -131,7 +131,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus_table(spark, data_dir, "labels")
     models = train_classifier(docs, labels)
     site = {"host": F.col("source"), "path": F.col("lang")}
-    scores = score_quality(docs, labels, models, **site, obey_labels=True)
+    scores = score_quality(docs, labels, models, **site)
     return scores.drop("text_hash", "host", "path")
 
 

@@ -26,20 +26,19 @@ def score_quality(
     host: Column,
     path: Column,
     max_risk: float = 0.5,
-    obey_labels: bool = False,
 ) -> DataFrame:
     """For every row: doc_id, text_hash, host, path, a prior and a risk per fault, and ``kept``.
 
     ``models`` come from ``train_classifier``. For web pages, ``host`` and ``path`` would be
     ``url_host`` and ``url_section``. The rates count all documents: a labelled one by its label,
     any other by the classifier's probability. A document is left out of its own prior, so its own
-    label reaches its risks only through the models. It is kept unless a risk is above ``max_risk``
-    or, with ``obey_labels``, it is labelled junk or toxic. A filter should obey the labels, since
-    the models can't learn a rare word from a few; a comparison of verdicts with labels should not.
+    label reaches its risks only through the models. It is kept unless a risk is above ``max_risk``.
+    ``labelled_faulty`` gives its label for comparison, or null, and has no say in that.
 
     A null text is empty, and texts of any length are read whole. A document without a host gets the
     corpus's rate, and a null path is a path of its own. Repeated rows count each time and are all
-    returned. Without any label of a fault, nothing is rejected for it. Other columns are ignored.
+    returned. Without any label of a fault, nothing is rejected for it. Other columns are ignored,
+    and an empty table gives no rows.
     """
 
     def evidence(texts: list[bytes]) -> list:
@@ -49,7 +48,7 @@ def score_quality(
     rows = docs.select("doc_id", *_identity(host, path), "text")
     rows = per_text(rows, evidence, ", ".join(f"{fault}_evidence double" for fault in FAULTS))
     rows = rows.join(known_faults(labels), "doc_id", "left")
-    rows = rows.withColumn("labelled_faulty", F.greatest(*FAULTS).eqNullSafe(1))
+    rows = rows.withColumn("labelled_faulty", F.greatest(*FAULTS) == 1)
     outcomes = {
         fault: F.coalesce(fault, _risk(fault, F.lit(models[fault].base_rate))) for fault in FAULTS
     }
@@ -66,10 +65,8 @@ def score_quality(
         prior = F.when(F.col("host").isNull(), rate).otherwise(prior)
         risks.append(_risk(fault, prior))
         results += [prior.alias(f"{fault}_prior"), risks[-1].alias(f"{fault}_risk")]
-    kept = F.greatest(*risks) <= max_risk
-    if obey_labels:
-        kept &= ~F.col("labelled_faulty")
-    return rows.select("doc_id", "text_hash", "host", "path", *results, kept.alias("kept"))
+    kept = (F.greatest(*risks) <= max_risk).alias("kept")
+    return rows.select("doc_id", "text_hash", "host", "path", *results, kept, "labelled_faulty")
 
 
 def drop_rejected(docs: DataFrame, scores: DataFrame, host: Column, path: Column) -> DataFrame:

@@ -1,14 +1,16 @@
 """The junk and the insults here are made up for the tests."""
 
+import math
+import os
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from streamhealth.frames import small_frame
-from streamhealth.llm.document_classifier import FAULTS, FaultModel, train_classifier
+from streamhealth.llm.document_classifier import FAULTS, FaultModel, describe, train_classifier
 from streamhealth.llm.site_quality import drop_rejected, score_quality
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -61,15 +63,68 @@ def test_large_sites_speak_for_themselves_and_sparse_ones_shrink(spark):
     assert rejected - {("tiny", "a")} == {("spam", "a"), ("mixed", "bad")}
 
 
-def test_a_label_rejects_its_document_whatever_the_text_says(spark):
+def test_a_label_is_shown_but_does_not_decide(spark):
     docs = documents(spark, [(at, "x", "en", "a") for at in range(40)])
     rows = [(0, 1, 1), (1, 0, None), (2, None, 1), (2, 1, 0), (3, None, None)]
     labels = small_frame(spark, rows + [(at, 1, 0) for at in range(4, 30)], LABELS)
-    blind = train_classifier(docs, labels.limit(0))
-    scores = score_quality(docs, labels, blind, **site(), obey_labels=True)
-    assert {row.doc_id for row in drop_rejected(docs, scores, **site()).collect()} == set(
-        range(3, 40)
-    )
+    scores = score_quality(docs, labels, train_classifier(docs, labels.limit(0)), **site())
+    found = sorted(scores.collect())
+    assert [row.labelled_faulty for row in found] == [True] * 3 + [None] + [False] * 26 + [None] * 10
+    assert all(row.kept for row in found)
+
+
+def plain_priors(sites, outcomes):
+    """Moment estimates from an analysis of variance, then shrinkage without the document itself."""
+    levels, size, rate = [defaultdict(list) for _ in range(3)], len(sites), np.mean(outcomes)
+    for own, outcome in zip(sites, outcomes, strict=True):
+        for depth, groups in enumerate(levels):
+            groups[own[:depth]].append(outcome)
+    priors = np.full(size, rate)
+    for depth, (above, groups) in enumerate(zip(levels, levels[1:]), start=1):
+        pairs = [(own, above[key[:-1]]) for key, own in groups.items()]
+        spread = sum(len(own) * (np.mean(own) - np.mean(wider)) ** 2 for own, wider in pairs)
+        room = size - sum(len(own) ** 2 / len(wider) for own, wider in pairs)
+        freedom = len(groups) - len(above)
+        excess = spread / (rate * (1 - rate)) - freedom
+        strength = max((room - freedom) / excess - 1, 2) if excess > 0 else 1e9
+        sums, counts = np.array([[f(groups[own[:depth]]) for own in sites] for f in (sum, len)])
+        priors = (strength * priors + sums - outcomes) / (strength + counts - 1)
+    return np.where([host is None for host, _ in sites], rate, priors)
+
+
+def test_priors_and_risks_match_plain_python_on_odd_rows_too(spark):
+    rows = [(at, example(at)[0], f"p{at % 14 // 5}", f"s{at % 21 // 4}") for at in range(400)]
+    known = {at: example(at)[1:] for at in range(250)}
+    docs = documents(spark, rows + odd_rows())
+    labels = small_frame(spark, [(at, *own) for at, own in known.items()], LABELS)
+    models = train_classifier(docs, labels)
+    rows = docs.select("doc_id", F.xxhash64("text"), "text", "source", "lang").collect()
+    found = {row[:2]: row for row in score_quality(docs, labels, models, **site()).collect()}
+    style, words, _ = describe([(row.text or "").encode() for row in rows])
+    for at, fault in enumerate(FAULTS):
+        ratios, base = np.exp(models[fault].evidence(style, words)), models[fault].base_rate
+        guesses = ratios * base / (ratios * base + 1 - base)
+        outcomes = [
+            known[row.doc_id][at] == at if row.doc_id in known else guess
+            for row, guess in zip(rows, guesses, strict=True)
+        ]
+        priors = plain_priors([row[3:] for row in rows], np.array(outcomes))
+        assert np.ptp(priors) > 0.1
+        for row, prior, ratio in zip(rows, priors, ratios, strict=True):
+            risk = 1 / (1 + (1 / max(prior, 1e-4) - 1) / ratio)
+            assert math.isclose(found[row[:2]][f"{fault}_prior"], prior, rel_tol=1e-6)
+            assert math.isclose(found[row[:2]][f"{fault}_risk"], risk, rel_tol=1e-6)
+
+
+def test_held_out_recall_on_the_sample_corpus(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{own}.parquet") for own in ("documents", "labels"))
+    training = labels.where("doc_id % 4 != 0")
+    scores = score_quality(docs, training, train_classifier(docs, training), **site())
+    held_out = scores.join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
+    assert np.mean([row.toxic_risk > 0.5 for row in held_out if row.toxic]) >= 0.9
+    assert np.mean([row.junk_risk > 0.5 for row in held_out if not row.quality]) >= 0.95
+    assert np.mean([row.kept for row in held_out if row.quality and not row.toxic]) >= 0.99
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
