@@ -5,7 +5,9 @@
    bucket's most central member. That joins a family of any size in a linear number of comparisons.
 3. A bucket that still spans several groups may hide links between its other members. These are
    found exactly, among such members only, through each set's rarest shingles. Texts that merely
-   share a passage have their own words as their rarest, so they are never paired.
+   share a passage have their own words as their rarest, so they are never paired. Where even the
+   rarest are common, as in pages from one template, members search in growing waves. Each wave
+   joins groups, and the next no longer compares within them.
 
 Every pair first passes the sketches' estimate and is then confirmed on the full sets.
 """
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from streamhealth.frames import distinct_values
 from streamhealth.llm.hashing import (
     AT_WHITE_SPACE,
     GOLDEN,
@@ -33,6 +36,13 @@ from streamhealth.llm.rows import NarrowStore, join_back, restore, set_aside
 from streamhealth.operators.graph import connected_components
 from streamhealth.scratch import materialize, materialize_counted
 
+# Of the sets that share a rare shingle, about so many search first, and four times more each wave.
+FIRST_WAVE = 32
+# They meet in tiles of about so many by so many.
+TILE_SETS = 256
+
+_PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,7 +82,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A null or empty text has no shingles and is linked with nothing. Texts of any length are read
     whole. Repeated rows each get the same result. A null doc_id comes last, so it names a component
-    only if that has no other. Other columns are ignored.
+    only if that has no other. Other columns are ignored, and an empty table gives no rows.
     """
     component = F.col("keeper.doc_id")
     rows, _ = _grouped(docs, similarity)
@@ -182,15 +192,22 @@ def _linked(
     if not mixed_count:
         return labels
     unsettled = store.for_join(crowded.join(mixed, "bucket").select("node", "label").distinct())
-    pairs = _pairs_by_rare_shingles(candidates, unsettled, similarity, store)
-    late_links, late_count = materialize_counted(_confirmed(pairs, candidates, similarity, store))
-    if not late_count:
-        return labels
+    prefixes = _prefixes(candidates, unsettled, similarity, store)
+    for wave in sorted(set(distinct_values(prefixes, "wave")) - {None}):
+        pairs = _pairs_of_wave(_with_label(prefixes, labels), wave, similarity, store)
+        links, count = materialize_counted(_confirmed(pairs, candidates, similarity, store))
+        if count:
+            labels = _joined(labels, links, candidates.select("node"), store)
+    return labels
+
+
+def _joined(labels: DataFrame, links: DataFrame, nodes: DataFrame, store: NarrowStore) -> DataFrame:
+    """The nodes' groups once further links have joined some."""
     for end in ("a", "b"):
-        labelled = _with_label(late_links.withColumnRenamed(end, "node"), labels)
-        late_links = labelled.drop("node").withColumnRenamed("label", end)
-    merged = store.for_join(connected_components(late_links))
-    rows = _with_label(candidates.select("node"), labels).toDF("member", "node")
+        labelled = _with_label(links.withColumnRenamed(end, "node"), labels)
+        links = labelled.drop("node").withColumnRenamed("label", end)
+    merged = store.for_join(connected_components(links))
+    rows = _with_label(nodes, labels).toDF("member", "node")
     return store.for_join(_with_label(rows, merged).select("member", "label").toDF("node", "group"))
 
 
@@ -215,12 +232,21 @@ def _with_sets(
 
     def compute(texts: list[bytes]) -> list:
         sets = similarity.sets_of(texts)
-        return [sets.counts, [row.tobytes() for row in sketch(sets)], sets.to_arrow()]
+        registers = [row.tobytes() for row in sketch(sets)]
+        return [sets.counts, registers, _parities(sets).to_arrow(), sets.to_arrow()]
 
-    schema = "size long, registers binary, shingles array<long>"
+    schema = "size long, registers binary, parity array<long>, shingles array<long>"
     return materialize(per_text(texts, compute, schema))
 
 
+def _parities(sets: Ragged) -> Ragged:
+    """Bitmaps in which each shingle flips a bit. Two sets differ in no fewer shingles than bits."""
+    bits, count = 64 * _PARITY_WORDS, len(sets.counts)
+    cells = sets.owners * bits + (sets.values % bits).view(np.int64)
+    odd = np.bincount(cells, minlength=count * bits) & 1
+    return Ragged(np.packbits(odd).view(np.uint64), np.arange(count + 1) * _PARITY_WORDS)
+
+
 def _confirmed(
     pairs: DataFrame, candidates: DataFrame, similarity: Similarity, store: NarrowStore
 ) -> DataFrame:
@@ -259,49 +285,97 @@ def _confirmed(
     return store.gathered(links)
 
 
-def _pairs_by_rare_shingles(
+def _prefixes(
     candidates: DataFrame, nodes: DataFrame, similarity: Similarity, store: NarrowStore
 ) -> DataFrame:
-    """All pairs of differently labelled nodes that might be linked, by prefix filtering.
+    """Each node's rarest shared shingles. Those that the same sets hold are one ``key``.
 
     With every set ordered from its rarest shingle to its commonest, two sets overlap in no more
     than the ``rest`` of either from their first common shingle on (Xiao, Wang, Lin and Yu, 2008).
+    The smaller set of a pair searches, and needs fewer keys for that. Only those have a ``wave``.
     """
+    size, rest = F.col("size"), F.col("rest")
     tokens = candidates.join(nodes, "node").select(
         "node", "label", "size", F.explode("shingles").alias("shingle")
     )
-    frequencies = store.for_join(tokens.groupBy("shingle").count().where(F.col("count") > 1))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-    size, rest = F.col("size"), F.col("rest")
-    ordered = tokens.join(frequencies, "shingle").withColumn(
-        "rest", F.row_number().over(commonest_first)
+    holders = F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("key")
+    shared = store.for_join(tokens.groupBy("shingle").agg(*holders).where(F.col("count") > 1))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "key")
+    prefixes = (
+        tokens.join(shared, "shingle")
+        .groupBy("node", "label", "size", "count", "key")
+        .agg(F.count("*").alias("rest"))
+        .withColumn("rest", F.sum(rest).over(commonest_first))
+        .where(similarity.reached(rest, size))
     )
-    prefixes = ordered.where(similarity.reached(rest, size)).drop("count")
     prefixes = materialize(store.gathered(prefixes))
+    mixed = prefixes.groupBy("key").agg(F.count_distinct("label").alias("labels"))
+    turn = (F.xxhash64("node") / 2.0**64 + 0.5) * F.col("labels") / FIRST_WAVE
+    wave = F.ceil(F.log(4.0, F.greatest(turn, F.lit(1.0))))
+    prefixes = (
+        prefixes.join(mixed.where(F.col("labels") > 1), "key")
+        .join(candidates.select("node", "parity"), "node")
+        .withColumn("wave", F.when(_could_link(similarity, "rest", "size"), wave))
+    )
+    return materialize(store.gathered(prefixes.drop("label", "labels", "count")))
 
-    def could_link(other_rest: str, other_size: str) -> Column:
-        overlap = F.least(rest, other_rest)
-        return similarity.reached(overlap, size + F.greatest(size, other_size) - overlap)
 
-    # The smaller set of a pair asks, and it asks whole groups first, so that no two members of one
-    # group are ever put together.
+def _pairs_of_wave(
+    prefixes: DataFrame, wave: int, similarity: Similarity, store: NarrowStore
+) -> DataFrame:
+    """For the searchers of a wave, all sets of other groups that they might be linked with.
+
+    A searcher asks whole groups first, so no two members of one group are ever put together. Both
+    joins are keyed by tile, which spreads a common key over many tasks.
+    """
+
+    def tile_of(node: str, count: str) -> Column:
+        return F.pmod(F.hash(node), F.ceil(F.col(count) / TILE_SETS))
+
+    def each_tile(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_SETS) - 1))
+
+    searchers = prefixes.where(F.col("wave") == wave)
+    searched = store.for_join(searchers.groupBy("key").agg(F.count("*").alias("searchers")))
+    others = prefixes.join(searched, "key").select(
+        *("key", "searchers", F.col("label").alias("other"), F.col("node").alias("b")),
+        *(F.col(name).alias(f"b_{name}") for name in ("rest", "size", "parity")),
+    )
     groups = store.for_join(
-        prefixes.groupBy("shingle", F.col("label").alias("other")).agg(
-            F.max("rest").alias("most_rest"), F.min("size").alias("least_size")
+        others.groupBy("key", "searchers", "other").agg(
+            F.count("*").alias("members"),
+            F.max("b_rest").alias("most_rest"),
+            F.min("b_size").alias("least_size"),
         )
     )
-    others = prefixes.select(
-        "shingle",
-        F.col("label").alias("other"),
-        F.col("node").alias("b"),
-        rest.alias("b_rest"),
-        size.alias("b_size"),
+    others = others.join(groups, ["key", "searchers", "other"]).select(
+        "key", "other", tile_of("b", "members").alias("tile"), "b", "b_rest", "b_size", "b_parity"
+    )
+    # Explicit, as adaptive execution would judge these tasks by their few bytes and merge them.
+    tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = materialize(store.gathered(groups.withColumn("lane", each_tile("searchers"))))
+
+    sizes = F.col("size") + F.col("b_size")
+    differing = sum(
+        F.bit_count(F.col("parity")[at].bitwiseXOR(F.col("b_parity")[at]))
+        for at in range(_PARITY_WORDS)
     )
     return (
-        prefixes.where(could_link("rest", "size"))
-        .join(groups, "shingle")
-        .where((F.col("label") != F.col("other")) & could_link("most_rest", "least_size"))
-        .join(others, ["shingle", "other"])
-        .where((size <= F.col("b_size")) & could_link("b_rest", "b_size"))
+        searchers.join(searched, "key")
+        .withColumn("lane", tile_of("node", "searchers"))
+        .repartition(tasks, "key", "lane")
+        .join(lanes, ["key", "lane"])
+        .where(F.col("label") != F.col("other"))
+        .where(_could_link(similarity, "most_rest", "least_size"))
+        .withColumn("tile", each_tile("members"))
+        .join(others, ["key", "other", "tile"])
+        .where(F.array("size", F.xxhash64("node")) <= F.array("b_size", F.xxhash64("b")))
+        .where(_could_link(similarity, "b_rest", "b_size"))
+        .where(similarity.reached(sizes - differing, sizes + differing))
         .select(F.col("node").alias("a"), "b")
     )
+
+
+def _could_link(similarity: Similarity, other_rest: str, other_size: str) -> Column:
+    overlap = F.least("rest", other_rest)
+    return similarity.reached(overlap, F.col("size") + F.greatest("size", other_size) - overlap)

@@ -6,10 +6,12 @@ import duckdb
 import numpy as np
 import pytest
 
+from streamhealth.llm import near_duplicates
 from streamhealth.llm.hashing import AT_WHITE_SPACE, Ragged, offsets_of, shingle_sets, split_words
 from streamhealth.llm.hyperminhash import estimate_jaccard, expected_collisions, sketch
 from streamhealth.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from streamhealth.llm.queries import NEAR_DUPLICATE_COMPONENTS_SQL, near_duplicate_components
+from streamhealth.scratch import materialize_counted
 from tests.compare import assert_same_table
 from tests.llm.corpus import documents, lowered_words, odd_rows, prose, texts
 
@@ -54,6 +56,37 @@ def test_groups_match_brute_force(spark, request, session):
     ) == brute_force(own)
 
 
+def templated(count):
+    """Pages from one template of 300 words, whose 16 slots take 6 values each."""
+    template, rng = prose("template", 300).split(), random.Random(0)
+    for _ in range(count):
+        template[10::18] = [f"slot{slot}value{rng.randrange(6)}" for slot in range(16)] + ["end"]
+        yield " ".join(template)
+
+
+def test_templated_pages_match_brute_force_with_few_candidates(spark, monkeypatch):
+    own, counts, confirm = list(templated(2000)), [], near_duplicates._confirmed
+
+    def counting(pairs, *arguments):
+        pairs, count = materialize_counted(pairs.distinct())
+        counts.append(count)
+        return confirm(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    monkeypatch.setattr(near_duplicates, "TILE_SETS", 40)
+    found = near_duplicate_groups(texts(spark, own)).orderBy("doc_id").collect()
+
+    columns, holds = {}, np.zeros((len(own), 1000), np.float32)
+    for at, text in enumerate(own):
+        holds[at, [columns.setdefault(shingle, len(columns)) for shingle in shingles(text)]] = 1
+    shared, sizes = holds @ holds.T, holds.sum(axis=1)
+    linked, groups = 4 * shared >= 3 * (sizes + sizes[:, None] - shared), np.arange(len(own))
+    while ((lowest := np.where(linked, groups, len(own)).min(axis=1)) != groups).any():
+        groups = lowest
+    assert [row.component_id for row in found] == groups.tolist() and len(set(groups)) > 5
+    assert len(counts) > 2 and sum(counts[1:]) < 0.01 * len(own) ** 2 / 2
+
+
 def test_the_query_matches_its_sql(spark, sample_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
