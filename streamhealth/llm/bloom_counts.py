@@ -43,32 +43,41 @@ def build_filter(keys: np.ndarray, levels: np.ndarray, bits_per_insertion: int)
     words = np.zeros(int(levels.sum()) * bits_per_insertion // 64 + 1, np.uint64)
     level = 1
     while len(keys):
-        places, masks = _probe(keys, level, len(words))
+        places, masks = _probe(keys, np.array([level], np.uint64), len(words))
         np.bitwise_or.at(words, places, masks)
         keys, levels = keys[levels > level], levels[levels > level]
         level += 1
     return words
 
 
-def read_levels(words: np.ndarray, keys: np.ndarray, highest: int) -> np.ndarray:
-    """The level of each key: never too low, unless it is over ``highest``."""
-    levels = np.zeros(len(keys), np.uint8 if highest < 256 else np.int64)
-    asking = np.arange(len(keys))
-    for level in range(1, highest + 1):
-        if not len(asking):
-            break
-        places, masks = _probe(keys, level, len(words))
-        present = np.flatnonzero(words[places] & masks == masks)
-        asking, keys = asking[present], keys[present]
-        levels[asking] = level
+def read_levels(
+    words: np.ndarray, keys: np.ndarray, highest: int, filters: np.ndarray | None = None
+) -> np.ndarray:
+    """The level of each key: never too low, unless it is over ``highest``.
+
+    If ``words`` holds many filters, the rows of ``filters`` give the start and the size of each
+    key's. The few keys that are still present are asked for ever more levels at a time.
+    """
+    if filters is None:
+        filters = np.broadcast_to(np.array([[0], [len(words)]]), (2, len(keys)))
+    levels, asking, passed = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+    while len(asking) and passed < highest:
+        asked = np.arange(passed + 1, min(max(2 * passed, 1), highest) + 1, dtype=np.uint64)
+        places, masks = _probe(keys, asked[:, None], filters[1].view(np.uint64))
+        present = words.take(places + filters[0]) & masks == masks
+        goes_on, passed = np.flatnonzero(present.all(axis=0)), passed + len(asked)
+        if len(asked) > 1:
+            levels[asking] += present.argmin(axis=0)
+        asking, keys, filters = asking[goes_on], keys[goes_on], filters.take(goes_on, axis=1)
+        levels[asking] = passed
     return levels
 
 
-def _probe(keys: np.ndarray, level: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bits that stand for each key at a level."""
-    hashes = mix(keys + (level * GOLDEN & (1 << 64) - 1))
+def _probe(keys: np.ndarray, levels: np.ndarray, size: np.ndarray | int) -> tuple[np.ndarray, ...]:
+    """The word and the bits that stand for each key at each level."""
+    hashes = mix(keys + levels * GOLDEN)
     places = ((hashes >> 36) * size >> 28).view(np.int64)
-    masks = np.zeros(len(keys), np.uint64)
+    masks = np.zeros(hashes.shape, np.uint64)
     for bit in range(_BITS_PER_PROBE):
         masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
     return places, masks

@@ -12,34 +12,41 @@ _MARKER_BYTES = 17
 
 
 class SharedArrays:
-    """Named groups of arrays of 64-bit numbers. They are gathered and sent a piece at a time."""
+    """Numbered groups of arrays of 64-bit numbers, gathered and sent in a few flat pieces.
+
+    Attributes:
+        pieces: for each group, the piece that holds it, or -1 if it wasn't given.
+        edges: for each group, where in that piece each of its arrays starts, and the last ends.
+    """
 
     def __init__(
-        self, context: SparkContext, groups: Iterable[tuple[int, Sequence[bytes]]]
+        self,
+        context: SparkContext,
+        groups: Iterable[tuple[int, Sequence[bytes]]],
+        group_count: int,
+        array_count: int,
     ) -> None:
+        self.pieces = np.full(group_count, -1)
+        self.edges = np.zeros((group_count, array_count + 1), np.int64)
         self._marker = secrets.token_bytes(_MARKER_BYTES)
         self._pieces: list[tuple[Broadcast, int]] = []
-        self._places: dict[int, tuple[int, list[int]]] = {}
         self._opened: dict[int, np.ndarray] = {}
         pending = bytearray()
-        for name, arrays in groups:
+        for number, arrays in groups:
             edges = [len(pending) // 8]
             for array in arrays:
                 pending += array
                 edges.append(len(pending) // 8)
-            self._places[name] = len(self._pieces), edges
+            self.pieces[number], self.edges[number] = len(self._pieces), edges
             if len(pending) >= _PIECE_BYTES:
                 self._send(context, pending)
         self._send(context, pending)
 
-    def get(self, name: int) -> list[np.ndarray] | None:
-        """Inside a task, the arrays of a group."""
-        if name not in self._places:
-            return None
-        piece, edges = self._places[name]
-        if piece not in self._opened:
-            self._opened[piece] = self._open(*self._pieces[piece])
-        return [self._opened[piece][start:end] for start, end in zip(edges, edges[1:])]
+    def piece(self, number: int) -> np.ndarray:
+        """Inside a task, all numbers of a piece."""
+        if number not in self._opened:
+            self._opened[number] = self._open(*self._pieces[number])
+        return self._opened[number]
 
     def _send(self, context: SparkContext, pending: bytearray) -> None:
         self._pieces.append((context.broadcast(self._marker + pending), len(pending) // 8))
