@@ -7,17 +7,28 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from streamhealth.feeds import FEEDS, Refused
+from streamhealth.frames import small_frame
 from streamhealth.operators.facts import FACT_MODELS
-from streamhealth.plans import export_load, hourly_load, maintenance, retention
+from streamhealth.plans import (
+    detail_load,
+    export_load,
+    history,
+    hourly_load,
+    maintenance,
+    retention,
+    upsert,
+    withdrawal,
+)
+from streamhealth.plans.outbox import CopyFailed
 from streamhealth.queries.catalog import all_queries
 from streamhealth.sinks.connector import Connector
 from streamhealth.sinks.database import Database
 from streamhealth.sinks.warehouse import Warehouse
-from streamhealth.sources.exports import open_export
 from streamhealth.sources.files import list_store
+from streamhealth.sources.manifest import open_export
 from streamhealth.sources.tables import read_table
 from streamhealth.streaming.facts import start_inbox_load
 
@@ -34,6 +45,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except Refused as error:
         print(f"{error.status}: {error}", file=sys.stderr)
         return 1
+    except CopyFailed as error:
+        print(f"copy_failed: {error}", file=sys.stderr)
+        return 3
     return 0
 
 
@@ -50,9 +64,19 @@ def _load(spark: SparkSession, arguments: Arguments) -> Report:
 def _load_details(spark: SparkSession, arguments: Arguments) -> Report:
     """Append one CSV export's lines, typed but not summed, to its component's detail table."""
     warehouse, feed = _warehouse(spark, arguments), FEEDS[arguments.feed]
-    export = open_export(spark, feed, arguments.component, arguments.path)
-    connector = Connector(**_read_json(arguments.connector)) if arguments.connector else None
-    return export_load.load_details(warehouse, feed, [export], connector, arguments.blank_rejects)
+    manifest = open_export(spark, feed, arguments.component, arguments.path)
+    connector = _connector(arguments)
+    return detail_load.load_details(warehouse, manifest, connector, arguments.blank_rejects)
+
+
+def _resume_copies(spark: SparkSession, arguments: Arguments) -> Report:
+    """Finish the copies to a database or another store that load or load-details left undone."""
+    warehouse, copied = _warehouse(spark, arguments), {}
+    if database := _database(arguments):
+        copied |= export_load.resume_copies(warehouse, database)
+    if connector := _connector(arguments):
+        copied |= detail_load.resume_copies(warehouse, connector)
+    return copied
 
 
 def _load_inbox(spark: SparkSession, arguments: Arguments) -> Report:
@@ -70,13 +94,38 @@ def _watch_inbox(spark: SparkSession, arguments: Arguments) -> Report:
 
 def _load_deliveries(spark: SparkSession, arguments: Arguments) -> Report:
     """Load and archive a feed table's new deliveries."""
-    # In this order, every delivery that is seen has its rows among the files that are seen.
-    deliveries = read_table(spark, arguments.data_dir, "deliveries")
-    rows = read_table(spark, arguments.data_dir, f"{arguments.feed}_feed")
     warehouse, model = _warehouse(spark, arguments), FACT_MODELS[arguments.feed]
+    rows, deliveries = _feed_tables(spark, arguments)
     return {"facts_written": hourly_load.load_new_deliveries(warehouse, model, rows, deliveries)}
 
 
+def _withdraw(spark: SparkSession, arguments: Arguments) -> Report:
+    """Remove deliveries from the facts, quarantine and archive that load-deliveries keeps."""
+    warehouse, feed = _warehouse(spark, arguments), FEEDS[arguments.feed]
+    ids = small_frame(spark, zip(arguments.delivery_ids), "delivery_id long")
+    return {"deliveries_withdrawn": withdrawal.withdraw_deliveries(warehouse, feed, ids)}
+
+
+def _compact_history(spark: SparkSession, arguments: Arguments) -> Report:
+    """Gather the pieces of the ledger, audit and quarantine that load-deliveries leaves."""
+    tables = hourly_load.FeedTables.of(FEEDS[arguments.feed]).history
+    pieces = history.compact_history(_warehouse(spark, arguments), tables)
+    return {table: counts._asdict() for table, counts in pieces.items()}
+
+
+def _merge_deliveries(spark: SparkSession, arguments: Arguments) -> Report:
+    """Add a feed table's new deliveries to the sums that give one current fact per bucket."""
+    warehouse, model = _warehouse(spark, arguments), FACT_MODELS[arguments.feed]
+    rows, deliveries = _feed_tables(spark, arguments)
+    return {"groups_touched": upsert.merge_new_deliveries(warehouse, model, rows, deliveries)}
+
+
+def _fold_deltas(spark: SparkSession, arguments: Arguments) -> Report:
+    """Fold the batches that merge-deliveries has added into their dates now."""
+    table = upsert.current_table(FACT_MODELS[arguments.feed])
+    return {"dates_rewritten": table.fold(_warehouse(spark, arguments))}
+
+
 def _backfill(spark: SparkSession, arguments: Arguments) -> Report:
     """Rebuild a range of dates in the table that load-deliveries keeps."""
     rows = read_table(spark, arguments.data_dir, f"{arguments.feed}_feed")
@@ -124,6 +173,16 @@ def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     return Warehouse(spark, arguments.warehouse, arguments.location)
 
 
+def _feed_tables(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, DataFrame]:
+    # In this order, every delivery that is seen has its rows among the files that are seen.
+    deliveries = read_table(spark, arguments.data_dir, "deliveries")
+    return read_table(spark, arguments.data_dir, f"{arguments.feed}_feed"), deliveries
+
+
+def _connector(arguments: Arguments) -> Connector | None:
+    return Connector(**_read_json(arguments.connector)) if arguments.connector else None
+
+
 def _database(arguments: Arguments) -> Database | None:
     return Database(**_read_json(arguments.database)) if arguments.database else None
 
@@ -164,6 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument(
         "--database", help="a JSON file with the url and properties of a SQL database for the facts"
     )
+    connector = options()
+    connector.add_argument(
+        "--connector", help="a JSON file with the format and options of a store for the records"
+    )
     feed = options()
     feed.add_argument("feed", choices=FEEDS)
     export = options()
@@ -182,14 +245,17 @@ def _parser() -> argparse.ArgumentParser:
     expiry.add_argument("--catch-up", action="store_true", help="also expire older days")
 
     command(_load, feed, export, warehouse, database)
-    details = command(_load_details, feed, export, warehouse)
-    details.add_argument(
-        "--connector", help="a JSON file with the format and options of a store for the records"
-    )
+    command(_load_details, feed, export, warehouse, connector)
+    command(_resume_copies, warehouse, database, connector)
     command(_load_inbox, inbox, warehouse, database)
     watch = command(_watch_inbox, inbox, warehouse, database)
     watch.add_argument("--poll-every", help="such as '1 minute'; without it, catch up and stop")
     command(_load_deliveries, feed, data, warehouse)
+    withdraw = command(_withdraw, feed, warehouse)
+    withdraw.add_argument("delivery_ids", type=int, nargs="+", metavar="delivery_id")
+    command(_compact_history, feed, warehouse)
+    command(_merge_deliveries, feed, data, warehouse)
+    command(_fold_deltas, feed, warehouse)
     backfill = command(_backfill, feed, data, warehouse)
     backfill.add_argument("--first", type=date.fromisoformat, required=True)
     backfill.add_argument("--last", type=date.fromisoformat, required=True)

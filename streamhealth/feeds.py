@@ -1,7 +1,7 @@
 """The two feeds: what their exports hold and which tables a component's records go to."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 
@@ -12,6 +12,9 @@ VERSIONED_COMPONENT = "pillar"
 COMPONENT_PATTERN = "[a-z0-9_]+"
 DETAIL_TABLE_PATTERN = "{component}_raw"
 
+# The header name that every feed has.
+TIME_HEADER = "_time"
+
 
 class Refused(ValueError):
     """An export that can't be loaded. ``status`` is the word that the load audit records."""
@@ -58,28 +61,6 @@ class Feed:
     metric_name: str
     versioned_metric_name: str
 
-    def positions(self, header: Sequence[str]) -> dict[str, int | None]:
-        """Where each column stands in a header, from 0, or None for an absent optional one.
-
-        Names match in any order and case, and unknown names are ignored.
-
-        Raises:
-            BadHeader: a name is missing or repeated, or two names offer the same column.
-        """
-        names = [name.lower() for name in header]
-        repeated = sorted({name for name in names if name and names.count(name) > 1})
-        if repeated:
-            raise BadHeader(f"the header repeats {', '.join(repeated)}")
-        positions = {}
-        for field in self.fields:
-            present = [name for name in field.header_names if name.lower() in names]
-            if len(present) > 1:
-                raise BadHeader(f"the header is ambiguous: it has both {' and '.join(present)}")
-            if not present and field.default is None:
-                raise BadHeader(f"the header lacks {' or '.join(field.header_names)}")
-            positions[field.column] = names.index(present[0].lower()) if present else None
-        return positions
-
     def fact_table(self, component: str) -> str:
         return self.fact_table_pattern.format(component=component_name(component))
 
@@ -104,12 +85,18 @@ def component_name(typed: str | None) -> str:
     return name
 
 
+def components_in(table_names: Iterable[str], table_pattern: str) -> list[str]:
+    """The components that have a table of this pattern among the names."""
+    pattern = re.compile(table_pattern.format(component=f"({COMPONENT_PATTERN})"))
+    return [match[1] for match in map(pattern.fullmatch, table_names) if match]
+
+
 # The header names that the exporters write, and the names that dashboards read.
 # Some availability exporters label their error counter SuccessCount; it holds errors all the same.
 AVAILABILITY = Feed(
     name="availability",
     fields=(
-        Field("time_text", ("_time",)),
+        Field("time_text", (TIME_HEADER,)),
         Field("title", ("title",)),
         Field("c_facility", ("cFacility",)),
         Field("c_region", ("cRegion",)),
@@ -126,7 +113,7 @@ AVAILABILITY = Feed(
 SUCCESS = Feed(
     name="success",
     fields=(
-        Field("time_text", ("_time",)),
+        Field("time_text", (TIME_HEADER,)),
         Field("c_region", ("cRegion",)),
         Field("host", ("host",)),
         Field("stream_id", ("streamID",), Kind.WHOLE),

@@ -27,6 +27,8 @@ from streamhealth.functions.text import is_stream_title, title_id
 
 PER_COMPONENT = ("component",)
 PER_DELIVERY = ("delivery_id", "component")
+PER_EXPORT = ("export", "component")
+REJECT_REASONS = ("bad_time", "bad_stream_id", "null_count", "null_rate")
 
 # The success feed's facts use this clock in every season, while availability facts use UTC.
 SUCCESS_CLOCK_MINUTES = -5 * 60

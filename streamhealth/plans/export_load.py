@@ -1,39 +1,34 @@
-"""From CSV exports to one fact table, or one detail table, per component.
+"""From CSV exports to one fact table per component.
 
 Each export is rolled up on its own, so a bucket that two exports share gives two facts. All
 exports of a feed are read and summed in one pass, however many components they belong to.
 
-Rejected groups and lines always go to a quarantine table. With ``blank_rejects``, each of them also
-leaves a blank record in its component's table, for consumers that count those.
+Rejected groups always go to a quarantine table. With ``blank_rejects``, each of them also leaves a
+blank record in its component's table, for consumers that count those.
 """
 
-import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.feeds import (
-    AVAILABILITY,
-    COMPONENT_PATTERN,
-    DETAIL_TABLE_PATTERN,
-    Feed,
-    component_name,
-)
+from streamhealth.feeds import FEEDS, Feed, component_name, components_in
 from streamhealth.frames import concurrently, small_frame, union_all
-from streamhealth.operators.facts import FACT_MODELS, FactModel, accepted, blanked, rejected
+from streamhealth.operators.facts import FACT_MODELS, PER_EXPORT, FactModel
+from streamhealth.plans import outbox
+from streamhealth.plans.history import keep_short
 from streamhealth.scratch import cached
-from streamhealth.sinks.connector import Connector
 from streamhealth.sinks.database import Database
-from streamhealth.sinks.warehouse import Load, Table, Warehouse
-from streamhealth.sources.exports import (
-    Export,
+from streamhealth.sinks.warehouse import LOAD_ID, Load, Table, Warehouse
+from streamhealth.sources.exports import no_export_rows, read_exports
+from streamhealth.sources.manifest import (
+    checked_paths,
     list_inbox,
+    loadable,
     open_export,
     open_exports,
-    read_exports,
 )
 
 #: One row per export that was loaded or refused.
@@ -42,25 +37,20 @@ AUDIT = Table("load_audit")
 #: Takes a fact table's name and its new rows, with their ``export``.
 FactCopy = Callable[[str, DataFrame], object]
 
-_PER_EXPORT = ("export", "component")
 _AUDIT_COUNTS = ("rows_read", "rows_filtered", "facts_written", "groups_rejected")
+_DESTINATION = "database"
 
 
 def fact_table(feed: Feed, component: str) -> Table:
     return Table(feed.fact_table(component), sliced_by="DATE_KEY")
 
 
-def detail_table(feed: Feed, component: str) -> Table:
-    """A warehouse is one namespace, so there the table's name starts with its feed's."""
-    return Table(f"{feed.name}_{feed.detail_table(component)}", sliced_by="date_key", regroup=False)
-
-
 def group_quarantine(feed: Feed) -> Table:
     return Table(f"{feed.name}_rejected_export_groups")
 
 
-def line_quarantine(feed: Feed) -> Table:
-    return Table(f"{feed.name}_rejected_export_lines")
+#: The tables that gain a piece with every load.
+HISTORY = [AUDIT, *map(group_quarantine, FEEDS.values())]
 
 
 def load_component(
@@ -79,34 +69,47 @@ def load_component(
         Refused: the component's name is missing or bad, or the header is.
     """
     component_name(component)
-    export = open_export(warehouse.spark, feed, component, path)
-    return load_exports(warehouse, [export], database, blank_rejects)[feed.fact_table(component)]
+    manifest = open_export(warehouse.spark, feed, component, path)
+    return load_exports(warehouse, manifest, database, blank_rejects)[feed.fact_table(component)]
 
 
 def load_exports(
     warehouse: Warehouse,
-    exports: Sequence[Export],
+    manifest: DataFrame,
     database: Database | None = None,
     blank_rejects: bool = False,
 ) -> dict[str, int]:
-    """Load exports that must all be loadable. Returns the facts written per table.
+    """Load a manifest's exports, which must all be loadable. Returns the facts written per table.
 
     With a ``database``, the facts are also appended to the tables of the same names there. That
     happens once the load is published, so a load that fails leaves no copy for its retry to double.
 
     Raises:
         Refused: before anything is written.
+        CopyFailed: the facts are stored all the same, and :func:`resume_copies` finishes the job.
     """
-    for export in exports:
-        export.check()
-    with warehouse.load() as load:
-        written = _write_exports(load, exports, None, blank_rejects)
+    checked_paths(manifest)
+
+    def store(load: Load) -> tuple[int, dict[str, int]]:
+        written = _write_exports(load, manifest, None, blank_rejects)
+        if database:
+            outbox.enqueue(load, _DESTINATION, written)
+        return load.number, written
+
+    number, written = warehouse.apply(store)
+    keep_short(warehouse, HISTORY)
     if database:
-        for table in {fact_table(export.feed, export.component) for export in exports}:
-            database.append(table.name, _as_written(load, table).drop("export"))
+        pending = dict.fromkeys(written, [number])
+        outbox.deliver(warehouse, _DESTINATION, pending, partial(_send, database))
     return written
 
 
+def resume_copies(warehouse: Warehouse, database: Database) -> dict[str, int]:
+    """Give the database the facts that it still lacks of such loads. Returns how many, per table."""
+    pending = outbox.pending_loads(warehouse, _DESTINATION)
+    return outbox.deliver(warehouse, _DESTINATION, pending, partial(_send, database))
+
+
 def load_inbox(
     warehouse: Warehouse, inbox: str, database: Database | None = None
 ) -> dict[str, int]:
@@ -116,154 +119,68 @@ def load_inbox(
     under a new name.
     """
     listing = list_inbox(warehouse.spark, inbox)
-    with warehouse.load() as load:
-        return write_new_exports(load, listing, database)
+    written = warehouse.apply(lambda load: write_new_exports(load, listing, database))
+    keep_short(warehouse, HISTORY)
+    return written
 
 
 def write_new_exports(
-    load: Load, listing: Mapping[str, Sequence[str]], database: Database | None = None
+    load: Load, listing: DataFrame, database: Database | None = None
 ) -> dict[str, int]:
     """Write the exports of an inbox listing that the audit table doesn't know.
 
-    The ``database`` keeps its own record of them, as a load may stop after it took their facts.
+    Executors compare the two, and only the new exports are looked into. The ``database`` keeps its
+    own record of them, as a load may stop after it took their facts.
     """
-    warehouse, spark = load.warehouse, load.warehouse.spark
-    if listing and warehouse.exists(AUDIT):
-        names = small_frame(spark, [(name,) for name in listing], "export string")
-        new = names.join(warehouse.read(AUDIT), "export", "left_anti").collect()
-        listing = {name: listing[name] for (name,) in new}
+    if load.warehouse.exists(AUDIT):
+        listing = listing.join(load.published(AUDIT), "export", "left_anti")
     copy = partial(database.append_once, key="export") if database else None
-    return _write_exports(load, open_exports(spark, listing), copy, blank_rejects=False)
+    return _write_exports(load, open_exports(listing), copy, blank_rejects=False)
+
+
+def read_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The facts of all of a feed's components as one frame, with ``export`` and ``component``."""
+    model, snapshot = FACT_MODELS[feed.name], warehouse.snapshot()
+    frames = [
+        model.from_table_rows(
+            snapshot.read(fact_table(feed, name)).withColumn("component", F.lit(name)),
+            name,
+            *PER_EXPORT,
+        )
+        for name in components_in(warehouse.table_names(), feed.fact_table_pattern)
+    ]
+    return union_all(frames or [model.facts(no_export_rows(warehouse.spark, feed), PER_EXPORT)])
 
 
 def _write_exports(
-    load: Load, exports: Sequence[Export], copy: FactCopy | None, blank_rejects: bool
+    load: Load, manifest: DataFrame, copy: FactCopy | None, blank_rejects: bool
 ) -> dict[str, int]:
     """Write the facts, rejected groups and audit rows of exports. Refused ones are only audited."""
     spark = load.warehouse.spark
     counts = [small_frame(spark, [], f"export string, {' long, '.join(_AUDIT_COUNTS)} long")]
-    loadable = [export for export in exports if not export.refusal()]
+    components = list(checked_paths(loadable(manifest)))
     with ExitStack() as stack:
         fact_writes: dict[str, Callable[[], int]] = {}
         other_writes = []
-        for model in FACT_MODELS.values():
-            own = [export for export in loadable if export.feed == model.feed]
-            if not own:
-                continue
-            keyed = model.keyed(read_exports(spark, model.feed, own))
-            groups = stack.enter_context(cached(model.judge(model.sum_up(keyed, _PER_EXPORT))))
+        for feed in dict(components):
+            model = FACT_MODELS[feed.name]
+            keyed = model.keyed(read_exports(feed, loadable(manifest)))
+            groups = stack.enter_context(cached(model.judge(model.sum_up(keyed, PER_EXPORT))))
             in_scope = groups.where(model.in_scope())
             as_facts = model.blanked_facts_of if blank_rejects else model.facts_of
-            facts = as_facts(in_scope, _PER_EXPORT)
-            for component in _components(own):
+            facts = as_facts(in_scope, PER_EXPORT)
+            for component in (name for own, name in components if own == feed):
                 write = partial(_write_facts, load, model, component, facts, copy)
-                fact_writes[model.feed.fact_table(component)] = write
-            rejects = model.rejects_of(in_scope, _PER_EXPORT)
-            other_writes.append(partial(load.append, group_quarantine(model.feed), rejects))
+                fact_writes[feed.fact_table(component)] = write
+            rejects = model.rejects_of(in_scope, PER_EXPORT)
+            other_writes.append(partial(load.append, group_quarantine(feed), rejects))
             counts.append(_audit_counts(model, groups))
         # The audit goes first and fills the caches, which the other writes then share.
-        load.append(AUDIT, _audit_rows(exports, union_all(counts)))
+        load.append(AUDIT, _audit_rows(manifest, components, union_all(counts)))
         written = concurrently(spark, [*fact_writes.values(), *other_writes])
     return dict(zip(fact_writes, written, strict=False))
 
 
-def read_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The facts of all of a feed's components as one frame, with ``export`` and ``component``."""
-    model = FACT_MODELS[feed.name]
-    frames = [
-        model.from_table_rows(
-            warehouse.read(fact_table(feed, name)).withColumn("component", F.lit(name)),
-            name,
-            *_PER_EXPORT,
-        )
-        for name in _components_in(warehouse, feed.fact_table_pattern)
-    ]
-    return union_all(frames or [model.facts(read_exports(warehouse.spark, feed, []), _PER_EXPORT)])
-
-
-def read_details(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The detail records of all of a feed's components as one frame."""
-    names = _components_in(warehouse, f"{feed.name}_{DETAIL_TABLE_PATTERN}")
-    frames = [warehouse.read(detail_table(feed, name)) for name in names]
-    records = union_all(frames or [accepted(_judged_lines(warehouse, feed, []))])
-    return records.select(*_PER_EXPORT, *FACT_MODELS[feed.name].detail_columns)
-
-
-def load_details(
-    warehouse: Warehouse,
-    feed: Feed,
-    exports: Sequence[Export],
-    connector: Connector | None = None,
-    blank_rejects: bool = False,
-) -> dict[str, int]:
-    """Store every line of a feed's exports as a typed record. Returns the records per table.
-
-    With a ``connector``, the published records are then also appended to its ``<component>_raw``.
-    Nothing is cached: each component's table is written from that component's files alone, and the
-    quarantine from one more scan.
-
-    Raises:
-        Refused: before anything is written.
-    """
-    rejects = rejected(_judged_lines(warehouse, feed, exports))
-    names = _components(exports)
-
-    def write(load: Load, name: str) -> int:
-        own = [export for export in exports if component_name(export.component) == name]
-        lines = _judged_lines(warehouse, feed, own)
-        records = blanked(lines, keep=_PER_EXPORT) if blank_rejects else accepted(lines)
-        return load.append(detail_table(feed, name), records)
-
-    with warehouse.load() as load:
-        writes = [partial(write, load, name) for name in names]
-        quarantine = partial(load.append, line_quarantine(feed), rejects)
-        *written, _ = concurrently(warehouse.spark, [*writes, quarantine])
-    for name in names if connector else []:
-        records = load.written(detail_table(feed, name))
-        columns = FACT_MODELS[feed.name].detail_columns
-        connector.append(feed.detail_table(name), records.select(*columns))
-    return dict(zip(map(feed.detail_table, names), written, strict=True))
-
-
-def load_all_details(warehouse: Warehouse, exports: Sequence[Export]) -> list[Export]:
-    """Store the lines of any feed's exports, feed by feed. Returns the refused ones, left out."""
-    loadable = [export for export in exports if not export.refusal()]
-    for feed in dict.fromkeys(export.feed for export in loadable):
-        load_details(warehouse, feed, [export for export in loadable if export.feed == feed])
-    return [export for export in exports if export.refusal()]
-
-
-def detail_totals(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """A feed's stored records, errors and requests per detail table, date and stream."""
-    errors, others = (F.col(name).cast("decimal(20)") for name in FACT_MODELS[feed.name].counts)
-    requests = others if feed == AVAILABILITY else errors + others
-    table_name = F.format_string(DETAIL_TABLE_PATTERN.format(component="%s"), "component")
-    keys = F.lit(feed.name).alias("feed"), table_name.alias("table_name"), "date_key", "stream_id"
-    return (
-        read_details(warehouse, feed)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("record_count"),
-            F.sum(errors).try_cast("long").alias("error_count"),
-            F.sum(requests).try_cast("long").alias("request_count"),
-        )
-    )
-
-
-def _judged_lines(warehouse: Warehouse, feed: Feed, exports: Sequence[Export]) -> DataFrame:
-    rows = read_exports(warehouse.spark, feed, exports)
-    return FACT_MODELS[feed.name].judge_rows(rows, _PER_EXPORT)
-
-
-def _components(exports: Sequence[Export]) -> list[str]:
-    return sorted({component_name(export.component) for export in exports})
-
-
-def _components_in(warehouse: Warehouse, table_pattern: str) -> list[str]:
-    pattern = re.compile(table_pattern.format(component=f"({COMPONENT_PATTERN})"))
-    return [match[1] for match in map(pattern.fullmatch, warehouse.table_names()) if match]
-
-
 def _write_facts(
     load: Load, model: FactModel, component: str, facts: DataFrame, copy: FactCopy | None
 ) -> int:
@@ -275,10 +192,11 @@ def _write_facts(
     return written
 
 
-def _as_written(load: Load, table: Table) -> DataFrame:
-    """A load's rows of a fact table, with the date back in front, where SQL tables have it."""
-    rows = load.written(table)
-    return rows.select(table.sliced_by, *(name for name in rows.columns if name != table.sliced_by))
+def _send(database: Database, table_name: str, facts: DataFrame) -> int:
+    """Append stored facts once per load, with the date back in front, where SQL tables have it."""
+    rest = facts.drop("DATE_KEY", "export", LOAD_ID).columns
+    rows = facts.select("DATE_KEY", *rest, F.col(LOAD_ID).cast("string"))
+    return database.append_once(table_name, rows, key=LOAD_ID)
 
 
 def _audit_counts(model: FactModel, groups: DataFrame) -> DataFrame:
@@ -291,19 +209,23 @@ def _audit_counts(model: FactModel, groups: DataFrame) -> DataFrame:
     )
 
 
-def _audit_rows(exports: Sequence[Export], counts: DataFrame) -> DataFrame:
-    def verdict(export: Export) -> tuple[str | None, ...]:
-        if refusal := export.refusal():
-            return export.name, refusal.status, str(refusal), None, None
-        table = export.feed.fact_table(export.component)
-        return export.name, "loaded", None, table, export.feed.metric_column(export.component)
-
-    verdicts = small_frame(
-        counts.sparkSession,
-        map(verdict, exports),
-        "export string, status string, problem string, target_table string, metric_column string",
+def _audit_rows(
+    manifest: DataFrame, components: list[tuple[Feed, str]], counts: DataFrame
+) -> DataFrame:
+    targets = small_frame(
+        manifest.sparkSession,
+        [
+            ("loaded", feed.name, name, feed.fact_table(name), feed.metric_column(name))
+            for feed, name in components
+        ],
+        "status string, feed string, component string, target_table string, metric_column string",
     )
+    verdicts = manifest.select("export", "feed", "component", "refusal.*").distinct()
+    verdicts = verdicts.fillna({"status": "loaded"})
     loaded = F.col("status") == "loaded"
-    return verdicts.join(counts, "export", "left").withColumns(
-        {count: F.when(loaded, F.coalesce(count, F.lit(0))) for count in _AUDIT_COUNTS}
+    return (
+        verdicts.join(targets, ["status", "feed", "component"], "left")
+        .select("export", "status", "problem", "target_table", "metric_column")
+        .join(counts, "export", "left")
+        .withColumns({name: F.when(loaded, F.coalesce(name, F.lit(0))) for name in _AUDIT_COUNTS})
     )

@@ -8,13 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.feeds import Feed
-from streamhealth.frames import concurrently, distinct_values
+from streamhealth.frames import concurrently, distinct_values, union_all
 from streamhealth.functions.text import name_dates
 from streamhealth.operators.event_time import utc_today
-from streamhealth.operators.facts import PER_DELIVERY, FactModel
+from streamhealth.operators.facts import PER_DELIVERY, REJECT_REASONS, FactModel
 from streamhealth.plans.ledger import Claim, of_feed, take_in
 from streamhealth.plans.retention import RETENTION_DAYS, is_due
-from streamhealth.scratch import cached
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
 
@@ -23,49 +22,74 @@ class FeedTables:
     """The tables that the hourly load keeps for a feed."""
 
     ledger: Table
+    audit: Table
     facts: Table
     rejects: Table
     archive: Table
     expired: Table
+    withdrawn: Table
 
     @classmethod
     def of(cls, feed: Feed) -> "FeedTables":
         return cls(
             ledger=Table(f"{feed.name}_loaded_deliveries"),
+            audit=Table(f"{feed.name}_delivery_audit"),
             facts=Table(f"{feed.name}_facts", sliced_by="date_key"),
             rejects=Table(f"{feed.name}_rejects"),
             archive=Table(f"{feed.name}_archive", sliced_by="name_dates", regroup=False),
             expired=Table(f"{feed.name}_expired_deliveries"),
+            withdrawn=Table(f"{feed.name}_withdrawn_deliveries"),
         )
 
+    @property
+    def history(self) -> list[Table]:
+        """The tables that gain a piece with every run or clean-up."""
+        return [self.ledger, self.audit, self.rejects, self.expired, self.withdrawn]
+
 
 def load_new_deliveries(
-    warehouse: Warehouse, model: FactModel, rows: DataFrame, deliveries: DataFrame
+    warehouse: Warehouse,
+    model: FactModel,
+    rows: DataFrame,
+    deliveries: DataFrame,
+    run_number: int | None = None,
 ) -> int:
     """Load the listed deliveries that aren't loaded yet. Returns how many facts were written.
 
     Each delivery is rolled up on its own, so late rows and re-exports give further facts for a
     bucket. Rows of unlisted deliveries wait until they are listed. A delivery is loaded only once,
-    so list it after all of its rows have landed, and open ``deliveries`` before ``rows``.
+    even by runs that overlap, so list it after all of its rows have landed, and open ``deliveries``
+    before ``rows``. The audit notes it under the scheduler's ``run_number``, or else under the one
+    after the last that it has.
     """
     tables = FeedTables.of(model.feed)
     listed = of_feed(deliveries, model.feed.name).withColumn("name_dates", _name_dates_key())
 
+    def offer() -> DataFrame:
+        if not warehouse.exists(tables.withdrawn):
+            return listed
+        return listed.join(warehouse.read(tables.withdrawn), "delivery_id", "left_anti")
+
     def write(load: Load, new: Claim) -> int:
         roll_up = partial(write_facts, load, model, new.rows_of(rows))
         archive = partial(load.append, tables.archive, new.rows_of(rows, "name_dates"))
         written, _ = concurrently(warehouse.spark, [roll_up, archive])
+        _write_audit(load, tables, new, run_number)
         return written
 
-    return sum(take_in(warehouse, tables.ledger, lambda: listed, write))
+    return sum(take_in(warehouse, tables.ledger, offer, write, tables.history[1:]))
 
 
 def write_facts(load: Load, model: FactModel, rows: DataFrame) -> int:
-    """Append one fact per delivery and group, and quarantine the groups that fail."""
+    """Append one fact per delivery and group, and quarantine the groups that fail, in one pass."""
     tables = FeedTables.of(model.feed)
-    with cached(model.judge(model.rollup(rows, PER_DELIVERY))) as groups:
-        load.append(tables.rejects, model.rejects_of(groups, PER_DELIVERY))
-        return load.append(tables.facts, as_stored(model.facts_of(groups, PER_DELIVERY)))
+    groups = as_stored(model.judge(model.rollup(rows, PER_DELIVERY)))
+    columns = {
+        tables.facts: model.facts_of(groups, PER_DELIVERY, "merged_facts").columns,
+        tables.rejects: model.rejects_of(groups, PER_DELIVERY).columns,
+    }
+    table = F.when(F.isnull("reject_reason"), tables.facts.name).otherwise(tables.rejects.name)
+    return load.append_split(groups, table, columns)[tables.facts]
 
 
 def as_stored(facts: DataFrame) -> DataFrame:
@@ -88,24 +112,47 @@ def expire_archive(
     tables = FeedTables.of(feed)
     run_date = run_date or utc_today()
     last_day = run_date - timedelta(days=age_days)
-    due = warehouse.read(tables.ledger).where(is_due(F.col("file_name"), last_day, catch_up))
-    if warehouse.exists(tables.expired):
-        due = due.join(warehouse.read(tables.expired), "delivery_id", "left_anti")
-    with warehouse.load() as load:
+
+    def expire(load: Load) -> int:
+        due = load.published(tables.ledger).where(is_due(F.col("file_name"), last_day, catch_up))
+        if warehouse.exists(tables.expired):
+            due = due.join(load.published(tables.expired), "delivery_id", "left_anti")
         record = due.select("delivery_id", "name_dates", F.lit(run_date).alias("expired_on"))
         expired = load.append(tables.expired, record)
         load.clear(tables.archive, distinct_values(load.written(tables.expired), "name_dates"))
         return expired
 
+    return warehouse.apply(expire)
+
+
+def delivery_outcomes(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Per loaded delivery: its run, the rows read, its facts, and its rejected groups by reason."""
+    tables, snapshot = FeedTables.of(feed), warehouse.snapshot()
+    audit = snapshot.read(tables.audit).select("delivery_id", "run_number", "rows_read")
+    loaded = audit.join(snapshot.read(tables.ledger), "delivery_id", "left_semi")
+    reasons = snapshot.read(tables.rejects).groupBy("delivery_id").agg(
+        *(F.count_if(F.col("reject_reason") == reason).alias(reason) for reason in REJECT_REASONS)
+    )
+    counted = with_row_counts(loaded, fact_rows=snapshot.read(tables.facts))
+    return counted.join(reasons, "delivery_id", "left").fillna(0)
+
+
+def with_row_counts(deliveries: DataFrame, **tables: DataFrame) -> DataFrame:
+    """Add to each delivery, under each keyword, how many rows of it that frame has."""
+    tagged = (rows.select("delivery_id", F.lit(name).alias("of")) for name, rows in tables.items())
+    counts = (F.count_if(F.col("of") == name).alias(name) for name in tables)
+    counted = union_all(tagged).groupBy("delivery_id").agg(*counts)
+    return deliveries.join(counted, "delivery_id", "left").fillna(0, list(tables))
+
 
 def delivery_inventory(warehouse: Warehouse, feed: Feed, summed: str) -> DataFrame:
     """Per loaded delivery: whether it expired, its archived rows, its facts and their sum."""
-    tables = FeedTables.of(feed)
-    archived = warehouse.read(tables.archive).groupBy("delivery_id")
-    facts = warehouse.read(tables.facts).groupBy("delivery_id")
-    loaded = warehouse.read(tables.ledger).select("delivery_id")
+    tables, snapshot = FeedTables.of(feed), warehouse.snapshot()
+    archived = snapshot.read(tables.archive).groupBy("delivery_id")
+    facts = snapshot.read(tables.facts).groupBy("delivery_id")
+    loaded = snapshot.read(tables.ledger).select("delivery_id")
     has_expired = warehouse.exists(tables.expired)
-    expired = warehouse.read(tables.expired) if has_expired else loaded.limit(0)
+    expired = snapshot.read(tables.expired) if has_expired else loaded.limit(0)
     flags = expired.select("delivery_id", F.lit(True).alias("expired"))
     return (
         loaded.join(flags, "delivery_id", "left")
@@ -119,6 +166,25 @@ def delivery_inventory(warehouse: Warehouse, feed: Feed, summed: str) -> DataFra
     )
 
 
+def _write_audit(load: Load, tables: FeedTables, new: Claim, run_number: int | None) -> None:
+    """Count what the load has written, which reads one column of it."""
+    if run_number is None:
+        run_number = load.marks.get(tables.audit.name, 0) + 1
+    load.marks[tables.audit.name] = run_number
+    loaded = new.deliveries.select(
+        "delivery_id",
+        F.lit(run_number).alias("run_number"),
+        F.lit(load.number).alias("loaded_by"),
+    )
+    audit = with_row_counts(
+        loaded,
+        rows_read=load.written(tables.archive),
+        facts_written=load.written(tables.facts),
+        groups_rejected=load.written(tables.rejects),
+    )
+    load.append(tables.audit, audit.coalesce(1))
+
+
 def _name_dates_key() -> Column:
     """All dates in a file's name as one word. Deliveries that share it always expire together."""
     dates = name_dates(F.col("file_name")).cast("array<string>")

@@ -4,13 +4,14 @@ The ledger is written in the same load as the job's other tables, so a delivery
 and in all of them, or in none.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamhealth.plans.history import keep_short
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
 T = TypeVar("T")
@@ -48,35 +49,39 @@ def take_in(
     ledger: Table,
     offer: Callable[[], DataFrame],
     write: Callable[[Load, Claim], T],
+    history: Sequence[Table] = (),
 ) -> list[T]:
     """Have ``write`` load the offered deliveries that the ledger lacks, and return its results.
 
-    A backlog is worked off in several loads, each recorded and published on its own. ``offer`` is
-    asked again for each of them.
+    A backlog is worked off in several loads, each recorded and published on its own. A load that
+    another run overtakes starts over with what that one left. ``offer`` is asked again every time.
+    Afterwards the ledger and the job's other ``history`` tables are gathered if that is due.
     """
-    results = []
-    while True:
-        with warehouse.load() as load:
-            claim, count = _claim(load, ledger, offer())
-            if claim:
-                results.append(write(load, claim))
-        if count < DELIVERIES_PER_LOAD:
-            return results
 
-
-def _claim(load: Load, ledger: Table, deliveries: DataFrame) -> tuple[Claim | None, int]:
-    """Record the next deliveries and return them, or None if there is no work, and their number.
-
-    They are read back from the ledger, so all of the load's writes see the same ones even if more
-    arrive meanwhile. The very first load always goes ahead, to create the job's tables.
-    """
-    warehouse = load.warehouse
-    is_first = not warehouse.exists(ledger)
+    def take_next(load: Load) -> tuple[list[T], int]:
+        # The very first load always goes ahead, to create the job's tables.
+        is_first = ledger.name not in load.marks
+        claim = _claim(load, ledger, offer())
+        if not claim.ids and not is_first:
+            return [], 0
+        load.marks[ledger.name] = load.marks.get(ledger.name, 0) + len(claim.ids)
+        load.append(ledger, claim.deliveries.coalesce(1))
+        return [write(load, claim)], len(claim.ids)
+
+    results, count = [], DELIVERIES_PER_LOAD
+    while count == DELIVERIES_PER_LOAD:
+        result, count = warehouse.apply(take_next)
+        results += result
+    if results:
+        keep_short(warehouse, [ledger, *history])
+    return results
+
+
+def _claim(load: Load, ledger: Table, deliveries: DataFrame) -> Claim:
+    """The next deliveries. All of the load's writes see the same, even if more arrive meanwhile."""
     deliveries = deliveries.where(F.col("delivery_id").isNotNull())
-    if not is_first:
-        deliveries = deliveries.join(warehouse.read(ledger), "delivery_id", "left_anti")
-    count = load.append(ledger, deliveries.orderBy("delivery_id").limit(DELIVERIES_PER_LOAD))
-    if not count and not is_first:
-        return None, 0
-    new = load.written(ledger)
-    return Claim(new, [row.delivery_id for row in new.select("delivery_id").collect()]), count
+    if load.warehouse.exists(ledger):
+        deliveries = deliveries.join(load.published(ledger), "delivery_id", "left_anti")
+    new = deliveries.orderBy("delivery_id").limit(DELIVERIES_PER_LOAD).toArrow()
+    frame = load.warehouse.spark.createDataFrame(new, deliveries.schema)
+    return Claim(frame, new["delivery_id"].to_pylist())

@@ -1,7 +1,7 @@
 """Repairs to the per-delivery fact table that the hourly load keeps.
 
 Once that load has run, repairs leave out the deliveries that it hasn't taken in yet. Its next run
-will append those, and they would count twice.
+will append those, and they would count twice. Withdrawn deliveries are left out too.
 """
 
 from collections.abc import Sequence
@@ -14,15 +14,18 @@ from streamhealth.functions import clock
 from streamhealth.operators.event_time import dated_between
 from streamhealth.operators.facts import PER_COMPONENT, PER_DELIVERY, FactModel
 from streamhealth.plans.hourly_load import FeedTables, as_stored
-from streamhealth.sinks.warehouse import Warehouse
+from streamhealth.sinks.warehouse import Load, Warehouse
 
 
 def rebuild_facts(warehouse: Warehouse, model: FactModel, rows: DataFrame) -> int:
     """Put one fact per delivery and group of the rows in the place of the whole fact table."""
-    with warehouse.load() as load:
-        facts = as_stored(model.facts(_loaded_rows(warehouse, model, rows), PER_DELIVERY))
+
+    def rebuild(load: Load) -> int:
+        facts = as_stored(model.facts(_loaded_rows(load, model, rows), PER_DELIVERY))
         return load.replace(FeedTables.of(model.feed).facts, facts)
 
+    return warehouse.apply(rebuild)
+
 
 def backfill(
     warehouse: Warehouse, model: FactModel, rows: DataFrame, first: date, last: date
@@ -37,16 +40,19 @@ def backfill(
     day = timedelta(days=1)
     dates = [first + n * day for n in range((last - first).days + 1)]
     # A feed's clock may be up to a day away from the UTC date in its time text.
-    nearby = _loaded_rows(warehouse, model, rows.where(dated_between(first - day, last + day)))
+    nearby = rows.where(dated_between(first - day, last + day))
     # Catalyst would inline the time's decoding six times into a range filter on the date key.
     in_range = clock.day_of(F.col("bucket")).isin([clock.day_number(one) for one in dates])
-    groups = model.sum_up(model.keyed(nearby).where(model.in_scope() & in_range), PER_COMPONENT)
-    facts = model.facts_of(model.judge(groups), PER_COMPONENT)
-    merged = as_stored(facts).withColumn("delivery_id", F.lit(None).cast("long"))
     date_keys = [int(f"{one:%Y%m%d}") for one in dates]
-    with warehouse.load() as load:
+
+    def rebuild(load: Load) -> int:
+        keyed = model.keyed(_loaded_rows(load, model, nearby)).where(model.in_scope() & in_range)
+        facts = model.facts_of(model.judge(model.sum_up(keyed, PER_COMPONENT)), PER_COMPONENT)
+        merged = as_stored(facts).withColumn("delivery_id", F.lit(None).cast("long"))
         return load.replace(FeedTables.of(model.feed).facts, merged, date_keys)
 
+    return warehouse.apply(rebuild)
+
 
 def compact(warehouse: Warehouse, model: FactModel, date_keys: Sequence[int] | None = None) -> int:
     """Merge the facts of buckets that were split over deliveries, on some dates or on all.
@@ -55,21 +61,23 @@ def compact(warehouse: Warehouse, model: FactModel, date_keys: Sequence[int] | N
     The table's sums don't change. Returns how many rows the dates now hold.
     """
     table = FeedTables.of(model.feed).facts
-    facts = warehouse.read(table)
-    if date_keys is not None:
-        facts = facts.where(F.col("date_key").isin(list(date_keys)))
-    merged = model.merge_facts(
-        facts,
-        PER_COMPONENT,
-        F.sum("merged_facts").alias("merged_facts"),
-        F.when(F.count("*") == 1, F.max("delivery_id")).alias("delivery_id"),
-    )
-    with warehouse.load() as load:
+
+    def merge(load: Load) -> int:
+        facts = load.published(table)
+        merged = model.merge_facts(
+            facts if date_keys is None else facts.where(table.in_slices(date_keys)),
+            PER_COMPONENT,
+            F.sum("merged_facts").alias("merged_facts"),
+            F.when(F.count("*") == 1, F.max("delivery_id")).alias("delivery_id"),
+        )
         return load.replace(table, merged, date_keys)
 
+    return warehouse.apply(merge)
+
 
-def _loaded_rows(warehouse: Warehouse, model: FactModel, rows: DataFrame) -> DataFrame:
-    ledger = FeedTables.of(model.feed).ledger
-    if not warehouse.exists(ledger):
-        return rows
-    return rows.join(warehouse.read(ledger), "delivery_id", "left_semi")
+def _loaded_rows(load: Load, model: FactModel, rows: DataFrame) -> DataFrame:
+    tables = FeedTables.of(model.feed)
+    for table, how in ((tables.ledger, "left_semi"), (tables.withdrawn, "left_anti")):
+        if load.warehouse.exists(table):
+            rows = rows.join(load.published(table), "delivery_id", how)
+    return rows

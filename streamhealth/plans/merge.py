@@ -33,7 +33,7 @@ def merge(
     if not load.warehouse.exists(table):
         load.append(table, finish(changes if one_per_key else combine(changes)))
         return
-    stored = load.warehouse.read(table).select(*changes.columns)
+    stored = load.published(table).select(*changes.columns)
     if not table.sliced_by:
         load.replace(table, finish(combine(stored.unionByName(changes))))
         return

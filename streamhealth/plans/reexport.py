@@ -38,9 +38,9 @@ def apply_exports(
         carried = winners.rows_of(rows, table.sliced_by)
         facts = model.facts(carried, [*PER_DELIVERY, table.sliced_by])
         if warehouse.exists(table):
-            replaced = known().join(winners.deliveries, HOUR_KEYS, "left_semi")
+            replaced = load.published(ledger).join(winners.deliveries, HOUR_KEYS, "left_semi")
             days = distinct_values(replaced, table.sliced_by)
-            stored = warehouse.read(table).where(F.col(table.sliced_by).isin(days))
+            stored = load.published(table).where(table.in_slices(days))
             facts = facts.unionByName(stored.join(replaced, "delivery_id", "left_anti"))
             load.clear(table, days)
         load.append(table, facts)

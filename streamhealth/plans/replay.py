@@ -14,7 +14,7 @@ from streamhealth.functions.text import title_id
 from streamhealth.operators.facts import AVAILABILITY_FACTS, PER_DELIVERY, rejected
 from streamhealth.plans.hourly_load import FeedTables, as_stored, write_facts
 from streamhealth.scratch import cached
-from streamhealth.sinks.warehouse import Table, Warehouse
+from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
 #: Feed rows as they came, with their ``reject_reason``.
 QUARANTINE = Table("availability_quarantined_rows")
@@ -28,10 +28,13 @@ _GROUP = (*PER_DELIVERY, *clock.TIME_KEYS, *_MODEL.dimensions)
 def store_with_quarantine(warehouse: Warehouse, rows: DataFrame) -> int:
     """Append the rows' facts, and quarantine those with an invalid time or id. Returns how many."""
     judged = _with_reason(_MODEL.keyed(rows).where(_MODEL.in_scope()))
-    with warehouse.load() as load:
+
+    def store(load: Load) -> int:
         write_facts(load, _MODEL, rows)
         return load.append(QUARANTINE, rejected(judged).select(*rows.columns, "reject_reason"))
 
+    return warehouse.apply(store)
+
 
 def replay_quarantine(warehouse: Warehouse) -> int:
     """Append the facts of the rows that can be repaired, and return how many facts that gave.
@@ -39,8 +42,9 @@ def replay_quarantine(warehouse: Warehouse) -> int:
     Earlier facts stay as they are. The other rows stay quarantined, unrepaired, with the reason
     that holds now: their own, or their group's if its sums give no fact.
     """
-    with warehouse.load() as load:
-        held = warehouse.read(QUARANTINE).drop("reject_reason")
+
+    def release(load: Load) -> int:
+        held = load.published(QUARANTINE).drop("reject_reason")
         rows = _with_reason(_repaired(held))
         valid = rows.where(F.col("reject_reason").isNull()).drop("reject_reason")
         with cached(_MODEL.judge(_MODEL.sum_up(valid, PER_DELIVERY))) as groups:
@@ -54,6 +58,8 @@ def replay_quarantine(warehouse: Warehouse) -> int:
         recovered = load.written(RELEASES).drop("released_rows")
         return load.append(FeedTables.of(AVAILABILITY).facts, as_stored(recovered))
 
+    return warehouse.apply(release)
+
 
 def _repaired(rows: DataFrame) -> DataFrame:
     """The rows keyed by their repaired texts, each with its ``original``."""

@@ -37,16 +37,12 @@ def publish_revisions(
     Rows count if they have a stream title, a valid time and possible counts, and their delivery is
     listed. Re-exports add up. A delivery that is listed only after its run enters at the next one.
     """
-    last_run = _last_run(warehouse)
 
     def sum_up(load: Load, new: Claim) -> int:
-        return load.append(WAITING, _sums_by_run(new.rows_of(rows, "arrived_at"), last_run))
+        return load.append(WAITING, _sums_by_run(new.rows_of(rows, "arrived_at"), _last_run(load)))
 
-    arrived = deliveries.select("delivery_id", "arrived_at").where(F.col("arrived_at").isNotNull())
-    take_in(warehouse, LEDGER, lambda: arrived, sum_up)
-
-    with warehouse.load() as load:
-        due = warehouse.read(WAITING)
+    def run(load: Load) -> int:
+        due = load.published(WAITING)
         if before:
             due = due.where(F.col("run_day") < _first_run_from(before))
         touched = due.select("run_day", "day").distinct()
@@ -54,7 +50,11 @@ def publish_revisions(
             return 0
         touched = load.written(RUNS)
         load.clear(WAITING, distinct_values(touched, "run_day"))
-        return load.append(REVISIONS, _revised(due, _latest(warehouse, due, touched)))
+        return load.append(REVISIONS, _revised(due, _latest(load, due, touched)))
+
+    arrived = deliveries.select("delivery_id", "arrived_at").where(F.col("arrived_at").isNotNull())
+    take_in(warehouse, LEDGER, lambda: arrived, sum_up, [RUNS])
+    return warehouse.apply(run)
 
 
 def read_revisions(warehouse: Warehouse) -> DataFrame:
@@ -67,10 +67,10 @@ def read_revisions(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _last_run(warehouse: Warehouse) -> int | None:
-    if not warehouse.exists(RUNS):
+def _last_run(load: Load) -> int | None:
+    if not load.warehouse.exists(RUNS):
         return None
-    return warehouse.read(RUNS).agg(F.max("run_day")).first()[0]
+    return load.published(RUNS).agg(F.max("run_day")).first()[0]
 
 
 def _first_run_from(moment: datetime) -> int:
@@ -94,11 +94,11 @@ def _sums_by_run(rows: DataFrame, last_run: int | None) -> DataFrame:
     return keyed.groupBy(*_REPORT, "run_day").agg(*sums(*_COUNTS))
 
 
-def _latest(warehouse: Warehouse, due: DataFrame, touched: DataFrame) -> DataFrame:
+def _latest(load: Load, due: DataFrame, touched: DataFrame) -> DataFrame:
     """The ``last`` revision of each report on the touched days."""
-    if warehouse.exists(REVISIONS):
+    if load.warehouse.exists(REVISIONS):
         days = distinct_values(touched, "day")
-        published = warehouse.read(REVISIONS).where(F.col("day").isin(days))
+        published = load.published(REVISIONS).where(F.col("day").isin(days))
     else:
         published = due.limit(0).withColumn("revision", F.lit(0))
     return published.groupBy(*_REPORT).agg(F.max(F.struct("revision", *_COUNTS)).alias("last"))

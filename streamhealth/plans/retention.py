@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from streamhealth.feeds import FEEDS
 from streamhealth.functions.text import name_dates
 from streamhealth.operators.event_time import utc_today
-from streamhealth.sinks.warehouse import Table, Warehouse
+from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
 RETENTION_DAYS = 3
 
@@ -40,8 +40,7 @@ def store_listing(warehouse: Warehouse, listing: DataFrame) -> int:
     """
     folder = F.regexp_extract("file_path", _ARCHIVED_FILE, 1)
     feed = F.when(folder.isin(*FEEDS) & ~F.col("is_dir"), folder).otherwise(_ELSEWHERE)
-    with warehouse.load() as load:
-        return load.replace(LISTING, listing.withColumn("feed", feed))
+    return warehouse.apply(lambda load: load.replace(LISTING, listing.withColumn("feed", feed)))
 
 
 def expire_files(
@@ -59,16 +58,19 @@ def expire_files(
         raise ValueError(f"the feed folders are {', '.join(FEEDS)}, not {', '.join(unknown)}")
     run_date = run_date or utc_today()
     last_day = run_date - timedelta(days=age_days)
-    entries = warehouse.read(LISTING).where(F.col("feed").isin(list(feed_folders)))
     name = F.substring_index("file_path", "/", -1)
     due = is_due(name, last_day, catch_up)
-    expired = entries.where(due).select(
-        *("file_path", "feed", F.array_min(name_dates(name)).alias("archive_date")),
-        F.datediff(F.lit(last_day), "archive_date").alias("days_overdue"),
-        *("size_bytes", F.lit(run_date).alias("expired_on")),
-    )
-    with warehouse.load() as load:
+
+    def expire(load: Load) -> int:
+        entries = load.published(LISTING).where(LISTING.in_slices(feed_folders))
+        expired = entries.where(due).select(
+            *("file_path", "feed", F.array_min(name_dates(name)).alias("archive_date")),
+            F.datediff(F.lit(last_day), "archive_date").alias("days_overdue"),
+            *("size_bytes", F.lit(run_date).alias("expired_on")),
+        )
         count = load.append(EXPIRED_FILES, expired)
         if count:
             load.replace(LISTING, entries.where(~due), feed_folders)
         return count
+
+    return warehouse.apply(expire)

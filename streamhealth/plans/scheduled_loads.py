@@ -12,8 +12,8 @@ from streamhealth.feeds import COMPONENT_PATTERN, FEEDS
 from streamhealth.frames import concurrently, small_frame, union_all
 from streamhealth.operators.facts import FACT_MODELS
 from streamhealth.plans.ledger import DELIVERIES_PER_LOAD, Claim, of_feed
+from streamhealth.sinks.catalog import ConcurrentLoad
 from streamhealth.sinks.job_store import Job, JobStore, Run
-from streamhealth.sinks.warehouse import ConcurrentLoad
 from streamhealth.sources.files import escape_glob
 
 _BY = ("delivery_id",)

@@ -1,9 +1,9 @@
 """One current fact per bucket, into which late rows are merged.
 
-The table keeps rejected groups too, with their sums and reason, as later rows may make them valid.
+The sums of all groups are kept, as later rows may make a rejected one valid. A batch only appends
+its own sums. They are added up and judged when they are read.
 """
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,49 +12,54 @@ from pyspark.sql import functions as F
 from streamhealth.frames import sums
 from streamhealth.functions.clock import TIME_KEYS
 from streamhealth.operators.facts import PER_COMPONENT, PER_DELIVERY, FactModel
+from streamhealth.plans.deltas import SummedTable
 from streamhealth.plans.ledger import Claim, of_feed, take_in
-from streamhealth.plans.merge import merge
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
+# With hourly batches, the deltas are folded in about once a day.
+MAX_DELTAS = 24
 
-def current_table(model: FactModel) -> Table:
-    return Table(f"{model.feed.name}_current_groups", sliced_by="hour_slice")
+_COUNTERS = ("row_count", "delivery_count")
+
+
+def current_table(model: FactModel) -> SummedTable:
+    return SummedTable(f"{model.feed.name}_group_sums", "date_key", partial(_add_up, model))
 
 
 def merge_new_deliveries(
     warehouse: Warehouse, model: FactModel, rows: DataFrame, deliveries: DataFrame
-) -> None:
-    """Merge the listed deliveries that aren't merged yet, so that a replay changes nothing.
+) -> int:
+    """Merge the listed deliveries that aren't merged yet, and return how many groups they touch.
 
-    Since each delivery is merged once, ``delivery_count`` adds up like any other sum.
+    A replay changes nothing. Since each delivery is merged once, ``delivery_count`` adds up like
+    any other sum.
     """
     ledger = Table(f"{model.feed.name}_merged_deliveries")
 
-    def write(load: Load, new: Claim) -> None:
-        groups = model.rollup(new.rows_of(rows), PER_DELIVERY).drop("delivery_id")
-        counted = _sliced(groups).withColumn("delivery_count", F.lit(1).cast("long"))
-        combine = partial(_add_up, model, counters=["row_count", "delivery_count"])
-        merge(load, current_table(model), counted, combine, model.judge, one_per_key=False)
+    def write(load: Load, new: Claim) -> int:
+        groups = model.rollup(new.rows_of(rows), PER_DELIVERY)
+        counted = groups.withColumn("delivery_count", F.lit(1))
+        return current_table(model).add(load, _add_up(model, counted))
 
-    take_in(warehouse, ledger, lambda: of_feed(deliveries, model.feed.name), write)
+    touched = take_in(warehouse, ledger, lambda: of_feed(deliveries, model.feed.name), write)
+    fold_if_due(warehouse, model)
+    return sum(touched)
 
 
-def merge_groups(load: Load, model: FactModel, groups: DataFrame) -> None:
-    """Add a per-component rollup to the stored groups, and judge the merged sums."""
-    combine = partial(_add_up, model, counters=["row_count"])
-    merge(load, current_table(model), _sliced(groups), combine, model.judge)
+def fold_if_due(warehouse: Warehouse, model: FactModel) -> None:
+    current_table(model).fold(warehouse, MAX_DELTAS)
 
 
-def current_facts(warehouse: Warehouse, model: FactModel, *counters: str) -> DataFrame:
-    return model.facts_of(warehouse.read(current_table(model)), PER_COMPONENT, *counters)
+def current_groups(warehouse: Warehouse, model: FactModel) -> DataFrame:
+    """Every group with its sums so far, and with a ``reject_reason`` if they give no fact."""
+    return model.judge(current_table(model).read(warehouse))
 
 
-def _add_up(model: FactModel, groups: DataFrame, counters: Sequence[str]) -> DataFrame:
-    keyed = groups.groupBy(*PER_COMPONENT, "hour_slice", *TIME_KEYS, *model.dimensions)
-    return keyed.agg(*sums(*counters), *model.measure_sums())
+def current_facts(warehouse: Warehouse, model: FactModel, *counters: str) -> DataFrame:
+    return model.facts_of(current_groups(warehouse, model), PER_COMPONENT, *counters)
 
 
-def _sliced(groups: DataFrame) -> DataFrame:
-    """One slice per hour, so a late row rewrites only that. Unreadable times share the slice 0."""
-    hour = F.col("date_key").cast("long") * 100 + F.col("hour_key")
-    return groups.withColumn("hour_slice", F.coalesce(hour, F.lit(0)))
+def _add_up(model: FactModel, groups: DataFrame) -> DataFrame:
+    counters = (counter for counter in _COUNTERS if counter in groups.columns)
+    keyed = groups.groupBy(*PER_COMPONENT, *TIME_KEYS, *model.dimensions)
+    return keyed.agg(*sums(*counters), *model.measure_sums())

@@ -1,13 +1,16 @@
 """The jobs that keep tables, replayed over a data folder's history."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamhealth.feeds import AVAILABILITY, FEEDS, SUCCESS
-from streamhealth.frames import union_all
+from streamhealth.feeds import AVAILABILITY, FEEDS, SUCCESS, VERSIONED_COMPONENT
+from streamhealth.frames import concurrently, union_all
+from streamhealth.functions.clock import timestamp_literal
 from streamhealth.operators.facts import (
     AVAILABILITY_FACTS,
     PER_COMPONENT,
@@ -17,6 +20,7 @@ from streamhealth.operators.facts import (
 )
 from streamhealth.plans import (
     database_load,
+    history,
     hourly_load,
     maintenance,
     reexport,
@@ -26,8 +30,10 @@ from streamhealth.plans import (
     scheduled_loads,
     stream_catalog,
     upsert,
+    withdrawal,
 )
 from streamhealth.plans.hourly_load import FeedTables
+from streamhealth.plans.ledger import of_feed
 from streamhealth.queries.common import (
     CLEAN_UP_DATE,
     FIRST_RUN_AT,
@@ -41,6 +47,8 @@ from streamhealth.sinks.job_store import JobStore
 from streamhealth.sinks.warehouse import Warehouse
 from streamhealth.sources.tables import read_table
 
+_log = logging.getLogger(__name__)
+
 
 def availability_hourly_load(
     spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT
@@ -88,6 +96,47 @@ def load_archive_expire_cycle(
     return hourly_load.delivery_inventory(warehouse, AVAILABILITY, summed="total_count")
 
 
+def load_history_compaction(
+    spark: SparkSession,
+    data_dir: str,
+    early_runs: Sequence[datetime] = tuple(datetime(2020, 3, day) for day in (3, 5, 7)),
+) -> DataFrame:
+    """What became of each availability delivery, read from a history that was compacted twice."""
+    warehouse, tables = Warehouse.scratch(spark), FeedTables.of(AVAILABILITY)
+    rows, listed = availability_feed(spark, data_dir), deliveries(spark, data_dir)
+    load = partial(hourly_load.load_new_deliveries, warehouse, AVAILABILITY_FACTS, rows)
+    arrivals = [split_by_arrival(listed, moment)[0] for moment in early_runs] + [listed]
+    for number, arrived in enumerate(arrivals, start=1):
+        load(arrived, number)
+        if number >= len(early_runs):
+            pieces = history.compact_history(warehouse, tables.history)
+            _log.info("compacted after run %s: %s", number, pieces)
+    load(listed)
+    return hourly_load.delivery_outcomes(warehouse, AVAILABILITY)
+
+
+def load_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    component: str = VERSIONED_COMPONENT,
+    faulty_from: datetime = datetime(2020, 3, 3),
+    noticed_at: datetime = FIRST_RUN_AT,
+) -> DataFrame:
+    """What is stored of each availability delivery after a withdrawal beside two hourly runs."""
+    warehouse = Warehouse.scratch(spark)
+    rows, listed = availability_feed(spark, data_dir), deliveries(spark, data_dir)
+    load = partial(hourly_load.load_new_deliveries, warehouse, AVAILABILITY_FACTS, rows)
+    early, _ = split_by_arrival(of_feed(listed, AVAILABILITY.name), noticed_at)
+    load(early)
+    faulty = early.where(
+        (F.col("component") == component) & (F.col("export_hour") >= timestamp_literal(faulty_from))
+    )
+    withdraw = partial(withdrawal.withdraw_deliveries, warehouse, AVAILABILITY, faulty)
+    concurrently(spark, [withdraw, partial(load, listed), partial(load, listed)])
+    load(listed)
+    return withdrawal.delivery_holdings(warehouse, AVAILABILITY)
+
+
 def archive_retention(
     spark: SparkSession, data_dir: str, run_date: date = CLEAN_UP_DATE
 ) -> DataFrame:

@@ -2,31 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streamhealth.feeds import AVAILABILITY, FEEDS, SUCCESS
+from streamhealth.feeds import AVAILABILITY, SUCCESS
 from streamhealth.operators import duplicates, quality
 from streamhealth.queries.common import availability_feed, deliveries, stored, success_feed
 from streamhealth.sources import inspection
-from streamhealth.sources.exports import is_loadable, split_header
 from streamhealth.sources.tables import read_table
 
 
 def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column of each waiting export, to reveal schema drift before a load."""
-    files = read_table(spark, data_dir, "inbox_files").select("file_id", "header_line").collect()
-    headers = {file.file_id: split_header(file.header_line) for file in files}
-    lines = read_table(spark, data_dir, "inbox_lines")
-    return inspection.infer_column_types(lines, "file_id", headers)
+    return inspection.infer_column_types(*_inbox(spark, data_dir), "file_id")
 
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quarantine table of the lines in loadable exports that lose data when read."""
-    headers = {
-        file.file_id: (FEEDS[file.feed], split_header(file.header_line))
-        for file in read_table(spark, data_dir, "inbox_files").collect()
-        if file.feed in FEEDS and is_loadable(FEEDS[file.feed], file.component, file.header_line)
-    }
-    lines = read_table(spark, data_dir, "inbox_lines")
-    return stored(inspection.find_malformed_lines(lines, "file_id", headers), "malformed_lines")
+    malformed = inspection.find_malformed_lines(*_inbox(spark, data_dir), "file_id")
+    return stored(malformed, "malformed_lines")
+
+
+def _inbox(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "inbox_lines"), read_table(spark, data_dir, "inbox_files")
 
 
 def dedupe_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

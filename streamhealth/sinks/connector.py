@@ -1,23 +1,52 @@
 """Tables in any other store that Spark has a data source for."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from streamhealth.frames import distinct_values
+from streamhealth.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Connector:
-    """A data source and its options, in which ``{table}`` stands for a table's name.
+    """A data source and its options, in which ``{namespace}`` and ``{table}`` stand for a table's.
 
-    Files take ``Connector("orc", {"path": "/details/{table}"})``. Cassandra takes the format
-    ``org.apache.spark.sql.cassandra``, the options ``keyspace`` and ``table``, and its connector
-    jar on Spark's class path. What a repeated task leaves behind is up to the data source.
+    Files take ``Connector("orc", {"path": "/details/{namespace}/{table}"})``. Cassandra takes the
+    format ``org.apache.spark.sql.cassandra``, the options ``keyspace`` and ``table``, and its
+    connector jar on Spark's class path. What a repeated task leaves behind is up to the data source.
     """
 
     format: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        options = {name: value.replace("{table}", table) for name, value in self.options.items()}
-        rows.write.format(self.format).options(**options).mode("append").save()
+    def append(self, namespace: str, table: str, rows: DataFrame) -> int:
+        """Add stored rows, and return how many. If this fails, some of them may have arrived."""
+        rows.write.format(self.format).options(**self._options(namespace, table)).save(mode="append")
+        return rows.count()
+
+    def append_missing(self, namespace: str, table: str, rows: DataFrame, key: Sequence[str]) -> int:
+        """Finish an :meth:`append` that stopped anywhere, by adding the keys that the table lacks.
+
+        The key's first column must have few values among the rows. They are pushed into the read of
+        the table, so a store that can skip the other rows does. Nothing is deleted or overwritten.
+        """
+        self.append(namespace, table, rows.limit(0))
+        held = self.read(rows.sparkSession, namespace, table, rows.schema).select(*key)
+        # Stored first, so that a repeated task doesn't see what the write itself has added.
+        held = materialize(held.where(F.col(key[0]).isin(distinct_values(rows, key[0]))))
+        missing = rows.join(held, list(key), "left_anti").select(*rows.columns)
+        return self.append(namespace, table, missing)
+
+    def read(self, spark: SparkSession, namespace: str, table: str, schema: StructType) -> DataFrame:
+        options = self._options(namespace, table)
+        return spark.read.format(self.format).schema(schema).options(**options).load()
+
+    def _options(self, namespace: str, table: str) -> dict[str, str]:
+        return {
+            name: value.replace("{namespace}", namespace).replace("{table}", table)
+            for name, value in self.options.items()
+        }

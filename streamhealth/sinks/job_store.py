@@ -10,24 +10,21 @@ run or reader does it. No file is ever deleted.
 """
 
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamhealth import scratch
 from streamhealth.feeds import Feed, component_name
-from streamhealth.sinks.warehouse import ConcurrentLoad, checked_word, sql_literal
-from streamhealth.sources.files import make_folder
+from streamhealth.sinks.catalog import Catalog, ConcurrentLoad, partition_name, partition_values
 
 AUDIT_SCHEMA = "delivery_id long, rows_read long, facts_written long, groups_rejected long"
 
 _AUDIT = "job_audit"
-_PARTITIONING = "feed string, component string, load_number long"
+_PARTITIONING = {"feed": "string", "component": "string", "load_number": "long"}
 
 
 @dataclass(frozen=True)
@@ -56,9 +53,9 @@ class JobStore:
 
     def __init__(self, spark: SparkSession, database: str, location: str) -> None:
         self.spark = spark
-        self.database = checked_word(database)
+        self.database = database
         self.location = location.rstrip("/")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_literal(location)}")
+        self._catalog = Catalog(spark, database, location)
         self._create(_AUDIT, StructType.fromDDL(AUDIT_SCHEMA))
 
     @classmethod
@@ -73,13 +70,13 @@ class JobStore:
 
     def audit(self, job: Job | None = None) -> DataFrame:
         """One row per loaded delivery, of one job or of all."""
-        rows = self.spark.table(self._name(_AUDIT))
+        rows = self._catalog.read(_AUDIT)
         return rows.where(_is_of(job)) if job else rows
 
     def read(self, job: Job, outcome: str) -> DataFrame:
         """The job's published rows of an outcome, ``fact`` or ``reject``."""
         published = F.col("load_number") <= self._settle(job)
-        return self.spark.table(self._name(job.tables[outcome])).where(_is_of(job) & published)
+        return self._catalog.read(job.tables[outcome]).where(_is_of(job) & published)
 
     def begin(self, job: Job) -> "Run":
         """Start a run from the job's last published load. Read the audit only after this."""
@@ -92,42 +89,27 @@ class JobStore:
         Raises:
             ConcurrentLoad: another run of the job was published since this one began.
         """
-        partition = f"{_partition(run.job, run.number)} LOCATION {sql_literal(run.audit_folder)}"
-        with _unless_present() as present:
-            self.spark.sql(f"ALTER TABLE {self._name(_AUDIT)} ADD {partition}")
-        if present:
+        if not self._catalog.claim(_AUDIT, _partition(run.job, run.number), run.audit_folder):
             raise ConcurrentLoad(f"load {run.number} of {run.job.component} was overtaken")
         self._attach(run)
 
     def _settle(self, job: Job) -> int:
         """Finish publishing the job's last load, and return its number, or 0."""
-        audit = self._name(_AUDIT)
-        listing = self.spark.sql(f"SHOW PARTITIONS {audit} {_partition(job)}").collect()
-        last = max((int(row.partition.rpartition("=")[2]) for row in listing), default=0)
+        listing = map(partition_values, self._catalog.partitions(_AUDIT, _partition(job)))
+        last = max((int(values["load_number"]) for values in listing), default=0)
         if last:
-            details = self.spark.sql(f"DESCRIBE EXTENDED {audit} {_partition(job, last)}").collect()
-            folder = next(row.data_type for row in details if row.col_name == "Location")
+            folder = self._catalog.folder_of(_AUDIT, _partition(job, last))
             self._attach(Run(job, last, folder.rpartition("/")[0]))
         return last
 
     def _attach(self, run: "Run") -> None:
         for outcome, table in run.job.tables.items():
-            place = sql_literal(f"{run.groups_folder}/outcome={outcome}")
-            partition = f"{_partition(run.job, run.number)} LOCATION {place}"
-            with _unless_present():
-                self.spark.sql(f"ALTER TABLE {self._name(table)} ADD {partition}")
+            folder = f"{run.groups_folder}/outcome={outcome}"
+            self._catalog.attach(table, {_partition(run.job, run.number): folder})
 
     def _create(self, table: str, schema: StructType) -> None:
-        folder = f"{self.location}/{table}"
-        make_folder(self.spark, folder)
-        with _unless_present():
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({schema.toDDL()}) USING parquet"
-                f" PARTITIONED BY ({_PARTITIONING}) LOCATION {sql_literal(folder)}"
-            )
-
-    def _name(self, table: str) -> str:
-        return f"`{self.database}`.`{table}`"
+        columns = ", ".join([schema.toDDL(), *map(" ".join, _PARTITIONING.items())])
+        self._catalog.create(table, columns, list(_PARTITIONING), f"{self.location}/{table}")
 
 
 @dataclass(frozen=True)
@@ -148,22 +130,10 @@ class Run:
         return f"{self.folder}/audit"
 
 
-@contextmanager
-def _unless_present() -> Iterator[list[AnalysisException]]:
-    """Note, rather than raise, that another caller has made the table or partition first."""
-    present: list[AnalysisException] = []
-    try:
-        yield present
-    except AnalysisException as error:
-        if error.getCondition() not in ("PARTITIONS_ALREADY_EXIST", "TABLE_OR_VIEW_ALREADY_EXISTS"):
-            raise
-        present.append(error)
-
-
 def _is_of(job: Job) -> Column:
     return (F.col("feed") == job.feed.name) & (F.col("component") == job.component)
 
 
 def _partition(job: Job, number: int | None = None) -> str:
-    load = "" if number is None else f", load_number = {number}"
-    return f"PARTITION (feed = '{job.feed.name}', component = '{job.component}'{load})"
+    load = {} if number is None else {"load_number": number}
+    return partition_name(feed=job.feed.name, component=job.component, **load)

@@ -1,14 +1,13 @@
 """Parquet tables that change in numbered, all-or-nothing loads.
 
-Jobs write several tables at once (facts, quarantine, archive, ledger), and may stop between any
-two writes. So a load follows the write-then-publish pattern:
+Jobs write several tables at once (facts, quarantine, archive, ledger). They may stop between any
+two writes, and may overlap. So a load follows the write-then-publish pattern:
 
-1. It appends its rows to new ``load_id`` partitions, which :meth:`Warehouse.read` doesn't show.
-2. One catalog update publishes the load's number, and names the partitions that it replaces.
-3. The replaced partitions are dropped.
+1. It writes to folders of its own, and attaches them as ``load_id`` partitions that no reader sees.
+2. It claims the next place in the :mod:`~streamhealth.sinks.load_log`, which also names the
+   partitions that it replaces. Of loads that began from the same state, only one gets that place.
+3. The replaced partitions, and those of its rivals, are dropped: by itself or by the next load.
 
-The log lists every load that began and wasn't published, so its rows stay hidden even if it goes on
-writing after a later one overtook it. The next load drops them, and finishes step 3 if need be.
 Between loads the tables hold exactly their current rows, so plain SQL can read them too.
 
 No file of an earlier run is ever deleted. A lasting warehouse has external tables, so a dropped
@@ -17,35 +16,37 @@ owner. Only a scratch warehouse, which one run makes for itself, has managed tab
 """
 
 import re
-import secrets
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from streamhealth import scratch
-from streamhealth.sources.files import list_files, make_folder
+from streamhealth.sinks.catalog import (
+    NULL_VALUE,
+    Catalog,
+    ConcurrentLoad,
+    checked_word,
+    partition_name,
+    partition_of_row,
+    partition_values,
+)
+from streamhealth.sinks.load_log import LOG_TABLE, Entry, LoadLog, State, place_of
+from streamhealth.sources.files import list_files, partition_folders
 
 LOAD_ID = "load_id"
+STREAM_BATCH = "stream_batch"
 
-_LOG_TABLE = "load_log"
-_REPLACED = "replaced."
-_UNPUBLISHED = "unpublished."
-_WHOLE_TABLE = "*"
+# Every lost attempt means that another load was published.
+MAX_ATTEMPTS = 20
 
-# A load's number is its place in the sequence, followed by so many random values. Two writers that
-# begin at the same moment thus never share partitions.
-_TOKENS = 10**10
-
-Slice = int | str
-
-
-class ConcurrentLoad(RuntimeError):
-    """Another writer began a load in the same warehouse before this one was published."""
+Slice = int | str | None
+T = TypeVar("T")
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,8 @@ class Table:
     """How a table is laid out.
 
     Attributes:
-        sliced_by: the column whose values (*slices*) can be replaced one by one.
+        sliced_by: the column whose values (*slices*) can be replaced one by one. They are numbers,
+            plain words or null.
         regroup: whether rows are shuffled by slice before they are written. That gives few files
             per slice, and is worth it for summaries but not for tables as large as a feed.
     """
@@ -65,42 +67,32 @@ class Table:
     def __post_init__(self) -> None:
         checked_word(self.name)
 
-
-@dataclass(frozen=True)
-class _Log:
-    """The state of a warehouse, kept as the properties of its log table."""
-
-    opened: int
-    published: int
-    stream_batch: int
-    replaced: Mapping[str, str]
-    # For each load that began since the last clean-up: "open", "failed" or "published".
-    states: Mapping[int, str]
-
     @property
-    def unpublished(self) -> list[int]:
-        return [number for number, state in self.states.items() if state != "published"]
+    def partitioning(self) -> list[str]:
+        return [self.sliced_by, LOAD_ID] if self.sliced_by else [LOAD_ID]
 
-    def replaced_in(self, table_name: str) -> list[str]:
-        """The partitions, like ``date_key=20200301``, that the last load replaced."""
-        prefix = f"{_REPLACED}{table_name}."
-        return [value for key, value in self.replaced.items() if key.startswith(prefix)]
+    def in_slices(self, slices: Collection[Slice]) -> Column:
+        """Whether a row lies in one of these slices; never null."""
+        column = F.col(self.sliced_by)
+        named = column.isNotNull() & column.isin([value for value in slices if value is not None])
+        return named | column.isNull() if None in slices else named
 
 
 class Warehouse:
-    """A database in the session's catalog, with one writer at a time.
+    """A database in the session's catalog, which any number of jobs may load and read at once.
 
-    Give jobs that run side by side a warehouse each, or a ``JobStore`` if they only append. The
+    Overlapping loads take effect as if they had run one after another: all but one start over. So
+    give long jobs on unrelated tables a warehouse each, or a ``JobStore`` if they only append. The
     catalog must be a lasting one, such as a Hive metastore, for tables to outlive the session.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str | None = None) -> None:
         self.spark = spark
-        self.database = checked_word(database)
+        self.database = database
+        self.catalog = Catalog(spark, database, location)
+        self.log = LoadLog(self.catalog)
         self._is_scratch = False
-        place = f" LOCATION {sql_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{place}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {self._sql_name(_LOG_TABLE)} (n INT) USING parquet")
+        self._prepared: dict[str, tuple[str, list[tuple[str, str]]]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -112,199 +104,227 @@ class Warehouse:
 
     @property
     def location(self) -> str:
-        return unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        return self.catalog.location
 
     @property
     def last_stream_batch(self) -> int:
         """The last micro-batch published here, or -1."""
-        return self._log().stream_batch
+        return self.log.state().last.marks.get(STREAM_BATCH, -1)
 
     def table_names(self) -> list[str]:
-        tables = self.spark.sql(f"SHOW TABLES IN `{self.database}`").collect()
-        return [table.tableName for table in tables if not table.isTemporary]
+        return self.catalog.table_names()
 
     def exists(self, table: Table) -> bool:
-        return self.spark.catalog.tableExists(self._sql_name(table.name))
+        return self.catalog.exists(table.name)
+
+    def pieces(self, table: Table) -> int:
+        """How many partitions a reader of the whole table has to list."""
+        return len(self.catalog.partitions(table.name)) if self.exists(table) else 0
+
+    def snapshot(self) -> "Snapshot":
+        """All tables as they are now, for reading several that must agree."""
+        return Snapshot(self, self.log.state())
 
     def read(self, table: Table) -> DataFrame:
-        """The table's published rows. Use the frame before a later load replaces any of them."""
-        log = self._log()
-        return self._as_of(table, log.published, log.replaced_in(table.name), log.unpublished)
+        """The table's published rows; see :meth:`Snapshot.read`."""
+        return self.snapshot().read(table)
 
-    def unused_folders(self) -> list[str]:
-        """The folders whose rows were replaced, expired or never published, and may be deleted."""
-        # A load that is under way may have files in place that the catalog doesn't know yet.
-        published, unused = self._log().published, []
-        for table_name in filter(self._is_loaded_in_steps, self.table_names()):
-            in_use = tuple(f"/{partition.lower()}" for partition in self._partitions(table_name))
-            files = list_files(self.spark, self._folder_of(table_name))
-            unused += [
-                folder
-                for folder in {unquote(uri).rpartition("/")[0] for uri in files}
-                if re.search(rf"/{LOAD_ID}=[0-9]+\Z", folder)
-                and _load_of(folder) <= published
-                and not folder.lower().endswith(in_use)
-            ]
-        return sorted(unused)
+    def apply(self, write: Callable[["Load"], T]) -> T:
+        """Run ``write`` as one load, and from the start again whenever another load overtakes it.
+
+        ``write`` must do all its reading of the warehouse itself, so that it sees the other's work.
+        """
+        for _ in range(MAX_ATTEMPTS - 1):
+            with suppress(ConcurrentLoad), self.load() as load:
+                return write(load)
+        with self.load() as load:
+            return write(load)
 
     @contextmanager
-    def load(self, stream_batch: int | None = None) -> Iterator["Load"]:
+    def load(self) -> Iterator["Load"]:
         """Publish all writes of the ``with`` block at its end, or none if it raises.
 
-        A stream passes its micro-batch number, which is published in the same step.
+        Raises:
+            ConcurrentLoad: another load was published first.
         """
-        log = self._log()
-        number = (log.opened // _TOKENS + 1) * _TOKENS + secrets.randbelow(_TOKENS)
-        state = f"{_UNPUBLISHED}{number}"
+        load = self._begin()
+        lost = ConcurrentLoad(f"load {load.number} of {self.database} was overtaken")
         try:
-            # Earlier loads are overtaken first, so none can be published once its rows are dropped.
-            self._update_log({"opened": number, state: "open"})
-            log = self._log()
-            earlier = [other for other in log.unpublished if other < number]
-            self._drop_unpublished(log, earlier)
-            self._drop_replaced(log)
-            load = Load(self, number, earlier)
             yield load
-            if self._log().opened != number:
-                raise ConcurrentLoad(f"load {number} of {self.database} was overtaken")
-        except Exception:
+        except Exception as error:
             # If even this fails, the load just stays listed as open, like one whose process died.
             with suppress(Exception):
-                self._update_log({state: "failed"})
+                self._abandon(load)
+            # The winner may have caused the error, by dropping partitions that this load reads.
+            if self.log.is_overtaken(load.number):
+                raise lost from error
             raise
 
-        replaced = {
-            f"{_REPLACED}{table_name}.{index}": partition
-            for index, (table_name, partition) in enumerate(load.replaced)
-        }
-        batch = log.stream_batch if stream_batch is None else stream_batch
-        self._update_log(
-            {"published": number, state: "published", "stream_batch": batch, **replaced}
-        )
-        self._drop_replaced(_Log(number, number, batch, replaced, {}))
-
-    def _sql_name(self, table_name: str) -> str:
-        return f"`{self.database}`.`{table_name}`"
-
-    def _prepare(self, table: Table, columns: list[tuple[str, str]]) -> None:
-        """Create a table, or make sure that dropping its partitions will cost no older files."""
-        name = self._sql_name(table.name)
-        if self.exists(table):
-            if not self._is_scratch and self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{table.name} must be an external table")
+        entry = load.entry()
+        if entry and (state := self.log.publish(entry)):
+            self._settle(state)
             return
-        definition = ", ".join(f"`{column}` {kind}" for column, kind in columns)
-        partitioning = ", ".join(filter(None, [table.sliced_by, LOAD_ID]))
-        place = ""
-        if not self._is_scratch:
-            # A folder of its own keeps the files of an earlier table of that name out.
-            folder = f"{self.location}/{table.name}-{uuid.uuid4().hex}"
-            make_folder(self.spark, folder)
-            place = f"LOCATION {sql_literal(folder)}"
-        self.spark.sql(
-            f"CREATE TABLE {name} ({definition}) USING parquet PARTITIONED BY ({partitioning})"
-            f" {place} TBLPROPERTIES ('loaded_by' = 'streamhealth')"
-        )
+        self._abandon(load)
+        if self.log.is_overtaken(load.number):
+            raise lost
+
+    def sweep(self) -> None:
+        """Drop whatever overtaken loads have attached since, and left behind when they died."""
+        self._drop_loads(self.log.state().lost_loads)
 
-    def _folder_of(self, table_name: str) -> str:
-        details = self.spark.sql(f"DESCRIBE EXTENDED {self._sql_name(table_name)}")
-        return dict(details.select("col_name", "data_type").collect())["Location"]
-
-    def _as_of(
-        self, table: Table, load_number: int, replaced: list[str], hidden: list[int]
-    ) -> DataFrame:
-        visible = F.col(LOAD_ID) <= load_number
-        if hidden:
-            visible &= ~F.col(LOAD_ID).isin(hidden)
-        if replaced:
-            visible &= (F.col(LOAD_ID) == load_number) | ~_in_partitions(replaced)
-        return self.spark.table(self._sql_name(table.name)).where(visible).drop(LOAD_ID)
-
-    def _log(self) -> _Log:
-        values = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._sql_name(_LOG_TABLE)}").collect())
-        return _Log(
-            opened=int(values.get("opened", 0)),
-            published=int(values.get("published", 0)),
-            stream_batch=int(values.get("stream_batch", -1)),
-            replaced={key: value for key, value in values.items() if key.startswith(_REPLACED)},
-            states={
-                int(key.removeprefix(_UNPUBLISHED)): state
-                for key, state in values.items()
-                if key.startswith(_UNPUBLISHED)
-            },
+    def unused_folders(self) -> list[str]:
+        """The folders whose rows were replaced, expired or never published, and may be deleted."""
+        # A load that is under way may have files in place that the catalog doesn't know yet.
+        last, names = self.log.state().last.load_id, self._loaded_tables()
+        files = list_files(self.spark, self.log.folder, *map(self.catalog.folder_of, names))
+        in_use = [file for name in names for file in self.catalog.read(name).inputFiles()]
+        return sorted(
+            folder
+            for folder in _folders_of(files) - _folders_of(in_use)
+            if (written_by := re.fullmatch(rf".*/{LOAD_ID}=([0-9]+)(/.*)?", folder))
+            and place_of(int(written_by[1])) <= place_of(last)
         )
 
-    def _update_log(self, values: Mapping[str, object]) -> None:
-        pairs = ", ".join(" = ".join(map(sql_literal, pair)) for pair in values.items())
-        self.spark.sql(f"ALTER TABLE {self._sql_name(_LOG_TABLE)} SET TBLPROPERTIES ({pairs})")
-
-    def _drop_unpublished(self, log: _Log, numbers: list[int]) -> None:
-        """Drop these loads' rows. One that may still be writing stays listed for next time."""
-        for table_name in filter(self._is_loaded_in_steps, self.table_names() if numbers else []):
-            partitions = self._partitions(table_name)
-            self._drop(table_name, [p for p in partitions if _load_of(p) in numbers])
-        ended = [number for number in numbers if log.states[number] == "failed"]
-        ended += [number for number, state in log.states.items() if state == "published"]
-        self._forget([f"{_UNPUBLISHED}{number}" for number in ended])
-
-    def _is_loaded_in_steps(self, table_name: str) -> bool:
-        """Whether a table is one of ours, rather than one that someone keeps beside them."""
-        marker = f"SHOW TBLPROPERTIES {self._sql_name(table_name)} ('loaded_by')"
-        return self.spark.sql(marker).first().value == "streamhealth"
-
-    def _drop_replaced(self, log: _Log) -> None:
-        if not log.replaced:
+    def prepare(self, table: Table, rows: DataFrame) -> tuple[str, list[tuple[str, str]]]:
+        """Create a table for such rows, or check it. Returns its folder, and its columns' types."""
+        if table.name not in self._prepared:
+            if not self.exists(table):
+                columns = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
+                # A folder of its own keeps the files of an earlier table of that name out.
+                own = f"{table.name}-{uuid.uuid4().hex}"
+                folder = None if self._is_scratch else f"{self.location}/{own}"
+                columns += f", {LOAD_ID} long"
+                self.catalog.create(table.name, columns, table.partitioning, folder)
+            if not self._is_scratch and not self.catalog.is_external(table.name):
+                raise ValueError(f"{table.name} must be an external table, whose files stay")
+            types = self.catalog.read(table.name).drop(LOAD_ID).dtypes
+            self._prepared[table.name] = self.catalog.folder_of(table.name), types
+        folder, types = self._prepared[table.name]
+        if sorted(dict(types)) != sorted(rows.columns):
+            raise ValueError(f"{table.name} has the columns {list(dict(types))}, not {rows.columns}")
+        return folder, types
+
+    def _begin(self) -> "Load":
+        while True:
+            state = self.log.state()
+            self._settle(state)
+            if number := self.log.open(state):
+                return Load(Snapshot(self, state), number)
+
+    def _settle(self, state: State) -> None:
+        """Finish the last load. This drops only what is gone for good, so it may run late or twice."""
+        if state.is_settled:
             return
-        for table_name in {key.split(".")[1] for key in log.replaced}:
-            replaced = set(log.replaced_in(table_name))
-            stale = [
-                partition
-                for partition in self._partitions(table_name)
-                if _load_of(partition) < log.published
-                and (_WHOLE_TABLE in replaced or partition.split("/")[0] in replaced)
-            ]
-            self._drop(table_name, stale)
-        self._forget(log.replaced)
-
-    def _forget(self, keys: Collection[str]) -> None:
-        if keys:
-            listed, name = ", ".join(map(sql_literal, keys)), self._sql_name(_LOG_TABLE)
-            self.spark.sql(f"ALTER TABLE {name} UNSET TBLPROPERTIES IF EXISTS ({listed})")
-
-    def _partitions(self, table_name: str) -> list[str]:
-        listing = self.spark.sql(f"SHOW PARTITIONS {self._sql_name(table_name)}")
-        return [partition for (partition,) in listing.collect()]
-
-    def _drop(self, table_name: str, partitions: list[str]) -> None:
-        if partitions:
-            clauses = ", ".join(map(_partition_clause, partitions))
-            self.spark.sql(f"ALTER TABLE {self._sql_name(table_name)} DROP IF EXISTS {clauses}")
+        for table_name, partitions in state.last.replaced.items():
+            self.catalog.drop(table_name, partitions)
+        place = place_of(state.last.load_id)
+        self._drop_loads([number for number in state.lost_loads if place_of(number) == place])
+        self.log.mark_settled(state)
+
+    def _abandon(self, load: "Load") -> None:
+        for table_name, folders in load.attached.items():
+            self.catalog.drop(table_name, folders)
+        self.log.close(load.number)
+
+    def _drop_loads(self, numbers: Sequence[int]) -> None:
+        for name in self._loaded_tables() if numbers else []:
+            for number in numbers:
+                self.catalog.drop(name, self.catalog.partitions(name, f"{LOAD_ID}={number}"))
+
+    def _loaded_tables(self) -> list[str]:
+        names = (name for name in self.table_names() if name != LOG_TABLE)
+        return list(filter(self.catalog.was_created_here, names))
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """A warehouse's tables after one load, whatever is appended later."""
+
+    warehouse: Warehouse
+    state: State
+
+    def read(self, table: Table, with_load_id: bool = False) -> DataFrame:
+        """The table's rows, and on request the load that wrote each.
+
+        The frame never gives part of them: if it is run after a later load has replaced rows of
+        this table, it raises. Read the table again then.
+        """
+        rows = self.unchecked(table).where(self.warehouse.log.assert_intact(table.name, self.state))
+        return rows if with_load_id else rows.drop(LOAD_ID)
+
+    def unchecked(self, table: Table) -> DataFrame:
+        """The rows with their ``load_id``, for a load, which fails anyway if another intervenes."""
+        load_id, state = F.col(LOAD_ID), self.state
+        rows = self.warehouse.catalog.read(table.name)
+        rows = rows.where((load_id <= state.last.load_id) & ~load_id.isin(state.lost_loads))
+        stale = None if state.is_settled else state.last.replaced.get(table.name)
+        return rows.where(~_in_partitions(stale)) if stale else rows
 
 
 class Load:
-    """The writes of one load. Tables are created on first use, and write errors are raised."""
+    """The writes of one load. Tables are created on first use, and write errors are raised.
+
+    Attributes:
+        marks: counters that are published along with the rows, and handed on to later loads.
+        attached: per table, the folder of each partition that the load has added.
+    """
 
-    def __init__(self, warehouse: Warehouse, number: int, hidden: list[int]) -> None:
-        self.warehouse = warehouse
+    def __init__(self, before: Snapshot, number: int) -> None:
+        self.warehouse = before.warehouse
         self.number = number
-        self._hidden = hidden
-        self.replaced: list[tuple[str, str]] = []
+        self.marks = dict(before.state.last.marks)
+        self.attached: dict[str, dict[str, str]] = {}
+        self._before = before
+        self._replaced: dict[str, set[str]] = {}
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a table, matching columns by name. Returns how many were written."""
-        spark, name = self.warehouse.spark, self.warehouse._sql_name(table.name)
-        rows = rows.withColumn(LOAD_ID, F.lit(self.number))
-        self.warehouse._prepare(table, rows.dtypes)
-        columns = spark.table(name).columns
-        if sorted(columns) != sorted(rows.columns):
-            raise ValueError(f"{table.name} has the columns {columns}, not {rows.columns}")
-        if table.sliced_by and table.regroup:
+        folder, types = self.warehouse.prepare(table, rows)
+        folder, slicing = f"{folder}/{LOAD_ID}={self.number}", table.partitioning[:-1]
+        rows = rows.selectExpr(*(f"CAST(`{column}` AS {kind}) `{column}`" for column, kind in types))
+        if slicing and table.regroup:
             # Unlike a repartition, this lets adaptive execution split a large slice over tasks.
-            rows = rows.hint("rebalance", table.sliced_by)
-        written = Observation()
-        counted = rows.select(*columns).observe(written, F.count(F.lit(1)).alias("rows"))
-        counted.write.insertInto(name)
-        return written.get["rows"]
+            rows = rows.hint("rebalance", *slicing)
+        (count,) = _write(rows, folder, slicing, [F.lit(True)])
+        if count:
+            spark = self.warehouse.spark
+            slices = partition_folders(spark, folder) if slicing else {NULL_VALUE: folder}
+            self._attach(table, slices)
+        return count
+
+    def append_split(
+        self, rows: DataFrame, table_name: Column, columns: Mapping[Table, Sequence[str]]
+    ) -> dict[Table, int]:
+        """Add each row to the table that it names, in one pass. Returns how many each table got.
+
+        One job writes a folder per table and slice, and each table then sees its own ``columns``
+        of the files in its folders. So however many tables there are, the rows are computed once.
+        """
+        slice_value = F.lit(None)
+        for table, own in columns.items():
+            offered = rows.select(*own)
+            if sorted(self.warehouse.prepare(table, offered)[1]) != sorted(offered.dtypes):
+                raise ValueError(f"{table.name} has other types than {offered.dtypes}")
+            if table.sliced_by:
+                is_own, value = F.col("into_table") == table.name, F.col(table.sliced_by)
+                slice_value = F.when(is_own, value.cast("string")).otherwise(slice_value)
+        routing = ["into_table", "into_slice"]
+        needed = dict.fromkeys(column for own in columns.values() for column in own)
+        rows = rows.select(*needed, table_name.alias("into_table"))
+        rows = rows.withColumn("into_slice", slice_value.cast("string"))
+        if all(table.regroup for table in columns):
+            rows = rows.hint("rebalance", *routing)
+
+        folder = f"{self.warehouse.log.folder}/split/{LOAD_ID}={self.number}/{uuid.uuid4().hex}"
+        counted = [F.col("into_table") == table.name for table in columns]
+        total, *counts = _write(rows, folder, routing, [F.lit(True), *counted])
+        if total != sum(counts):
+            raise ValueError(f"{total - sum(counts)} rows name none of the tables")
+        for table, count in zip(columns, counts, strict=True):
+            if count:
+                own_folder = f"{folder}/into_table={table.name}"
+                self._attach(table, partition_folders(self.warehouse.spark, own_folder))
+        return dict(zip(columns, counts, strict=True))
 
     def replace(
         self, table: Table, rows: DataFrame, slices: Collection[Slice] | None = None
@@ -316,46 +336,91 @@ class Load:
 
     def clear(self, table: Table, slices: Collection[Slice] | None = None) -> None:
         """Remove what earlier loads wrote to the given slices, or to the whole table."""
-        if slices is None:
-            self.replaced.append((table.name, _WHOLE_TABLE))
-        else:
-            values = [checked_word(str(value)) for value in slices]
-            self.replaced.extend((table.name, f"{table.sliced_by}={value}") for value in values)
+        self.warehouse.prepare(table, self.published(table))
+        chosen = (partition_name(**{table.sliced_by: value}) for value in slices or [])
+        for within in [""] if slices is None else chosen:
+            listed = self.warehouse.catalog.partitions(table.name, within)
+            self._retire(table, [one for one in listed if self._is_earlier(one)])
 
-    def read(self, table: Table) -> DataFrame:
-        """The table as it will be once the writes so far are published."""
-        replaced = [partition for name, partition in self.replaced if name == table.name]
-        return self.warehouse._as_of(table, self.number, replaced, self._hidden)
-
-    def written(self, table: Table) -> DataFrame:
-        """Only the rows that this load has written to the table."""
-        return self.warehouse._as_of(table, self.number, [_WHOLE_TABLE], [])
+    def remove(self, table: Table, keys: DataFrame, since: int = 0) -> None:
+        """Remove the published rows that match a row of ``keys`` in all of its columns.
 
+        Only the partitions that hold such rows are rewritten. Those of loads before ``since``
+        aren't even searched.
+        """
+        matching = self.published(table, since, True).join(keys, keys.columns, "left_semi")
+        found = matching.select(*table.partitioning).distinct().collect()
+        partitions = [partition_name(**row.asDict()) for row in found]
+        self.rewrite(table, partitions, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+
+    def rewrite(
+        self, table: Table, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Put what ``change`` makes of the rows of some published partitions in their place."""
+        if partitions:
+            rows = self.published(table, with_load_id=True).where(_in_partitions(partitions))
+            self.append(table, change(rows.drop(LOAD_ID)))
+            self._retire(table, partitions)
 
-def checked_word(word: str) -> str:
-    if not re.fullmatch(r"-?[A-Za-z0-9_]+", word):
-        raise ValueError(f"expected letters, digits and underscores, not {word!r}")
-    return word
+    def published(self, table: Table, since: int = 0, with_load_id: bool = False) -> DataFrame:
+        """The rows of the earlier loads, or of those from ``since`` on, that this one has left."""
+        rows = self._before.unchecked(table).where(F.col(LOAD_ID) >= since)
+        if replaced := self._replaced.get(table.name):
+            rows = rows.where(~_in_partitions(replaced))
+        return rows if with_load_id else rows.drop(LOAD_ID)
 
+    def written(self, table: Table) -> DataFrame:
+        """Only the rows that this load has written to the table."""
+        rows = self.warehouse.catalog.read(table.name)
+        return rows.where(F.col(LOAD_ID) == self.number).drop(LOAD_ID)
 
-def sql_literal(value: object) -> str:
-    escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    def read(self, table: Table) -> DataFrame:
+        """The table as it will be once the writes so far are published."""
+        return self.published(table).union(self.written(table))
+
+    def entry(self) -> Entry | None:
+        """What there is to publish, if anything."""
+        last = self._before.state.last
+        if not self.attached and not self._replaced and self.marks == last.marks:
+            return None
+        replaced = {name: sorted(partitions) for name, partitions in self._replaced.items()}
+        replaced_by = {**last.replaced_by, **dict.fromkeys(replaced, self.number)}
+        return Entry(self.number, self.marks, replaced, replaced_by)
+
+    def _attach(self, table: Table, slices: Mapping[str, str]) -> None:
+        attached = self.attached.setdefault(table.name, {})
+        for value, folder in slices.items():
+            values = {table.sliced_by: value} if table.sliced_by else {}
+            if attached.setdefault(partition_name(**values, load_id=self.number), folder) != folder:
+                raise ValueError(f"{table.name} shares a write with others, so it takes no second")
+        self.warehouse.catalog.attach(table.name, attached)
+
+    def _is_earlier(self, partition: str) -> bool:
+        return int(partition_values(partition)[LOAD_ID]) <= self._before.state.last.load_id
+
+    def _retire(self, table: Table, partitions: Collection[str]) -> None:
+        if partitions:
+            self._replaced.setdefault(table.name, set()).update(partitions)
 
 
-def _load_of(partition: str) -> int:
-    return int(partition.rpartition("=")[2])
+def _write(
+    rows: DataFrame, folder: str, partitioning: Sequence[str], counted: Sequence[Column]
+) -> list[int]:
+    """Write rows as Parquet, and return how many of them met each condition."""
+    written = Observation()
+    counts = {f"count_{at}": F.count_if(condition) for at, condition in enumerate(counted)}
+    rows = rows.observe(written, *(count.alias(name) for name, count in counts.items()))
+    rows.write.mode("append").partitionBy(*partitioning).parquet(folder)
+    observed = written.get
+    return [observed[name] for name in counts]
 
 
-def _partition_clause(partition: str) -> str:
-    pairs = (level.split("=") for level in partition.split("/"))
-    levels = ", ".join(f"`{name}` = {sql_literal(value)}" for name, value in pairs)
-    return f"PARTITION ({levels})"
+def _in_partitions(partitions: Collection[str]) -> Column:
+    """The condition on ``load_id`` is one that a metastore can apply itself."""
+    values = [partition_values(partition) for partition in partitions]
+    of_loads = F.col(LOAD_ID).isin({int(own[LOAD_ID]) for own in values})
+    return of_loads & partition_of_row(list(values[0])).isin(list(partitions))
 
 
-def _in_partitions(partitions: list[str]) -> Column:
-    if _WHOLE_TABLE in partitions:
-        return F.lit(True)
-    column = F.col(partitions[0].partition("=")[0])
-    values = [partition.partition("=")[2] for partition in partitions]
-    return column.isNotNull() & column.isin(values)
+def _folders_of(files: Collection[str]) -> set[str]:
+    return {unquote(uri).rpartition("/")[0] for uri in files}

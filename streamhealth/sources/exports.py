@@ -1,208 +1,77 @@
 """CSV exports, read by header name into the typed columns of their feed.
 
-An export is one file, or a folder of part files that each start with a header. Headers differ
-between exports, yet any number of them is read in a single scan that splits large files: fields
-are read as text by position, and each file's own positions are joined on.
+Headers differ between exports, yet any number of them is read in a single scan that splits large
+files: lines are read as text, and each file's own positions are joined on from the manifest. Unlike
+Spark's CSV reader, that also keeps a line of nothing but tabs or other control characters.
 
 Types are declared, never inferred. Inference would merge the versions 1.1 and 1.10, and let one
 stray word turn a whole column into text.
 """
 
-import csv
-import re
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
 from itertools import chain
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamhealth.feeds import FEEDS, BadHeader, Feed, Field, Kind, Refused, component_name
+from streamhealth.feeds import Feed, Field, Kind
 from streamhealth.frames import small_frame
+from streamhealth.functions.csv_text import is_blank, position_of, split_fields
 from streamhealth.functions.text import decimal_number, whole_number
-from streamhealth.sources.files import FileHead, list_files, read_heads
+from streamhealth.sources.files import TextFiles
+from streamhealth.sources.manifest import checked_paths
 
-# Quotes inside a quoted field are doubled; a backslash means nothing.
-_CSV_DIALECT = {"quote": '"', "escape": '"'}
 
-_INBOX_LAYOUT = re.compile(
-    r"(?P<export>.*/feed=(?P<feed>[^/]+)/component=(?P<component>[^/]*)/[^/]+)(?:/.*)?"
-)
-_UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+def read_exports(feed: Feed, manifest: DataFrame) -> DataFrame:
+    """One row per non-blank line of a manifest's exports of the feed.
 
+    The columns are ``export``, the lower-cased ``component`` and the feed's. Nothing is trimmed.
+    Empty and missing fields are null, and so is text in a number's place.
 
-@dataclass(frozen=True)
-class Export:
-    """One delivery of a component. ``name`` identifies it, and ``component`` is as typed."""
-
-    name: str
-    feed: Feed
-    component: str
-    files: tuple[FileHead, ...]
-
-    def refusal(self) -> Refused | None:
-        """Why the export can't be loaded, or None if it can."""
-        try:
-            self.check()
-        except Refused as error:
-            return error
-        return None
-
-    def check(self) -> None:
-        """Raise :class:`~streamhealth.feeds.Refused` unless the export can be loaded."""
-        component_name(self.component)
-        if not self.files:
-            raise BadHeader(f"{self.name}: there is no file to take a header from")
-        for file in self.files:
-            try:
-                self.feed.positions(split_header(file.first_line))
-            except BadHeader as error:
-                raise BadHeader(f"{self.name}: {error}") from None
-
-
-def split_header(line: str | None) -> list[str]:
-    """The names in a header line; none if the line is blank or no CSV at all."""
-    try:
-        return next(csv.reader([line])) if line and line.strip() else []
-    except csv.Error:
-        return []
-
-
-def is_loadable(feed: Feed, component: str, header_line: str | None) -> bool:
-    return not Export("", feed, component, (FileHead("", header_line or ""),)).refusal()
-
-
-def open_export(spark: SparkSession, feed: Feed, component: str, path: str) -> Export:
-    """The export at a path. Only its headers are read."""
-    return Export(path, feed, component, tuple(read_heads(spark, list_files(spark, path))))
-
-
-def export_name(uri: str) -> str | None:
-    """The name of the export that an inbox file belongs to, or None if it lies out of place."""
-    match = _INBOX_LAYOUT.fullmatch(uri)
-    if not match or match["feed"] not in FEEDS:
-        return None
-    return "/".join(unquote(match["export"]).split("/")[-3:])
-
-
-def list_inbox(spark: SparkSession, inbox: str) -> dict[str, list[str]]:
-    """The files of each export in an inbox laid out as ``feed=<f>/component=<c>/<export>``.
-
-    An export's name is that relative path.
+    Raises:
+        Refused: one of those exports has a bad component name or header.
     """
-    return _by_export(list_files(spark, inbox))
-
-
-def list_exports_of(spark: SparkSession, uris: Sequence[str]) -> dict[str, list[str]]:
-    """``list_inbox`` for only the exports that these files belong to; no other folder is listed."""
-    roots = {uri: _INBOX_LAYOUT.fullmatch(uri)["export"] for uri in uris if export_name(uri)}
-    single_files = [uri for uri, root in roots.items() if uri == root]
-    folders = sorted({unquote(root) for uri, root in roots.items() if uri != root})
-    return _by_export(single_files + (list_files(spark, *folders) if folders else []))
-
+    positions = {_at(field): position_of(field, F.col("names")) for field in feed.fields}
+    own = manifest.where(F.col("feed") == feed.name).withColumns(positions)
+    lines = with_fields(read_lines(own, "export", "component", *positions))
+    return lines.select("export", "component", *map(_field_value, feed.fields))
 
-def _by_export(uris: Sequence[str]) -> dict[str, list[str]]:
-    listing = defaultdict(list)
-    for uri in uris:
-        if name := export_name(uri):
-            listing[name].append(uri)
-    return dict(listing)
 
+def no_export_rows(spark: SparkSession, feed: Feed) -> DataFrame:
+    """An empty frame with the columns of :func:`read_exports`."""
+    columns = ", ".join(f"{field.column} {field.kind.value}" for field in feed.fields)
+    return small_frame(spark, [], f"export string, component string, {columns}")
 
-def open_exports(spark: SparkSession, listing: Mapping[str, Sequence[str]]) -> list[Export]:
-    """The exports of an inbox listing. Only their headers are read."""
-    uris = [uri for files in listing.values() for uri in files]
-    heads = dict(zip(uris, read_heads(spark, uris), strict=True))
-    return [_inbox_export(name, [heads[uri] for uri in files]) for name, files in listing.items()]
 
+def read_lines(manifest: DataFrame, *columns: str) -> DataFrame:
+    """The verbatim ``line_text`` of every line after a header, with the manifest's ``columns``."""
+    paths = sorted(set(chain(*checked_paths(manifest).values())))
+    lines = TextFiles(manifest.sparkSession, paths).lines().join(manifest, "file")
+    # A split doesn't know its lines' numbers. So all that equal the header go, and the later of
+    # them come back from the manifest's count.
+    body = lines.where(F.col("line_text") != F.col("header_line")).select(*columns, "line_text")
+    repeats = F.array_repeat(F.lit(0), F.col("header_repeats").cast("int"))
+    return body.union(manifest.withColumn("n", F.explode(repeats)).select(*columns, "header_line"))
 
-def _inbox_export(name: str, files: list[FileHead]) -> Export:
-    feed, component = (unquote(folder.partition("=")[2]) for folder in name.split("/")[:2])
-    component = "" if component == _UNNAMED_PARTITION else component
-    return Export(name, FEEDS[feed], component, tuple(files))
 
-
-def read_exports(spark: SparkSession, feed: Feed, exports: Sequence[Export]) -> DataFrame:
-    """One row per non-blank line: ``export``, the lower-cased ``component``, the feed's columns.
-
-    Nothing is trimmed. Empty and missing fields are null, and so is text in a number's place.
-
-    Raises:
-        Refused: an export has a bad component name or header.
-    """
-    for export in exports:
-        export.check()
-    layouts, choices = _layouts(spark, feed, exports)
-    width = 1 + max(chain(*choices.values()), default=0)
-    lines = _scan(spark, exports, width, _CSV_DIALECT).join(layouts, "file")
-    texts = lines.withColumns({column: _chosen_text(column, at) for column, at in choices.items()})
-    return texts.select("export", "component", *map(_field_value, feed.fields))
-
-
-def read_lines(spark: SparkSession, exports: Sequence[Export]) -> DataFrame:
-    """``file`` and the verbatim ``line_text`` of every non-blank line after a header."""
-    # No line holds a carriage return, so as a separator it leaves each line in one piece.
-    lines = _scan(spark, exports, 1, {"sep": "\r", "quote": ""})
-    return lines.withColumnRenamed("field_0", "line_text")
+def with_fields(lines: DataFrame) -> DataFrame:
+    """The non-blank lines with their ``fields``, which a generator has split once for all uses."""
+    line = F.col("line_text")
+    return lines.where(~is_blank(line)).withColumn("fields", F.explode(F.array(split_fields(line))))
 
 
 def typed(text: Column, kind: Kind) -> Column:
-    """A field's text as a value of its kind, or null if it isn't one."""
+    """A field's text as a value of its kind, or null if it is empty or isn't one."""
     if kind is Kind.TEXT:
-        return text
+        return F.when(text != "", text)
     return whole_number(text) if kind is Kind.WHOLE else decimal_number(text)
 
 
-def _layouts(
-    spark: SparkSession, feed: Feed, exports: Sequence[Export]
-) -> tuple[DataFrame, dict[str, list[int]]]:
-    """One row per file, and the positions at which each of the feed's columns occurs in any file.
-
-    A row's ``<column>_choice`` says which of those the file uses, from 1, or is null for none.
-    """
-    files = [(export, file) for export in exports for file in export.files]
-    positions = [feed.positions(split_header(file.first_line)) for _, file in files]
-    choices = {
-        field.column: sorted({own[field.column] for own in positions} - {None})
-        for field in feed.fields
-    }
-    rows = [
-        (
-            *(file.uri, export.name, component_name(export.component)),
-            *(None if at is None else choices[column].index(at) + 1 for column, at in own.items()),
-        )
-        for (export, file), own in zip(files, positions, strict=True)
-    ]
-    schema = "file string, export string, component string, " + ", ".join(
-        f"{column}_choice int" for column in choices
-    )
-    return small_frame(spark, rows, schema), choices
-
-
-def _scan(
-    spark: SparkSession, exports: Sequence[Export], width: int, dialect: dict[str, str]
-) -> DataFrame:
-    # With a spare column that is never selected, short and long lines stay on the fast path.
-    columns = [f"field_{at}" for at in range(width + 1)]
-    schema = ", ".join(f"{column} string" for column in columns)
-    paths = [file.pattern for export in exports for file in export.files]
-    if not paths:
-        return small_frame(spark, [], f"file string, {schema}").drop(columns[-1])
-    lines = spark.read.schema(schema).options(header=True, **dialect).csv(paths)
-    return lines.select(F.col("_metadata.file_path").alias("file"), *columns[:width])
-
-
-def _chosen_text(column: str, positions: Sequence[int]) -> Column:
-    """A column's text. Naming only the positions in use lets the scan skip surplus fields."""
-    if not positions:
-        return F.lit(None).cast("string")
-    return F.elt(f"{column}_choice", *(f"field_{position}" for position in positions))
+def _at(field: Field) -> str:
+    return f"{field.column}_at"
 
 
 def _field_value(field: Field) -> Column:
-    value = typed(F.col(field.column), field.kind)
+    value = typed(F.get("fields", _at(field)), field.kind)
     if field.default is not None:
-        value = F.when(F.col(f"{field.column}_choice").isNull(), field.default).otherwise(value)
+        value = F.when(F.isnull(_at(field)), field.default).otherwise(value)
     return value.alias(field.column)

@@ -1,31 +1,49 @@
-"""Folders, file names and first lines, through the file systems that the session is set up for."""
+"""Folders, file names and lines, through the file systems that the session is set up for."""
 
 import re
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from urllib.parse import unquote
+from contextlib import closing
+from functools import partial
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamhealth.frames import small_frame
 from streamhealth.functions.clock import ms_as_timestamp
 
-_PARALLEL_OPENS = 16
+_NAMES_PER_TASK = 5_000
 
 
-@dataclass(frozen=True)
-class FileHead:
-    """A file's URI, spelled as in Spark's ``_metadata.file_path``, and its first line."""
+class TextFiles:
+    """Some files, or all files below some folders, but for hidden ones. Only tasks open them."""
 
-    uri: str
-    first_line: str
+    def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
+        self._spark = spark
+        self._text = _read_text(spark, paths) if paths else None
 
-    @property
-    def pattern(self) -> str:
-        """The path that makes a Spark reader pick this file and no other."""
-        return escape_glob(unquote(self.uri))
+    def names(self) -> DataFrame:
+        """The URI of each ``file``, even an empty one."""
+        if self._text is None:
+            return self.lines().select("file")
+        return _frame_of(self._spark, self._text._jdf.inputFiles(), "file")
+
+    def lines(self) -> DataFrame:
+        """``file``, ``is_first_split`` and ``line_text``. Each split's lines come in their order."""
+        if self._text is None:
+            schema = "file string, is_first_split boolean, line_text string"
+            return small_frame(self._spark, [], schema)
+        return self._text.select(
+            F.col("_metadata.file_path").alias("file"),
+            (F.col("_metadata.file_block_start") == 0).alias("is_first_split"),
+            F.col("value").alias("line_text"),
+        )
+
+
+def plain_path(uri: Column) -> Column:
+    """A URI without its percent escapes and empty host, as Spark's readers take a path."""
+    decoded = F.try_url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(F.coalesce(decoded, uri), r"\A([^:/]+):///", "$1:/")
 
 
 def escape_glob(path: str) -> str:
@@ -33,14 +51,45 @@ def escape_glob(path: str) -> str:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(_hadoop_settings(spark)).mkdirs(folder)
+    store, folder = _locate(spark, path)
+    store.mkdirs(folder)
+
+
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new file. One that exists is never overwritten."""
+    store, file = _locate(spark, path)
+    with closing(store.create(file, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    store, file = _locate(spark, path)
+    with closing(store.open(file)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def partition_folders(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folders that a partitioned write has made right under a path, by their values."""
+    store, folder = _locate(spark, path)
+    names = (status.getPath().getName() for status in store.listStatus(folder))
+    return {name.partition("=")[2]: f"{path}/{name}" for name in names if "=" in name}
 
 
 def list_files(spark: SparkSession, *paths: str) -> list[str]:
     """The URIs of files, or of all files below folders. Hidden files are left out."""
-    files = spark.read.option("recursiveFileLookup", True).text(list(map(escape_glob, paths)))
-    return sorted(files.inputFiles())
+    return sorted(_read_text(spark, paths).inputFiles())
+
+
+def list_entries(spark: SparkSession, root: str, folder_pattern: str) -> DataFrame:
+    """The path of each ``entry`` right inside the root's folders that match a pattern.
+
+    The root must exist, or a mistyped path would look like a lull.
+    """
+    store, folder = _locate(spark, root)
+    store.getFileStatus(folder)
+    paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    folders = store.globStatus(_locate(spark, f"{escape_glob(root)}/{folder_pattern}")[1])
+    return _frame_of(spark, paths_of(store.listStatus(paths_of(folders))), "entry")
 
 
 def list_store(spark: SparkSession, root: str) -> DataFrame:
@@ -48,8 +97,8 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
 
     No file is opened. Spark's listing leaves out folders, and files that are hidden or empty.
     """
-    folder = spark._jvm.org.apache.hadoop.fs.Path(root)
-    qualified = folder.getFileSystem(_hadoop_settings(spark)).makeQualified(folder).toString()
+    store, folder = _locate(spark, root)
+    qualified = store.makeQualified(folder).toString()
     files = spark.read.format("binaryFile").load(escape_glob(root), recursiveFileLookup=True)
     return files.select(
         F.substr("path", F.lit(len(qualified.rstrip("/")) + 1)).alias("file_path"),
@@ -59,31 +108,23 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_heads(spark: SparkSession, uris: Sequence[str]) -> list[FileHead]:
-    """The first line of each file, or '' for an empty one.
+def _read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", True).text(list(map(escape_glob, paths)))
 
-    Spark's CSV reader applies one header to all files. Opening each file for one line, as that
-    reader does for the first, costs far less than a second scan of the data.
-    """
-    jvm, settings = spark._jvm, _hadoop_settings(spark)
-    hadoop_path, java_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
-    buffered, decoded = jvm.java.io.BufferedReader, jvm.java.io.InputStreamReader
-    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
-
-    def read_head(uri: str) -> FileHead:
-        path = hadoop_path(hadoop_path(java_uri(uri)).toString())
-        stream = path.getFileSystem(settings).open(path)
-        try:
-            if codec := codecs.getCodec(path):
-                stream = codec.createInputStream(stream)
-            line = buffered(decoded(stream, "UTF-8")).readLine() or ""
-        finally:
-            stream.close()
-        return FileHead(path.toUri().toString(), line.removeprefix("\N{BYTE ORDER MARK}"))
-
-    with ThreadPoolExecutor(_PARALLEL_OPENS) as pool:
-        return list(pool.map(read_head, uris))
-
-
-def _hadoop_settings(spark: SparkSession) -> JavaObject:
-    return spark._jsparkSession.sessionState().newHadoopConf()
+
+def _frame_of(spark: SparkSession, paths: JavaObject, column: str) -> DataFrame:
+    """Deal a file system's array of paths out to tasks, without taking them through Python."""
+    java = partial(getattr, spark._jvm)
+    wrapped = java("scala.collection.mutable.ArraySeq").make(paths)
+    listed = java("scala.jdk.CollectionConverters").SeqHasAsJava(wrapped).asJava()
+    as_text = java("com.google.common.base.Functions").toStringFunction()
+    texts = java("com.google.common.collect.Lists").transform(listed, as_text)
+    dealt = spark.sparkContext._jsc.parallelize(texts, len(paths) // _NAMES_PER_TASK + 1).rdd()
+    names = spark._jsparkSession.createDataset(dealt, java("org.apache.spark.sql.Encoders").STRING())
+    return DataFrame(names.toDF(), spark).toDF(column)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's file system, and the path as that takes it."""
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), located

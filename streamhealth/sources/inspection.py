@@ -1,41 +1,30 @@
 """Checks on the raw lines of exports, for finding drift and damage before a load.
 
-Both take ``lines``, with a column that identifies the file and ``line_text``, together with each
-file's header. The lines may come from a table or from
-:func:`~streamhealth.sources.exports.read_lines`.
+Both take ``lines``, with ``line_text`` and a column that identifies the file, and ``files``, with
+that column and each file's ``header_line``. They may be tables, or a manifest and what
+:func:`~streamhealth.sources.exports.read_lines` gives for it.
 """
 
-from collections.abc import Mapping, Sequence
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.feeds import Feed, Kind
-from streamhealth.frames import small_frame
+from streamhealth.feeds import FEEDS, Kind
+from streamhealth.frames import named
+from streamhealth.functions.csv_text import header_names, position_of
 from streamhealth.functions.text import is_decimal_number, whole_number
-from streamhealth.sources.exports import typed
+from streamhealth.sources.exports import typed, with_fields
+from streamhealth.sources.manifest import judge_headers, loadable
 
 _TYPES_BY_WIDTH = ("int", "bigint", "double", "string")
-_NUMBER_KINDS = (Kind.WHOLE, Kind.DECIMAL)
-
-# A comma and the field after it, which may be quoted. Spark's CSV reader doesn't tell how many
-# fields a line had, and its column function is several times slower.
-_COMMA_AND_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?![^,])|[^,]*+)'
 
 
-def infer_column_types(
-    lines: DataFrame, key: str, headers: Mapping[Any, Sequence[str]]
-) -> DataFrame:
+def infer_column_types(lines: DataFrame, files: DataFrame, key: str) -> DataFrame:
     """The narrowest type that holds every value of each file's columns, and their null counts.
 
     All lines are read, so one odd value anywhere decides. A column without values is a string.
     """
-    columns = small_frame(
-        lines.sparkSession,
-        [(file, at, name) for file, names in headers.items() for at, name in enumerate(names)],
-        f"{key} {dict(lines.dtypes)[key]}, at int, column_name string",
-    )
+    names = F.posexplode(header_names(F.col("header_line")))
+    columns = files.select(key, names.alias("at", "column_name"))
     value, whole = F.col("value"), F.col("whole")
     type_index = (
         F.when(whole.between(-(2**31), 2**31 - 1), 0)
@@ -44,9 +33,9 @@ def infer_column_types(
         .when(value.isNotNull(), 3)
     )
     seen = (
-        _with_fields(lines)
+        with_fields(lines)
         .select(key, F.posexplode("fields").alias("at", "field"))
-        .withColumn("value", _unquoted(F.col("field")))
+        .withColumn("value", typed(F.col("field"), Kind.TEXT))
         .withColumn("is_number", is_decimal_number(value))
         .withColumn("whole", F.when(F.col("is_number"), whole_number(value)))
         .groupBy(key, "at")
@@ -73,62 +62,30 @@ def infer_column_types(
     )
 
 
-def find_malformed_lines(
-    lines: DataFrame, key: str, headers: Mapping[Any, tuple[Feed, Sequence[str]]]
-) -> DataFrame:
+def find_malformed_lines(lines: DataFrame, files: DataFrame, key: str) -> DataFrame:
     """The distinct lines that lose data when read, with a ``reason`` and their ``copies``.
 
     A line has ``too_few_fields`` or ``too_many_fields`` for its header, or else a ``bad_number``
-    where its feed expects a count, an id or a rate. Lines of other files are ignored.
+    where its feed expects a count, an id or a rate. ``files`` also needs ``feed`` and ``component``,
+    and the lines of those that can't be loaded are ignored.
     """
-    layouts = [
-        (file, len(names), *(_positions_of(kind, feed, names) for kind in _NUMBER_KINDS))
-        for file, (feed, names) in headers.items()
-    ]
-    schema = f"{key} {dict(lines.dtypes)[key]}, width int, " + ", ".join(
-        f"{kind.name}_at array<int>" for kind in _NUMBER_KINDS
-    )
     field_count, width = F.size("fields"), F.col("width")
-    is_malformed = field_count != width
-    for column, kind in enumerate(_NUMBER_KINDS, start=2):
-        for index in range(max((len(layout[column]) for layout in layouts), default=0)):
-            is_malformed |= _is_no_number(F.get("fields", F.get(f"{kind.name}_at", index)), kind)
+    layout, is_malformed = {"width": F.size("names")}, field_count != width
+    for feed in FEEDS.values():
+        for field in (field for field in feed.fields if field.kind is not Kind.TEXT):
+            at = f"{feed.name}_{field.column}_at"
+            layout[at] = F.when(F.col("feed") == feed.name, position_of(field, F.col("names")))
+            text = F.get("fields", at)
+            is_malformed |= (text != "") & typed(text, field.kind).isNull()
     reason = (
         F.when(field_count < width, "too_few_fields")
         .when(field_count > width, "too_many_fields")
         .otherwise("bad_number")
     )
     return (
-        _with_fields(lines)
-        .join(small_frame(lines.sparkSession, layouts, schema), key)
+        with_fields(lines)
+        .join(loadable(judge_headers(files)).select(key, *named(layout)), key)
         .where(is_malformed)
         .groupBy(key, "line_text", reason.alias("reason"), field_count.alias("field_count"))
         .agg(F.count("*").alias("copies"))
     )
-
-
-def _positions_of(kind: Kind, feed: Feed, names: Sequence[str]) -> list[int]:
-    positions = feed.positions(names)
-    wanted = (positions[field.column] for field in feed.fields if field.kind is kind)
-    return [position for position in wanted if position is not None]
-
-
-def _is_no_number(field: Column, kind: Kind) -> Column:
-    """Whether a field, quoted or not, holds something other than a number of that kind."""
-    text = F.btrim(field, F.lit('"'))
-    # Three quotes in a row mean a quote in the value itself, which the trimming would hide.
-    return field.contains('"""') | ((text != "") & typed(text, kind).isNull())
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """The non-blank lines, with the array ``fields``; quoted fields keep their quotes."""
-    line = F.col("line_text")
-    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD), 1)
-    fields = F.when(line.contains('"'), matched).otherwise(F.split(line, ","))
-    return lines.where(F.trim(line) != "").withColumn("fields", fields)
-
-
-def _unquoted(field: Column) -> Column:
-    """A field without its outer quotes, or null if it is empty."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

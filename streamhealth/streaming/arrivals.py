@@ -16,7 +16,7 @@ def listed_rows(load: Load, batch: DataFrame, deliveries: DataFrame) -> DataFram
     """
     rows = batch
     if load.warehouse.exists(WAITING_ROWS):
-        rows = batch.unionByName(load.warehouse.read(WAITING_ROWS))
+        rows = batch.unionByName(load.published(WAITING_ROWS))
     arrived_us = clock.epoch_us_of(F.col("arrived_at")).alias("arrived_us")
     arrivals = deliveries.select("delivery_id", arrived_us)
     load.replace(WAITING_ROWS, rows.join(arrivals, "delivery_id", "left_anti"))

@@ -37,5 +37,5 @@ def _append_unseen(load: Load, batch: DataFrame) -> None:
         return
     with cached(rows):
         hours = F.col("hour_slice").isin(distinct_values(rows, "hour_slice"))
-        seen = load.warehouse.read(DISTINCT_ROWS).where(hours)
+        seen = load.published(DISTINCT_ROWS).where(hours)
         load.append(DISTINCT_ROWS, join_null_safe(rows, seen, rows.columns, "left_anti"))

@@ -1,17 +1,19 @@
 """Fact tables that follow a feed, or an inbox of CSV exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamhealth.frames import distinct_values
 from streamhealth.operators.facts import PER_COMPONENT, FactModel
-from streamhealth.plans.export_load import write_new_exports
-from streamhealth.plans.upsert import merge_groups
+from streamhealth.plans.export_load import HISTORY, write_new_exports
+from streamhealth.plans.history import keep_short
+from streamhealth.plans.upsert import current_table, fold_if_due
 from streamhealth.sinks.database import Database
 from streamhealth.sinks.warehouse import Load, Warehouse
-from streamhealth.sources.exports import list_exports_of
 from streamhealth.sources.files import escape_glob
+from streamhealth.sources.manifest import list_exports_of
 from streamhealth.streaming import runner
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
@@ -25,9 +27,10 @@ def start_facts(
     rows = keyed.select(*PER_COMPONENT, "bucket", *model.dimensions, *model.measures)
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        merge_groups(load, model, model.sum_up(batch, PER_COMPONENT))
+        current_table(model).add(load, model.sum_up(batch, PER_COMPONENT))
 
-    return runner.start(rows, warehouse, apply_batch, poll_every)
+    upkeep = partial(fold_if_due, warehouse, model)
+    return runner.start(rows, warehouse, apply_batch, poll_every, upkeep)
 
 
 def start_inbox_load(
@@ -43,9 +46,8 @@ def start_inbox_load(
     ones and allows each its own header. An export must appear whole, for instance by a rename.
     Spark doesn't report files of zero bytes, so only a scheduled load audits those.
     """
-    spark = warehouse.spark
     landed = (
-        spark.readStream.format("binaryFile")
+        warehouse.spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
         .load(escape_glob(inbox))
@@ -53,6 +55,7 @@ def start_inbox_load(
     )
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        write_new_exports(load, list_exports_of(spark, distinct_values(batch, "file")), database)
+        write_new_exports(load, list_exports_of(batch), database)
 
-    return runner.start(landed, warehouse, apply_batch, poll_every)
+    upkeep = partial(keep_short, warehouse, HISTORY)
+    return runner.start(landed, warehouse, apply_batch, poll_every, upkeep)

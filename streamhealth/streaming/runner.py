@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from streamhealth.sinks.warehouse import Load, Warehouse
+from streamhealth.sinks.warehouse import STREAM_BATCH, Load, Warehouse
 
 
 def start(
@@ -13,22 +13,28 @@ def start(
     warehouse: Warehouse,
     apply_batch: Callable[[Load, DataFrame], object],
     poll_every: str | None = None,
+    upkeep: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
     """Run a stream, with one load per micro-batch. A warehouse serves one stream.
 
     After a stop Spark hands over its last batch again, with the same files and number. That number
     is published together with the batch's writes, so a finished batch is known and skipped. The
-    checkpoint lies inside the warehouse, so that the two can't get out of step.
+    checkpoint lies inside the warehouse, so that the two can't get out of step. ``upkeep`` is
+    called between batches.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        last = warehouse.last_stream_batch
-        if number < last:
-            raise RuntimeError(f"batch {number} comes after {last}: the checkpoint was lost")
-        if number > last:
-            with warehouse.load(stream_batch=number) as load:
+        def write(load: Load) -> None:
+            last = load.marks.get(STREAM_BATCH, -1)
+            if number < last:
+                raise RuntimeError(f"batch {number} comes after {last}: the checkpoint was lost")
+            if number > last:
+                load.marks[STREAM_BATCH] = number
                 apply_batch(load, batch)
 
+        warehouse.apply(write)
+        upkeep()
+
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(handle)

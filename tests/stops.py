@@ -1,16 +1,16 @@
-"""Stopping a job at each of its writes in turn."""
+"""Stopping a job at each of its writes in turn, or running another one between its steps."""
 
 import threading
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from itertools import count
 from unittest.mock import patch
 
 from pyspark.errors import StreamingQueryException
 
-from streamhealth.sinks.warehouse import Load, Warehouse
+from streamhealth.sinks.catalog import Catalog
 
-_WRITES = ((Load, "append"), (Warehouse, "_update_log"), (Warehouse, "_drop"))
+_WRITES = ("create", "attach", "claim", "drop")
 
 
 class Stop(Exception):
@@ -19,40 +19,64 @@ class Stop(Exception):
 
 @contextmanager
 def stop_after(writes: int) -> Iterator[None]:
-    """Raise right after so many table or catalog writes, as if the process had died there."""
-    done, lock = count(1), threading.Lock()
+    """Raise right after so many catalog writes and allow no more, as if the process had died."""
+    done, lock, dead = count(1), threading.Lock(), threading.Event()
 
     def stopping(write: Callable) -> Callable:
         def wrapped(*args, **kwargs):
-            result = write(*args, **kwargs)
             with lock:
-                if next(done) == writes:
+                result = None if dead.is_set() else write(*args, **kwargs)
+                if next(done) >= writes:
+                    dead.set()
                     raise Stop
             return result
 
         return wrapped
 
     with ExitStack() as stack:
-        for owner, name in _WRITES:
-            stack.enter_context(patch.object(owner, name, stopping(getattr(owner, name))))
+        for name in _WRITES:
+            stack.enter_context(patch.object(Catalog, name, stopping(getattr(Catalog, name))))
         yield
 
 
 @contextmanager
 def stop_at_publishing(after: bool) -> Iterator[None]:
     """Raise when a load has written everything, just before or just after it is published."""
-    update = Warehouse._update_log
+    claim = Catalog.claim
 
-    def stopping(warehouse: Warehouse, values: dict) -> None:
-        if "published" not in values or after:
-            update(warehouse, values)
-        if "published" in values:
-            raise Stop
+    def stopping(*arguments) -> None:
+        if after:
+            claim(*arguments)
+        raise Stop
 
-    with patch.object(Warehouse, "_update_log", stopping):
+    with patch.object(Catalog, "claim", stopping):
         yield
 
 
+@contextmanager
+def interrupt_at(step: int | str, other: Callable[[], object]) -> Iterator[list[str]]:
+    """Run another job once, before the catalog statement of that number or with that text.
+
+    Yields the statements of the interrupted job.
+    """
+    run, statements, started = Catalog._run, [], threading.Event()
+
+    def interrupting(catalog: Catalog, statement: str) -> list:
+        if not started.is_set():
+            statements.append(statement)
+            if step in statement if isinstance(step, str) else len(statements) > step:
+                started.set()
+                other()
+        return run(catalog, statement)
+
+    with patch.object(Catalog, "_run", interrupting):
+        yield statements
+
+
+def before_publishing(other: Callable[[], object]) -> AbstractContextManager:
+    return interrupt_at("ADD PARTITION (`state` = 'published'", other)
+
+
 def run_through_stops(job: Callable[[], object]) -> None:
     """Run a job three times: stopped before publishing, stopped right after, and to its end."""
     for after in (False, True):

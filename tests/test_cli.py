@@ -24,10 +24,11 @@ def test_loading_exports(run, tmp_path):
     database = write(tmp_path / "database.json", json.dumps(settings))
     loaded = run("load", "availability", "Edge", path, "--database", database)
     assert loaded == {"w_edge_raw_streams_15m_a": 3}
-    assert run("load-details", "availability", "edge", path) == {"edge_raw": 5}
+    assert run("load-details", "availability", "edge", path) == {"availability_edge_raw": 5}
     store = {"format": "json", "options": {"path": f"{tmp_path}/{{table}}"}}
     options = ("--connector", write(tmp_path / "store.json", json.dumps(store)), "--blank-rejects")
-    assert run("load-details", "availability", "origin", path, *options) == {"origin_raw": 10}
+    loaded = run("load-details", "availability", "origin", path, *options)
+    assert loaded == {"availability_origin_raw": 10}
     assert (tmp_path / "origin_raw" / "_SUCCESS").exists()
     deliver(tmp_path / "inbox", "success", "recorder", "a.csv", SUCCESS_CSV)
     assert run("load-inbox", tmp_path / "inbox") == {"rio_recorder_availability_15m_a": 4}
@@ -35,6 +36,29 @@ def test_loading_exports(run, tmp_path):
     assert run("watch-inbox", tmp_path / "inbox") == {"last_batch": 0}
 
 
+def test_a_failed_copy_has_its_own_exit_code_and_is_resumed(run, warehouse, tmp_path, capsys):
+    def store(folder):
+        settings = {"format": "json", "options": {"path": f"{tmp_path}/{folder}/{{table}}"}}
+        return "--connector", write(tmp_path / "store.json", json.dumps(settings))
+
+    load = ["load-details", "success", "edge", write(tmp_path / "export.csv", SUCCESS_CSV)]
+    assert main([*load, *store("export.csv"), "--warehouse", warehouse.database]) == 3
+    assert "copy_failed" in capsys.readouterr().err
+    assert run("resume-copies", *store("working")) == {"success_edge_raw": 5}
+    assert run("resume-copies", *store("working")) == {}
+
+
+def test_withdrawing_and_tidying_up(run, odd_dir):
+    run("load-deliveries", "success", odd_dir)
+    assert run("withdraw", "success", 5, 6) == {"deliveries_withdrawn": 2}
+    assert run("withdraw", "success", 6, 7) == {"deliveries_withdrawn": 1}
+    pieces = run("compact-history", "success")["success_withdrawn_deliveries"]
+    assert pieces == {"before": 2, "after": 1}
+    assert run("merge-deliveries", "success", odd_dir)["groups_touched"] > 0
+    assert run("fold-deltas", "success")["dates_rewritten"] > 0
+    assert run("fold-deltas", "success") == {"dates_rewritten": 0}
+
+
 def test_a_load_fails_without_a_good_component(spark, warehouse, tmp_path, capsys):
     path = write(tmp_path / "export.csv", SUCCESS_CSV)
     with pytest.raises(SystemExit) as stopped:

@@ -5,13 +5,12 @@ import pytest
 from streamhealth.feeds import AVAILABILITY, SUCCESS, BadComponent, BadHeader
 from streamhealth.plans import export_load
 from streamhealth.plans.export_load import AUDIT
-from streamhealth.sinks.connector import Connector
 from streamhealth.sinks.database import Database
-from streamhealth.sources.exports import open_export
+from streamhealth.sources import manifest
 from streamhealth.streaming.facts import start_inbox_load
 from tests.compare import assert_rows
 from tests.exports import AVAILABILITY_CSV, SUCCESS_CSV, deliver, write
-from tests.stops import run_through_stops
+from tests.stops import before_publishing, run_through_stops
 
 HEADER, FIRST_LINE, SECOND_LINE, *_ = AVAILABILITY_CSV.splitlines()
 
@@ -39,25 +38,6 @@ def test_nothing_is_written_for_a_refused_export(warehouse, tmp_path):
     assert not warehouse.exists(AUDIT)
 
 
-def test_details_go_to_the_components_raw_table(spark, warehouse, tmp_path):
-    export = open_export(spark, SUCCESS, "Recorder", write(tmp_path / "a.csv", SUCCESS_CSV))
-    assert export_load.load_details(warehouse, SUCCESS, [export]) == {"recorder_raw": 5}
-    texts = [line.split(",")[:1] for line in SUCCESS_CSV.splitlines()[1:6]]
-    assert_rows(export_load.read_details(warehouse, SUCCESS).select("time_text"), texts)
-    quarantined = warehouse.read(export_load.line_quarantine(SUCCESS))
-    assert_rows(quarantined.select("reject_reason"), [("bad_time",), ("bad_stream_id",)])
-
-
-def test_details_also_go_to_any_data_source(spark, warehouse, tmp_path):
-    export = open_export(spark, SUCCESS, "recorder", write(tmp_path / "a.csv", SUCCESS_CSV))
-    connector = Connector("orc", {"path": f"{tmp_path}/details/{{table}}"})
-    for _ in range(2):
-        export_load.load_details(warehouse, SUCCESS, [export], connector)
-    stored = export_load.read_details(warehouse, SUCCESS).drop("export", "component")
-    assert stored.count() == 10
-    assert_rows(spark.read.orc(f"{tmp_path}/details/recorder_raw"), stored.collect())
-
-
 def test_rejects_can_leave_blank_records(spark, warehouse, tmp_path):
     path = write(tmp_path / "a.csv", SUCCESS_CSV)
     assert export_load.load_component(warehouse, SUCCESS, "recorder", path, blank_rejects=True) == 6
@@ -65,11 +45,38 @@ def test_rejects_can_leave_blank_records(spark, warehouse, tmp_path):
     assert_rows(facts, [(path, "recorder", 0, 0, 0, "", "", 0, 0, 0, 0.0)] * 2)
     assert warehouse.read(export_load.group_quarantine(SUCCESS)).count() == 2
 
-    export = open_export(spark, SUCCESS, "recorder", path)
-    written = export_load.load_details(warehouse, SUCCESS, [export], blank_rejects=True)
-    assert written == {"recorder_raw": 7}
-    details = export_load.read_details(warehouse, SUCCESS).where("date_key = 0")
-    assert_rows(details, [(path, "recorder", 0, 0, 0, "", "", 0, 0, 0, 0.0, "")] * 2)
+
+def test_a_line_of_one_tab_is_read_and_an_empty_file_is_audited(warehouse, tmp_path):
+    tabbed = deliver(tmp_path, "success", "recorder", "a.csv", f"{SUCCESS_CSV}\t\n  \n")
+    empty = deliver(tmp_path, "success", "recorder", "b.csv", "")
+    export_load.load_inbox(warehouse, str(tmp_path))
+    audit = warehouse.read(AUDIT).select("export", "status", "rows_read")
+    assert_rows(audit, [(tabbed, "loaded", 8), (empty, "bad_header", None)])
+
+
+def test_only_new_exports_are_looked_into(warehouse, tmp_path, monkeypatch):
+    for number in range(40):
+        deliver(tmp_path, "success", "recorder", f"{number}/part.csv", SUCCESS_CSV)
+    export_load.load_inbox(warehouse, str(tmp_path))
+    new, opened = deliver(tmp_path, "success", "recorder", "new.csv", SUCCESS_CSV), []
+    text_files = manifest.TextFiles
+
+    def noting(spark, paths):
+        opened.extend(paths)
+        return text_files(spark, paths)
+
+    monkeypatch.setattr(manifest, "TextFiles", noting)
+    assert list(export_load.load_inbox(warehouse, str(tmp_path)).values()) == [4]
+    assert export_load.load_inbox(warehouse, str(tmp_path)) == {}
+    assert opened == [f"file:{tmp_path}/{new}"]
+
+
+def test_overlapping_inbox_loads_take_each_export_once(warehouse, tmp_path):
+    deliver(tmp_path, "success", "recorder", "a.csv", SUCCESS_CSV)
+    with before_publishing(lambda: export_load.load_inbox(warehouse, str(tmp_path))):
+        assert export_load.load_inbox(warehouse, str(tmp_path)) == {}
+    assert export_load.read_facts(warehouse, SUCCESS).count() == 4
+    assert warehouse.read(AUDIT).count() == 1
 
 
 def scheduled(warehouse, inbox, database):

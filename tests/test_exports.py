@@ -8,24 +8,19 @@ import random
 import pytest
 
 from streamhealth.feeds import AVAILABILITY, SUCCESS, BadComponent, BadHeader
+from streamhealth.frames import union_all
 from streamhealth.sources import inspection
-from streamhealth.sources.exports import (
-    list_inbox,
-    open_export,
-    open_exports,
-    read_exports,
-    read_lines,
-    split_header,
-)
+from streamhealth.sources.exports import read_exports, read_lines
+from streamhealth.sources.manifest import open_export
 from tests.compare import assert_rows
-from tests.exports import SUCCESS_CSV, deliver, write
+from tests.exports import SUCCESS_CSV, write
 
 HEADER = "_time,title,cFacility,cRegion,host,ErrorCount,Total"
 
 
 def scan(spark, feed, *paths):
-    exports = [open_export(spark, feed, "Edge", path) for path in paths]
-    return read_exports(spark, feed, exports).drop("export", "component")
+    manifest = union_all(open_export(spark, feed, "Edge", path) for path in paths)
+    return read_exports(feed, manifest).drop("export", "component")
 
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
@@ -64,6 +59,13 @@ def test_odd_lines(spark, tmp_path):
     )
 
 
+def test_only_empty_lines_and_those_of_spaces_are_blank(spark, tmp_path):
+    kept = ["\t", " \t ", "\x01", "\x1f\x0c", "\0", ",", '""']
+    path = write(tmp_path / "controls.csv", "\n".join([HEADER, "", *kept, "  "]))
+    times = scan(spark, AVAILABILITY, path).select("time_text")
+    assert_rows(times, zip([*kept[:-2], None, None]))
+
+
 def test_any_text_survives_a_round_trip_through_a_file_that_is_split(spark, tmp_path):
     rng = random.Random(1)
     alphabet = ['"', ",", "\\", " ", "'", "a", "é", "📺", "#", ";", "\t"]
@@ -72,7 +74,9 @@ def test_any_text_survives_a_round_trip_through_a_file_that_is_split(spark, tmp_
         for n in range(3000)
     ]
     text = io.StringIO()
-    csv.writer(text).writerows([HEADER.split(","), *rows])
+    header = HEADER.split(",")
+    csv.writer(text).writerows([header, *rows[:2000], *[header] * 400, *rows[2000:]])
+    rows += [(*header[:5], None, None)] * 400
     path = write(tmp_path / "large.csv", text.getvalue())
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
     try:
@@ -97,35 +101,26 @@ def test_bad_exports_are_refused_by_name(spark, tmp_path):
         scan(spark, SUCCESS, write(tmp_path / "empty.csv", ""))
     with pytest.raises(BadHeader, match="junk.csv"):
         scan(spark, SUCCESS, write(tmp_path / "junk.csv", "x" * 200_000))
+    with pytest.raises(BadHeader, match="late.csv: the header lacks _time"):
+        scan(spark, SUCCESS, write(tmp_path / "late.csv", f"\n{SUCCESS_CSV}"))
+    (tmp_path / "folder").mkdir()
+    with pytest.raises(BadHeader, match="no file"):
+        scan(spark, SUCCESS, str(tmp_path / "folder"))
     good = write(tmp_path / "good.csv", SUCCESS_CSV)
     with pytest.raises(BadComponent, match="a;b"):
-        read_exports(spark, SUCCESS, [open_export(spark, SUCCESS, "a;b", good)])
-
-
-def test_an_inbox_names_feed_and_component(spark, tmp_path):
-    single = deliver(tmp_path, "success", "Recorder", "a.csv", SUCCESS_CSV)
-    for part in ("1.csv", "2.csv"):
-        deliver(tmp_path, "availability", "edge%3Bold", f"b/{part}", HEADER)
-    deliver(tmp_path, "unknown", "edge", "c.csv", HEADER)
-    write(tmp_path / "stray.csv", HEADER)
-    exports = open_exports(spark, list_inbox(spark, str(tmp_path)))
-    assert [(e.name, e.feed, e.component, len(e.files)) for e in exports] == [
-        ("feed=availability/component=edge%3Bold/b", AVAILABILITY, "edge;old", 2),
-        (single, SUCCESS, "Recorder", 1),
-    ]
+        read_exports(SUCCESS, open_export(spark, SUCCESS, "a;b", good))
 
 
 def test_files_can_be_inspected_line_by_line(spark, tmp_path):
     lines = [HEADER, '"t",a,f,r,h,1,2', '"t",a,f,r,h,1,2', ' t,"a,b",f,r,h,"1,204",3000000000', "t"]
     export = open_export(spark, AVAILABILITY, "edge", write(tmp_path / "a.csv", "\n".join(lines)))
-    raw, (file,) = read_lines(spark, [export]), export.files
-    header = split_header(file.first_line)
+    raw = read_lines(export, "file")
     assert_rows(raw.select("line_text"), zip(lines[1:]))
-    malformed = inspection.find_malformed_lines(raw, "file", {file.uri: (AVAILABILITY, header)})
+    malformed = inspection.find_malformed_lines(raw, export, "file")
     assert_rows(
         malformed.drop("file"), [(lines[3], "bad_number", 7, 1), ("t", "too_few_fields", 1, 1)]
     )
-    types = inspection.infer_column_types(raw, "file", {file.uri: header})
+    types = inspection.infer_column_types(raw, export, "file")
     assert_rows(
         types.where("column_position > 5").drop("file"),
         [(6, "ErrorCount", "string", 3, 1), (7, "Total", "bigint", 3, 1)],
@@ -140,11 +135,9 @@ def test_the_line_check_and_the_reader_agree_on_what_a_number_is(spark, tmp_path
     writer.writerow(HEADER.split(","))
     writer.writerows([n, "a", "f", "r", "h", "", total] for n, total in enumerate(numbers + others))
     export = open_export(spark, AVAILABILITY, "edge", write(tmp_path / "a.csv", text.getvalue()))
-    (file,) = export.files
 
-    unread = read_exports(spark, AVAILABILITY, [export]).where("total_count IS NULL")
+    unread = read_exports(AVAILABILITY, export).where("total_count IS NULL")
     assert_rows(unread.select("time_text"), [(str(len(numbers) + n),) for n in range(len(others))])
-    headers = {file.uri: (AVAILABILITY, split_header(file.first_line))}
-    malformed = inspection.find_malformed_lines(read_lines(spark, [export]), "file", headers)
+    malformed = inspection.find_malformed_lines(read_lines(export, "file"), export, "file")
     bad_lines = text.getvalue().splitlines()[1 + len(numbers) :]
     assert_rows(malformed.select("line_text", "reason"), [(bad, "bad_number") for bad in bad_lines])

@@ -1,10 +1,6 @@
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
-from streamhealth.feeds import AVAILABILITY, SUCCESS, BadComponent, BadHeader
-
-HEADER = ["_time", "title", "cFacility", "cRegion", "host", "ErrorCount", "Total"]
+from streamhealth.feeds import AVAILABILITY, SUCCESS, BadComponent
 
 
 @pytest.mark.parametrize(
@@ -24,26 +20,3 @@ def test_routing(feed, component, table, metric):
 def test_a_bad_component_gets_no_table(component):
     with pytest.raises(BadComponent):
         AVAILABILITY.fact_table(component)
-
-
-@given(st.permutations([*HEADER, "origin"]), st.sampled_from([str, str.upper, str.lower]))
-def test_header_names_match_in_any_order_and_case(header, recase):
-    positions = AVAILABILITY.positions([recase(name) for name in header])
-    assert header[positions["error_count"]] == "ErrorCount"
-    assert header[positions["time_text"]] == "_time"
-    assert positions["app_version"] is None
-
-
-@pytest.mark.parametrize(
-    ("header", "problem"),
-    [
-        (HEADER[:-1], "lacks Total"),
-        ([*HEADER, "HOST"], "repeats host"),
-        ([*HEADER, "origin", "origin"], "repeats origin"),
-        ([*HEADER, "SuccessCount"], "ambiguous"),
-        ([], "lacks _time"),
-    ],
-)
-def test_bad_headers_are_refused_with_the_reason(header, problem):
-    with pytest.raises(BadHeader, match=problem):
-        AVAILABILITY.positions(header)

@@ -27,8 +27,7 @@ def lose_executors_after_each_write(spark, monkeypatch) -> None:
 
         return wrapped
 
-    for name in ("insertInto", "parquet"):
-        monkeypatch.setattr(DataFrameWriter, name, losing(getattr(DataFrameWriter, name)))
+    monkeypatch.setattr(DataFrameWriter, "parquet", losing(DataFrameWriter.parquet))
 
 
 def test_a_loss_makes_spark_compute_cached_rows_again(spark, tmp_path):

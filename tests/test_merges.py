@@ -30,7 +30,7 @@ def test_late_rows_can_make_a_group_valid_or_invalid(spark, warehouse):
     )
     run_through_stops(lambda: merge(1, 2))
     assert_rows(facts(), [(20200301, 0, 75.0, 2), (20200301, 30, 75.0, 2), (20200302, 0, 100.0, 1)])
-    groups = warehouse.read(upsert.current_table(AVAILABILITY_FACTS))
+    groups = upsert.current_groups(warehouse, AVAILABILITY_FACTS)
     assert_rows(
         groups.where("reject_reason IS NOT NULL").select("reject_reason", "row_count"),
         [("null_rate", 2), ("bad_time", 2)],

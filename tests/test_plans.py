@@ -10,7 +10,8 @@ from streamhealth.operators.facts import AVAILABILITY_FACTS
 from streamhealth.plans import ledger
 from streamhealth.queries import facts, reports, trouble
 from streamhealth.sinks.warehouse import Table
-from streamhealth.sources.exports import open_export, read_exports
+from streamhealth.sources.exports import read_exports
+from streamhealth.sources.manifest import open_export
 from streamhealth.sources.tables import read_table
 from tests.exports import AVAILABILITY_CSV, SUCCESS_CSV, write
 from tests.rows import title
@@ -85,11 +86,12 @@ def test_new_deliveries_reach_the_scan_however_many_they_are(
     assert sum(own.rows_of(feed).count() for own in claims) == expected > 0
 
 
-def test_surplus_csv_columns_are_not_parsed(spark, tmp_path, first_scan):
+def test_a_line_is_split_once_and_only_wanted_fields_are_typed(spark, tmp_path):
     padded = (f"a,b,{line}" for line in SUCCESS_CSV.splitlines())
     export = open_export(spark, SUCCESS, "recorder", write(tmp_path / "a.csv", "\n".join(padded)))
-    hosts = read_exports(spark, SUCCESS, [export]).select("host")
-    assert first_scan(hosts)["ReadSchema"] == "struct<field_4:string>"
+    hosts = read_exports(SUCCESS, export).where("host > c_region OR host < 'x'").select("host")
+    plan = hosts._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == plan.count("] text") == 1 and "RLIKE" not in plan
 
 
 def test_the_code_for_exports_with_many_headers_can_be_compiled(spark, tmp_path, capsys):
@@ -99,7 +101,7 @@ def test_the_code_for_exports_with_many_headers_can_be_compiled(spark, tmp_path,
         header = ",".join(rng.sample(names, len(names)))
         write(tmp_path / f"{number}.csv", f"{header}\n{','.join([title()] * len(names))}")
     export = open_export(spark, AVAILABILITY, "edge", str(tmp_path))
-    rows = read_exports(spark, AVAILABILITY, [export])
+    rows = read_exports(AVAILABILITY, export)
     for result in (AVAILABILITY_FACTS.facts(rows), AVAILABILITY_FACTS.judge_rows(rows)):
         result.collect()
         result.explain("codegen")

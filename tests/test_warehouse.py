@@ -1,15 +1,20 @@
 import uuid
+from contextlib import ExitStack
+from functools import partial
 from itertools import count
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from streamhealth import scratch
-from streamhealth.frames import small_frame
-from streamhealth.sinks.warehouse import ConcurrentLoad, Table, Warehouse
+from streamhealth.frames import concurrently, small_frame
+from streamhealth.sinks.catalog import ConcurrentLoad
+from streamhealth.sinks.load_log import LOG_TABLE
+from streamhealth.sinks.warehouse import Table, Warehouse
 from tests.compare import assert_rows
-from tests.stops import is_stopped, run_through_stops, stop_after
+from tests.stops import before_publishing, interrupt_at, is_stopped, run_through_stops, stop_after
 
 DAYS = Table("days", sliced_by="day")
 NOTES = Table("notes")
@@ -91,15 +96,113 @@ def test_what_a_load_writes_after_it_was_overtaken_never_shows(spark, warehouse,
     assert_rows(spark.table(f"{warehouse.database}.notes").drop("load_id"), expected)
 
 
-def test_loads_that_begin_at_the_same_moment_get_different_numbers(warehouse, monkeypatch):
-    before, numbers = warehouse._log(), set()
-    read_log = warehouse._log
-    for _ in range(2):
-        answers = iter([before])
-        monkeypatch.setattr(warehouse, "_log", lambda: next(answers, None) or read_log())
-        with warehouse.load() as load:
-            numbers.add(load.number)
-    assert len(numbers) == 2
+def test_loads_that_begin_at_the_same_moment_get_different_numbers(warehouse):
+    with warehouse.load() as one, warehouse.load() as other:
+        assert one.number != other.number
+
+
+def add_name(warehouse, name):
+    """A load that loses another's work if it overlaps unnoticed: it replaces what it has read."""
+
+    def write(load):
+        extended = load.published(DAYS).withColumn("value", F.concat("value", F.lit(name)))
+        load.replace(DAYS, extended, slices=[None])
+
+    warehouse.apply(write)
+
+
+@pytest.mark.parametrize("rivals", ["b", "bc"], ids=["next place taken", "next place retired"])
+def test_other_loads_at_every_catalog_step_are_neither_hidden_nor_doubled(
+    spark, warehouse, rows, rivals
+):
+    other = Warehouse(spark, warehouse.database)
+    other._is_scratch = True
+    warehouse.apply(lambda load: load.append(DAYS, rows(("", None))))
+    value = ""
+    for step in count():
+        with interrupt_at(step, lambda: [add_name(other, name) for name in rivals]) as statements:
+            add_name(warehouse, "a")
+        if len(statements) <= step:
+            break
+        before, ((value, _),) = value, other.read(DAYS).collect()
+        assert value in (f"{before}a{rivals}", f"{before}{rivals}a")
+    assert step > 7
+    assert_rows(spark.table(f"{warehouse.database}.days").select("value"), [(f"{value}a",)])
+    assert len(warehouse.catalog.partitions(LOG_TABLE)) == 1
+
+
+def test_loads_in_parallel_threads_all_take_effect(spark, warehouse, rows):
+    warehouse.apply(lambda load: load.append(DAYS, rows(("", None))))
+    concurrently(spark, [partial(add_name, warehouse, name) for name in "abcdef"])
+    ((value, _),) = warehouse.read(DAYS).collect()
+    assert sorted(value) == list("abcdef")
+
+
+def test_a_load_that_died_after_claiming_a_retired_place_never_shows(warehouse, rows):
+    def note(name):
+        warehouse.apply(lambda load: load.replace(NOTES, rows((name, 1))))
+
+    def overtake_twice_and_kill():
+        note("b"), note("c")
+        stack.enter_context(stop_after(1))
+
+    note("old")
+    with before_publishing(overtake_twice_and_kill), ExitStack() as stack:
+        assert is_stopped(partial(note, "a"))
+    assert_rows(warehouse.read(NOTES), [("c", 1)])
+    note("d")
+    assert_rows(warehouse.read(NOTES), [("d", 1)])
+
+
+def test_a_reader_sees_whole_loads_at_every_catalog_step(warehouse, rows):
+    def write(name, load):
+        load.replace(DAYS, rows((name, 1)))
+        load.replace(NOTES, rows((name, 1)))
+
+    def read():
+        snapshot = warehouse.snapshot()
+        seen.append([row.value for row in snapshot.read(DAYS).union(snapshot.read(NOTES)).collect()])
+
+    seen = []
+    warehouse.apply(partial(write, "-1"))
+    for step in count():
+        with interrupt_at(step, read) as statements:
+            warehouse.apply(partial(write, str(step)))
+        if len(statements) <= step:
+            break
+        assert seen[-1] in ([str(step - 1)] * 2, [str(step)] * 2)
+    assert seen[0] == ["-1"] * 2 and seen[-1] == [str(step - 1)] * 2
+
+
+def test_an_old_frame_ignores_appends_and_raises_after_a_replacement(warehouse, rows):
+    warehouse.apply(lambda load: load.append(DAYS, rows(("a", 1), ("b", 2))))
+    old = warehouse.read(DAYS)
+    warehouse.apply(lambda load: load.append(DAYS, rows(("c", 1))))
+    assert old.count() == 2
+    warehouse.apply(lambda load: load.replace(DAYS, rows(("d", 1)), [1]))
+    with pytest.raises(Py4JJavaError, match="read it again"):
+        old.count()
+
+
+def test_removing_rows_rewrites_only_the_partitions_that_hold_them(warehouse, rows):
+    for own in ([("a", 1), ("b", 1), ("c", 2), ("a", None)], [("d", 1)]):
+        warehouse.apply(lambda load, own=own: load.append(DAYS, rows(*own)))
+    files = dict(warehouse.read(DAYS).select("value", F.input_file_name()).collect())
+    warehouse.apply(lambda load: load.remove(DAYS, rows(("a", 0)).select("value")))
+    now = dict(warehouse.read(DAYS).select("value", F.input_file_name()).collect())
+    assert {name: file == files[name] for name, file in now.items()} == dict(b=False, c=True, d=True)
+
+
+def test_one_write_fills_several_tables(warehouse, rows):
+    columns = {DAYS: ["value", "day"], NOTES: ["day"], Table("unused"): ["value"]}
+    mixed = rows(("days", 1), ("days", None), ("notes", 2), ("notes", 3))
+    with warehouse.load() as load:
+        assert list(load.append_split(mixed, F.col("value"), columns).values()) == [2, 2, 0]
+    with pytest.raises(ValueError, match="name none"), warehouse.load() as load:
+        load.append_split(mixed.union(rows(("lost", 1))), F.col("value"), columns)
+    assert_rows(warehouse.read(DAYS), [("days", 1), ("days", None)])
+    assert_rows(warehouse.read(NOTES), [(2,), (3,)])
+    assert warehouse.pieces(NOTES) == 1 and warehouse.read(Table("unused")).count() == 0
 
 
 def test_other_files_and_tables_are_never_touched(spark, tmp_path, rows):
@@ -152,7 +255,7 @@ def test_a_hot_slice_is_written_by_several_tasks_and_a_small_one_by_one(spark, w
 def test_a_lasting_warehouse_deletes_nothing_and_lists_what_is_unused(spark, rows, tmp_path):
     folder = tmp_path / "a wäre%20house"
     warehouse = Warehouse(spark, f"lasting_{uuid.uuid4().hex}", str(folder))
-    warehouse._prepare(NOTES, [("value", "string"), ("load_id", "bigint")])
+    warehouse.prepare(NOTES, rows())
     assert warehouse.unused_folders() == []
     with warehouse.load() as load:
         load.append(DAYS, rows(("a", 1), ("b", 11), ("c", None)))
@@ -166,7 +269,7 @@ def test_a_lasting_warehouse_deletes_nothing_and_lists_what_is_unused(spark, row
     assert_rows(spark.table(f"{warehouse.database}.days").select("value"), zip(["new", "b", "c"]))
     assert first_files < set(folder.rglob("*.parquet"))
     (table_folder,) = folder.glob("days-*")
-    *unused, current = sorted(f"file://{path}" for path in table_folder.glob("day=1/load_id=*"))
+    *unused, current = sorted(f"file://{path}" for path in table_folder.glob("load_id=*/day=1"))
     assert len(unused) >= 2 and warehouse.unused_folders() == unused
 
 
