@@ -34,9 +34,6 @@ from streamhealth.sources.manifest import (
 #: One row per export that was loaded or refused.
 AUDIT = Table("load_audit")
 
-#: Takes a fact table's name and its new rows, with their ``export``.
-FactCopy = Callable[[str, DataFrame], object]
-
 _AUDIT_COUNTS = ("rows_read", "rows_filtered", "facts_written", "groups_rejected")
 _DESTINATION = "database"
 
@@ -49,10 +46,6 @@ def group_quarantine(feed: Feed) -> Table:
     return Table(f"{feed.name}_rejected_export_groups")
 
 
-#: The tables that gain a piece with every load.
-HISTORY = [AUDIT, *map(group_quarantine, FEEDS.values())]
-
-
 def load_component(
     warehouse: Warehouse,
     feed: Feed,
@@ -88,24 +81,23 @@ def load_exports(
         Refused: before anything is written.
         CopyFailed: the facts are stored all the same, and :func:`resume_copies` finishes the job.
     """
-    checked_paths(manifest)
+    components = list(checked_paths(manifest))
+    written = warehouse.apply(
+        lambda load: _write_exports(load, manifest, components, bool(database), blank_rejects)
+    )
+    follow_up(warehouse, database)
+    return written
 
-    def store(load: Load) -> tuple[int, dict[str, int]]:
-        written = _write_exports(load, manifest, None, blank_rejects)
-        if database:
-            outbox.enqueue(load, _DESTINATION, written)
-        return load.number, written
 
-    number, written = warehouse.apply(store)
-    keep_short(warehouse, HISTORY)
+def follow_up(warehouse: Warehouse, database: Database | None) -> None:
+    """What comes after every load: gathering the history if due, and all copies that are owed."""
+    keep_short(warehouse, [AUDIT, *map(group_quarantine, FEEDS.values())])
     if database:
-        pending = dict.fromkeys(written, [number])
-        outbox.deliver(warehouse, _DESTINATION, pending, partial(_send, database))
-    return written
+        resume_copies(warehouse, database)
 
 
 def resume_copies(warehouse: Warehouse, database: Database) -> dict[str, int]:
-    """Give the database the facts that it still lacks of such loads. Returns how many, per table."""
+    """Give the database the facts that it still lacks. Returns how many, per table."""
     pending = outbox.pending_loads(warehouse, _DESTINATION)
     return outbox.deliver(warehouse, _DESTINATION, pending, partial(_send, database))
 
@@ -116,26 +108,24 @@ def load_inbox(
     """Load every export of an inbox that isn't in the audit table yet, each exactly once.
 
     A refused export gets its audit row and doesn't stop the others. To try it again, deliver it
-    under a new name.
+    under a new name. A ``database`` gets its copy as in :func:`load_exports`.
     """
     listing = list_inbox(warehouse.spark, inbox)
-    written = warehouse.apply(lambda load: write_new_exports(load, listing, database))
-    keep_short(warehouse, HISTORY)
+    written = warehouse.apply(lambda load: write_new_exports(load, listing, bool(database)))
+    follow_up(warehouse, database)
     return written
 
 
-def write_new_exports(
-    load: Load, listing: DataFrame, database: Database | None = None
-) -> dict[str, int]:
+def write_new_exports(load: Load, listing: DataFrame, to_copy: bool = False) -> dict[str, int]:
     """Write the exports of an inbox listing that the audit table doesn't know.
 
-    Executors compare the two, and only the new exports are looked into. The ``database`` keeps its
-    own record of them, as a load may stop after it took their facts.
+    Executors compare the two, and only the new exports are looked into.
     """
     if load.warehouse.exists(AUDIT):
         listing = listing.join(load.published(AUDIT), "export", "left_anti")
-    copy = partial(database.append_once, key="export") if database else None
-    return _write_exports(load, open_exports(listing), copy, blank_rejects=False)
+    manifest = open_exports(listing)
+    components = list(checked_paths(loadable(manifest)))
+    return _write_exports(load, manifest, components, to_copy, blank_rejects=False)
 
 
 def read_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -153,12 +143,15 @@ def read_facts(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 
 def _write_exports(
-    load: Load, manifest: DataFrame, copy: FactCopy | None, blank_rejects: bool
+    load: Load,
+    manifest: DataFrame,
+    components: list[tuple[Feed, str]],
+    to_copy: bool,
+    blank_rejects: bool,
 ) -> dict[str, int]:
     """Write the facts, rejected groups and audit rows of exports. Refused ones are only audited."""
     spark = load.warehouse.spark
     counts = [small_frame(spark, [], f"export string, {' long, '.join(_AUDIT_COUNTS)} long")]
-    components = list(checked_paths(loadable(manifest)))
     with ExitStack() as stack:
         fact_writes: dict[str, Callable[[], int]] = {}
         other_writes = []
@@ -169,26 +162,19 @@ def _write_exports(
             in_scope = groups.where(model.in_scope())
             as_facts = model.blanked_facts_of if blank_rejects else model.facts_of
             facts = as_facts(in_scope, PER_EXPORT)
-            for component in (name for own, name in components if own == feed):
-                write = partial(_write_facts, load, model, component, facts, copy)
-                fact_writes[feed.fact_table(component)] = write
+            for component in (name for its_feed, name in components if its_feed == feed):
+                table, own = fact_table(feed, component), facts.where(F.col("component") == component)
+                rows = model.as_table_rows(own, component, "export")
+                fact_writes[table.name] = partial(load.append, table, rows)
             rejects = model.rejects_of(in_scope, PER_EXPORT)
             other_writes.append(partial(load.append, group_quarantine(feed), rejects))
             counts.append(_audit_counts(model, groups))
         # The audit goes first and fills the caches, which the other writes then share.
         load.append(AUDIT, _audit_rows(manifest, components, union_all(counts)))
-        written = concurrently(spark, [*fact_writes.values(), *other_writes])
-    return dict(zip(fact_writes, written, strict=False))
-
-
-def _write_facts(
-    load: Load, model: FactModel, component: str, facts: DataFrame, copy: FactCopy | None
-) -> int:
-    table = fact_table(model.feed, component)
-    rows = model.as_table_rows(facts.where(F.col("component") == component), component, "export")
-    written = load.append(table, rows)
-    if copy:
-        copy(table.name, rows)
+        results = concurrently(spark, [*fact_writes.values(), *other_writes])
+    written = dict(zip(fact_writes, results, strict=False))
+    if to_copy and written:
+        outbox.enqueue(load, _DESTINATION, written)
     return written
 
 

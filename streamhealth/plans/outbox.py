@@ -5,7 +5,7 @@ leaves the outbox only after its copy is complete. So whatever stops in between,
 what is still owed, and the warehouse has those rows; the exports aren't needed again.
 
 A warehouse feeds one store per kind of destination. Don't resume while another copy is running,
-unless the store itself rejects or merges repeated keys.
+unless the store rejects or merges repeated keys, as a SQL database's receipts do.
 """
 
 from collections.abc import Callable, Mapping

@@ -24,6 +24,12 @@ RECEIPTS_TABLE_PATTERN = "{table}_receipts"
 
 # Some databases can't compare the large-text columns that Spark creates for strings.
 _READ_OPTIONS = {"pushDownPredicate": "false", "fetchsize": "10000"}
+# The class of SQL states for a violated constraint.
+_CONSTRAINT_VIOLATED = "23"
+
+
+class _AlreadyGiven(Exception):
+    """Another job has just committed one of these receipts."""
 
 
 @dataclass(frozen=True)
@@ -69,15 +75,22 @@ class Database:
         """:meth:`append` the rows of those deliveries that the table hasn't been given yet.
 
         The column ``key`` names each row's delivery. The names go to ``<table>_receipts``, in the
-        same transaction as the rows, so a job that stopped can simply offer them all again.
+        same transaction as the rows, so a job that stopped can simply offer them all again. They
+        are that table's primary key, so of two jobs that offer one at the same time only one commits.
         """
         spark, receipts_table = rows.sparkSession, RECEIPTS_TABLE_PATTERN.format(table=table)
-        self._write(receipts_table, small_frame(spark, [], "RECEIPT string"))
+        # This fails if the table exists. If it fails for another reason, so does the read.
+        with suppress(Py4JJavaError), self._connection(spark) as connection:
+            definition = f"{receipts_table} (RECEIPT VARCHAR(255) PRIMARY KEY)"
+            connection.createStatement().executeUpdate(f"CREATE TABLE {definition}")
         options = {**_READ_OPTIONS, **self.properties}
         given = spark.read.jdbc(self.url, receipts_table, properties=options).toDF(key)
         receipts = distinct_values(rows.select(key).distinct().join(given, key, "left_anti"), key)
         new = rows.join(small_frame(spark, zip(receipts), f"{key} string"), key, "left_semi")
-        return self._append(table, new.drop(key), receipts)
+        try:
+            return self._append(table, new.drop(key), receipts)
+        except _AlreadyGiven:
+            return self.append_once(table, rows, key)
 
     def read_facts(self, spark: SparkSession, table: str) -> DataFrame:
         """A fact table, read over several connections that share the hours of the day."""
@@ -100,8 +113,8 @@ class Database:
             with self._staging_table(spark) as staging:
                 self._write(staging, rows)
                 with self._transaction(spark) as connection:
+                    _record(connection, table, receipts)
                     if _copy(connection, staging, table, rows.columns) == expected:
-                        _record(connection, table, receipts)
                         connection.commit()
                         return expected
         raise RuntimeError(f"tasks kept repeating their rows, so nothing was added to {table}")
@@ -153,6 +166,12 @@ def _record(connection: JavaObject, table: str, receipts: Sequence[str]) -> None
         return
     receipts_table = RECEIPTS_TABLE_PATTERN.format(table=table)
     insert = connection.prepareStatement(f"INSERT INTO {receipts_table} VALUES (?)")
-    for receipt in receipts:
+    # In one order, so that two jobs never wait for each other.
+    for receipt in sorted(receipts):
         insert.setString(1, receipt)
-        insert.executeUpdate()
+        try:
+            insert.executeUpdate()
+        except Py4JJavaError as error:
+            if (error.java_exception.getSQLState() or "").startswith(_CONSTRAINT_VIOLATED):
+                raise _AlreadyGiven from error
+            raise

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamhealth.feeds import COMPONENT_PATTERN, FEEDS, BadComponent, BadHeader, Feed
-from streamhealth.frames import distinct_values, named
+from streamhealth.frames import named
 from streamhealth.functions.csv_text import header_names, header_problem, may_be_header
 from streamhealth.scratch import in_few_files, materialize
 from streamhealth.sources.files import TextFiles, list_entries, plain_path
@@ -36,7 +36,7 @@ def list_exports_of(files: DataFrame) -> DataFrame:
 
 def open_exports(listing: DataFrame) -> DataFrame:
     """The manifest of the exports in an inbox listing. A folder without files isn't one yet."""
-    paths = distinct_values(listing, "path")
+    paths = [path for (path,) in listing.select("path").collect()]
     return _manifest(listing.sparkSession, paths, _inbox_columns())
 
 
@@ -88,7 +88,7 @@ def checked_paths(manifest: DataFrame) -> dict[tuple[Feed, str], list[str]]:
         Refused: an export has a bad component name or header.
     """
     paths: dict[tuple[Feed, str], list[str]] = {}
-    for row in manifest.select(*_LISTED, "refusal").distinct().collect():
+    for row in manifest.select(*_LISTED, "refusal").coalesce(1).distinct().collect():
         if row.refusal:
             error = BadComponent if row.refusal.status == BadComponent.status else BadHeader
             raise error(f"{row.export}: {row.refusal.problem}")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from streamhealth.operators.facts import PER_COMPONENT, FactModel
-from streamhealth.plans.export_load import HISTORY, write_new_exports
-from streamhealth.plans.history import keep_short
+from streamhealth.plans.export_load import follow_up, write_new_exports
 from streamhealth.plans.upsert import current_table, fold_if_due
 from streamhealth.sinks.database import Database
 from streamhealth.sinks.warehouse import Load, Warehouse
@@ -55,7 +54,7 @@ def start_inbox_load(
     )
 
     def apply_batch(load: Load, batch: DataFrame) -> None:
-        write_new_exports(load, list_exports_of(batch), database)
+        write_new_exports(load, list_exports_of(batch), to_copy=bool(database))
 
-    upkeep = partial(keep_short, warehouse, HISTORY)
+    upkeep = partial(follow_up, warehouse, database)
     return runner.start(landed, warehouse, apply_batch, poll_every, upkeep)

@@ -1,8 +1,8 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from streamhealth.scratch import SHARED_FOLDER_SETTING
 from streamhealth.sinks.warehouse import Warehouse
@@ -40,6 +40,24 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.fixture
+def lose_executors_after_each_write(spark, monkeypatch) -> None:
+    """Forget every shuffle output and cached block, as Spark does for an executor that is gone."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+
+    def losing(write: Callable) -> Callable:
+        def wrapped(*args, **kwargs) -> None:
+            write(*args, **kwargs)
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+            for number in context.getPersistentRDDs():
+                environment.blockManager().master().removeRdd(number, True)
+
+        return wrapped
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", losing(DataFrameWriter.parquet))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)

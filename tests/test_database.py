@@ -80,6 +80,19 @@ def test_rows_of_a_repeated_task_are_not_added_twice(spark, database):
     assert user_tables(spark, database) == {EDGE_TABLE}
 
 
+def test_of_two_jobs_that_offer_a_delivery_at_once_only_one_adds_it(spark, database):
+    rows, append = spark.range(3).selectExpr("id AS N", "string(id) AS delivery"), Database._append
+
+    def overtaken(self, *arguments):
+        with patch.object(Database, "_append", append):
+            assert database.append_once("numbers", rows.where("N < 2"), "delivery") in (2, 0)
+        return append(self, *arguments)
+
+    with patch.object(Database, "_append", overtaken):
+        assert database.append_once("numbers", rows, "delivery") == 1
+    assert_rows(spark.read.jdbc(database.url, "numbers"), zip(range(3)))
+
+
 def test_a_write_error_is_raised_and_adds_nothing(spark, database):
     with database._connection(spark) as connection:
         connection.createStatement().execute("CREATE TABLE checked (N BIGINT CHECK (N < 5))")

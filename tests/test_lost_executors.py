@@ -1,9 +1,6 @@
 """Jobs give the same results when all that the executors hold is lost between their writes."""
 
-from collections.abc import Callable
-
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from streamhealth.queries import loads, quality, trouble
 from streamhealth.queries.definitions import definition
@@ -11,23 +8,7 @@ from streamhealth.scratch import cached
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 
-
-@pytest.fixture(autouse=True)
-def lose_executors_after_each_write(spark, monkeypatch) -> None:
-    """Forget every shuffle output and cached block, as Spark does for an executor that is gone."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-
-    def losing(write: Callable) -> Callable:
-        def wrapped(*args, **kwargs) -> None:
-            write(*args, **kwargs)
-            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-            for number in context.getPersistentRDDs():
-                environment.blockManager().master().removeRdd(number, True)
-
-        return wrapped
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", losing(DataFrameWriter.parquet))
+pytestmark = pytest.mark.usefixtures("lose_executors_after_each_write")
 
 
 def test_a_loss_makes_spark_compute_cached_rows_again(spark, tmp_path):
