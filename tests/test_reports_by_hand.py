@@ -8,7 +8,7 @@ import pytest
 
 from streamhealth.queries import facts, quality, reports, trouble
 from tests.compare import assert_rows
-from tests.rows import arrow_table, at, delivery, report, success_report, title
+from tests.rows import STREAM_ID, arrow_table, at, delivery, report, success_report, title
 
 DAY = 24 * 60
 
@@ -157,3 +157,176 @@ def test_sql_reads_the_feed_under_the_callers_name(spark, folder):
     assert_rows(first.select(*keys), [("2020-02-29", 19, 0)])
     assert_rows(second.select(*keys), [("2020-03-01", 0, 0)] * 2)
     assert spark.table("mine").count() == 2
+
+
+def test_rows_and_requests_are_filtered_rejected_or_loaded(run):
+    rows = [report(0, 1, 4), report(0, None, None), report(total=10, title="short")]
+    rows += [report(15, 0, 5), report(16, 0, -5), report(total=7, time_text="junk")]
+    assert_rows(run(quality.load_reconciliation, rows, "*"), [(1, 6, 1, 3, 2, 21, 10, 7, 4)])
+
+
+def test_an_export_is_late_only_after_a_quarter_of_an_hour(spark, folder):
+    arrivals = [(1, 0, 95), (2, 0, 500), (3, 1, 156), (4, 3, 260)]
+    data_dir = folder(
+        load_schedule=[{"component": "edge", "feed": "availability", "run_minute": 20}],
+        deliveries=[delivery(n, hour, arrived_at=at(minute)) for n, hour, minute in arrivals],
+        availability_feed=[report(delivery_id=number) for number in (1, 2, 2, 3)],
+        success_feed=[success_report(delivery_id=4)],
+    )
+    assert_rows(
+        quality.delivery_completeness(spark, data_dir).drop("component", "feed"),
+        [
+            *((at(0), 2, 3, at(95), "ok"), (at(60), 1, 1, at(156), "late")),
+            *((at(120), 0, 0, None, "missing"), (at(180), 1, 0, at(260), "empty")),
+        ],
+    )
+
+
+def test_lateness_counts_whole_hours_in_both_directions(spark, folder):
+    data_dir = folder(
+        deliveries=[delivery(1, hour=2)],
+        availability_feed=[*map(report, (119, 120, 179, 180)), report(delivery_id=9)],
+        success_feed=[success_report(0)],
+    )
+    assert_rows(
+        quality.late_row_profile(spark, data_dir).drop("feed"),
+        [("edge", -1, 1, 0.25), ("edge", 0, 2, 0.75), ("edge", 1, 1, 1.0), ("recorder", 2, 1, 1.0)],
+    )
+
+
+def test_a_row_counts_for_each_of_its_defects(spark, folder):
+    rows = [report(), report(), report(0, 1, 0, host=""), report(0, None, -1, title=None)]
+    rows += [report(time_text="junk", title="a long title without an id"), report(delivery_id=9)]
+    data_dir = folder(deliveries=[delivery(1)], availability_feed=rows)
+    assert_rows(
+        quality.feed_quality_profile(spark, data_dir).drop("component"),
+        [(date(2020, 3, 1), 5, 1, 1, 1, 1, 1, 1, 2, 1), (None, 1, *[0] * 8)],
+    )
+
+
+def test_a_rounded_rate_is_no_mismatch_but_a_fraction_is(spark, folder):
+    data_dir = folder(
+        availability_feed=[report(0, 1, 4, availability_pct=own) for own in (75.06, 75.07, 0.75)],
+        success_feed=[success_report(success_rate=own) for own in (1.0, 100.0, None)],
+    )
+    assert_rows(
+        quality.reported_rate_mismatches(spark, data_dir).select("reported_pct", "computed_pct"),
+        [(75.07, 75.0), (0.75, 75.0), (10000.0, 100.0)],
+    )
+
+
+def test_a_day_sums_its_hours_and_averages_no_percentage(run):
+    rows = [report(0, 5, 10), report(1, 0, 10, host="other"), report(15, 0, 80), report(60, 45, 900)]
+    assert_rows(
+        run(reports.availability_time_rollups, rows, "*").drop("component", "title"),
+        [
+            ("hour", at(0), 5, 100, 95.0, 2, 75.0),
+            ("hour", at(60), 45, 900, 95.0, 1, 95.0),
+            ("day", at(0), 50, 1000, 95.0, 3, 75.0),
+        ],
+    )
+
+
+def test_a_null_host_is_no_subtotal(run):
+    rows = [report(0, 1, 4), report(0, 0, 4, title=title(1)), report(0, 1, 2, host=None)]
+    columns = "depth", "c_facility", "host", "availability", "title_count"
+    assert_rows(
+        run(reports.availability_drilldown, rows, *columns),
+        [
+            *((0, None, None, 80.0, 2), (1, None, None, 80.0, 2), (2, "fac_0", None, 80.0, 2)),
+            *((3, "fac_0", "host_0", 87.5, 2), (3, "fac_0", None, 50.0, 1)),
+        ],
+    )
+
+
+def test_both_feeds_meet_on_the_utc_clock(spark, folder):
+    data_dir = folder(
+        availability_feed=[report(0, 1, 4), report(1, 0, 6, title=f"b_{STREAM_ID}"), report(15)],
+        success_feed=[success_report(14, failures=1), success_report(0, stream_id=STREAM_ID + 1)],
+    )
+    assert_rows(
+        reports.cross_feed_comparison(spark, data_dir),
+        [
+            (STREAM_ID, at(0), 10, 90.0, 5, 80.0, "both"),
+            (STREAM_ID, at(15), 1000, 100.0, None, None, "availability_only"),
+            (STREAM_ID + 1, at(0), None, None, 4, 100.0, "success_only"),
+        ],
+    )
+
+
+def test_components_multiply_and_a_tie_names_the_first(run):
+    rows = [report(0, 1, 2, component="b"), report(59, 2, 4, component="a"), report(0, 1, 5)]
+    rows += [report(60, 3, 3), report(60, 0, 3, component="a")]
+    assert_rows(
+        run(reports.end_to_end_availability, rows, "*").drop("title"),
+        [(at(0), 3, 20.0, "a", 50.0), (at(60), 2, 0.0, "edge", 0.0)],
+    )
+
+
+def test_a_version_is_compared_with_all_others_of_its_day(run):
+    pillar = [(0, 10, 100, "1.1"), (0, 15, 300, "1.10"), (DAY, 1, 10, None)]
+    rows = [report(*own[:3], component="pillar", app_version=own[3]) for own in pillar] + [report()]
+    columns = "app_version", "availability", "traffic_share", "others_availability", "error_ratio"
+    assert_rows(
+        run(reports.version_comparison, rows, *columns),
+        [("1.1", 90.0, 0.25, 95.0, 2.0), ("1.10", 95.0, 0.75, 90.0, 0.5), (None, 90.0, 1.0, None, None)],
+    )
+
+
+def test_an_upgrade_compares_six_hours_on_either_side(run):
+    pillar = [(39, 0, 1, "a"), (40, 1, 10, "a"), (400, 2, 4, "b"), (759, 0, 4, "a"), (760, 0, 1, "b")]
+    rows = [report(*own[:3], component="pillar", app_version=own[3]) for own in pillar]
+    assert_rows(run(reports.upgrade_impact, rows, "*"), [("host_0", "b", at(400), 10, 8, 90.0, 75.0)])
+
+
+def test_error_sources_weigh_by_errors_and_not_by_rows(run):
+    rows = [report(0, 986), report(0, 10, title=title(1), time_text=None)]
+    rows += [report(0, 1, title=title(2))] * 4 + [report(0, -50, title=title(1))]
+    assert_rows(
+        run(reports.approx_top_error_sources, rows, "title", "component_errors", "approx_errors"),
+        [(title(), 1000, 986), (title(1), 1000, 10)],
+    )
+
+
+def test_failures_count_until_half_an_hour_after_an_outage(spark, folder):
+    minutes = [-1, 0, 44, 45, 89, 90]
+    data_dir = folder(
+        availability_feed=[report(0, 11), report(15, 10), report(30, 20), report(45, 30)],
+        success_feed=[success_report(own, failures=10**n) for n, own in enumerate(minutes)],
+    )
+    assert_rows(
+        trouble.failures_during_outages(spark, data_dir).drop("stream_id"),
+        [(at(0), at(15), 11, 2, 110, 8), (at(30), at(60), 50, 3, 11100, 12)],
+    )
+
+
+def test_half_of_a_facilitys_hosts_are_no_outage(run):
+    errors = {0: [11, 11, 10], 15: [11, 11, 0, 0], 30: [500]}
+    rows = [
+        report(minute, count, host=f"host_{n}", title=title(n))
+        for minute, counts in errors.items()
+        for n, count in enumerate(counts)
+    ]
+    assert_rows(run(trouble.facility_outages, rows, "*"), [("fac_0", at(0), 3, 2, 2, 32, 3000)])
+
+
+def test_the_true_success_rate_is_no_mean_of_rates(spark, folder):
+    rows = [success_report(299, failures=1, successes=1, success_rate=0.5), success_report(0)]
+    rows += [success_report(1, success_rate=None), success_report(300, successes=0, success_rate=None)]
+    rates = facts.success_rate_from_counts(spark, folder(success_feed=rows))
+    assert_rows(
+        rates.drop("component", "c_region", "stream_id"),
+        [(20200229, 3, 1, 9, 90.0, 75.0), (20200301, 1, 0, 0, None, None)],
+    )
+
+
+def test_a_dense_day_carries_the_last_figure_forward(run):
+    own = {1: (4, 75.0), 50: (2, 50.0)}
+    columns = "bucket_start", "total_count", "availability", "last_availability"
+    assert_rows(
+        run(reports.dense_day_series, [report(15, 1, 4), report(750, 1, 2)], *columns),
+        [
+            (at(15 * n), *own.get(n, (0, None)), None if n < 1 else 75.0 if n < 50 else 50.0)
+            for n in range(96)
+        ],
+    )
