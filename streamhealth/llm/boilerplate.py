@@ -47,7 +47,7 @@ def strip_boilerplate(
 
     Every row is a page, also a repeated one or one with a null text, which stays null and has no
     lines. A page without a host keeps all its lines. Texts of any length are read whole. Other
-    columns stay unless a result has their name.
+    columns stay unless a result has their name, and an empty table gives no rows.
     """
     # A host's list is bounded: it has under 1 / max_ratio times the lines of its average page.
     lists = (

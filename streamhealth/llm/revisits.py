@@ -46,7 +46,8 @@ def resolve_revisits(records: DataFrame, updated: Sequence[str] = UPDATED_HEADER
 
     Responses with a null URL or time are no one's original. Among responses of the same instant the
     one with the greatest record_id wins. Repeated responses count once, and repeated revisits each
-    get a row. Payloads may be empty or of any length. Other columns are ignored.
+    get a row. Payloads may be empty or of any length. Other columns are ignored, and an empty
+    table gives no rows.
     """
     fields = ("record_id", "url", "time", "payload_digest", "headers")
     is_full = (F.col("type") == "response") & (F.col("status") == 200) & F.col("complete")

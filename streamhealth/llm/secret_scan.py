@@ -54,7 +54,8 @@ def find_secrets(
     with length. So about ``false_discovery_rate`` of the dismissed tokens, at most, are random.
 
     A null or empty text has no secrets, and texts of any length are read whole. Repeated rows are
-    all returned but count once in the control. A carried column named ``secrets`` is replaced.
+    all returned but count once in the control. A carried column named ``secrets`` is replaced. An
+    empty table gives no rows.
     """
     if min_length < 2:
         raise ValueError("a token needs at least two characters to be tested")

@@ -46,7 +46,8 @@ def assign_shards(
 
     A null text has no bytes, but every record costs ``RECORD_OVERHEAD_BYTES``. Null is a group like
     any other. Repeated rows each get a slot of their own. With few rows some shards stay empty.
-    Other columns stay unless a result has their name.
+    A text of any length stays whole, in the shard that holds its middle byte; on an exact boundary
+    that is the later one. Other columns stay unless a result has their name.
     """
     if shards < 1 or ranges_per_shard < 1:
         raise ValueError("shards and ranges_per_shard must be positive")

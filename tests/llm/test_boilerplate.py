@@ -1,9 +1,11 @@
 from collections import Counter
+from urllib.parse import urlsplit
 
 from pyspark.sql import functions as F
 
 from streamhealth.frames import small_frame
 from streamhealth.llm.boilerplate import strip_boilerplate
+from streamhealth.llm.queries import pages_without_boilerplate
 from streamhealth.llm.web import canonical_url, url_host, url_section, visible_text
 from tests.llm.corpus import documents, odd_rows, runs_python, words
 
@@ -13,6 +15,9 @@ def pages(spark, rows):
 
 
 def brute_force(rows, max_ratio, min_pages):
+    def is_repeated(count, host):
+        return count >= min_pages or (count >= 3 and 2 * count > totals[host])
+
     def lines(text):
         return [] if text is None else text.split("\n")
 
@@ -27,7 +32,7 @@ def brute_force(rows, max_ratio, min_pages):
         kept = [
             line
             for line, count in zip(lines(text), counts, strict=True)
-            if host is None or count < min_pages or count / totals[host] <= max_ratio
+            if host is None or not is_repeated(count, host) or count / totals[host] <= max_ratio
         ]
         yield page, text and "\n".join(kept), len(counts), len(counts) - len(kept)
 
@@ -44,6 +49,16 @@ def test_lines_go_by_their_share_of_a_hosts_pages(spark):
     assert (1, "own 1\n\nquarter 1\nown 1", 6, 2) in stripped and not runs_python(result)
 
 
+def test_the_query_matches_brute_force(spark, sample_dir):
+    shown = spark.read.parquet(f"{sample_dir}/pages.parquet")
+    shown = shown.select("page_id", visible_text(F.col("html")), "url").collect()
+    rows = [(page, text, None, urlsplit(url).hostname) for page, text, url in shown]
+    stripped = pages_without_boilerplate(spark, sample_dir)
+    stripped = stripped.select("page_id", "text", "n_lines", "n_dropped_lines").collect()
+    assert Counter(map(tuple, stripped)) == Counter(brute_force(rows, 0.05, 5))
+    assert any(row.n_dropped_lines for row in stripped)
+
+
 def test_a_small_site_loses_its_menu_and_keeps_its_own_lines(spark):
     sites = {"one": (1, 1), "two": (2, 2), "three": (3, 3), "four": (4, 4), "most": (4, 7)}
     sites |= {"half": (4, 8), "pair": (2, 3)}

@@ -102,6 +102,7 @@ def test_odd_rows_keep_one_of_each_group(spark):
     assert Counter(tuple(row[:4]) for row in kept.collect()) == Counter(set(odd_rows()))
 
 
+@pytest.mark.usefixtures("lose_executors_after_each_write")
 def test_a_row_repeated_many_times_is_linked_like_a_single_one(spark):
     text = prose("repeated", 100)
     rows = [(7, text, "en", "a")] * 500 + [(3, edited(text, 1, 0), "en", "a")]

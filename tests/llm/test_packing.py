@@ -103,7 +103,8 @@ def test_ids_are_those_of_the_whole_text(spark, monkeypatch, name, remembered):
     assert Counter(map(tuple, found)) == Counter(plain_ids(rows, name))
 
 
-def test_odd_documents_survive_a_round_trip(spark):
+@pytest.mark.usefixtures("lose_executors_after_each_write")
+def test_odd_documents_survive_a_round_trip_and_lost_executors(spark):
     tokens = tokenize(documents(spark, odd_rows()), tokenizer_file(), 2)
     assert unpacked(plan_packing(tokens, 512)) == Counter(plain_ids(odd_rows()))
 

@@ -1,14 +1,18 @@
 """Every credential here is made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import pairwise
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
 
 from streamhealth.frames import small_frame
 from streamhealth.llm.randomness import ALPHABETS, battery, inferred_encoding
-from streamhealth.llm.secret_scan import find_secrets
+from streamhealth.llm.secret_scan import _cutoffs, find_secrets
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, runs_python, texts
 
 NAMES = "password|passwd|secret|token|api_?key"
@@ -103,5 +107,49 @@ def test_p_values_of_random_tokens_are_spread_evenly(spark):
         assert sum(p < 0.01 for p in values) <= 12
 
 
+def plain_battery(token, alphabet):
+    def uniformity(kind):
+        seen, members = Counter(map(kind, token)), Counter(map(kind, alphabet))
+        expected = {own: len(token) * count / len(alphabet) for own, count in members.items()}
+        statistic = sum((seen[own] - mean) ** 2 / mean for own, mean in expected.items())
+        spread = 2 / 9 / (len(members) - 1)
+        root = (statistic / (len(members) - 1)) ** (1 / 3)
+        return 1 - NormalDist(1 - spread, math.sqrt(spread)).cdf(root)
+
+    def two_sided(terms):
+        return 2 * NormalDist().cdf(-abs(sum(terms)) / math.sqrt(len(terms)))
+
+    centred = [alphabet.index(symbol) - (len(alphabet) - 1) / 2 for symbol in token]
+    products = [one * other * 12 / (len(alphabet) ** 2 - 1) for one, other in pairwise(centred)]
+    kinds = uniformity(lambda symbol: (symbol.isdigit(), symbol.isupper(), symbol.islower()))
+    runs = two_sided([math.copysign(1, own) for own in products])
+    return uniformity(str), kinds, runs, two_sided(products)
+
+
+def test_p_values_match_plain_python(spark):
+    rng = random.Random(4)
+    rows = [
+        ("".join(rng.choices(ALPHABETS[name][:width], k=length)), name)
+        for name in ("hex", "base32", "base62", "base64url")
+        for width, length in ((64, 20), (64, 150), (14, 33), (3, 40))
+    ]
+    tokens = small_frame(spark, rows, "token string, encoding string")
+    for token, name, found in tokens.withColumn("p", battery(*map(F.col, tokens.columns))).collect():
+        assert tuple(found) == pytest.approx(plain_battery(token, ALPHABETS[name]), abs=3e-5)
+
+
+def test_cutoffs_are_those_of_ranking_every_p_value(spark):
+    rng, rows, expected = random.Random(5), [], {}
+    for stratum, orderly in (("none", 0), ("few", 10), ("most", 300)):
+        steps = [int(-20 * math.log10(rng.random())) for _ in range(100)]
+        steps += [rng.randrange(30, 120) for _ in range(orderly)]
+        rows += [(stratum, step, token) for token, step in enumerate(steps)] * 2
+        for rank, step in enumerate(sorted(steps, reverse=True), start=1):
+            if 10 ** (-step / 20) <= 0.01 * rank / len(steps):
+                expected[stratum] = step
+    cutoffs = _cutoffs(small_frame(spark, rows, "stratum string, step int, token long"), 0.01)
+    assert spark.range(1).select(cutoffs).first()[0] == expected and len(expected) == 2
+
+
 def test_no_documents(spark):
     assert find_secrets(documents(spark, [])).count() == 0

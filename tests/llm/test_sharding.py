@@ -1,4 +1,8 @@
 from collections import Counter, defaultdict
+from itertools import groupby
+
+import pytest
+from pyspark.sql import functions as F
 
 from streamhealth.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, odd_rows, prose, texts
@@ -21,6 +25,25 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
     assert [text for text, count in homes.items() if count > 1] == [own[-1]]
 
 
+@pytest.mark.usefixtures("lose_executors_after_each_write")
+def test_ranges_give_what_one_sort_of_all_rows_gives(spark):
+    docs = texts(spark, [prose(at // 2, 5 + at // 2 % 40) for at in range(600)] + ["hot text"] * 300)
+    group, member = F.xxhash64(F.lit(0), "text"), F.xxhash64(F.lit(0), "doc_id", "text")
+    rows = docs.select(group, member, "doc_id", F.octet_length("text") + 8).collect()
+    rows.sort(key=lambda row: (row[0] % 2**64, row[1] % 2**22, row[1]))
+    total, done, slots, expected = sum(row[3] for row in rows), 0, Counter(), []
+    for _, (*equal,) in groupby(rows, lambda row: row[0]):
+        start, together = done, sum(row[3] for row in equal)
+        for *_, doc_id, size in equal:
+            middle = start + together / 2 if together <= total / 9 / 16 else done + size / 2
+            shard = int(middle / total * 9)
+            expected.append((doc_id, shard, slots[shard]))
+            slots[shard] += 1
+            done += size
+    assigned = assign_shards(docs, 9).select("doc_id", "shard", "slot")
+    assert sorted(assigned.collect()) == sorted(expected)
+
+
 def test_reruns_agree_in_any_partitioning(spark):
     rows = [(at, prose(at % 150, 20), "en", "a") for at in range(400)]
     one, other = (

@@ -92,7 +92,8 @@ def test_two_sources_by_hand(spark):
     )
 
 
-def test_many_sources_in_small_tiles(spark, monkeypatch):
+@pytest.mark.usefixtures("lose_executors_after_each_write")
+def test_many_sources_in_small_tiles_with_lost_executors(spark, monkeypatch):
     monkeypatch.setattr(source_audit, "TILE_SOURCES", 4)
     monkeypatch.setattr(source_audit, "TILE_TERMS", 50)
     rows = mixed_rows(400, 23)
