@@ -35,7 +35,7 @@ class Limits:
     # A histogram of fewer characters or words than these is too noisy to be judged at all.
     min_chars_to_compare: int = 200
     min_words_to_compare: int = 50
-    # Longer ones are forgiven this many times the divergence that sampling alone is expected to give.
+    # Longer ones are forgiven this many times the divergence that sampling alone would give.
     noise_allowance: float = 2.0
     # Common words learnt from n texts count for n / (n + this), as those of a few are just topics.
     word_prior_documents: float = 10.0
@@ -81,7 +81,8 @@ def language_references(
         .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     )
     sizes = vocabulary.groupBy("lang").agg(F.sum("count").alias("size"))
-    joined = join_null_safe(join_null_safe(characters, sizes, ["lang"]), commonest, ["lang"], "left")
+    sized = join_null_safe(characters, sizes, ["lang"])
+    joined = join_null_safe(sized, commonest, ["lang"], "left")
     word_counts = _with_remainder(F.col("top.count"), F.col("size"))
     return materialize(
         joined.select(
@@ -161,7 +162,9 @@ def _shrunk(characters: DataFrame, classes: int, prior_documents: float) -> Data
     languages = characters.withColumn("is_latin", shares[0] >= shares[3])
     means = (F.sum(shares[at] * documents) / F.sum(documents) for at in range(classes))
     scripts = languages.groupBy("is_latin").agg(F.array(*means).alias("pooled"))
-    shrunk = F.zip_with(shares, "pooled", lambda own, pool: own * documents + pool * prior_documents)
+    shrunk = F.zip_with(
+        shares, "pooled", lambda own, pooled: own * documents + pooled * prior_documents
+    )
     return languages.join(scripts, "is_latin").withColumn("char_shares", shrunk)
 
 

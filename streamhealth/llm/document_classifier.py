@@ -1,9 +1,9 @@
 """The evidence that a document's own text gives about whether it is junk or toxic.
 
 For each fault there is a logistic regression on two kinds of features: the style of the text, and
-the weights of its words and their stems. Every word has a weight, in a table of fixed width: its log
-odds, times the chance that it goes with the fault at all. Both are learnt from a bounded sample of
-labelled documents.
+the weights of its words and their stems. Every word has a weight, in a table of fixed width: its
+log odds, times the chance that it goes with the fault at all. Both are learnt from a bounded sample
+of labelled documents.
 """
 
 import math

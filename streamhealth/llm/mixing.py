@@ -138,7 +138,8 @@ def _quotas(shard_sizes: DataFrame, sources: Sequence[str | None], recipe: Recip
         raise ValueError("weights must be numbers from zero up")
     targets = capped_shares(recipe.volume * sizes.sum(), weights, repeats * sizes)
     block = recipe.block_words
-    words = sainte_lague(round(targets.sum() / block), weights, -(-repeats * sizes // block)) * block
+    blocks = sainte_lague(round(targets.sum() / block), weights, -(-repeats * sizes // block))
+    words = blocks * block
     is_off = np.abs(words - targets) > recipe.tolerance * targets
     words[is_off] = np.rint(targets[is_off])
 

@@ -110,5 +110,6 @@ def _collapsed(texts: list[bytes], rule: RunRule) -> pa.Array:
     opened, closed = (np.bincount(first + edge, minlength=size) for edge in (period, length))
     is_kept = np.cumsum(opened - closed)[:-1] == 0
     kept = spellings.cast(pa.binary()).take(words.values[is_kept])
-    joined = pc.binary_join(pa.ListArray.from_arrays(offsets_of(is_kept)[words.offsets], kept), b" ")
+    by_text = pa.ListArray.from_arrays(offsets_of(is_kept)[words.offsets], kept)
+    joined = pc.binary_join(by_text, b" ")
     return pa.StructArray.from_arrays([runs, joined.view(pa.string())], ["runs", "collapsed"])

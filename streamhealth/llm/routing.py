@@ -44,7 +44,7 @@ class Route:
         """The parcels, split until each is for a single ``target``."""
         spans = self._spans()
         for wide, narrow in zip(spans, spans[1:]):
-            # A range is dealt into as many lots as it has targets, so each is about a target's size.
+            # A range is dealt into as many lots as it has targets, each about a target's size.
             lots = parcels.withColumn("lot", F.pmod(F.xxhash64("records"), F.lit(wide)))
             parcels = lots.groupBy("target", "lot").applyInArrow(self._splitter(narrow), PARCELS)
         return parcels

@@ -44,7 +44,7 @@ _WORD_SPLIT = [
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id`` and the ``ids`` of each row's text, without special tokens but for a last ``end_id``.
+    """``doc_id`` and the ``ids`` of each row's text, to which only a last ``end_id`` is added.
 
     The file is read where the job is started and sent to the executors. A null or empty text gives
     only the end, texts of any length are read whole, and every row gives one row.

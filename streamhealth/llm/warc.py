@@ -144,7 +144,8 @@ def _members(content: bytes) -> Iterator[bytes | _Damage]:
             fault = str(error)
         else:
             # A large member is unpacked twice rather than held.
-            yield from held if size <= _BATCH_BYTES else (own for own, _ in _inflated(content, start))
+            again = (chunk for chunk, _ in _inflated(content, start))
+            yield from held if size <= _BATCH_BYTES else again
         if end is None:
             following = content.find(_GZIP_MAGIC, start + 1)
             end = len(content) if following < 0 else following

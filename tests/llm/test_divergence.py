@@ -82,7 +82,7 @@ def divergence(counts, shares):
 
 def test_distances_and_verdicts_match_brute_force(spark, references):
     (reference,) = references.collect()
-    noises = [f"{number}É٣#!" for number in range(60)], [f"{word}x" for word in prose(0, 900).split()]
+    noises = [f"{n}É٣#!" for n in range(60)], [f"{word}x" for word in prose(0, 900).split()]
     own = [
         " ".join([prose(at, 150), *noise[: len(noise) * at // 12]])
         for noise in noises

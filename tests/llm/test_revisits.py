@@ -133,7 +133,8 @@ def test_a_bad_member_costs_only_its_own_record_and_is_reported(spark, tmp_path,
 
     found, damage = defaultdict(list), defaultdict(list)
     for row in read_warc_files(spark, str(tmp_path)).collect():
-        (damage if row.damage else found)[row.file.rpartition("/")[2]].append(row.record or row.damage)
+        name = row.file.rpartition("/")[2]
+        (damage if row.damage else found)[name].append(row.record or row.damage)
     for name, (number, _) in flips.items():
         start = len(b"".join(members[:number]))
         assert found[name] == records[:number] + records[number + 1 :]

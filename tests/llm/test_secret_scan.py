@@ -134,7 +134,7 @@ def test_p_values_match_plain_python(spark):
         for width, length in ((64, 20), (64, 150), (14, 33), (3, 40))
     ]
     tokens = small_frame(spark, rows, "token string, encoding string")
-    for token, name, found in tokens.withColumn("p", battery(*map(F.col, tokens.columns))).collect():
+    for token, name, found in tokens.select("*", battery(*map(F.col, tokens.columns))).collect():
         assert tuple(found) == pytest.approx(plain_battery(token, ALPHABETS[name]), abs=3e-5)
 
 

@@ -27,7 +27,7 @@ def test_shards_are_even_although_one_text_is_a_third_of_the_rows(spark):
 
 @pytest.mark.usefixtures("lose_executors_after_each_write")
 def test_ranges_give_what_one_sort_of_all_rows_gives(spark):
-    docs = texts(spark, [prose(at // 2, 5 + at // 2 % 40) for at in range(600)] + ["hot text"] * 300)
+    docs = texts(spark, [prose(at // 2, 5 + at // 2 % 40) for at in range(600)] + ["hot"] * 300)
     group, member = F.xxhash64(F.lit(0), "text"), F.xxhash64(F.lit(0), "doc_id", "text")
     rows = docs.select(group, member, "doc_id", F.octet_length("text") + 8).collect()
     rows.sort(key=lambda row: (row[0] % 2**64, row[1] % 2**22, row[1]))

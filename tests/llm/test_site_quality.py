@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from streamhealth.frames import small_frame
 from streamhealth.llm.document_classifier import FAULTS, FaultModel, describe, train_classifier
 from streamhealth.llm.site_quality import drop_rejected, score_quality
+from streamhealth.llm.tables import read_corpus_table
 from tests.llm.corpus import documents, odd_rows, prose
 
 LABELS = "doc_id long, quality int, toxic int"
@@ -69,7 +70,8 @@ def test_a_label_is_shown_but_does_not_decide(spark):
     labels = small_frame(spark, rows + [(at, 1, 0) for at in range(4, 30)], LABELS)
     scores = score_quality(docs, labels, train_classifier(docs, labels.limit(0)), **site())
     found = sorted(scores.collect())
-    assert [row.labelled_faulty for row in found] == [True] * 3 + [None] + [False] * 26 + [None] * 10
+    expected = [True] * 3 + [None] + [False] * 26 + [None] * 10
+    assert [row.labelled_faulty for row in found] == expected
     assert all(row.kept for row in found)
 
 
@@ -118,7 +120,7 @@ def test_priors_and_risks_match_plain_python_on_odd_rows_too(spark):
 
 def test_held_out_recall_on_the_sample_corpus(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    docs, labels = (spark.read.parquet(f"{folder}/{own}.parquet") for own in ("documents", "labels"))
+    docs, labels = (read_corpus_table(spark, folder, name) for name in ("documents", "labels"))
     training = labels.where("doc_id % 4 != 0")
     scores = score_quality(docs, training, train_classifier(docs, training), **site())
     held_out = scores.join(labels.where("doc_id % 4 = 0"), "doc_id").collect()
