@@ -54,7 +54,8 @@ class SummedTable:
         rows = load.published(self.deltas)
         slices = distinct_values(rows, self.sliced_by)
         if load.warehouse.exists(self.folded):
-            rows = rows.unionByName(load.published(self.folded).where(self.folded.in_slices(slices)))
+            touched = load.published(self.folded).where(self.folded.in_slices(slices))
+            rows = rows.unionByName(touched)
         load.replace(self.folded, self.add_up(rows), slices)
         load.clear(self.deltas)
         return len(slices)

@@ -1,8 +1,8 @@
 """From CSV exports to a table of typed, unaggregated records per feed and component.
 
-Each line is parsed once, and nothing is cached or shuffled: one write sorts a feed's lines into
-all of its components' tables and its quarantine. With ``blank_rejects``, a rejected line also leaves
-a blank record in its component's table, for consumers that count those.
+Each line is parsed once, and nothing is cached or shuffled: one write sorts a feed's lines into all
+of its components' tables and its quarantine. With ``blank_rejects``, a rejected line also leaves a
+blank record in its component's table, for consumers that count those.
 """
 
 from collections.abc import Sequence
@@ -78,7 +78,8 @@ def resume_copies(warehouse: Warehouse, connector: Connector) -> dict[str, int]:
         CopyFailed: some tables failed again; the others are done.
     """
     pending = outbox.pending_loads(warehouse, _DESTINATION)
-    return outbox.deliver(warehouse, _DESTINATION, pending, partial(_send, connector, is_retry=True))
+    send = partial(_send, connector, is_retry=True)
+    return outbox.deliver(warehouse, _DESTINATION, pending, send)
 
 
 def read_details(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -141,7 +142,8 @@ def _with_blank_twins(lines: DataFrame) -> DataFrame:
     """The judged lines, and for each rejected one a blank record without a reason."""
     reason, is_twin = F.col("reason"), F.col("is_twin")
     copies = F.when(reason.isNull(), F.lit([False])).otherwise(F.lit([False, True]))
-    both = lines.withColumnRenamed("reject_reason", "reason").withColumn("is_twin", F.explode(copies))
+    both = lines.withColumnRenamed("reject_reason", "reason")
+    both = both.withColumn("is_twin", F.explode(copies))
     both = both.withColumn("reject_reason", F.when(is_twin, reason))
     both = blanked(both, keep=(*PER_EXPORT, "reason", "is_twin"))
     return both.withColumn("reject_reason", F.when(~is_twin, reason))

@@ -163,7 +163,8 @@ def _write_exports(
             as_facts = model.blanked_facts_of if blank_rejects else model.facts_of
             facts = as_facts(in_scope, PER_EXPORT)
             for component in (name for its_feed, name in components if its_feed == feed):
-                table, own = fact_table(feed, component), facts.where(F.col("component") == component)
+                table = fact_table(feed, component)
+                own = facts.where(F.col("component") == component)
                 rows = model.as_table_rows(own, component, "export")
                 fact_writes[table.name] = partial(load.append, table, rows)
             rejects = model.rejects_of(in_scope, PER_EXPORT)

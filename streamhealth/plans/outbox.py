@@ -27,7 +27,7 @@ _KEYS = "destination string, table_name string, loaded_by long"
 
 
 class CopyFailed(RuntimeError):
-    """Some tables weren't copied. Their loads are published, and their entries stay in the outbox."""
+    """Some tables weren't copied. Their loads are published, and stay in the outbox."""
 
     def __init__(self, errors: Mapping[str, Exception], copied: Mapping[str, int]) -> None:
         reasons = "; ".join(f"{table}: {error}" for table, error in errors.items())
@@ -39,7 +39,8 @@ class CopyFailed(RuntimeError):
 def enqueue(load: Load, destination: str, written: Mapping[str, int]) -> None:
     """Note that the rows which a load has written to these tables must be copied."""
     entries = [(destination, table, load.number, count) for table, count in written.items()]
-    load.append(OUTBOX, small_frame(load.warehouse.spark, entries, f"{_KEYS}, rows long").coalesce(1))
+    rows = small_frame(load.warehouse.spark, entries, f"{_KEYS}, rows long")
+    load.append(OUTBOX, rows.coalesce(1))
 
 
 def pending_loads(warehouse: Warehouse, destination: str) -> dict[str, list[int]]:
@@ -68,7 +69,8 @@ def deliver(
 
     def copy(table_name: str) -> None:
         try:
-            copied[table_name] = send(table_name, rows_of(warehouse, table_name, pending[table_name]))
+            rows = rows_of(warehouse, table_name, pending[table_name])
+            copied[table_name] = send(table_name, rows)
         except Exception as error:
             errors[table_name] = error
 

@@ -116,8 +116,10 @@ class Catalog:
 
 
 def partition_name(**values: object) -> str:
-    spelled = (NULL_VALUE if value is None else checked_word(str(value)) for value in values.values())
-    return "/".join(map("=".join, zip(values, spelled, strict=True)))
+    return "/".join(
+        f"{column}={NULL_VALUE if value is None else checked_word(str(value))}"
+        for column, value in values.items()
+    )
 
 
 def partition_values(partition: str) -> dict[str, str]:

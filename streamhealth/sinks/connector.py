@@ -17,7 +17,8 @@ class Connector:
 
     Files take ``Connector("orc", {"path": "/details/{namespace}/{table}"})``. Cassandra takes the
     format ``org.apache.spark.sql.cassandra``, the options ``keyspace`` and ``table``, and its
-    connector jar on Spark's class path. What a repeated task leaves behind is up to the data source.
+    connector jar on Spark's class path. What a repeated task leaves behind is up to the data
+    source.
     """
 
     format: str
@@ -25,10 +26,13 @@ class Connector:
 
     def append(self, namespace: str, table: str, rows: DataFrame) -> int:
         """Add stored rows, and return how many. If this fails, some of them may have arrived."""
-        rows.write.format(self.format).options(**self._options(namespace, table)).save(mode="append")
+        options = self._options(namespace, table)
+        rows.write.format(self.format).options(**options).mode("append").save()
         return rows.count()
 
-    def append_missing(self, namespace: str, table: str, rows: DataFrame, key: Sequence[str]) -> int:
+    def append_missing(
+        self, namespace: str, table: str, rows: DataFrame, key: Sequence[str]
+    ) -> int:
         """Finish an :meth:`append` that stopped anywhere, by adding the keys that the table lacks.
 
         The key's first column must have few values among the rows. They are pushed into the read of
@@ -41,7 +45,9 @@ class Connector:
         missing = rows.join(held, list(key), "left_anti").select(*rows.columns)
         return self.append(namespace, table, missing)
 
-    def read(self, spark: SparkSession, namespace: str, table: str, schema: StructType) -> DataFrame:
+    def read(
+        self, spark: SparkSession, namespace: str, table: str, schema: StructType
+    ) -> DataFrame:
         options = self._options(namespace, table)
         return spark.read.format(self.format).schema(schema).options(**options).load()
 

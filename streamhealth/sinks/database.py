@@ -76,7 +76,8 @@ class Database:
 
         The column ``key`` names each row's delivery. The names go to ``<table>_receipts``, in the
         same transaction as the rows, so a job that stopped can simply offer them all again. They
-        are that table's primary key, so of two jobs that offer one at the same time only one commits.
+        are that table's primary key, so of two jobs that offer one at the same time only one
+        commits.
         """
         spark, receipts_table = rows.sparkSession, RECEIPTS_TABLE_PATTERN.format(table=table)
         # This fails if the table exists. If it fails for another reason, so does the read.

@@ -90,7 +90,7 @@ class LoadLog:
             except AnalysisException:
                 if max(self._listing()[1]) == place:
                     raise
-            # A place can be taken anew once it is retired, so only one that is still last is trusted.
+            # A retired place can be taken anew, so only one that is still the last is trusted.
             open_loads, places = self._listing()
         self._last = last
         return State(last, open_loads, places)
@@ -127,11 +127,12 @@ class LoadLog:
         self._catalog.drop(LOG_TABLE, [*retired, _open(state.last.load_id)])
 
     def assert_intact(self, table_name: str, state: State) -> Column:
-        """A subquery that is true, or raises if rows of the table were replaced since that state."""
+        """A subquery that is true, or raises if rows of the table were replaced since then."""
         replaced_by = F.max_by(F.col("replaced_by")[table_name], F.col("load_id"))
         is_intact = F.coalesce(replaced_by, F.lit(0)) <= state.last.load_id
         problem = f"rows of {table_name} were replaced after it was read; read it again"
-        return self._catalog.read(LOG_TABLE).agg(F.assert_true(is_intact, problem).isNull()).scalar()
+        entries = self._catalog.read(LOG_TABLE)
+        return entries.agg(F.assert_true(is_intact, problem).isNull()).scalar()
 
     def _listing(self) -> tuple[list[int], list[int]]:
         """The open loads and the published places, from one look at the catalog."""

@@ -200,8 +200,8 @@ class Warehouse:
             types = self.catalog.read(table.name).drop(LOAD_ID).dtypes
             self._prepared[table.name] = self.catalog.folder_of(table.name), types
         folder, types = self._prepared[table.name]
-        if sorted(dict(types)) != sorted(rows.columns):
-            raise ValueError(f"{table.name} has the columns {list(dict(types))}, not {rows.columns}")
+        if (names := sorted(dict(types))) != sorted(rows.columns):
+            raise ValueError(f"{table.name} has the columns {names}, not {rows.columns}")
         return folder, types
 
     def _begin(self) -> "Load":
@@ -212,7 +212,7 @@ class Warehouse:
                 return Load(Snapshot(self, state), number)
 
     def _settle(self, state: State) -> None:
-        """Finish the last load. This drops only what is gone for good, so it may run late or twice."""
+        """Finish the last load. What it drops is gone for good, so it may run late or twice."""
         if state.is_settled:
             return
         for table_name, partitions in state.last.replaced.items():
@@ -281,7 +281,7 @@ class Load:
         """Add rows to a table, matching columns by name. Returns how many were written."""
         folder, types = self.warehouse.prepare(table, rows)
         folder, slicing = f"{folder}/{LOAD_ID}={self.number}", table.partitioning[:-1]
-        rows = rows.selectExpr(*(f"CAST(`{column}` AS {kind}) `{column}`" for column, kind in types))
+        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in types))
         if slicing and table.regroup:
             # Unlike a repartition, this lets adaptive execution split a large slice over tasks.
             rows = rows.hint("rebalance", *slicing)

@@ -29,7 +29,7 @@ class TextFiles:
         return _frame_of(self._spark, self._text._jdf.inputFiles(), "file")
 
     def lines(self) -> DataFrame:
-        """``file``, ``is_first_split`` and ``line_text``. Each split's lines come in their order."""
+        """``file``, ``is_first_split`` and ``line_text``. Each split's lines come in order."""
         if self._text is None:
             schema = "file string, is_first_split boolean, line_text string"
             return small_frame(self._spark, [], schema)
@@ -120,7 +120,8 @@ def _frame_of(spark: SparkSession, paths: JavaObject, column: str) -> DataFrame:
     as_text = java("com.google.common.base.Functions").toStringFunction()
     texts = java("com.google.common.collect.Lists").transform(listed, as_text)
     dealt = spark.sparkContext._jsc.parallelize(texts, len(paths) // _NAMES_PER_TASK + 1).rdd()
-    names = spark._jsparkSession.createDataset(dealt, java("org.apache.spark.sql.Encoders").STRING())
+    encoder = java("org.apache.spark.sql.Encoders").STRING()
+    names = spark._jsparkSession.createDataset(dealt, encoder)
     return DataFrame(names.toDF(), spark).toDF(column)
 
 

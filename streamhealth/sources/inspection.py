@@ -66,8 +66,8 @@ def find_malformed_lines(lines: DataFrame, files: DataFrame, key: str) -> DataFr
     """The distinct lines that lose data when read, with a ``reason`` and their ``copies``.
 
     A line has ``too_few_fields`` or ``too_many_fields`` for its header, or else a ``bad_number``
-    where its feed expects a count, an id or a rate. ``files`` also needs ``feed`` and ``component``,
-    and the lines of those that can't be loaded are ignored.
+    where its feed expects a count, an id or a rate. ``files`` also needs ``feed`` and
+    ``component``, and the lines of those that can't be loaded are ignored.
     """
     field_count, width = F.size("fields"), F.col("width")
     layout, is_malformed = {"width": F.size("names")}, field_count != width

@@ -102,7 +102,7 @@ def _listing(entries: DataFrame) -> DataFrame:
 
 def _inbox_columns() -> dict[str, Column]:
     """The export that the path ``entry`` is or lies in. Its feed is '' if it lies out of place."""
-    path, export, feed, folder = (F.regexp_extract("entry", _EXPORT_PATH, at) for at in (1, 2, 3, 4))
+    path, export, feed, folder = (F.regexp_extract("entry", _EXPORT_PATH, n) for n in (1, 2, 3, 4))
     component = F.when(folder == _UNNAMED_PARTITION, "").otherwise(plain_path(folder))
     return dict(zip(_LISTED, (export, feed, component, path), strict=True))
 

@@ -216,7 +216,8 @@ def test_a_rounded_rate_is_no_mismatch_but_a_fraction_is(spark, folder):
 
 
 def test_a_day_sums_its_hours_and_averages_no_percentage(run):
-    rows = [report(0, 5, 10), report(1, 0, 10, host="other"), report(15, 0, 80), report(60, 45, 900)]
+    rows = [report(0, 5, 10), report(1, 0, 10, host="other"), report(15, 0, 80)]
+    rows.append(report(60, 45, 900))
     assert_rows(
         run(reports.availability_time_rollups, rows, "*").drop("component", "title"),
         [
@@ -269,14 +270,20 @@ def test_a_version_is_compared_with_all_others_of_its_day(run):
     columns = "app_version", "availability", "traffic_share", "others_availability", "error_ratio"
     assert_rows(
         run(reports.version_comparison, rows, *columns),
-        [("1.1", 90.0, 0.25, 95.0, 2.0), ("1.10", 95.0, 0.75, 90.0, 0.5), (None, 90.0, 1.0, None, None)],
+        [
+            ("1.1", 90.0, 0.25, 95.0, 2.0),
+            ("1.10", 95.0, 0.75, 90.0, 0.5),
+            (None, 90.0, 1.0, None, None),
+        ],
     )
 
 
 def test_an_upgrade_compares_six_hours_on_either_side(run):
-    pillar = [(39, 0, 1, "a"), (40, 1, 10, "a"), (400, 2, 4, "b"), (759, 0, 4, "a"), (760, 0, 1, "b")]
+    pillar = [(39, 0, 1, "a"), (40, 1, 10, "a"), (400, 2, 4, "b")]
+    pillar += [(759, 0, 4, "a"), (760, 0, 1, "b")]
     rows = [report(*own[:3], component="pillar", app_version=own[3]) for own in pillar]
-    assert_rows(run(reports.upgrade_impact, rows, "*"), [("host_0", "b", at(400), 10, 8, 90.0, 75.0)])
+    impact = run(reports.upgrade_impact, rows, "*")
+    assert_rows(impact, [("host_0", "b", at(400), 10, 8, 90.0, 75.0)])
 
 
 def test_error_sources_weigh_by_errors_and_not_by_rows(run):
@@ -312,7 +319,8 @@ def test_half_of_a_facilitys_hosts_are_no_outage(run):
 
 def test_the_true_success_rate_is_no_mean_of_rates(spark, folder):
     rows = [success_report(299, failures=1, successes=1, success_rate=0.5), success_report(0)]
-    rows += [success_report(1, success_rate=None), success_report(300, successes=0, success_rate=None)]
+    rows.append(success_report(1, success_rate=None))
+    rows.append(success_report(300, successes=0, success_rate=None))
     rates = facts.success_rate_from_counts(spark, folder(success_feed=rows))
     assert_rows(
         rates.drop("component", "c_region", "stream_id"),

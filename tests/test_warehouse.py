@@ -161,7 +161,8 @@ def test_a_reader_sees_whole_loads_at_every_catalog_step(warehouse, rows):
 
     def read():
         snapshot = warehouse.snapshot()
-        seen.append([row.value for row in snapshot.read(DAYS).union(snapshot.read(NOTES)).collect()])
+        both = snapshot.read(DAYS).union(snapshot.read(NOTES))
+        seen.append([row.value for row in both.collect()])
 
     seen = []
     warehouse.apply(partial(write, "-1"))
@@ -190,7 +191,8 @@ def test_removing_rows_rewrites_only_the_partitions_that_hold_them(warehouse, ro
     files = dict(warehouse.read(DAYS).select("value", F.input_file_name()).collect())
     warehouse.apply(lambda load: load.remove(DAYS, rows(("a", 0)).select("value")))
     now = dict(warehouse.read(DAYS).select("value", F.input_file_name()).collect())
-    assert {name: file == files[name] for name, file in now.items()} == dict(b=False, c=True, d=True)
+    unmoved = {name: file == files[name] for name, file in now.items()}
+    assert unmoved == {"b": False, "c": True, "d": True}
 
 
 def test_one_write_fills_several_tables(warehouse, rows):
