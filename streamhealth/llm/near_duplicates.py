@@ -21,7 +21,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamhealth.frames import distinct_values
 from streamhealth.llm.hashing import (
     AT_WHITE_SPACE,
     GOLDEN,
@@ -36,9 +35,10 @@ from streamhealth.llm.rows import NarrowStore, join_back, restore, set_aside
 from streamhealth.operators.graph import connected_components
 from streamhealth.scratch import materialize, materialize_counted
 
-# Of the sets that share a rare shingle, about so many search first, and four times more each wave.
-FIRST_WAVE = 32
-# They meet in tiles of about so many by so many.
+# The first wave asks about so many groups per set, or in all, and each further one four times more.
+FIRST_WAVE_PER_SET = 256
+SMALLEST_WAVE = 2_000_000
+# The sets that share a shingle meet in tiles of about so many by so many.
 TILE_SETS = 256
 
 _PARITY_WORDS = 16
@@ -191,14 +191,19 @@ def _linked(
     mixed, mixed_count = store.counted(mixed.where("mixed"))
     if not mixed_count:
         return labels
-    unsettled = store.for_join(crowded.join(mixed, "bucket").select("node", "label").distinct())
+    unsettled = crowded.join(mixed, "bucket").select("node", "label").distinct()
+    unsettled, sets = store.counted(unsettled)
     prefixes = _prefixes(candidates, unsettled, similarity, store)
-    for wave in sorted(set(distinct_values(prefixes, "wave")) - {None}):
-        pairs = _pairs_of_wave(_with_label(prefixes, labels), wave, similarity, store)
+    budget, done = max(FIRST_WAVE_PER_SET * sets, SMALLEST_WAVE), 0.0
+    while True:
+        pairs, done = _next_wave(prefixes, done, budget, similarity, store)
         links, count = materialize_counted(_confirmed(pairs, candidates, similarity, store))
         if count:
             labels = _joined(labels, links, candidates.select("node"), store)
-    return labels
+        if done >= 1:
+            return labels
+        prefixes = materialize(store.gathered(_with_label(prefixes, labels)))
+        budget *= 4
 
 
 def _joined(labels: DataFrame, links: DataFrame, nodes: DataFrame, store: NarrowStore) -> DataFrame:
@@ -292,7 +297,8 @@ def _prefixes(
 
     With every set ordered from its rarest shingle to its commonest, two sets overlap in no more
     than the ``rest`` of either from their first common shingle on (Xiao, Wang, Lin and Yu, 2008).
-    The smaller set of a pair searches, and needs fewer keys for that. Only those have a ``wave``.
+    The smaller set of a pair searches, and needs fewer keys for that. Only those have a ``turn``,
+    a number from 0 to below 1 that is drawn per node.
     """
     size, rest = F.col("size"), F.col("rest")
     tokens = candidates.join(nodes, "node").select(
@@ -301,32 +307,27 @@ def _prefixes(
     holders = F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("key")
     shared = store.for_join(tokens.groupBy("shingle").agg(*holders).where(F.col("count") > 1))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "key")
+    turn = F.shiftright(F.xxhash64("node"), 32) / 2**32 + 0.5
     prefixes = (
         tokens.join(shared, "shingle")
         .groupBy("node", "label", "size", "count", "key")
         .agg(F.count("*").alias("rest"))
         .withColumn("rest", F.sum(rest).over(commonest_first))
         .where(similarity.reached(rest, size))
-    )
-    prefixes = materialize(store.gathered(prefixes))
-    mixed = prefixes.groupBy("key").agg(F.count_distinct("label").alias("labels"))
-    turn = (F.xxhash64("node") / 2.0**64 + 0.5) * F.col("labels") / FIRST_WAVE
-    wave = F.ceil(F.log(4.0, F.greatest(turn, F.lit(1.0))))
-    prefixes = (
-        prefixes.join(mixed.where(F.col("labels") > 1), "key")
+        .withColumn("turn", F.when(_could_link(similarity, "rest", "size"), turn))
         .join(candidates.select("node", "parity"), "node")
-        .withColumn("wave", F.when(_could_link(similarity, "rest", "size"), wave))
     )
-    return materialize(store.gathered(prefixes.drop("label", "labels", "count")))
+    return materialize(store.gathered(prefixes.drop("count")))
 
 
-def _pairs_of_wave(
-    prefixes: DataFrame, wave: int, similarity: Similarity, store: NarrowStore
-) -> DataFrame:
-    """For the searchers of a wave, all sets of other groups that they might be linked with.
+def _next_wave(
+    prefixes: DataFrame, done: float, budget: int, similarity: Similarity, store: NarrowStore
+) -> tuple[DataFrame, float]:
+    """Let the next turns from ``done`` on search. Returns their pairs, and the turn that is next.
 
-    A searcher asks whole groups first, so no two members of one group are ever put together. Both
-    joins are keyed by tile, which spreads a common key over many tasks.
+    A searcher is paired with all sets of other groups that it might be linked with. It asks whole
+    groups first, so no two members of one group are ever put together. Both joins are keyed by
+    tile, which spreads a common key over many tasks.
     """
 
     def tile_of(node: str, count: str) -> Column:
@@ -335,33 +336,36 @@ def _pairs_of_wave(
     def each_tile(count: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.ceil(F.col(count) / TILE_SETS) - 1))
 
-    searchers = prefixes.where(F.col("wave") == wave)
-    searched = store.for_join(searchers.groupBy("key").agg(F.count("*").alias("searchers")))
-    others = prefixes.join(searched, "key").select(
+    waiting = F.count_if(F.col("turn") >= done).alias("searchers")
+    keys = prefixes.groupBy("key").agg(waiting, (F.count_distinct("label") - 1).alias("rivals"))
+    asked = F.col("searchers") * F.col("rivals").cast("double")
+    keys = store.for_join(keys.where(asked > 0))
+    share = budget / max(keys.agg(F.sum(asked)).first()[0] or 0, budget)
+    until = 1 - (1 - done) * (1 - share)
+    rows = prefixes.join(keys, "key").withColumn("searchers", F.ceil(F.col("searchers") * share))
+
+    others = rows.select(
         *("key", "searchers", F.col("label").alias("other"), F.col("node").alias("b")),
         *(F.col(name).alias(f"b_{name}") for name in ("rest", "size", "parity")),
     )
-    groups = store.for_join(
-        others.groupBy("key", "searchers", "other").agg(
-            F.count("*").alias("members"),
-            F.max("b_rest").alias("most_rest"),
-            F.min("b_size").alias("least_size"),
-        )
+    groups = others.groupBy("key", "searchers", "other").agg(
+        F.count("*").alias("members"),
+        F.max("b_rest").alias("most_rest"),
+        F.min("b_size").alias("least_size"),
     )
-    others = others.join(groups, ["key", "searchers", "other"]).select(
+    lanes = store.for_join(groups.withColumn("lane", each_tile("searchers")).drop("searchers"))
+    others = others.join(lanes.where(F.col("lane") == 0), ["key", "other"]).select(
         "key", "other", tile_of("b", "members").alias("tile"), "b", "b_rest", "b_size", "b_parity"
     )
     # Explicit, as adaptive execution would judge these tasks by their few bytes and merge them.
     tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lanes = materialize(store.gathered(groups.withColumn("lane", each_tile("searchers"))))
-
     sizes = F.col("size") + F.col("b_size")
     differing = sum(
         F.bit_count(F.col("parity")[at].bitwiseXOR(F.col("b_parity")[at]))
         for at in range(_PARITY_WORDS)
     )
-    return (
-        searchers.join(searched, "key")
+    pairs = (
+        rows.where((F.col("turn") >= done) & (F.col("turn") < until))
         .withColumn("lane", tile_of("node", "searchers"))
         .repartition(tasks, "key", "lane")
         .join(lanes, ["key", "lane"])
@@ -372,8 +376,8 @@ def _pairs_of_wave(
         .where(F.array("size", F.xxhash64("node")) <= F.array("b_size", F.xxhash64("b")))
         .where(_could_link(similarity, "b_rest", "b_size"))
         .where(similarity.reached(sizes - differing, sizes + differing))
-        .select(F.col("node").alias("a"), "b")
     )
+    return pairs.select(F.col("node").alias("a"), "b"), until
 
 
 def _could_link(similarity: Similarity, other_rest: str, other_size: str) -> Column:
