@@ -67,12 +67,20 @@ class Similarity:
 
     def reached(self, shared: Column, union: Column) -> Column:
         """Whether ``shared / union`` reaches the threshold, in whole numbers."""
-        ratio = Fraction(self.threshold).limit_denominator(10_000)
-        return shared.cast("long") * ratio.denominator >= union.cast("long") * ratio.numerator
+        part, whole = self._ratio()
+        return shared.cast("long") * whole >= union.cast("long") * part
+
+    def allows(self, differing: Column, both_sizes: Column) -> Column:
+        """Whether two sets can be linked although so many shingles are in only one of them."""
+        part, whole = self._ratio()
+        return differing * (whole + part) <= both_sizes * (whole - part)
 
     def sets_of(self, texts: list[bytes]) -> Ragged:
         return shingle_sets(split_words(texts, AT_WHITE_SPACE)[0], self.shingle_words)
 
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(10_000).as_integer_ratio()
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row: doc_id, ``n_shingles``, ``component_id`` and ``kept``.
@@ -359,7 +367,6 @@ def _next_wave(
     )
     # Explicit, as adaptive execution would judge these tasks by their few bytes and merge them.
     tasks = int(prefixes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = F.col("size") + F.col("b_size")
     differing = sum(
         F.bit_count(F.col("parity")[at].bitwiseXOR(F.col("b_parity")[at]))
         for at in range(_PARITY_WORDS)
@@ -375,7 +382,7 @@ def _next_wave(
         .join(others, ["key", "other", "tile"])
         .where(F.array("size", F.xxhash64("node")) <= F.array("b_size", F.xxhash64("b")))
         .where(_could_link(similarity, "b_rest", "b_size"))
-        .where(similarity.reached(sizes - differing, sizes + differing))
+        .where(similarity.allows(differing, F.col("size") + F.col("b_size")))
     )
     return pairs.select(F.col("node").alias("a"), "b"), until
 
