@@ -5,6 +5,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,7 +129,7 @@ def _fold_deltas(spark: SparkSession, arguments: Arguments) -> Report:
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> Report:
     """Rebuild a range of dates in the table that load-deliveries keeps."""
-    rows = read_table(spark, arguments.data_dir, f"{arguments.feed}_feed")
+    rows = partial(read_table, spark, arguments.data_dir, f"{arguments.feed}_feed")
     warehouse, model = _warehouse(spark, arguments), FACT_MODELS[arguments.feed]
     written = maintenance.backfill(warehouse, model, rows, arguments.first, arguments.last)
     return {"facts_written": written}

@@ -2,9 +2,13 @@
 
 Once that load has run, repairs leave out the deliveries that it hasn't taken in yet. Its next run
 will append those, and they would count twice. Withdrawn deliveries are left out too.
+
+A frame keeps the files that it listed when it was opened, so it lacks what an overlapping run has
+loaded since. A repair that is given one therefore raises ``ConcurrentLoad`` if it is overtaken.
+Given a function that opens the feed, it starts over.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,20 +20,20 @@ from streamhealth.operators.facts import PER_COMPONENT, PER_DELIVERY, FactModel
 from streamhealth.plans.hourly_load import FeedTables, as_stored
 from streamhealth.sinks.warehouse import Load, Warehouse
 
+Rows = DataFrame | Callable[[], DataFrame]
+
 
-def rebuild_facts(warehouse: Warehouse, model: FactModel, rows: DataFrame) -> int:
+def rebuild_facts(warehouse: Warehouse, model: FactModel, rows: Rows) -> int:
     """Put one fact per delivery and group of the rows in the place of the whole fact table."""
 
-    def rebuild(load: Load) -> int:
-        facts = as_stored(model.facts(_loaded_rows(load, model, rows), PER_DELIVERY))
+    def rebuild(load: Load, loaded: DataFrame) -> int:
+        facts = as_stored(model.facts(loaded, PER_DELIVERY))
         return load.replace(FeedTables.of(model.feed).facts, facts)
 
-    return warehouse.apply(rebuild)
+    return _repair(warehouse, model, rows, rebuild)
 
 
-def backfill(
-    warehouse: Warehouse, model: FactModel, rows: DataFrame, first: date, last: date
-) -> int:
+def backfill(warehouse: Warehouse, model: FactModel, rows: Rows, first: date, last: date) -> int:
     """Replace a range of dates with one fact per group, summed from the rows of all deliveries.
 
     The new facts have no ``delivery_id``. Other dates aren't read or rewritten, and a date that
@@ -40,18 +44,18 @@ def backfill(
     day = timedelta(days=1)
     dates = [first + n * day for n in range((last - first).days + 1)]
     # A feed's clock may be up to a day away from the UTC date in its time text.
-    nearby = rows.where(dated_between(first - day, last + day))
+    is_nearby = dated_between(first - day, last + day)
     # Catalyst would inline the time's decoding six times into a range filter on the date key.
     in_range = clock.day_of(F.col("bucket")).isin([clock.day_number(one) for one in dates])
     date_keys = [int(f"{one:%Y%m%d}") for one in dates]
 
-    def rebuild(load: Load) -> int:
-        keyed = model.keyed(_loaded_rows(load, model, nearby)).where(model.in_scope() & in_range)
+    def rebuild(load: Load, loaded: DataFrame) -> int:
+        keyed = model.keyed(loaded.where(is_nearby)).where(model.in_scope() & in_range)
         facts = model.facts_of(model.judge(model.sum_up(keyed, PER_COMPONENT)), PER_COMPONENT)
         merged = as_stored(facts).withColumn("delivery_id", F.lit(None).cast("long"))
         return load.replace(FeedTables.of(model.feed).facts, merged, date_keys)
 
-    return warehouse.apply(rebuild)
+    return _repair(warehouse, model, rows, rebuild)
 
 
 def compact(warehouse: Warehouse, model: FactModel, date_keys: Sequence[int] | None = None) -> int:
@@ -75,6 +79,15 @@ def compact(warehouse: Warehouse, model: FactModel, date_keys: Sequence[int] | N
     return warehouse.apply(merge)
 
 
+def _repair(
+    warehouse: Warehouse, model: FactModel, rows: Rows, write: Callable[[Load, DataFrame], int]
+) -> int:
+    if callable(rows):
+        return warehouse.apply(lambda load: write(load, _loaded_rows(load, model, rows())))
+    with warehouse.load() as load:
+        return write(load, _loaded_rows(load, model, rows))
+
+
 def _loaded_rows(load: Load, model: FactModel, rows: DataFrame) -> DataFrame:
     tables = FeedTables.of(model.feed)
     for table, how in ((tables.ledger, "left_semi"), (tables.withdrawn, "left_anti")):

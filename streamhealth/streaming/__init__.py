@@ -2,8 +2,9 @@
 
 Rows come days late here, and some clocks are wrong by years, so no watermark could be both safe
 and useful, and without one Spark's state store would grow forever. These jobs keep their state in
-the warehouse instead, sliced by date: a micro-batch is reduced to summaries and merged into the
-dates that it touches. No row is dropped for lateness, and the result doesn't depend on batching.
+the warehouse instead, sliced by date: a micro-batch is reduced to summaries, which are added as
+deltas or merged into the dates that they touch. No row is dropped for lateness, and the result
+doesn't depend on batching.
 
 Each ``start_`` function returns the running query. Without ``poll_every`` it handles the files
 that are there and stops. Starting it again on the same warehouse resumes where it stopped.
