@@ -1,8 +1,9 @@
 """Folders, file names and lines, through the file systems that the session is set up for."""
 
 import re
-from collections.abc import Sequence
-from contextlib import closing
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from functools import partial
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +14,8 @@ from streamhealth.frames import small_frame
 from streamhealth.functions.clock import ms_as_timestamp
 
 _NAMES_PER_TASK = 5_000
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_listing_lock = threading.Lock()
 
 
 class TextFiles:
@@ -109,7 +112,25 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    return spark.read.option("recursiveFileLookup", True).text(list(map(escape_glob, paths)))
+    with _listing_task_per_core(spark):
+        return spark.read.option("recursiveFileLookup", True).text(list(map(escape_glob, paths)))
+
+
+@contextmanager
+def _listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, keep Spark from starting a task for each path it lists.
+
+    For thousands of small files those tasks would cost several times more than loading them.
+    """
+    with _listing_lock:
+        if spark.conf.get(_LISTING_TASKS, None):
+            yield
+            return
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        try:
+            yield
+        finally:
+            spark.conf.unset(_LISTING_TASKS)
 
 
 def _frame_of(spark: SparkSession, paths: JavaObject, column: str) -> DataFrame:
