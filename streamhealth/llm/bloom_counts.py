@@ -3,7 +3,9 @@
 A count is rounded to a level on a logarithmic scale, and the key is inserted once for every level
 up to its own. Reading it back probes level after level until one is absent, so the error is
 one-sided, and each further level of overestimate is far less likely than the last. All bits of one
-insertion lie in one 64-bit word, so a probe touches memory once.
+insertion lie in one 64-bit word, and a key's levels in consecutive words from a place that rises
+with the key. So sorted keys sweep the filter once, and a large one costs hardly more cache misses.
+Keys must be spread evenly over 64 bits.
 """
 
 import math
@@ -14,6 +16,8 @@ import numpy as np
 from streamhealth.llm.hashing import GOLDEN, mix
 
 _BITS_PER_PROBE = 6
+_ONE_BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
+_TWO_BITS = (_ONE_BIT[:, None] | _ONE_BIT).ravel()
 
 
 @dataclass(frozen=True)
@@ -76,8 +80,8 @@ def read_levels(
 def _probe(keys: np.ndarray, levels: np.ndarray, size: np.ndarray | int) -> tuple[np.ndarray, ...]:
     """The word and the bits that stand for each key at each level."""
     hashes = mix(keys + levels * GOLDEN)
-    places = ((hashes >> 36) * size >> 28).view(np.int64)
+    places = ((((keys >> 36) * size >> 28) + levels) % size).view(np.int64)
     masks = np.zeros(hashes.shape, np.uint64)
-    for bit in range(_BITS_PER_PROBE):
-        masks |= np.uint64(1) << (hashes >> 6 * bit & 63)
+    for pair in range(_BITS_PER_PROBE // 2):
+        masks |= _TWO_BITS.take((hashes >> 12 * pair & 4095).view(np.int64))
     return places, masks

@@ -38,7 +38,8 @@ class Route:
         return pa.record_batch({"target": ranges[order[starts]], "records": packed})
 
     def unpacked(self, parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
-        return self.combine(np.frombuffer(b"".join(parcels["records"].to_pylist()), self.record))
+        packed = b"".join([parcel.as_buffer() for parcel in parcels["records"]])
+        return self.combine(np.frombuffer(packed, self.record))
 
     def delivered(self, parcels: DataFrame) -> DataFrame:
         """The parcels, split until each is for a single ``target``."""
