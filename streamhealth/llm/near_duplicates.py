@@ -36,10 +36,10 @@ from streamhealth.operators.graph import connected_components
 from streamhealth.scratch import materialize, materialize_counted
 
 # The first wave asks about so many groups per set, or in all, and each further one four times more.
-FIRST_WAVE_PER_SET = 256
+FIRST_WAVE_PER_SET = 1024
 SMALLEST_WAVE = 2_000_000
 # The sets that share a shingle meet in tiles of about so many by so many.
-TILE_SETS = 256
+TILE_SETS = 64
 
 _PARITY_WORDS = 16
 
