@@ -31,17 +31,19 @@ def test_ranges_give_what_one_sort_of_all_rows_gives(spark):
     group, member = F.xxhash64(F.lit(0), "text"), F.xxhash64(F.lit(0), "doc_id", "text")
     rows = docs.select(group, member, "doc_id", F.octet_length("text") + 8).collect()
     rows.sort(key=lambda row: (row[0] % 2**64, row[1] % 2**22, row[1]))
-    total, done, slots, expected = sum(row[3] for row in rows), 0, Counter(), []
+    assigned = [row for own in by_shard(assign_shards(docs, 9)).values() for row in own]
+    assert [row.doc_id for row in assigned] == [row.doc_id for row in rows]
+
+    shard_bytes, done, shards = sum(row[3] for row in rows) / 9, 0, (row.shard for row in assigned)
     for _, (*equal,) in groupby(rows, lambda row: row[0]):
         start, together = done, sum(row[3] for row in equal)
-        for *_, doc_id, size in equal:
-            middle = start + together / 2 if together <= total / 9 / 16 else done + size / 2
-            shard = int(middle / total * 9)
-            expected.append((doc_id, shard, slots[shard]))
-            slots[shard] += 1
+        for *_, size in equal:
+            # An overfull group is placed in parts, which end where the sampled splitters fall.
+            slack = shard_bytes / 32 if together > shard_bytes / 16 else 0
+            middle = done + size / 2 if slack else start + together / 2
+            low, high = ((middle + side) // shard_bytes for side in (-slack, slack))
+            assert low <= next(shards) <= high
             done += size
-    assigned = assign_shards(docs, 9).select("doc_id", "shard", "slot")
-    assert sorted(assigned.collect()) == sorted(expected)
 
 
 def test_reruns_agree_in_any_partitioning(spark):
