@@ -207,7 +207,7 @@ def _audit_rows(
         ],
         "status string, feed string, component string, target_table string, metric_column string",
     )
-    verdicts = manifest.select("export", "feed", "component", "refusal.*").distinct()
+    verdicts = manifest.select("export", "feed", "component", "refusal.*").coalesce(1).distinct()
     verdicts = verdicts.fillna({"status": "loaded"})
     loaded = F.col("status") == "loaded"
     return (

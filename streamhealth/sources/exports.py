@@ -8,6 +8,7 @@ Types are declared, never inferred. Inference would merge the versions 1.1 and 1
 stray word turn a whole column into text.
 """
 
+from functools import cache
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ def read_exports(feed: Feed, manifest: DataFrame) -> DataFrame:
     Raises:
         Refused: one of those exports has a bad component name or header.
     """
-    positions = {_at(field): position_of(field, F.col("names")) for field in feed.fields}
+    positions = {_at(field): _position(field) for field in feed.fields}
     own = manifest.where(F.col("feed") == feed.name).withColumns(positions)
     lines = with_fields(read_lines(own, "export", "component", *positions))
     return lines.select("export", "component", *map(_field_value, feed.fields))
@@ -70,6 +71,12 @@ def _at(field: Field) -> str:
     return f"{field.column}_at"
 
 
+@cache
+def _position(field: Field) -> Column:
+    return position_of(field, F.col("names"))
+
+
+@cache
 def _field_value(field: Field) -> Column:
     value = typed(F.get("fields", _at(field)), field.kind)
     if field.default is not None:

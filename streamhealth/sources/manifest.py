@@ -9,6 +9,7 @@ manifest is stored in the shared folder. Filter or unite manifests like any othe
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -59,22 +60,8 @@ def judge_headers(files: DataFrame) -> DataFrame:
     This lower-cases the component, and adds the header's lower-cased ``names``. For a file that
     can't be loaded, ``refusal`` is a struct of a ``status`` and the ``problem`` in words.
     """
-
-    def refused(error: type, problem: Column) -> Column:
-        refusal = F.struct(F.lit(error.status).alias("status"), problem.alias("problem"))
-        return F.when(problem.isNotNull(), refusal)
-
-    problem = F.lit("the feed is unknown")
-    for feed in FEEDS.values():
-        own = header_problem(feed, F.col("names"))
-        problem = F.when(F.col("feed") == feed.name, own).otherwise(problem)
-    rule = f"a component name must match {COMPONENT_PATTERN}, not '%s'"
-    misnamed = F.format_string(rule, "component")
-    refusal = F.when(
-        F.lower("component").rlike(rf"\A{COMPONENT_PATTERN}\z"), refused(BadHeader, problem)
-    ).otherwise(refused(BadComponent, misnamed))
     named_files = files.withColumn("names", header_names(F.lower("header_line")))
-    return named_files.withColumns({"refusal": refusal, "component": F.lower("component")})
+    return named_files.withColumns({"refusal": _refusal(), "component": F.lower("component")})
 
 
 def loadable(manifest: DataFrame) -> DataFrame:
@@ -96,10 +83,29 @@ def checked_paths(manifest: DataFrame) -> dict[tuple[Feed, str], list[str]]:
     return paths
 
 
+# Built once, since that takes about a thousand calls into the JVM.
+@cache
+def _refusal() -> Column:
+    def refused(error: type, problem: Column) -> Column:
+        refusal = F.struct(F.lit(error.status).alias("status"), problem.alias("problem"))
+        return F.when(problem.isNotNull(), refusal)
+
+    problem = F.lit("the feed is unknown")
+    for feed in FEEDS.values():
+        own = header_problem(feed, F.col("names"))
+        problem = F.when(F.col("feed") == feed.name, own).otherwise(problem)
+    rule = f"a component name must match {COMPONENT_PATTERN}, not '%s'"
+    misnamed = F.format_string(rule, "component")
+    return F.when(
+        F.lower("component").rlike(rf"\A{COMPONENT_PATTERN}\z"), refused(BadHeader, problem)
+    ).otherwise(refused(BadComponent, misnamed))
+
+
 def _listing(entries: DataFrame) -> DataFrame:
     return entries.select(*named(_inbox_columns())).where(F.col("feed").isin(*FEEDS))
 
 
+@cache
 def _inbox_columns() -> dict[str, Column]:
     """The export that the path ``entry`` is or lies in. Its feed is '' if it lies out of place."""
     path, export, feed, folder = (F.regexp_extract("entry", _EXPORT_PATH, n) for n in (1, 2, 3, 4))
