@@ -134,7 +134,7 @@ def _write_details(
     own_table = F.format_string(_table_pattern(feed).format(component="%s"), "component")
     table = F.when(F.isnull("reject_reason"), own_table).otherwise(line_quarantine(feed).name)
     numbered = lines.withColumn("record_number", F.monotonically_increasing_id())
-    counts = load.append_split(numbered, table, columns)
+    counts = load.append_split(numbered, table, columns).counts
     return {table.name: counts[table] for table in tables}
 
 

@@ -1,27 +1,25 @@
 """From CSV exports to one fact table per component.
 
 Each export is rolled up on its own, so a bucket that two exports share gives two facts. All
-exports of a feed are read and summed in one pass, however many components they belong to.
+exports of a feed are read, summed and written in one pass, however many components they belong to.
+The audit is counted from the written files, so nothing is cached and no line is parsed twice.
 
 Rejected groups always go to a quarantine table. With ``blank_rejects``, each of them also leaves a
 blank record in its component's table, for consumers that count those.
 """
 
-from collections.abc import Callable
-from contextlib import ExitStack
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.feeds import FEEDS, Feed, component_name, components_in
-from streamhealth.frames import concurrently, small_frame, union_all
-from streamhealth.operators.facts import FACT_MODELS, PER_EXPORT, FactModel
+from streamhealth.frames import concurrently, named, small_frame, union_all
+from streamhealth.operators.facts import FACT_MODELS, PER_EXPORT, blanked
 from streamhealth.plans import outbox
 from streamhealth.plans.history import keep_short
-from streamhealth.scratch import cached
 from streamhealth.sinks.database import Database
-from streamhealth.sinks.warehouse import LOAD_ID, Load, Table, Warehouse
+from streamhealth.sinks.warehouse import LOAD_ID, NO_TABLE, Load, Split, Table, Warehouse
 from streamhealth.sources.exports import no_export_rows, read_exports
 from streamhealth.sources.manifest import (
     checked_paths,
@@ -43,6 +41,7 @@ def fact_table(feed: Feed, component: str) -> Table:
 
 
 def group_quarantine(feed: Feed) -> Table:
+    """The feed's rejected groups. The columns that facts have too are spelt as in their tables."""
     return Table(f"{feed.name}_rejected_export_groups")
 
 
@@ -150,35 +149,65 @@ def _write_exports(
     blank_rejects: bool,
 ) -> dict[str, int]:
     """Write the facts, rejected groups and audit rows of exports. Refused ones are only audited."""
-    spark = load.warehouse.spark
+    spark, of_feed = load.warehouse.spark, {}
+    for feed, component in components:
+        of_feed.setdefault(feed, []).append(component)
+    write = partial(_write_groups, load, loadable(manifest), blank_rejects)
+    splits = concurrently(spark, [partial(write, *own) for own in of_feed.items()])
+
     counts = [small_frame(spark, [], f"export string, {' long, '.join(_AUDIT_COUNTS)} long")]
-    with ExitStack() as stack:
-        fact_writes: dict[str, Callable[[], int]] = {}
-        other_writes = []
-        for feed in dict(components):
-            model = FACT_MODELS[feed.name]
-            keyed = model.keyed(read_exports(feed, loadable(manifest)))
-            groups = stack.enter_context(cached(model.judge(model.sum_up(keyed, PER_EXPORT))))
-            in_scope = groups.where(model.in_scope())
-            as_facts = model.blanked_facts_of if blank_rejects else model.facts_of
-            facts = as_facts(in_scope, PER_EXPORT)
-            for component in (name for its_feed, name in components if its_feed == feed):
-                table = fact_table(feed, component)
-                own = facts.where(F.col("component") == component)
-                rows = model.as_table_rows(own, component, "export")
-                fact_writes[table.name] = partial(load.append, table, rows)
-            rejects = model.rejects_of(in_scope, PER_EXPORT)
-            other_writes.append(partial(load.append, group_quarantine(feed), rejects))
-            counts.append(_audit_counts(model, groups))
-        # The audit goes first and fills the caches, which the other writes then share.
-        load.append(AUDIT, _audit_rows(manifest, components, union_all(counts)))
-        results = concurrently(spark, [*fact_writes.values(), *other_writes])
-    written = dict(zip(fact_writes, results, strict=False))
+    written = {}
+    for (feed, names), split in zip(of_feed.items(), splits, strict=True):
+        counts.append(_audit_counts(feed, split.read(spark)))
+        written |= {feed.fact_table(name): split.counts[fact_table(feed, name)] for name in names}
+    load.append(AUDIT, _audit_rows(manifest, components, union_all(counts)))
     if to_copy and written:
         outbox.enqueue(load, _DESTINATION, written)
     return written
 
 
+def _write_groups(
+    load: Load, manifest: DataFrame, blank_rejects: bool, feed: Feed, components: list[str]
+) -> Split:
+    """Send each group of a feed's exports to its component's table, to the quarantine or aside."""
+    model, quarantine = FACT_MODELS[feed.name], group_quarantine(feed)
+    groups = model.judge(model.sum_up(model.keyed(read_exports(feed, manifest)), PER_EXPORT))
+    spelling = {name: name.upper() for name in model.table_columns if name != model.metric}
+    columns = {
+        fact_table(feed, name): model.as_table_rows(groups, name, "export").columns
+        for name in components
+    }
+    columns[quarantine] = model.rejects_of(groups, PER_EXPORT).withColumnsRenamed(spelling).columns
+
+    own_table = F.format_string(feed.fact_table_pattern.format(component="%s"), "component")
+    target = (
+        F.when(~model.in_scope(), NO_TABLE)
+        .when(F.col("reject_reason").isNull(), own_table)
+        .otherwise(quarantine.name)
+    )
+    groups = groups.withColumn("target", target)
+    if blank_rejects:
+        groups = _with_blank_records(groups, quarantine, own_table)
+    metrics = {feed.metric_column(name): F.col(model.metric) for name in components}
+    others = {spelling.get(name, name): F.col(name) for name in groups.drop(model.metric).columns}
+    return load.append_split(groups.select(*named(others | metrics)), F.col("target"), columns)
+
+
+def _with_blank_records(groups: DataFrame, quarantine: Table, own_table: Column) -> DataFrame:
+    """Follow each quarantined group with a blank record for its own table, standing for no rows."""
+    target, is_blank = F.col("target"), F.col("is_blank")
+    copies = F.when(target == quarantine.name, F.lit([False, True])).otherwise(F.lit([False]))
+    doubled = groups.withColumn("is_blank", F.explode(copies)).withColumns(
+        {
+            "target": F.when(is_blank, own_table).otherwise(target),
+            "reason": F.col("reject_reason"),
+            "reject_reason": F.when(is_blank, F.col("reject_reason")),
+        }
+    )
+    records = blanked(doubled.drop("is_blank"), keep=(*PER_EXPORT, "target", "reason"))
+    return records.withColumnRenamed("reason", "reject_reason")
+
+
 def _send(database: Database, table_name: str, facts: DataFrame) -> int:
     """Append stored facts once per load, with the date back in front, where SQL tables have it."""
     rest = facts.drop("DATE_KEY", "export", LOAD_ID).columns
@@ -186,13 +215,13 @@ def _send(database: Database, table_name: str, facts: DataFrame) -> int:
     return database.append_once(table_name, rows, key=LOAD_ID)
 
 
-def _audit_counts(model: FactModel, groups: DataFrame) -> DataFrame:
-    is_fact = F.col("reject_reason").isNull()
-    return groups.groupBy("export").agg(
-        F.sum("row_count").alias("rows_read"),
-        F.sum(F.when(model.in_scope(), 0).otherwise(F.col("row_count"))).alias("rows_filtered"),
-        F.count_if(model.in_scope() & is_fact).alias("facts_written"),
-        F.count_if(model.in_scope() & ~is_fact).alias("groups_rejected"),
+def _audit_counts(feed: Feed, written: DataFrame) -> DataFrame:
+    table, rows = F.col("into_table"), F.col("row_count")
+    return written.groupBy("export").agg(
+        F.sum(rows).alias("rows_read"),
+        F.sum(F.when(table == NO_TABLE, rows).otherwise(0)).alias("rows_filtered"),
+        F.count_if((table != NO_TABLE) & F.isnull("reject_reason")).alias("facts_written"),
+        F.count_if(table == group_quarantine(feed).name).alias("groups_rejected"),
     )
 
 

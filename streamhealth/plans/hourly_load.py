@@ -89,7 +89,7 @@ def write_facts(load: Load, model: FactModel, rows: DataFrame) -> int:
         tables.rejects: model.rejects_of(groups, PER_DELIVERY).columns,
     }
     table = F.when(F.isnull("reject_reason"), tables.facts.name).otherwise(tables.rejects.name)
-    return load.append_split(groups, table, columns)[tables.facts]
+    return load.append_split(groups, table, columns).counts[tables.facts]
 
 
 def as_stored(facts: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamhealth import scratch
 from streamhealth.sinks.catalog import (
@@ -37,11 +38,14 @@ from streamhealth.sinks.catalog import (
     partition_values,
 )
 from streamhealth.sinks.load_log import LOG_TABLE, Entry, LoadLog, State, place_of
-from streamhealth.sources.files import list_files, partition_folders
+from streamhealth.sources.files import escape_glob, list_files, partition_folders
 
 LOAD_ID = "load_id"
 STREAM_BATCH = "stream_batch"
 
+#: In a split write, the name for rows that belong in no table but have to be accounted for.
+NO_TABLE = "no-table"
+
 # Every lost attempt means that another load was published.
 MAX_ATTEMPTS = 20
 
@@ -261,6 +265,19 @@ class Snapshot:
         return rows.where(~_in_partitions(stale)) if stale else rows
 
 
+@dataclass(frozen=True)
+class Split:
+    """One write to several tables, and the ``counts`` of the rows that each got."""
+
+    counts: dict[Table, int]
+    folder: str
+    schema: StructType
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All written rows, with the columns of all the tables and the name in ``into_table``."""
+        return spark.read.schema(self.schema).parquet(escape_glob(self.folder))
+
+
 class Load:
     """The writes of one load. Tables are created on first use, and write errors are raised.
 
@@ -294,8 +311,8 @@ class Load:
 
     def append_split(
         self, rows: DataFrame, table_name: Column, columns: Mapping[Table, Sequence[str]]
-    ) -> dict[Table, int]:
-        """Add each row to the table that it names, in one pass. Returns how many each table got.
+    ) -> Split:
+        """Add each row to the table that it names, unless that is ``NO_TABLE``, in one pass.
 
         One job writes a folder per table and slice, and each table then sees its own ``columns``
         of the files in its folders. So however many tables there are, the rows are computed once.
@@ -317,14 +334,15 @@ class Load:
 
         folder = f"{self.warehouse.log.folder}/split/{LOAD_ID}={self.number}/{uuid.uuid4().hex}"
         counted = [F.col("into_table") == table.name for table in columns]
-        total, *counts = _write(rows, folder, routing, [F.lit(True), *counted])
+        is_for_a_table = ~F.col("into_table").eqNullSafe(NO_TABLE)
+        total, *counts = _write(rows, folder, routing, [is_for_a_table, *counted])
         if total != sum(counts):
             raise ValueError(f"{total - sum(counts)} rows name none of the tables")
         for table, count in zip(columns, counts, strict=True):
             if count:
                 own_folder = f"{folder}/into_table={table.name}"
                 self._attach(table, partition_folders(self.warehouse.spark, own_folder))
-        return dict(zip(columns, counts, strict=True))
+        return Split(dict(zip(columns, counts, strict=True)), folder, rows.schema)
 
     def replace(
         self, table: Table, rows: DataFrame, slices: Collection[Slice] | None = None

@@ -1,12 +1,13 @@
 import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamhealth.feeds import AVAILABILITY, SUCCESS, BadComponent, BadHeader
 from streamhealth.plans import export_load
 from streamhealth.plans.export_load import AUDIT
 from streamhealth.sinks.database import Database
-from streamhealth.sources import manifest
+from streamhealth.sources import exports, manifest
 from streamhealth.streaming.facts import start_inbox_load
 from tests.compare import assert_rows
 from tests.exports import AVAILABILITY_CSV, SUCCESS_CSV, deliver, write
@@ -46,6 +47,36 @@ def test_rejects_can_leave_blank_records(spark, warehouse, tmp_path):
     assert warehouse.read(export_load.group_quarantine(SUCCESS)).count() == 2
 
 
+@pytest.mark.parametrize("blank_rejects", [False, True])
+def test_all_tables_are_filled_from_one_parse_without_a_cache(
+    spark, warehouse, tmp_path, monkeypatch, blank_rejects
+):
+    edge = deliver(tmp_path, "availability", "edge", "a.csv", AVAILABILITY_CSV)
+    pillar = deliver(tmp_path, "availability", "Pillar", "b.csv", AVAILABILITY_CSV)
+    recorder = deliver(tmp_path, "success", "recorder", "c.csv", SUCCESS_CSV)
+    inbox = manifest.open_exports(manifest.list_inbox(spark, str(tmp_path)))
+    split, parsed = exports.split_fields, spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda line: parsed.add(1) or line, "string")
+    monkeypatch.setattr(exports, "split_fields", lambda line: split(counting(line)))
+    monkeypatch.setattr(type(inbox), "persist", lambda *_: pytest.fail("rows were cached"))
+
+    written = export_load.load_exports(warehouse, inbox, blank_rejects=blank_rejects)
+    assert parsed.value == 12 + 12 + 7
+    assert sorted(written.values()) == ([6, 8, 9] if blank_rejects else [3, 4, 4])
+    audit = warehouse.read(AUDIT).drop("status", "problem", "target_table", "metric_column")
+    assert_rows(audit, [(edge, 12, 2, 3, 5), (pillar, 12, 2, 4, 5), (recorder, 7, 0, 4, 2)])
+    rejects = warehouse.read(export_load.group_quarantine(SUCCESS))
+    assert_rows(
+        rejects.select("DATE_KEY", "STREAM_ID", "row_count", "ERROR_COUNT", "reject_reason"),
+        [(None, 1000000000000000001, 1, 1, "bad_time"), (20240101, None, 1, 1, "bad_stream_id")],
+    )
+    facts = export_load.read_facts(warehouse, AVAILABILITY).where("date_key > 0 AND minute_key = 0")
+    assert_rows(
+        facts.select("component", "availability"),
+        [("edge", 75.0), ("pillar", 93.75), ("pillar", 56.25)],
+    )
+
+
 def test_a_line_of_one_tab_is_read_and_an_empty_file_is_audited(warehouse, tmp_path):
     tabbed = deliver(tmp_path, "success", "recorder", "a.csv", f"{SUCCESS_CSV}\t\n  \n")
     empty = deliver(tmp_path, "success", "recorder", "b.csv", "")

@@ -12,7 +12,7 @@ from streamhealth import scratch
 from streamhealth.frames import concurrently, small_frame
 from streamhealth.sinks.catalog import ConcurrentLoad
 from streamhealth.sinks.load_log import LOG_TABLE
-from streamhealth.sinks.warehouse import Table, Warehouse
+from streamhealth.sinks.warehouse import NO_TABLE, Table, Warehouse
 from tests.compare import assert_rows
 from tests.stops import before_publishing, interrupt_at, is_stopped, run_through_stops, stop_after
 
@@ -199,7 +199,10 @@ def test_one_write_fills_several_tables(warehouse, rows):
     columns = {DAYS: ["value", "day"], NOTES: ["day"], Table("unused"): ["value"]}
     mixed = rows(("days", 1), ("days", None), ("notes", 2), ("notes", 3))
     with warehouse.load() as load:
-        assert list(load.append_split(mixed, F.col("value"), columns).values()) == [2, 2, 0]
+        split = load.append_split(mixed.union(rows((NO_TABLE, 9))), F.col("value"), columns)
+        assert list(split.counts.values()) == [2, 2, 0]
+        written = split.read(warehouse.spark).select("into_table", "day")
+        assert_rows(written, [*map(tuple, mixed.collect()), (NO_TABLE, 9)])
     with pytest.raises(ValueError, match="name none"), warehouse.load() as load:
         load.append_split(mixed.union(rows(("lost", 1))), F.col("value"), columns)
     assert_rows(warehouse.read(DAYS), [("days", 1), ("days", None)])
