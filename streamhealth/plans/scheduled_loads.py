@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -49,15 +48,13 @@ def run_job(store: JobStore, job: Job, rows: DataFrame, deliveries: DataFrame) -
     listed, loaded = own.select("delivery_id").dropna().distinct(), 0
     while True:
         run = store.begin(job)
-        new = listed.join(store.audit(job), "delivery_id", "left_anti")
-        ids = [row.delivery_id for row in new.orderBy(*_BY).take(DELIVERIES_PER_LOAD)]
-        if not ids:
+        try:
+            taken = _load_next(store, run, rows, listed)
+        except ConcurrentLoad:
+            continue
+        if not taken:
             return loaded
-        claimed = small_frame(store.spark, zip(ids), "delivery_id long")
-        _write(run, rows, Claim(claimed, ids))
-        with suppress(ConcurrentLoad):
-            store.publish(run)
-            loaded += len(ids)
+        loaded += taken
 
 
 def loaded_deliveries(store: JobStore, jobs: Sequence[Job]) -> DataFrame:
@@ -83,7 +80,24 @@ def _judged(job: Job, rows: DataFrame) -> DataFrame:
     return model.judge(model.sum_up(keyed, _BY)).withColumn("outcome", outcome)
 
 
-def _write(run: Run, rows: DataFrame, new: Claim) -> None:
+def _load_next(store: JobStore, run: Run, rows: DataFrame, listed: DataFrame) -> int:
+    """Publish one load of the listed deliveries that are new, and return how many it took."""
+    try:
+        new = listed.join(store.audit_before(run), "delivery_id", "left_anti")
+        ids = [row.delivery_id for row in new.orderBy(*_BY).take(DELIVERIES_PER_LOAD)]
+        if not ids:
+            return 0
+        _write(store, run, rows, Claim(small_frame(store.spark, zip(ids), "delivery_id long"), ids))
+    except Exception as error:
+        # Other runs may have caused the error, by retiring the audit that this one reads.
+        if store.is_overtaken(run):
+            raise ConcurrentLoad(f"load {run.number} was overtaken") from error
+        raise
+    store.publish(run)
+    return len(ids)
+
+
+def _write(store: JobStore, run: Run, rows: DataFrame, new: Claim) -> None:
     """Write all groups in one pass over the feed, and then the audit from what was written."""
     groups = _judged(run.job, new.rows_of(rows))
     groups.write.partitionBy("outcome").parquet(run.groups_folder)
@@ -93,4 +107,4 @@ def _write(run: Run, rows: DataFrame, new: Claim) -> None:
         F.count_if(F.col("outcome") == "fact").alias("facts_written"),
         F.count_if(F.col("outcome") == "reject").alias("groups_rejected"),
     )
-    new.deliveries.join(counts, "delivery_id", "left").fillna(0).write.parquet(run.audit_folder)
+    store.write_audit(run, new.deliveries.join(counts, "delivery_id", "left").fillna(0))

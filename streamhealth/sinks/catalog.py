@@ -83,7 +83,10 @@ class Catalog:
         return [partition for (partition,) in listing]
 
     def attach(self, table: str, folders: Mapping[str, str]) -> None:
-        """Make each folder the partition that is its key, unless the table has that already."""
+        """Make each folder the partition that is its key. Repeating that changes nothing.
+
+        Some catalogs move an existing partition to the new folder, so rivals must :meth:`claim`.
+        """
         if folders:
             added = " ".join(f"{_clause(name)} {_located(path)}" for name, path in folders.items())
             self._add(f"ALTER TABLE {self._name(table)} ADD IF NOT EXISTS {added}")

@@ -7,21 +7,31 @@ table. Different jobs have different partitions and never meet.
 
 The winner then adds the same partition to its other tables. If it stops before that, the job's next
 run or reader does it. No file is ever deleted.
+
+A job's loads come in *generations*. The first load of each repeats the job's whole audit in its own
+partition, so readers need only the last generation, and a run costs the same after any number of
+loads. The generation before that stays for readers that are under way; older ones are retired.
 """
 
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamhealth import scratch
-from streamhealth.feeds import Feed, component_name
+from streamhealth.feeds import FEEDS, Feed, component_name
 from streamhealth.sinks.catalog import Catalog, ConcurrentLoad, partition_name, partition_values
 
-AUDIT_SCHEMA = "delivery_id long, rows_read long, facts_written long, groups_rejected long"
+AUDIT_SCHEMA = (
+    "delivery_id long, rows_read long, facts_written long, groups_rejected long, loaded_by long"
+)
+
+# Part of the stored layout: all jobs and readers of a store must agree on it.
+LOADS_PER_GENERATION = 16
 
 _AUDIT = "job_audit"
 _PARTITIONING = {"feed": "string", "component": "string", "load_number": "long"}
@@ -57,6 +67,9 @@ class JobStore:
         self.location = location.rstrip("/")
         self._catalog = Catalog(spark, database, location)
         self._create(_AUDIT, StructType.fromDDL(AUDIT_SCHEMA))
+        # Read by generations, an audit that was written without them would forget deliveries.
+        if "loaded_by" not in self._catalog.read(_AUDIT).columns:
+            raise ValueError(f"the audit of {database} has an older layout; start a new store")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "JobStore":
@@ -69,9 +82,30 @@ class JobStore:
             self._create(table, schemas[outcome])
 
     def audit(self, job: Job | None = None) -> DataFrame:
-        """One row per loaded delivery, of one job or of all."""
-        rows = self._catalog.read(_AUDIT)
-        return rows.where(_is_of(job)) if job else rows
+        """One row per loaded delivery, of one job or of all, with the load it was ``loaded_by``.
+
+        The frame never gives part of them: if it is run only after their generation was retired,
+        it raises. Ask for the audit again then.
+        """
+        return self._audit_after({own: max(loads) for own, loads in self._listed(job).items()})
+
+    def audit_before(self, run: "Run") -> DataFrame:
+        """The job's audit as the run found it."""
+        return self._audit_after({run.job: run.number - 1}).where(_is_of(run.job))
+
+    def write_audit(self, run: "Run", rows: DataFrame) -> None:
+        """Write the audit rows of a run's deliveries, which it must do before it is published."""
+        rows = rows.withColumn("loaded_by", F.lit(run.number).cast("long"))
+        if run.opens_generation:
+            rows = rows.unionByName(self.audit_before(run).select(*rows.columns)).hint("rebalance")
+        rows.write.parquet(run.audit_folder)
+
+    def pieces(self, job: Job) -> int:
+        """How many partitions a run of the job has to list."""
+        return len(self._loads(job))
+
+    def is_overtaken(self, run: "Run") -> bool:
+        return max(self._loads(run.job), default=0) >= run.number
 
     def read(self, job: Job, outcome: str) -> DataFrame:
         """The job's published rows of an outcome, ``fact`` or ``reject``."""
@@ -79,7 +113,7 @@ class JobStore:
         return self._catalog.read(job.tables[outcome]).where(_is_of(job) & published)
 
     def begin(self, job: Job) -> "Run":
-        """Start a run from the job's last published load. Read the audit only after this."""
+        """Start a run from the job's last published load."""
         folder = f"{self.location}/runs/{job.feed.name}/{job.component}/{uuid.uuid4().hex}"
         return Run(job, self._settle(job) + 1, folder)
 
@@ -89,23 +123,57 @@ class JobStore:
         Raises:
             ConcurrentLoad: another run of the job was published since this one began.
         """
-        if not self._catalog.claim(_AUDIT, _partition(run.job, run.number), run.audit_folder):
-            raise ConcurrentLoad(f"load {run.number} of {run.job.component} was overtaken")
-        self._attach(run)
+        own = _partition(run.job, run.number)
+        if self._catalog.claim(_AUDIT, own, run.audit_folder):
+            self._attach(run)
+            # A retired number can be claimed anew, but the fact table still has its first owner.
+            # No reader looks at the audit of a retired generation, and the next run drops it.
+            if f"/{run.token}/" in self._catalog.folder_of(run.job.tables["fact"], own):
+                return
+        raise ConcurrentLoad(f"load {run.number} of {run.job.component} was overtaken")
 
     def _settle(self, job: Job) -> int:
         """Finish publishing the job's last load, and return its number, or 0."""
-        listing = map(partition_values, self._catalog.partitions(_AUDIT, _partition(job)))
-        last = max((int(values["load_number"]) for values in listing), default=0)
-        if last:
-            folder = self._catalog.folder_of(_AUDIT, _partition(job, last))
+        while loads := self._loads(job):
+            last = max(loads)
+            try:
+                folder = self._catalog.folder_of(_AUDIT, _partition(job, last))
+            except AnalysisException:
+                if max(self._loads(job)) == last:
+                    raise
+                continue
             self._attach(Run(job, last, folder.rpartition("/")[0]))
-        return last
+            oldest = _generation_start(last) - LOADS_PER_GENERATION
+            self._catalog.drop(_AUDIT, [_partition(job, own) for own in loads if own < oldest])
+            return last
+        return 0
+
+    def _loads(self, job: Job) -> list[int]:
+        return self._listed(job).get(job, [])
+
+    def _listed(self, job: Job | None) -> dict[Job, list[int]]:
+        """The load numbers that the audit table has, of one job or of all."""
+        loads: dict[Job, list[int]] = {}
+        for partition in self._catalog.partitions(_AUDIT, _partition(job) if job else ""):
+            feed, component, number = partition_values(partition).values()
+            loads.setdefault(Job(FEEDS[feed], component), []).append(int(number))
+        return loads
+
+    def _audit_after(self, last_loads: Mapping[Job, int]) -> DataFrame:
+        """The condition is on partition values only, so Spark settles it while it lists them."""
+        number, is_current = F.col("load_number"), F.when(F.lit(False), False)
+        outdated = F.raise_error("this audit was retired after it was read; read it again")
+        for job, last in last_loads.items():
+            first = _generation_start(last)
+            own = F.when(number >= first + 2 * LOADS_PER_GENERATION, outdated)
+            is_current = is_current.when(_is_of(job), own.otherwise(number.between(first, last)))
+        return self._catalog.read(_AUDIT).where(is_current).drop("load_number")
 
     def _attach(self, run: "Run") -> None:
+        """Give the run's number its folders, in each table in which that number has none yet."""
         for outcome, table in run.job.tables.items():
             folder = f"{run.groups_folder}/outcome={outcome}"
-            self._catalog.attach(table, {_partition(run.job, run.number): folder})
+            self._catalog.claim(table, _partition(run.job, run.number), folder)
 
     def _create(self, table: str, schema: StructType) -> None:
         columns = ", ".join([schema.toDDL(), *map(" ".join, _PARTITIONING.items())])
@@ -120,6 +188,15 @@ class Run:
     number: int
     folder: str
 
+    @property
+    def token(self) -> str:
+        """What tells the run's folder from that of any other."""
+        return self.folder.rpartition("/")[2]
+
+    @property
+    def opens_generation(self) -> bool:
+        return self.number == _generation_start(self.number)
+
     @property
     def groups_folder(self) -> str:
         """For the groups as Parquet, partitioned by ``outcome``."""
@@ -130,6 +207,10 @@ class Run:
         return f"{self.folder}/audit"
 
 
+def _generation_start(number: int) -> int:
+    return number - number % LOADS_PER_GENERATION
+
+
 def _is_of(job: Job) -> Column:
     return (F.col("feed") == job.feed.name) & (F.col("component") == job.component)
 

@@ -1,13 +1,16 @@
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from streamhealth.feeds import AVAILABILITY
 from streamhealth.plans.scheduled_loads import loaded_deliveries, run_job, run_together
+from streamhealth.sinks import job_store
+from streamhealth.sinks.catalog import Catalog
 from streamhealth.sinks.job_store import Job, JobStore
 from tests.compare import assert_rows
 from tests.rows import delivery, feed, frame, report
-from tests.stops import Stop
+from tests.stops import Stop, is_stopped
 
 EDGE, PILLAR = Job(AVAILABILITY, "edge"), Job(AVAILABILITY, "pillar")
 EDGE_FIGURES = [(1, "availability", "edge", 4, 1, 3), (2, "availability", "edge", 0, 0, 0)]
@@ -58,3 +61,83 @@ def test_a_stopped_run_shows_all_or_nothing(store, rows, listed, step, visible):
     assert_rows(loaded_deliveries(store, [EDGE]), visible)
     run_job(store, EDGE, rows, listed)
     assert_rows(loaded_deliveries(store, [EDGE]), EDGE_FIGURES)
+
+
+@pytest.fixture
+def load(spark, store, monkeypatch):
+    """Runs a job on some deliveries, each with as many errors as its id, in short generations."""
+    monkeypatch.setattr(job_store, "LOADS_PER_GENERATION", 2)
+    rows = feed(spark, [report(errors=number, delivery_id=number) for number in range(100)])
+
+    def run(*ids, job=EDGE):
+        listed = [delivery(number, component=job.component) for number in ids]
+        return run_job(store, job, rows, frame(spark, "deliveries", listed))
+
+    return run
+
+
+def assert_loaded_once(store, ids, jobs=(EDGE,)):
+    figures = loaded_deliveries(store, jobs).select("delivery_id", "fact_rows", "error_count")
+    assert_rows(figures, [(number, 1, number) for number in ids])
+
+
+def test_a_run_lists_few_pieces_after_many_loads_and_forgets_nothing(store, load):
+    load(50, job=PILLAR)
+    pieces = []
+    for last in range(1, 9):
+        assert load(*range(1, last + 1)) == 1
+        pieces.append(store.pieces(EDGE))
+    assert pieces == [1, 2, 3, 3, 4, 3, 4, 3]
+    assert_loaded_once(store, [*range(1, 9), 50], [EDGE, PILLAR])
+    assert_rows(store.audit(EDGE).select("delivery_id", "loaded_by"), [(n, n) for n in range(1, 9)])
+
+
+@pytest.mark.parametrize("step", ["write_audit", "publish"])
+def test_a_run_that_sleeps_until_its_number_is_retired_starts_over(store, load, step):
+    load(1)
+    original = getattr(store, step)
+
+    def after_other_loads(*arguments):
+        setattr(store, step, original)
+        for number in range(2, 7):
+            load(number)
+        original(*arguments)
+
+    setattr(store, step, after_other_loads)
+    assert load(2, 9) == 1
+    assert_loaded_once(store, [*range(1, 7), 9])
+
+
+def test_a_run_that_died_after_claiming_a_retired_number_never_shows(store, load):
+    publish = store.publish
+
+    def overtaken_and_killed(run):
+        store.publish = publish
+        for number in range(1, 5):
+            load(number)
+        with patch.object(store, "_attach", side_effect=Stop):
+            publish(run)
+
+    store.publish = overtaken_and_killed
+    assert is_stopped(lambda: load(9))
+    assert_loaded_once(store, range(1, 5))
+    assert load(9) == 1
+    assert_loaded_once(store, [*range(1, 5), 9])
+
+
+def test_an_old_audit_frame_stays_whole_or_raises(store, load):
+    load(1)
+    old = store.audit()
+    load(2), load(3)
+    assert old.count() == 1
+    load(4)
+    with pytest.raises(SparkRuntimeException, match="read it again"):
+        old.count()
+
+
+def test_an_audit_without_generations_is_refused(spark, tmp_path):
+    columns = "delivery_id long, load_number long"
+    catalog = Catalog(spark, "older_store", str(tmp_path))
+    catalog.create("job_audit", columns, ["load_number"], f"{tmp_path}/job_audit")
+    with pytest.raises(ValueError, match="older layout"):
+        JobStore(spark, "older_store", str(tmp_path))
