@@ -5,8 +5,9 @@ rows per day of history, whatever share of the traffic its key has.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from streamhealth.frames import named
@@ -32,6 +33,8 @@ from streamhealth.operators.reports import (
 PAGE_BURN = 14
 TICKET_BURN = 6
 
+_EFFECTS_PER_PASS = 16
+
 
 def host_buckets(feed: DataFrame) -> DataFrame:
     """Errors and requests per component, host and bucket."""
@@ -129,8 +132,9 @@ def smoothed_error_rates(feed: DataFrame, weight: float = 0.2) -> DataFrame:
     """Each host's exponentially smoothed error rate, where the newest bucket has ``weight``.
 
     The recurrence is evaluated in two levels, over the whole history and without a cut-off. A day
-    maps the value it starts with to ``value * decay + gain``. A fold over a host's days gives each
-    day's starting value, and a fold over the day's buckets then gives theirs.
+    maps the value it starts with to ``value * decay + gain``. Chaining those maps gives each day's
+    starting value, and a fold over the day's buckets then gives theirs. The work per day doesn't
+    grow with the history.
     """
     if not 0 < weight <= 1:
         raise ValueError(f"the weight must be above 0 and at most 1, not {weight}")
@@ -140,32 +144,53 @@ def smoothed_error_rates(feed: DataFrame, weight: float = 0.2) -> DataFrame:
         return weight * point["error_rate"] + keep * value
 
     history = Window.partitionBy(*HOST_KEYS).orderBy("day")
-    earlier_days = history.rowsBetween(Window.unboundedPreceding, -1)
     day_effect = F.struct(
         F.pow(keep, F.size("points")).alias("decay"),
         F.aggregate("points", F.lit(0.0), step).alias("gain"),
     )
     # Starting from the first rate makes the first smoothed value equal to it.
-    day_start = F.aggregate(
-        F.collect_list("day_effect").over(earlier_days),
-        F.first(F.col("points")[0]["error_rate"]).over(history),
-        lambda value, day: value * day["decay"] + day["gain"],
-    )
+    first_rate = F.first(F.col("points")[0]["error_rate"]).over(history)
+    earlier = F.lag("effect").over(history)
+    day_start = F.coalesce(first_rate * earlier["decay"] + earlier["gain"], first_rate)
     smoothed = F.aggregate(
         "points",
         F.array("day_start"),
         lambda values, point: F.concat(values, F.array(step(F.element_at(values, -1), point))),
     )
-    return (
+    days = (
         host_buckets(feed)
         .withColumn("error_rate", error_rate())
         .repartition(*HOST_KEYS)
         .groupBy(*HOST_KEYS, clock.day_of(F.col("bucket")).alias("day"))
         .agg(F.array_sort(F.collect_list(F.struct("bucket", "error_rate"))).alias("points"))
-        .withColumn("day_effect", day_effect)
+        .withColumn("effect", day_effect)
+    )
+    return (
+        _chain_effects(days, history, keep)
         .withColumn("day_start", day_start)
         .withColumn("smoothed_rate", F.slice(smoothed, 2, BUCKETS_PER_DAY))
         .select(*HOST_KEYS, F.inline(F.arrays_zip("points", "smoothed_rate")))
         .select(*HOST_KEYS, "points.*", "smoothed_rate")
         .select(*HOST_KEYS, bucket_start(), "error_rate", "smoothed_rate")
     )
+
+
+def _chain_effects(days: DataFrame, history: WindowSpec, max_decay: float) -> DataFrame:
+    """Turn each day's ``effect`` into that of all days up to it, by a prefix scan over lags.
+
+    Every pass multiplies the days that an effect spans. The passes end when it spans the calendar,
+    or when its decay is zero in a double, so that chaining on would leave it as it is.
+    """
+
+    def preceded(later: Column, earlier: Column) -> Column:
+        return F.struct(
+            (earlier["decay"] * later["decay"]).alias("decay"),
+            (earlier["gain"] * later["decay"] + later["gain"]).alias("gain"),
+        )
+
+    span = 1
+    while span < date.max.toordinal() and max_decay**span > 0:
+        lags = (F.lag("effect", span * back).over(history) for back in range(1, _EFFECTS_PER_PASS))
+        chained = F.aggregate(F.array_compact(F.array(*lags)), "effect", preceded)
+        days, span = days.withColumn("effect", chained), span * _EFFECTS_PER_PASS
+    return days

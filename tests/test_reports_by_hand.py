@@ -1,14 +1,15 @@
 """The reports on a few made-up rows that sit on the edges of their rules, worked out by hand."""
 
 from datetime import date
-from itertools import count
+from itertools import accumulate, count
 
 import pyarrow.parquet as pq
 import pytest
 
+from streamhealth.operators.series import smoothed_error_rates
 from streamhealth.queries import facts, quality, reports, trouble
 from tests.compare import assert_rows
-from tests.rows import STREAM_ID, arrow_table, at, delivery, report, success_report, title
+from tests.rows import STREAM_ID, arrow_table, at, delivery, feed, report, success_report, title
 
 DAY = 24 * 60
 
@@ -135,6 +136,16 @@ def test_smoothing_skips_silent_buckets_and_crosses_days(run):
     assert_rows(run(reports.smoothed_error_rate, rows, "smoothed_rate"), [(0.5,), (0.4,), (0.52,)])
 
 
+@pytest.mark.parametrize("weight", [1, 0.2, 0.0001])
+def test_smoothing_over_many_years_follows_the_recurrence(spark, weight):
+    minutes = [day * DAY + 15 * bucket for day in range(4500) for bucket in range(1 + day % 3)]
+    errors = [(n * n + 900) % 997 for n in range(len(minutes))]
+    rates = [own / 1000 for own in errors]
+    expected = accumulate(rates, lambda value, rate: weight * rate + (1 - weight) * value)
+    smoothed = smoothed_error_rates(feed(spark, map(report, minutes, errors)), weight)
+    assert_rows(smoothed.select("bucket_start", "smoothed_rate"), zip(map(at, minutes), expected))
+
+
 def test_availability_is_a_ratio_of_sums(run):
     rows = [
         report(0, 1, 4), report(0, None, 12, time_text="junk"), report(0, 0, 0, c_facility=None)
