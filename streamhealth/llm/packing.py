@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from streamhealth.frames import small_frame
 from streamhealth.llm.pack_patterns import Pattern, shortest_pack_first
-from streamhealth.llm.rows import restore, set_aside
+from streamhealth.llm.rows import broadcast_if_small, restore, set_aside
 from streamhealth.llm.tokenizing import ID_BYTES
 from streamhealth.scratch import in_few_files, materialize
 
@@ -46,7 +46,8 @@ def plan_packing(tokens: DataFrame, capacity: int, max_padding: float = 0.01) ->
     if capacity < 1 or max_padding < 0:
         raise ValueError("the capacity must be positive, and the padding can't be negative")
     size = F.call_function("div", F.length("ids"), F.lit(ID_BYTES)).alias("doc_tokens")
-    numbered = tokens.select("doc_id", F.monotonically_increasing_id().alias("row"), size, "ids")
+    row, identity = F.monotonically_increasing_id(), F.xxhash64("doc_id", "ids")
+    numbered = tokens.select("doc_id", identity.alias("identity"), row.alias("row"), size, "ids")
     tokens = materialize(numbered).where(F.col("doc_tokens") > 0)
     rests = (
         tokens.groupBy((F.col("doc_tokens") % capacity).alias("rest"))
@@ -82,7 +83,10 @@ class PackingPlan:
         return sum(pattern.packs for pattern in self.patterns)
 
     def pieces(self) -> DataFrame:
-        """doc_id, ``row`` (which tells equal ids apart), doc_tokens, start, length and ids."""
+        """doc_id, doc_tokens, start, length and ids, and two columns that :meth:`place` needs.
+
+        Documents with equal doc_id and ids share an ``identity``, and ``row`` tells them apart.
+        """
         size, number = F.col("doc_tokens"), F.col("number")
         whole = F.call_function("div", size, F.lit(self.capacity))
         count = whole + F.ceil(size % self.capacity / self.rest_limit)
@@ -94,14 +98,15 @@ class PackingPlan:
         return (
             self.tokens.withColumn("number", F.explode(F.sequence(F.lit(0), count - 1)))
             .withColumns({"start": start, "length": length, "ids": ids})
-            .select("doc_id", "row", "doc_tokens", "start", "length", "ids")
+            .select("doc_id", "identity", "row", "doc_tokens", "start", "length", "ids")
         )
 
     def place(self, pieces: DataFrame) -> DataFrame:
         """Add ``sequence_id`` and ``offset`` to all :meth:`pieces`, both gapless from 0.
 
         The pieces are shuffled once, so first drop ``ids`` if only their places are wanted. Pieces
-        of equal length are ranked by their rows, so the same input files give the same packing.
+        of equal length are ranked by their content, so the same documents give the same packing,
+        in whatever order, files or partitions they come.
         """
         spark, totals, slots = pieces.sparkSession, Counter(), Counter()
         for pattern in self.patterns:
@@ -120,8 +125,10 @@ class PackingPlan:
             ((length, buckets[length], strides[length]) for length in totals),
             "length long, buckets long, stride long",
         )
-        rows = set_aside(pieces, **{name: F.col(name) for name in ("row", "start", "length")})
-        rows = _ranked(rows.join(F.broadcast(lengths), "length"), sum(buckets.values()))
+        working = {name: F.col(name) for name in ("identity", "row", "start", "length")}
+        rows = set_aside(pieces, **working).join(F.broadcast(lengths), "length")
+        crowds = self._crowds(max(min(most_pieces, BUCKET_TOKENS / self.capacity), 1))
+        rows = _ranked(rows.join(crowds, "identity", "left"), sum(buckets.values()))
         rows = rows.withColumn("cell", F.call_function("div", "rank", "stride"))
         rows = rows.join(small_frame(spark, self._slots(strides), _SLOT_SCHEMA), ["length", "cell"])
         turn = F.col("rank") - F.col("first_rank")
@@ -148,6 +155,12 @@ class PackingPlan:
         fits = F.bit_count("n_tokens") == 1
         return sequences.withColumn("ids", F.when(fits, F.col("ids")).otherwise(padded))
 
+    def _crowds(self, most_copies: float) -> DataFrame:
+        """The documents that repeat too often for one bucket, and how many ``parts`` they need."""
+        parts = F.ceil(F.count("*") / most_copies).alias("parts")
+        crowds = self.tokens.groupBy("identity").agg(parts).where(F.col("parts") > 1)
+        return broadcast_if_small(materialize(crowds))
+
     def _slots(self, strides: Mapping[int, int]) -> Iterator[tuple[int, ...]]:
         """For each run of each pattern, the ranks that fill it, once per cell that they touch."""
         taken, sequence = Counter(), 0
@@ -163,10 +176,20 @@ class PackingPlan:
 
 
 def _ranked(rows: DataFrame, bucket_count: int) -> DataFrame:
-    """Number the pieces of each length from 0, without bringing a common length to one task."""
-    rows = rows.withColumn("bucket", F.pmod(F.xxhash64("row", "start"), "buckets"))
-    before = F.sum("count").over(Window.partitionBy("length").orderBy("bucket")) - F.col("count")
-    sizes = rows.groupBy("length", "bucket").count().withColumn("before", before)
-    within = F.row_number().over(Window.partitionBy("length", "bucket").orderBy("row", "start"))
-    rows = rows.join(materialize(in_few_files(sizes, bucket_count)), ["length", "bucket"])
+    """Number the pieces of each length from 0, without bringing a common length to one task.
+
+    The copies of a crowd's piece are spread by their rows, which differ from run to run. Their
+    buckets follow one another, though, so together they always get the same ranks.
+    """
+    piece, in_crowd = F.xxhash64("identity", "start"), F.col("parts").isNotNull()
+    part = F.pmod(F.xxhash64("row"), "parts")
+    buckets = {
+        "crowd": F.when(in_crowd, piece).otherwise(0),
+        "bucket": F.when(in_crowd, part).otherwise(F.pmod(piece, "buckets")),
+    }
+    rows, keys = rows.withColumns(buckets), ["length", *buckets]
+    before = F.sum("count").over(Window.partitionBy("length").orderBy(*buckets)) - F.col("count")
+    sizes = rows.groupBy(*keys).count().withColumn("before", before)
+    within = F.row_number().over(Window.partitionBy(*keys).orderBy("identity", "start", "row"))
+    rows = rows.join(materialize(in_few_files(sizes, bucket_count)), keys)
     return rows.withColumn("rank", F.col("before") + within - 1)

@@ -124,6 +124,21 @@ def test_a_common_length_is_ranked_in_many_buckets(spark, monkeypatch):
     assert sorted(fills) == one_by_one([piece.length for piece in placed.collect()], 64)
 
 
+def test_the_packing_depends_on_no_order_or_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_BUCKET_SHARE", 0.01)
+    rng = random.Random(3)
+    rows = [(at % 150 or None, as_bytes(range(at, at + rng.randint(1, 150)))) for at in range(400)]
+    rows += rows[:50] + [(5, as_bytes(range(139)))] * 300 + [(None, as_bytes([8] * 11))] * 200
+
+    def sequences(partitions):
+        tokens = small_frame(spark, rng.sample(rows, len(rows)), "doc_id long, ids binary")
+        plan = plan_packing(tokens.repartition(partitions), 64)
+        assembled = plan.assemble(plan.place(plan.pieces()), PAD)
+        return {sequence.sequence_id: sequence for sequence in assembled.collect()}
+
+    assert sequences(1) == sequences(7)
+
+
 def test_lengths_that_fit_badly_are_cut_further(spark):
     rows = [(at, as_bytes([at] * 35)) for at in range(200)]
     tokens = small_frame(spark, rows, "doc_id long, ids binary")
