@@ -104,7 +104,8 @@ def _withdraw(spark: SparkSession, arguments: Arguments) -> Report:
     """Remove deliveries from the facts, quarantine and archive that load-deliveries keeps."""
     warehouse, feed = _warehouse(spark, arguments), FEEDS[arguments.feed]
     ids = small_frame(spark, zip(arguments.delivery_ids), "delivery_id long")
-    return {"deliveries_withdrawn": withdrawal.withdraw_deliveries(warehouse, feed, ids)}
+    open_feed = (lambda: _feed_tables(spark, arguments)[0]) if arguments.data_dir else None
+    return {"deliveries_withdrawn": withdrawal.withdraw_deliveries(warehouse, feed, ids, open_feed)}
 
 
 def _compact_history(spark: SparkSession, arguments: Arguments) -> Report:
@@ -254,6 +255,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_load_deliveries, feed, data, warehouse)
     withdraw = command(_withdraw, feed, warehouse)
     withdraw.add_argument("delivery_ids", type=int, nargs="+", metavar="delivery_id")
+    withdraw.add_argument("--data-dir", help="the feed's folder, needed if their facts were merged")
     command(_compact_history, feed, warehouse)
     command(_merge_deliveries, feed, data, warehouse)
     command(_fold_deltas, feed, warehouse)

@@ -8,7 +8,7 @@ loaded since. A repair that is given one therefore raises ``ConcurrentLoad`` if
 Given a function that opens the feed, it starts over.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -26,11 +26,11 @@ Rows = DataFrame | Callable[[], DataFrame]
 def rebuild_facts(warehouse: Warehouse, model: FactModel, rows: Rows) -> int:
     """Put one fact per delivery and group of the rows in the place of the whole fact table."""
 
-    def rebuild(load: Load, loaded: DataFrame) -> int:
-        facts = as_stored(model.facts(loaded, PER_DELIVERY))
+    def rebuild(load: Load, feed: DataFrame) -> int:
+        facts = as_stored(model.facts(_loaded_rows(load, model, feed), PER_DELIVERY))
         return load.replace(FeedTables.of(model.feed).facts, facts)
 
-    return _repair(warehouse, model, rows, rebuild)
+    return _repair(warehouse, rows, rebuild)
 
 
 def backfill(warehouse: Warehouse, model: FactModel, rows: Rows, first: date, last: date) -> int:
@@ -41,21 +41,23 @@ def backfill(warehouse: Warehouse, model: FactModel, rows: Rows, first: date, la
     """
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
+    dates = [first + timedelta(days=n) for n in range((last - first).days + 1)]
+    return _repair(warehouse, rows, lambda load, feed: backfill_dates(load, model, feed, dates))
+
+
+def backfill_dates(load: Load, model: FactModel, rows: DataFrame, dates: Collection[date]) -> int:
+    """A :func:`backfill` of one or more dates, as a step of a larger load."""
     day = timedelta(days=1)
-    dates = [first + n * day for n in range((last - first).days + 1)]
+    first, last = max(min(dates), date.min + day), min(max(dates), date.max - day)
     # A feed's clock may be up to a day away from the UTC date in its time text.
-    is_nearby = dated_between(first - day, last + day)
+    nearby = _loaded_rows(load, model, rows).where(dated_between(first - day, last + day))
     # Catalyst would inline the time's decoding six times into a range filter on the date key.
     in_range = clock.day_of(F.col("bucket")).isin([clock.day_number(one) for one in dates])
+    keyed = model.keyed(nearby).where(model.in_scope() & in_range)
+    facts = model.facts_of(model.judge(model.sum_up(keyed, PER_COMPONENT)), PER_COMPONENT)
+    merged = as_stored(facts).withColumn("delivery_id", F.lit(None).cast("long"))
     date_keys = [int(f"{one:%Y%m%d}") for one in dates]
-
-    def rebuild(load: Load, loaded: DataFrame) -> int:
-        keyed = model.keyed(loaded.where(is_nearby)).where(model.in_scope() & in_range)
-        facts = model.facts_of(model.judge(model.sum_up(keyed, PER_COMPONENT)), PER_COMPONENT)
-        merged = as_stored(facts).withColumn("delivery_id", F.lit(None).cast("long"))
-        return load.replace(FeedTables.of(model.feed).facts, merged, date_keys)
-
-    return _repair(warehouse, model, rows, rebuild)
+    return load.replace(FeedTables.of(model.feed).facts, merged, date_keys)
 
 
 def compact(warehouse: Warehouse, model: FactModel, date_keys: Sequence[int] | None = None) -> int:
@@ -79,18 +81,16 @@ def compact(warehouse: Warehouse, model: FactModel, date_keys: Sequence[int] | N
     return warehouse.apply(merge)
 
 
-def _repair(
-    warehouse: Warehouse, model: FactModel, rows: Rows, write: Callable[[Load, DataFrame], int]
-) -> int:
+def _repair(warehouse: Warehouse, rows: Rows, write: Callable[[Load, DataFrame], int]) -> int:
     if callable(rows):
-        return warehouse.apply(lambda load: write(load, _loaded_rows(load, model, rows())))
+        return warehouse.apply(lambda load: write(load, rows()))
     with warehouse.load() as load:
-        return write(load, _loaded_rows(load, model, rows))
+        return write(load, rows)
 
 
 def _loaded_rows(load: Load, model: FactModel, rows: DataFrame) -> DataFrame:
     tables = FeedTables.of(model.feed)
     for table, how in ((tables.ledger, "left_semi"), (tables.withdrawn, "left_anti")):
         if load.warehouse.exists(table):
-            rows = rows.join(load.published(table), "delivery_id", how)
+            rows = rows.join(load.read(table), "delivery_id", how)
     return rows

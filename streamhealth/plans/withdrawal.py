@@ -3,16 +3,24 @@
 Facts, quarantine and archive change in one load, so readers see all of a withdrawal or none, and
 hourly runs can go on beside it. Only the partitions that hold rows of those deliveries are
 rewritten, and loads from before the first of them aren't read at all.
+
+A backfill or compaction merges the facts of several deliveries, and a share can't be subtracted from
+those: the rest may no longer be a valid fact. Their dates are summed again from the feed instead, in
+the same load.
 """
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.feeds import Feed
-from streamhealth.frames import concurrently
+from streamhealth.frames import concurrently, distinct_values
+from streamhealth.operators.facts import FACT_MODELS, FactModel
 from streamhealth.plans.hourly_load import FeedTables, with_row_counts
+from streamhealth.plans.maintenance import backfill_dates
 from streamhealth.scratch import materialize
 from streamhealth.sinks.warehouse import Load, Warehouse
 
@@ -21,18 +29,27 @@ class MergedFacts(ValueError):
     """A delivery's facts were merged with other deliveries', and can't be told from them."""
 
 
-def withdraw_deliveries(warehouse: Warehouse, feed: Feed, deliveries: DataFrame) -> int:
+def withdraw_deliveries(
+    warehouse: Warehouse,
+    feed: Feed,
+    deliveries: DataFrame,
+    open_feed: Callable[[], DataFrame] | None = None,
+) -> int:
     """Remove all rows of each ``delivery_id`` for good, and return how many were newly withdrawn.
 
     The table of withdrawn deliveries records what was removed of each. No later run or repair loads
     them, even those that weren't loaded yet. Withdrawing one again changes nothing.
 
+    ``open_feed`` gives the feed's rows, and is only called if facts of these deliveries were merged.
+    The dates concerned are then backfilled without them, so the feed must still have all rows of
+    those dates. The record counts only the facts that were a delivery's own.
+
     Raises:
-        MergedFacts: after a backfill or compaction of their dates. Nothing is withdrawn then; first
-            call :func:`~streamhealth.plans.maintenance.rebuild_facts`.
+        MergedFacts: the feed is needed, but isn't given or lacks rows of these deliveries. Nothing
+            is withdrawn then.
     """
     chosen = deliveries.select(F.col("delivery_id").cast("long")).dropna().distinct()
-    return warehouse.apply(partial(_withdraw, tables=FeedTables.of(feed), chosen=chosen))
+    return warehouse.apply(lambda load: _withdraw(load, feed, chosen, open_feed))
 
 
 def delivery_holdings(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -53,7 +70,10 @@ def delivery_holdings(warehouse: Warehouse, feed: Feed) -> DataFrame:
     return counted.select("delivery_id", withdrawn, *stored, "removed_facts").fillna(0)
 
 
-def _withdraw(load: Load, tables: FeedTables, chosen: DataFrame) -> int:
+def _withdraw(
+    load: Load, feed: Feed, chosen: DataFrame, open_feed: Callable[[], DataFrame] | None
+) -> int:
+    tables = FeedTables.of(feed)
     if load.warehouse.exists(tables.withdrawn):
         chosen = chosen.join(load.published(tables.withdrawn), "delivery_id", "left_anti")
     chosen = materialize(chosen.join(load.published(tables.audit), "delivery_id", "left"))
@@ -71,8 +91,32 @@ def _withdraw(load: Load, tables: FeedTables, chosen: DataFrame) -> int:
     held = {name: load.published(table, since) for name, table in holders.items()}
     load.append(tables.withdrawn, with_row_counts(ids, **held))
     recorded = load.written(tables.withdrawn).join(chosen, "delivery_id")
-    if short := recorded.where(F.col("removed_facts") < F.col("facts_written")).first():
-        raise MergedFacts(f"facts of delivery {short.delivery_id} were merged with those of others")
+    merged_dates = held["removed_facts"].where(F.isnull("delivery_id")).select("date_key").distinct()
+    merged = _merged_deliveries(recorded, held["removed_rejects"], merged_dates)
+    if one := merged.first():
+        if not open_feed:
+            raise MergedFacts(f"facts of delivery {one.delivery_id} were merged; give the feed")
+        _sum_again(load, FACT_MODELS[feed.name], open_feed(), materialize(merged), merged_dates)
     removals = [partial(load.remove, table, ids, since) for table in holders.values()]
     concurrently(load.warehouse.spark, removals)
     return count
+
+
+def _merged_deliveries(recorded: DataFrame, rejects: DataFrame, dates: DataFrame) -> DataFrame:
+    """The deliveries that miss facts, or whose rejected counts a backfill may have added in."""
+    countable = rejects.where(F.col("reject_reason").isin("null_count", "null_rate"))
+    absorbed = countable.join(dates, "date_key", "left_semi")
+    is_short = F.col("removed_facts") < F.col("facts_written")
+    return with_row_counts(recorded, absorbed=absorbed).where(is_short | (F.col("absorbed") > 0))
+
+
+def _sum_again(
+    load: Load, model: FactModel, rows: DataFrame, merged: DataFrame, dates: DataFrame
+) -> None:
+    """Backfill those of the dates on which the merged deliveries have rows."""
+    own = rows.join(merged, "delivery_id", "left_semi")
+    if short := with_row_counts(merged, found=own).where("found < rows_read").first():
+        raise MergedFacts(f"the feed no longer has all rows of delivery {short.delivery_id}")
+    if keys := distinct_values(model.rollup(own).join(dates, "date_key", "left_semi"), "date_key"):
+        days = [date(key // 10_000, key // 100 % 100, key % 100) for key in keys]
+        backfill_dates(load, model, rows, days)

@@ -128,15 +128,35 @@ def load_rollback(
     load = partial(hourly_load.load_new_deliveries, warehouse, AVAILABILITY_FACTS, rows)
     early, _ = split_by_arrival(of_feed(listed, AVAILABILITY.name), noticed_at)
     load(early)
-    faulty = early.where(
-        (F.col("component") == component) & (F.col("export_hour") >= timestamp_literal(faulty_from))
-    )
+    faulty = _exported_since(early, component, faulty_from)
     withdraw = partial(withdrawal.withdraw_deliveries, warehouse, AVAILABILITY, faulty)
     concurrently(spark, [withdraw, partial(load, listed), partial(load, listed)])
     load(listed)
     return withdrawal.delivery_holdings(warehouse, AVAILABILITY)
 
 
+def withdrawal_after_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    component: str = VERSIONED_COMPONENT,
+    faulty_from: datetime = datetime(2020, 3, 2, 12),
+    backfilled: tuple[date, date] = (date(2020, 2, 29), date(2020, 3, 2)),
+) -> DataFrame:
+    """The availability facts without a faulty exporter's deliveries, which a backfill had merged."""
+    warehouse, open_feed = Warehouse.scratch(spark), partial(availability_feed, spark, data_dir)
+    listed = of_feed(deliveries(spark, data_dir), AVAILABILITY.name)
+    hourly_load.load_new_deliveries(warehouse, AVAILABILITY_FACTS, open_feed(), listed)
+    maintenance.backfill(warehouse, AVAILABILITY_FACTS, open_feed, *backfilled)
+    faulty = _exported_since(listed, component, faulty_from)
+    withdrawal.withdraw_deliveries(warehouse, AVAILABILITY, faulty, open_feed)
+    return _delivery_facts(warehouse, AVAILABILITY_FACTS)
+
+
+def _exported_since(listed: DataFrame, component: str, moment: datetime) -> DataFrame:
+    is_recent = F.col("export_hour") >= timestamp_literal(moment)
+    return listed.where((F.col("component") == component) & is_recent)
+
+
 def archive_retention(
     spark: SparkSession, data_dir: str, run_date: date = CLEAN_UP_DATE
 ) -> DataFrame:

@@ -3,6 +3,7 @@ import json
 import pytest
 
 from streamhealth.cli import main
+from streamhealth.plans.withdrawal import MergedFacts
 from streamhealth.plans.retention import EXPIRED_FILES
 from streamhealth.queries.catalog import all_queries
 from tests.compare import assert_rows
@@ -59,6 +60,16 @@ def test_withdrawing_and_tidying_up(run, odd_dir):
     assert run("fold-deltas", "success") == {"dates_rewritten": 0}
 
 
+def test_merged_facts_are_withdrawn_with_the_feed(run, odd_dir):
+    run("load-deliveries", "success", odd_dir)
+    run("compact", "success")
+    with pytest.raises(MergedFacts):
+        run("withdraw", "success", *range(500))
+    assert run("withdraw", "success", *range(500), "--data-dir", odd_dir) == {
+        "deliveries_withdrawn": 500
+    }
+
+
 def test_a_load_fails_without_a_good_component(spark, warehouse, tmp_path, capsys):
     path = write(tmp_path / "export.csv", SUCCESS_CSV)
     with pytest.raises(SystemExit) as stopped:

@@ -36,9 +36,9 @@ def load(spark, warehouse, rows):
 
 @pytest.fixture
 def withdraw(spark, warehouse):
-    def withdraw_ids(*numbers):
+    def withdraw_ids(*numbers, open_feed=None):
         ids = small_frame(spark, zip(numbers), "delivery_id long")
-        return withdraw_deliveries(warehouse, AVAILABILITY, ids)
+        return withdraw_deliveries(warehouse, AVAILABILITY, ids, open_feed)
 
     return withdraw_ids
 
@@ -86,3 +86,34 @@ def test_merged_facts_are_rebuilt_first_and_no_repair_brings_any_back(
     assert withdraw(1) == 1
     maintenance.backfill(warehouse, AVAILABILITY_FACTS, rows, date(2020, 3, 1), date(2020, 3, 2))
     assert_rows(warehouse.read(TABLES.facts).select("total_count"), [(1000,), (1000,)])
+
+
+def stored_facts(warehouse):
+    return warehouse.read(TABLES.facts).select("date_key", "delivery_id", "total_count")
+
+
+def test_given_the_feed_only_the_merged_dates_are_summed_again(warehouse, rows, load, withdraw):
+    load(0, 1, 2)
+    maintenance.compact(warehouse, AVAILABILITY_FACTS, [20200302])
+    with pytest.raises(MergedFacts, match="no longer has all rows of delivery 1"):
+        withdraw(1, open_feed=lambda: rows.where("time_text NOT LIKE '2020-03-02%'"))
+    with before_publishing(partial(load, 3)):
+        assert withdraw(1, open_feed=lambda: rows) == 1
+    unmerged = [(20200301, number, 1000) for number in (0, 2, 3)]
+    assert_rows(stored_facts(warehouse), [*unmerged, (20200302, None, 3000)])
+
+
+def test_a_rejected_group_that_a_backfill_added_in_is_withdrawn_too(spark, warehouse, withdraw):
+    reports = [report(), report(24 * 60), report(errors=None, total=7, delivery_id=2)]
+    rows, listed = feed(spark, reports), frame(spark, "deliveries", map(delivery, (1, 2)))
+    hourly_load.load_new_deliveries(warehouse, AVAILABILITY_FACTS, rows, listed)
+    maintenance.backfill(warehouse, AVAILABILITY_FACTS, rows, date(2020, 3, 1), date(2020, 3, 2))
+    assert_rows(stored_facts(warehouse), [(20200301, None, 1007), (20200302, None, 1000)])
+    before = set(warehouse.read(TABLES.facts).inputFiles())
+
+    with pytest.raises(MergedFacts, match="delivery 2"):
+        withdraw(2)
+    assert withdraw(2, open_feed=lambda: rows) == 1
+    assert_rows(stored_facts(warehouse), [(20200301, None, 1000), (20200302, None, 1000)])
+    (untouched,) = before & set(warehouse.read(TABLES.facts).inputFiles())
+    assert "20200302" in untouched
