@@ -4,9 +4,9 @@ Facts, quarantine and archive change in one load, so readers see all of a withdr
 hourly runs can go on beside it. Only the partitions that hold rows of those deliveries are
 rewritten, and loads from before the first of them aren't read at all.
 
-A backfill or compaction merges the facts of several deliveries, and a share can't be subtracted from
-those: the rest may no longer be a valid fact. Their dates are summed again from the feed instead, in
-the same load.
+A backfill or compaction merges the facts of several deliveries, and a share can't be subtracted
+from those: the rest may no longer be a valid fact. Their dates are summed again from the feed
+instead, in the same load.
 """
 
 from collections.abc import Callable
@@ -40,7 +40,7 @@ def withdraw_deliveries(
     The table of withdrawn deliveries records what was removed of each. No later run or repair loads
     them, even those that weren't loaded yet. Withdrawing one again changes nothing.
 
-    ``open_feed`` gives the feed's rows, and is only called if facts of these deliveries were merged.
+    ``open_feed`` gives the feed's rows, and is called only if these deliveries' facts were merged.
     The dates concerned are then backfilled without them, so the feed must still have all rows of
     those dates. The record counts only the facts that were a delivery's own.
 
@@ -91,7 +91,8 @@ def _withdraw(
     held = {name: load.published(table, since) for name, table in holders.items()}
     load.append(tables.withdrawn, with_row_counts(ids, **held))
     recorded = load.written(tables.withdrawn).join(chosen, "delivery_id")
-    merged_dates = held["removed_facts"].where(F.isnull("delivery_id")).select("date_key").distinct()
+    merged_facts = held["removed_facts"].where(F.isnull("delivery_id"))
+    merged_dates = merged_facts.select("date_key").distinct()
     merged = _merged_deliveries(recorded, held["removed_rejects"], merged_dates)
     if one := merged.first():
         if not open_feed:

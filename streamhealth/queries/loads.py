@@ -142,7 +142,7 @@ def withdrawal_after_backfill(
     faulty_from: datetime = datetime(2020, 3, 2, 12),
     backfilled: tuple[date, date] = (date(2020, 2, 29), date(2020, 3, 2)),
 ) -> DataFrame:
-    """The availability facts without a faulty exporter's deliveries, which a backfill had merged."""
+    """The availability facts without a faulty exporter's deliveries, which a backfill merged."""
     warehouse, open_feed = Warehouse.scratch(spark), partial(availability_feed, spark, data_dir)
     listed = of_feed(deliveries(spark, data_dir), AVAILABILITY.name)
     hourly_load.load_new_deliveries(warehouse, AVAILABILITY_FACTS, open_feed(), listed)
