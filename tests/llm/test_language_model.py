@@ -1,6 +1,8 @@
 import math
 import random
 from collections import Counter
+from glob import glob
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +11,7 @@ from streamhealth.llm import language_model, routing
 from streamhealth.llm.bloom_counts import LogScale, build_filter, read_levels
 from streamhealth.llm.language_model import Settings, score_texts, train_model
 from tests.llm.corpus import documents, lowered_words, odd_rows, texts
+from tests.plans import recorded_writes
 
 
 def chained(seed):
@@ -108,3 +111,22 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     assert (read >= levels).all() and (read > levels).mean() < 0.02
     assert (read_levels(bits, absent, levels.max()) > 0).mean() < 0.02
     assert np.abs(np.log(scale.values[levels] / counts)).max() < math.log(1.25) / 2
+
+
+def test_probing_the_shards_leaves_no_shuffle_files_behind(spark, monkeypatch):
+    manager = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder.getPath()) for folder in manager.localDirs()]
+
+    def shuffle_files():
+        files = (Path(name).name for own in folders for name in glob(f"{own}/*/shuffle_*.data"))
+        return {name.split("_")[1] for name in files}
+
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 20_000)
+    docs, before = texts(spark, TRAINING), shuffle_files()
+    model = train_model(docs, Settings(prior_weight=5))
+    with recorded_writes() as writes:
+        scored = score_texts(docs, model, max_broadcast_bytes=0)
+    assert sum("CoGroups" in plan for _, plan in writes) == 3
+    assert sorted(scored.collect()) == sorted(score_texts(docs, model).collect())
+    # Only the three sums of sizes leave theirs.
+    assert len(shuffle_files() - before) <= 3
