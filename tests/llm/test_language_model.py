@@ -130,3 +130,10 @@ def test_probing_the_shards_leaves_no_shuffle_files_behind(spark, monkeypatch):
     assert sorted(scored.collect()) == sorted(score_texts(docs, model).collect())
     # Only the three sums of sizes leave theirs.
     assert len(shuffle_files() - before) <= 3
+
+
+@pytest.mark.parametrize("limit", [1 << 20, 0])
+def test_the_weight_is_fitted_on_every_text_however_long(spark, limit):
+    own = [" ".join(TRAINING[at::2][:100]) + " " * (1 << 20) for at in (0, 1)]
+    model = train_model(texts(spark, own), max_broadcast_bytes=limit)
+    assert model.summary.settings.prior_weight <= 2
