@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamhealth.frames import join_null_safe, sort_prefix, union_all
+from streamhealth.frames import join_null_safe, sort_prefix, spread, union_all
 from streamhealth.scratch import materialize
 
 MEASUREMENT_KEYS = (
@@ -18,11 +18,12 @@ def newest_measurements(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One availability row per measurement, from the delivery that arrived last.
 
     Unlisted deliveries count as earliest. Ties go to the greatest delivery id, total and errors.
-    This is an aggregate rather than a window, so copies are reduced before they are shuffled.
+    This is an aggregate rather than a window, so no task has to hold a measurement's copies.
     """
     newest = F.max(F.struct("arrived_at", "delivery_id", "total_count", "error_count"))
+    rows = feed.join(deliveries.select("delivery_id", "arrived_at"), "delivery_id", "left")
     return (
-        feed.join(deliveries.select("delivery_id", "arrived_at"), "delivery_id", "left")
+        spread(rows, MEASUREMENT_KEYS, feed.count())
         .groupBy(sort_prefix(MEASUREMENT_KEYS), *MEASUREMENT_KEYS)
         .agg(newest.alias("newest"), F.count("*").alias("copies"))
         .select(
