@@ -72,7 +72,7 @@ def load_new_deliveries(
 
     def write(load: Load, new: Claim) -> int:
         roll_up = partial(write_facts, load, model, new.rows_of(rows))
-        archive = partial(load.append, tables.archive, new.rows_of(rows, "name_dates"))
+        archive = partial(_write_archive, load, tables.archive, new, rows)
         written, _ = concurrently(warehouse.spark, [roll_up, archive])
         _write_audit(load, tables, new, run_number)
         return written
@@ -166,6 +166,17 @@ def delivery_inventory(warehouse: Warehouse, feed: Feed, summed: str) -> DataFra
     )
 
 
+def _write_archive(load: Load, archive: Table, new: Claim, rows: DataFrame) -> None:
+    """Copy each slice's deliveries on their own, which spares sorting the raw rows by slice."""
+    # Without deliveries, an empty slice still creates the table.
+    claims = new.split_by("name_dates") or {"undated": new}
+    slices = {
+        dates: own.rows_of(rows).withColumn("name_dates", F.lit(dates))
+        for dates, own in claims.items()
+    }
+    load.append_slices(archive, slices)
+
+
 def _write_audit(load: Load, tables: FeedTables, new: Claim, run_number: int | None) -> None:
     """Count what the load has written, which reads one column of it."""
     if run_number is None:

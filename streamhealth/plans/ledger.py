@@ -6,7 +6,7 @@ and in all of them, or in none.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,16 @@ class Claim:
             return feed
         return feed.join(self.deliveries.select("delivery_id", *columns), "delivery_id")
 
+    def split_by(self, column: str) -> dict[Any, "Claim"]:
+        """A claim for each value that the deliveries have in a column."""
+        ids: dict[Any, list[int]] = {}
+        for number, value in self.deliveries.select("delivery_id", column).collect():
+            ids.setdefault(value, []).append(number)
+        return {
+            value: Claim(self.deliveries.where(F.col(column).eqNullSafe(value)), own)
+            for value, own in ids.items()
+        }
+
 
 def of_feed(deliveries: DataFrame, feed_name: str) -> DataFrame:
     return deliveries.where(F.col("feed") == feed_name)

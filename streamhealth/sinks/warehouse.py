@@ -20,6 +20,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from functools import partial
 from typing import TypeVar
 from urllib.parse import unquote
 
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from streamhealth import scratch
+from streamhealth.frames import concurrently
 from streamhealth.sinks.catalog import (
     NULL_VALUE,
     Catalog,
@@ -298,7 +300,7 @@ class Load:
         """Add rows to a table, matching columns by name. Returns how many were written."""
         folder, types = self.warehouse.prepare(table, rows)
         folder, slicing = f"{folder}/{LOAD_ID}={self.number}", table.partitioning[:-1]
-        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in types))
+        rows = _typed(rows, types)
         if slicing and table.regroup:
             # Unlike a repartition, this lets adaptive execution split a large slice over tasks.
             rows = rows.hint("rebalance", *slicing)
@@ -309,6 +311,26 @@ class Load:
             self._attach(table, slices)
         return count
 
+    def append_slices(self, table: Table, slices: Mapping[Slice, DataFrame]) -> int:
+        """:meth:`append` rows that are already apart: to each slice, those of its own frame.
+
+        Nothing is shuffled or sorted by slice, so a task needs no room for its whole input.
+        """
+
+        def write(value: Slice, rows: DataFrame) -> tuple[str, str, int]:
+            name = partition_name(**{table.sliced_by: value})
+            own = f"{folder}/{LOAD_ID}={self.number}/{name}"
+            (count,) = _write(_typed(rows, types).drop(table.sliced_by), own, [], [F.lit(True)])
+            return partition_values(name)[table.sliced_by], own, count
+
+        for rows in slices.values():
+            folder, types = self.warehouse.prepare(table, rows)
+        writes = [partial(write, *one) for one in slices.items()]
+        written = concurrently(self.warehouse.spark, writes)
+        if filled := {value: own for value, own, count in written if count}:
+            self._attach(table, filled)
+        return sum(count for *_, count in written)
+
     def append_split(
         self, rows: DataFrame, table_name: Column, columns: Mapping[Table, Sequence[str]]
     ) -> Split:
@@ -369,7 +391,14 @@ class Load:
         matching = self.published(table, since, True).join(keys, keys.columns, "left_semi")
         found = matching.select(*table.partitioning).distinct().collect()
         partitions = [partition_name(**row.asDict()) for row in found]
-        self.rewrite(table, partitions, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+        if not table.sliced_by:
+            self.rewrite(table, partitions, lambda rows: rows.join(keys, keys.columns, "left_anti"))
+        elif partitions:
+            rows = self.published(table, with_load_id=True).where(_in_partitions(partitions))
+            kept = rows.drop(LOAD_ID).join(keys, keys.columns, "left_anti")
+            values = {row[table.sliced_by] for row in found}
+            self.append_slices(table, {own: kept.where(table.in_slices([own])) for own in values})
+            self._retire(table, partitions)
 
     def rewrite(
         self, table: Table, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
@@ -421,6 +450,10 @@ class Load:
             self._replaced.setdefault(table.name, set()).update(partitions)
 
 
+def _typed(rows: DataFrame, types: Sequence[tuple[str, str]]) -> DataFrame:
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in types))
+
+
 def _write(
     rows: DataFrame, folder: str, partitioning: Sequence[str], counted: Sequence[Column]
 ) -> list[int]:

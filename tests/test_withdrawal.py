@@ -12,6 +12,7 @@ from streamhealth.plans import hourly_load, maintenance
 from streamhealth.plans.hourly_load import FeedTables
 from streamhealth.plans.withdrawal import MergedFacts, delivery_holdings, withdraw_deliveries
 from tests.compare import assert_rows
+from tests.plans import recorded_writes
 from tests.rows import delivery, feed, frame, report
 from tests.stops import before_publishing, run_through_stops
 
@@ -117,3 +118,17 @@ def test_a_rejected_group_that_a_backfill_added_in_is_withdrawn_too(spark, wareh
     assert_rows(stored_facts(warehouse), [(20200301, None, 1000), (20200302, None, 1000)])
     (untouched,) = before & set(warehouse.read(TABLES.facts).inputFiles())
     assert "20200302" in untouched
+
+
+def test_raw_rows_are_not_sorted_or_shuffled_to_archive_or_remove_them(
+    spark, warehouse, rows, withdraw
+):
+    listed = frame(spark, "deliveries", [delivery(number, number % 2 * 24) for number in range(6)])
+    with recorded_writes() as writes:
+        hourly_load.load_new_deliveries(warehouse, AVAILABILITY_FACTS, rows, listed)
+        withdraw(0)
+    plans = [(path, plan) for path, plan in writes if TABLES.archive.name in path]
+    slices = sorted(path.rpartition("/name_dates=")[2] for path, _ in plans)
+    assert slices == ["20200301", "20200301", "20200302"]
+    assert not any("Sort" in plan or "partitioning(" in plan for _, plan in plans)
+    assert_holds(warehouse, [1, 2, 3, 4, 5], [0])
