@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from streamhealth.frames import distinct_values, join_null_safe
-from streamhealth.scratch import cached
+from streamhealth.frames import tasks_for
+from streamhealth.operators.duplicates import MEASUREMENT_KEYS
 from streamhealth.sinks.warehouse import Load, Table, Warehouse
 from streamhealth.streaming import runner
 
-DISTINCT_ROWS = Table("distinct_rows", sliced_by="hour_slice")
+DISTINCT_ROWS = Table("distinct_rows", sliced_by="hour_slice", regroup=False)
 
 
 def start_dedupe(
@@ -31,11 +31,18 @@ def _append_unseen(load: Load, batch: DataFrame) -> None:
     # The digits of the date and hour as they are written. Any other time text goes to slice 0.
     written = F.regexp_extract("time_text", "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}", 0)
     hour = F.regexp_replace(written, "[^0-9]", "").try_cast("long")
-    rows = batch.distinct().withColumn("hour_slice", F.coalesce(hour, F.lit(0)))
-    if not load.warehouse.exists(DISTINCT_ROWS):
-        load.append(DISTINCT_ROWS, rows)
-        return
-    with cached(rows):
-        hours = F.col("hour_slice").isin(distinct_values(rows, "hour_slice"))
-        seen = load.published(DISTINCT_ROWS).where(hours)
-        load.append(DISTINCT_ROWS, join_null_safe(rows, seen, rows.columns, "left_anti"))
+    rows = batch.withColumn("hour_slice", F.coalesce(hour, F.lit(0)))
+    hours = dict(rows.groupBy("hour_slice").count().collect())
+    both, row_count = rows.withColumn("is_stored", F.lit(False)), sum(hours.values())
+    if load.warehouse.exists(DISTINCT_ROWS):
+        seen = load.published(DISTINCT_ROWS).where(F.col("hour_slice").isin(list(hours)))
+        both = both.unionByName(seen.withColumn("is_stored", F.lit(True)))
+        row_count += seen.count()
+    # One shuffle brings equal rows together, and leaves each task few hours to write files for.
+    order = ["hour_slice", *(key for key in MEASUREMENT_KEYS if key in rows.columns)]
+    groups = (
+        both.repartitionByRange(tasks_for(batch.sparkSession, row_count), *order)
+        .groupBy(*rows.columns)
+        .agg(F.max("is_stored").alias("is_stored"))
+    )
+    load.append(DISTINCT_ROWS, groups.where(~F.col("is_stored")).drop("is_stored"))

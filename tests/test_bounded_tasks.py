@@ -1,12 +1,15 @@
 """Jobs over a whole feed give each task a bounded share, and move the rows no more than needed."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from streamhealth import frames
 from streamhealth.operators.duplicates import newest_measurements
+from streamhealth.sources.tables import stream_table
+from streamhealth.streaming import dedupe
 from tests.compare import assert_rows
-from tests.plans import first_shuffle, plan_of
-from tests.rows import delivery, feed, frame, report
+from tests.plans import first_shuffle, plan_of, recorded_writes
+from tests.rows import arrow_table, delivery, feed, frame, report
 
 
 @pytest.fixture
@@ -31,3 +34,19 @@ def assert_spreads(job, monkeypatch):
 
 def test_measurements_are_spread_before_they_are_grouped(rows, listed, monkeypatch):
     assert_spreads(lambda: newest_measurements(rows, listed), monkeypatch)
+
+
+def test_the_streamed_dedupe_shuffles_each_batch_once(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 10)
+    folder = tmp_path / "availability_feed.parquet"
+    folder.mkdir()
+    for last in (100, 120):
+        reports = [report(number, errors=None) for number in range(last)] * 2
+        pq.write_table(arrow_table("availability_feed", reports), folder / f"{last}.parquet")
+        landing = stream_table(spark, str(tmp_path), "availability_feed")
+        with recorded_writes() as writes:
+            dedupe.start_dedupe(landing, warehouse).awaitTermination()
+        ((_, plan),) = writes
+        tasks, before = first_shuffle(plan)
+        assert plan.count("Exchange") == 1 and tasks > 20 and "Aggregate" not in before
+        assert dedupe.distinct_rows(warehouse).count() == last
