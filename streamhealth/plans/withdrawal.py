@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from streamhealth.feeds import Feed
 from streamhealth.frames import concurrently, distinct_values
+from streamhealth.functions import clock
 from streamhealth.operators.facts import FACT_MODELS, FactModel
 from streamhealth.plans.hourly_load import FeedTables, with_row_counts
 from streamhealth.plans.maintenance import backfill_dates
@@ -118,6 +119,9 @@ def _sum_again(
     own = rows.join(merged, "delivery_id", "left_semi")
     if short := with_row_counts(merged, found=own).where("found < rows_read").first():
         raise MergedFacts(f"the feed no longer has all rows of delivery {short.delivery_id}")
-    if keys := distinct_values(model.rollup(own).join(dates, "date_key", "left_semi"), "date_key"):
+    buckets = model.keyed(own).where(model.in_scope()).select("bucket").distinct()
+    date_key = clock.time_keys(F.col("bucket") * clock.BUCKET_MINUTES)["date_key"]
+    own_dates = buckets.select(date_key.alias("date_key"))
+    if keys := distinct_values(own_dates.join(dates, "date_key", "left_semi"), "date_key"):
         days = [date(key // 10_000, key // 100 % 100, key % 100) for key in keys]
         backfill_dates(load, model, rows, days)

@@ -7,7 +7,7 @@ import pytest
 
 from streamhealth.feeds import AVAILABILITY
 from streamhealth.frames import small_frame
-from streamhealth.operators.facts import AVAILABILITY_FACTS
+from streamhealth.operators.facts import AVAILABILITY_FACTS, FactModel
 from streamhealth.plans import hourly_load, maintenance
 from streamhealth.plans.hourly_load import FeedTables
 from streamhealth.plans.withdrawal import MergedFacts, delivery_holdings, withdraw_deliveries
@@ -132,3 +132,13 @@ def test_raw_rows_are_not_sorted_or_shuffled_to_archive_or_remove_them(
     assert slices == ["20200301", "20200301", "20200302"]
     assert not any("Sort" in plan or "partitioning(" in plan for _, plan in plans)
     assert_holds(warehouse, [1, 2, 3, 4, 5], [0])
+
+
+def test_the_dates_to_sum_again_are_found_without_a_rollup(
+    warehouse, rows, load, withdraw, monkeypatch
+):
+    load(0, 1, 2)
+    maintenance.compact(warehouse, AVAILABILITY_FACTS, [20200302])
+    monkeypatch.setattr(FactModel, "rollup", lambda *_: pytest.fail("only the dates are needed"))
+    assert withdraw(1, open_feed=lambda: rows) == 1
+    assert_rows(stored_facts(warehouse).where("date_key = 20200302"), [(20200302, None, 2000)])
