@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamhealth.frames import spread
 from streamhealth.functions.health import is_degraded
 from streamhealth.operators.reports import usable_reports
 
@@ -25,7 +26,7 @@ def thin_reports(feed: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:
     weight = F.when(is_degraded(), 1).otherwise(one_in)
     start = F.pmod(F.xxhash64(*SAMPLE_COLUMNS, F.lit(seed)), F.col("sample_weight"))
     kept = (
-        usable_reports(feed)
+        spread(usable_reports(feed).select(*SAMPLE_COLUMNS), SAMPLE_COLUMNS, feed.count())
         .groupBy(*SAMPLE_COLUMNS)
         .count()
         .withColumn("sample_weight", weight)

@@ -5,6 +5,7 @@ import pytest
 
 from streamhealth import frames
 from streamhealth.operators.duplicates import newest_measurements
+from streamhealth.operators.sampling import thin_reports
 from streamhealth.sources.tables import stream_table
 from streamhealth.streaming import dedupe
 from tests.compare import assert_rows
@@ -50,3 +51,7 @@ def test_the_streamed_dedupe_shuffles_each_batch_once(spark, warehouse, tmp_path
         tasks, before = first_shuffle(plan)
         assert plan.count("Exchange") == 1 and tasks > 20 and "Aggregate" not in before
         assert dedupe.distinct_rows(warehouse).count() == last
+
+
+def test_reports_are_spread_before_their_copies_are_counted(rows, monkeypatch):
+    assert_spreads(lambda: thin_reports(rows), monkeypatch)
