@@ -11,10 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamhealth.feeds import AVAILABILITY, SUCCESS, Feed
-from streamhealth.frames import named, sums, union_all
+from streamhealth.frames import named, spread, sums, union_all
 from streamhealth.functions import clock
 from streamhealth.functions.health import availability
 from streamhealth.functions.text import is_stream_title, title_id
+from streamhealth.operators.duplicates import MEASUREMENT_KEYS
 from streamhealth.operators.facts import AVAILABILITY_FACTS, PER_DELIVERY
 
 # Exporters give their rates to a few decimals; a larger difference means a stale or misscaled one.
@@ -143,7 +144,8 @@ def defect_profile(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
         "delivery_id", F.col("export_hour").cast("date").alias("export_date")
     )
     return (
-        feed.groupBy(*feed.columns)
+        spread(feed, ["delivery_id", *MEASUREMENT_KEYS], feed.count())
+        .groupBy(*feed.columns)
         .count()
         .groupBy(*PER_DELIVERY)
         .agg(*named(counters))

@@ -5,6 +5,7 @@ import pytest
 
 from streamhealth import frames
 from streamhealth.operators.duplicates import newest_measurements
+from streamhealth.operators.quality import defect_profile
 from streamhealth.operators.sampling import thin_reports
 from streamhealth.sources.tables import stream_table
 from streamhealth.streaming import dedupe
@@ -55,3 +56,7 @@ def test_the_streamed_dedupe_shuffles_each_batch_once(spark, warehouse, tmp_path
 
 def test_reports_are_spread_before_their_copies_are_counted(rows, monkeypatch):
     assert_spreads(lambda: thin_reports(rows), monkeypatch)
+
+
+def test_rows_are_spread_before_their_defects_are_counted(rows, listed, monkeypatch):
+    assert_spreads(lambda: defect_profile(rows, listed), monkeypatch)
