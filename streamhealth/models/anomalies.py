@@ -8,11 +8,11 @@ its component, and moves to its own normal as its history grows.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from streamhealth.frames import join_null_safe, sums
+from streamhealth.frames import join_null_safe, spread, sums, tasks_for
 from streamhealth.functions import clock
 from streamhealth.functions.health import error_rate
 from streamhealth.operators.reports import COUNTS, bucket_start, usable_reports
-from streamhealth.scratch import materialize
+from streamhealth.scratch import materialize, materialize_counted
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 MAD_TO_SIGMA = 1.4826
@@ -25,6 +25,8 @@ MATURE_HOUR_BUCKETS = 9
 
 _POOL = ("kind", "component")
 _SERIES = (*_POOL, "name")
+# The task that scores a bucket holds it in so many sorts at once.
+_SORTS = 3
 
 
 def score_buckets(feed: DataFrame) -> DataFrame:
@@ -33,12 +35,12 @@ def score_buckets(feed: DataFrame) -> DataFrame:
     Traffic is the geometric mean of the requests per report, which neither repeated rows nor one
     wild counter move much, against the same hour of the other days. Errors are compared with those
     the series' usual rate would give, on the square-root scale where counting noise is constant.
-    Windows hold at most 96 rows per day.
+    Windows hold at most 96 rows per day, and their tasks grow in number with the feed.
     """
     series = Window.partitionBy(*_SERIES)
     same_hour = Window.partitionBy(*_SERIES, "hour")
-    buckets = materialize(
-        _series_buckets(feed)
+    buckets, count = materialize_counted(
+        spread(_series_buckets(feed), _SERIES, feed.count())
         .withColumn("hour", F.pmod(clock.hour_of(F.col("bucket")), 24))
         .withColumn("swing", F.col("log_traffic") - F.median("log_traffic").over(series))
     )
@@ -46,7 +48,8 @@ def score_buckets(feed: DataFrame) -> DataFrame:
     days = buckets.groupBy(*_POOL, "hour").agg(
         F.percentile_approx("swing", 0.5).alias("hour_effect")
     )
-    buckets = join_null_safe(buckets, join_null_safe(days, pools, _POOL), [*_POOL, "hour"])
+    pooled = materialize(join_null_safe(days, pools, _POOL))
+    buckets = join_null_safe(buckets, pooled, [*_POOL, "hour"])
 
     level = F.median(F.col("log_traffic") - F.col("hour_effect")).over(series)
     trust = _maturity(same_hour, MATURE_HOUR_BUCKETS)
@@ -63,7 +66,7 @@ def score_buckets(feed: DataFrame) -> DataFrame:
         "error_score": _robust_score("error_gap", series, MIN_ERROR_SPREAD),
     }
     return (
-        buckets.repartition(*_SERIES)
+        buckets.repartition(tasks_for(feed.sparkSession, _SORTS * count), *_SERIES)
         .withColumn("usual_traffic", usual_traffic)
         .withColumn("usual_error_rate", usual_rate)
         .withColumns(gaps)
@@ -113,8 +116,8 @@ def _stabilised(count: Column) -> Column:
 
 
 def _robust_score(gap: str, series: WindowSpec, min_spread: float) -> Column:
-    spread = F.greatest(MAD_TO_SIGMA * F.median(F.abs(gap)).over(series), F.lit(min_spread))
-    return F.col(gap) / _shrunk(spread, F.lit(min_spread), series)
+    sigma = F.greatest(MAD_TO_SIGMA * F.median(F.abs(gap)).over(series), F.lit(min_spread))
+    return F.col(gap) / _shrunk(sigma, F.lit(min_spread), series)
 
 
 def _maturity(history: WindowSpec, mature_buckets: int) -> Column:

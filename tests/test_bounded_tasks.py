@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from streamhealth import frames
+from streamhealth.models.anomalies import score_buckets
 from streamhealth.operators.duplicates import newest_measurements
 from streamhealth.operators.quality import defect_profile
 from streamhealth.operators.sampling import thin_reports
@@ -60,3 +61,11 @@ def test_reports_are_spread_before_their_copies_are_counted(rows, monkeypatch):
 
 def test_rows_are_spread_before_their_defects_are_counted(rows, listed, monkeypatch):
     assert_spreads(lambda: defect_profile(rows, listed), monkeypatch)
+
+
+def test_more_buckets_are_scored_by_more_tasks(rows, monkeypatch):
+    expected = [tuple(row) for row in score_buckets(rows).collect()]
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 20)
+    scored = score_buckets(rows)
+    assert first_shuffle(plan_of(scored))[0] > 20
+    assert_rows(scored, expected)
