@@ -5,6 +5,7 @@ import math
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -44,7 +45,7 @@ def test_divergence_verdicts(run, own_texts, table):
 
 def test_secret_spans(run, own_texts):
     for row in run(queries.secret_spans):
-        spans = shaped(own_texts[row.doc_id])
+        spans = shaped(own_texts[row.doc_id], whole_matches=True)
         listed = [":".join(map(str, span)) for span in spans]
         kinds = Counter(kind for kind, *_ in spans)
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
@@ -52,6 +53,25 @@ def test_secret_spans(run, own_texts):
         assert set(listed) <= set(row.spans.split(","))
 
 
+def test_secret_spans_are_whole_matches_with_long_enough_values(spark, tmp_path):
+    # These credentials are made up for the test.
+    expected = {
+        '😀 Api_Key": "abcdef"': "assign:2:19",
+        "password = abcde; token:abcdef": "assign:18:30",
+        "token=" + "a" * 24: "assign:0:30,hex:6:30",
+        "secret=AKIA" + "A" * 16: "assign:0:27,access:7:27",
+        "password = abcde": "",
+        None: "",
+    }
+    docs = pa.table({"doc_id": range(len(expected)), "text": list(expected)})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    for row, listed in zip(rows, expected.values(), strict=True):
+        assert row.spans == listed
+        assert row[1:4] == tuple(map(listed.count, ("assign", "access", "hex")))
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_source_mix(run, own_texts):
     rows = run(queries.source_mix)
     assert all(row["size"] == len(words(own_texts[row.doc_id])) for row in rows)

@@ -23,9 +23,9 @@ PATTERNS = [
 ]
 
 
-def shaped(text):
+def shaped(text, whole_matches=False):
     spans = [
-        (match.start(1), rank, kind, match.end(1))
+        (match.start(0 if whole_matches else 1), rank, kind, match.end(1))
         for rank, (kind, pattern, length) in enumerate(PATTERNS)
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= length
