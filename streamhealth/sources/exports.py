@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamhealth.feeds import Feed, Field, Kind
-from streamhealth.frames import small_frame
+from streamhealth.frames import as_lookup, small_frame
 from streamhealth.functions.csv_text import is_blank, position_of, split_fields
 from streamhealth.functions.text import decimal_number, whole_number
 from streamhealth.sources.files import TextFiles
@@ -46,7 +46,8 @@ def no_export_rows(spark: SparkSession, feed: Feed) -> DataFrame:
 def read_lines(manifest: DataFrame, *columns: str) -> DataFrame:
     """The verbatim ``line_text`` of every line after a header, with the manifest's ``columns``."""
     paths = sorted(set(chain(*checked_paths(manifest).values())))
-    lines = TextFiles(manifest.sparkSession, paths).lines().join(manifest, "file")
+    files = TextFiles(manifest.sparkSession, paths)
+    lines = files.lines().join(as_lookup(manifest, files.count()), "file")
     # A split doesn't know its lines' numbers. So all that equal the header go, and the later of
     # them come back from the manifest's count.
     body = lines.where(F.col("line_text") != F.col("header_line")).select(*columns, "line_text")

@@ -40,6 +40,14 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+@pytest.fixture
+def no_automatic_broadcasts(spark: SparkSession) -> Iterator[None]:
+    """Plan each join as Spark does when both of its sides are over the broadcast threshold."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture
 def lose_executors_after_each_write(spark, monkeypatch) -> None:
     """Forget every shuffle output and cached block, as Spark does for an executor that is gone."""

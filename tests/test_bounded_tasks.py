@@ -4,13 +4,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from streamhealth import frames
+from streamhealth.feeds import SUCCESS
 from streamhealth.models.anomalies import score_buckets
 from streamhealth.operators.duplicates import newest_measurements
 from streamhealth.operators.quality import defect_profile
 from streamhealth.operators.sampling import thin_reports
+from streamhealth.sources.exports import read_lines
+from streamhealth.sources.manifest import open_export
 from streamhealth.sources.tables import stream_table
 from streamhealth.streaming import dedupe
 from tests.compare import assert_rows
+from tests.exports import SUCCESS_CSV, write
 from tests.plans import first_shuffle, plan_of, recorded_writes
 from tests.rows import arrow_table, delivery, feed, frame, report
 
@@ -69,3 +73,16 @@ def test_more_buckets_are_scored_by_more_tasks(rows, monkeypatch):
     scored = score_buckets(rows)
     assert first_shuffle(plan_of(scored))[0] > 20
     assert_rows(scored, expected)
+
+
+@pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
+def test_lines_meet_their_headers_without_being_sorted(
+    spark, tmp_path, monkeypatch, no_automatic_broadcasts, limit, join
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", limit, raising=False)
+    for name in ("a.csv", "b.csv"):
+        write(tmp_path / name, SUCCESS_CSV)
+    lines = read_lines(open_export(spark, SUCCESS, "edge", str(tmp_path)))
+    plan = plan_of(lines)
+    assert join in plan and "BuildRight" in plan and "Sort" not in plan
+    assert_rows(lines, zip(SUCCESS_CSV.splitlines()[1:] * 2))
