@@ -128,7 +128,7 @@ def test_probing_the_shards_leaves_no_shuffle_files_behind(spark, monkeypatch):
         scored = score_texts(docs, model, max_broadcast_bytes=0)
     assert sum("CoGroups" in plan for _, plan in writes) == 3
     assert sorted(scored.collect()) == sorted(score_texts(docs, model).collect())
-    # Only the three sums of sizes leave theirs.
+    # Only two sums of sizes leave theirs, and the input of the lazy scoring just above.
     assert len(shuffle_files() - before) <= 3
 
 
