load_rollback: let hourly runs and withdrawals take turns

Symptom: Hourly runs and a withdrawal started together each did all their work, and all but one threw it away and started over.
Evidence: On 5.3 M feed rows, load_rollback rolled up and archived the new deliveries twice and ran the withdrawal twice, reading 69,306,503 rows.
Fix: Runs and withdrawals that share a Warehouse object wait for each other. Between separate processes the load log decides, as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1294 -> 933 s, shuffle 5.29 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 1.60 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5578 -> 3706 s, shuffle 31.93 -> 18.76 GB, spill 0.00 -> 0.00 GB, read 18.49 -> 11.11 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1324 -> 976 s, shuffle 6.03 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 1.67 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -77,7 +77,8 @@ def load_new_deliveries(
         _write_audit(load, tables, new, run_number)
         return written
 
-    return sum(take_in(warehouse, tables.ledger, offer, write, tables.history[1:]))
+    with warehouse.turn():
+        return sum(take_in(warehouse, tables.ledger, offer, write, tables.history[1:]))
 
 
 def write_facts(load: Load, model: FactModel, rows: DataFrame) -> int:

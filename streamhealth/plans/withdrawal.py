@@ -50,7 +50,8 @@ def withdraw_deliveries(
             is withdrawn then.
     """
     chosen = deliveries.select(F.col("delivery_id").cast("long")).dropna().distinct()
-    return warehouse.apply(lambda load: _withdraw(load, feed, chosen, open_feed))
+    with warehouse.turn():
+        return warehouse.apply(lambda load: _withdraw(load, feed, chosen, open_feed))
 
 
 def delivery_holdings(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -16,6 +16,7 @@ owner. Only a scratch warehouse, which one run makes for itself, has managed tab
 """
 
 import re
+import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
@@ -99,6 +100,7 @@ class Warehouse:
         self.log = LoadLog(self.catalog)
         self._is_scratch = False
         self._prepared: dict[str, tuple[str, list[tuple[str, str]]]] = {}
+        self._turn = threading.Lock()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -135,6 +137,24 @@ class Warehouse:
         """The table's published rows; see :meth:`Snapshot.read`."""
         return self.snapshot().read(table)
 
+    @contextmanager
+    def turn(self) -> Iterator[None]:
+        """Wait until no other job has its turn on this object, as one of the two would start over.
+
+        This only spares work. The log still decides between these jobs and any others.
+        """
+        # A job's own threads inherit this property, so nothing that it starts waits for it.
+        context, held = self.spark.sparkContext, f"streamhealth.turn.{self.database}"
+        if context.getLocalProperty(held):
+            yield
+            return
+        with self._turn:
+            context.setLocalProperty(held, "true")
+            try:
+                yield
+            finally:
+                context.setLocalProperty(held, None)
+
     def apply(self, write: Callable[["Load"], T]) -> T:
         """Run ``write`` as one load, and from the start again whenever another load overtakes it.
 

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from streamhealth.feeds import AVAILABILITY
-from streamhealth.frames import small_frame
+from streamhealth.frames import concurrently, small_frame
 from streamhealth.operators.facts import AVAILABILITY_FACTS, FactModel
 from streamhealth.plans import hourly_load, maintenance
 from streamhealth.plans.hourly_load import FeedTables
@@ -75,6 +75,19 @@ def test_runs_and_withdrawals_may_overtake_each_other(warehouse, load, withdraw)
     assert_holds(warehouse, [3, 4], [0, 1, 2], never_loaded=[5])
 
 
+def test_runs_and_withdrawals_started_together_write_nothing_twice(
+    spark, warehouse, load, withdraw
+):
+    load(0, 1)
+    run = partial(load, 0, 1, 2, 3, None)
+    with recorded_writes() as writes:
+        withdrawn, *facts = concurrently(spark, [partial(withdraw, 1, 1, None), run, run])
+    assert (withdrawn, sorted(facts)) == (1, [0, 4])
+    for table in (TABLES.ledger, TABLES.withdrawn):
+        assert sum(table.name in path for path, _ in writes) == 1
+    assert_holds(warehouse, [0, 2, 3], [1])
+
+
 def test_merged_facts_are_rebuilt_first_and_no_repair_brings_any_back(
     warehouse, rows, load, withdraw
 ):
