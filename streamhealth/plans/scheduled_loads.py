overlapping_component_loads: do each job's work once

Symptom: Two runs of one job both scanned the feed, rolled it up and wrote it, although only one could publish.
Evidence: On the 0.01 GB input, overlapping_component_loads read 5,871,824 rows in 131 stages. On 0.05 GB it was stopped above 1500 MB in Spark's driver, so that size has no earlier figure.
Fix: Runs of one job that share a JobStore object take turns, and a run searches for more deliveries only after a full load. Different jobs still overlap, and the catalog still decides between processes.
Effect: at 1 GB of input CPU 1045 -> 689 s, shuffle 3.44 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 1.76 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4960 -> 2397 s, shuffle 20.76 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 20.65 -> 10.45 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1241 -> 695 s, shuffle 4.11 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 1.84 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -38,23 +39,24 @@ def run_together(
 def run_job(store: JobStore, job: Job, rows: DataFrame, deliveries: DataFrame) -> int:
     """Load the job's deliveries that the audit lacks, each once, and return how many.
 
-    A delivery's rows count as the job's component's, whichever they name. A run that another one
-    overtakes starts over with what that one left.
+    A delivery's rows count as the job's component's, whichever they name. Runs of one job that
+    share the ``store`` object take turns. A run that any other overtakes starts over with what that
+    one left.
     """
     model, groups = FACT_MODELS[job.feed.name], _judged(job, rows)
     outcomes = {"fact": model.facts_of(groups, _BY), "reject": model.rejects_of(groups, _BY)}
     store.prepare(job, {outcome: table.schema for outcome, table in outcomes.items()})
     own = of_feed(deliveries, job.feed.name).where(F.col("component") == job.component)
     listed, loaded = own.select("delivery_id").dropna().distinct(), 0
-    while True:
-        run = store.begin(job)
-        try:
-            taken = _load_next(store, run, rows, listed)
-        except ConcurrentLoad:
-            continue
-        if not taken:
-            return loaded
-        loaded += taken
+    with store.turn(job):
+        taken = DELIVERIES_PER_LOAD
+        while taken == DELIVERIES_PER_LOAD:
+            with suppress(ConcurrentLoad):
+                taken = _load_next(store, store.begin(job), rows, listed)
+                loaded += taken
+        if loaded:
+            store.settle(job)
+    return loaded
 
 
 def loaded_deliveries(store: JobStore, jobs: Sequence[Job]) -> DataFrame:

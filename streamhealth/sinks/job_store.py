@@ -13,8 +13,10 @@ partition, so readers need only the last generation, and a run costs the same af
 loads. The generation before that stays for readers that are under way; older ones are retired.
 """
 
+import threading
 import uuid
 from collections.abc import Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -66,6 +68,7 @@ class JobStore:
         self.database = database
         self.location = location.rstrip("/")
         self._catalog = Catalog(spark, database, location)
+        self._turns: dict[Job, AbstractContextManager] = {}
         self._create(_AUDIT, StructType.fromDDL(AUDIT_SCHEMA))
         # Read by generations, an audit that was written without them would forget deliveries.
         if "loaded_by" not in self._catalog.read(_AUDIT).columns:
@@ -76,6 +79,13 @@ class JobStore:
         """A new, empty store in the shared folder."""
         return cls(spark, f"streamhealth_{uuid.uuid4().hex}", scratch.new_folder(spark, "store"))
 
+    def turn(self, job: Job) -> AbstractContextManager:
+        """A lock for the job's runs on this object, as only one of two that overlap can publish.
+
+        This only spares work. The catalog still decides between these runs and any others.
+        """
+        return self._turns.setdefault(job, threading.RLock())
+
     def prepare(self, job: Job, schemas: Mapping[str, StructType]) -> None:
         """Create the job's missing tables, given the schema for each outcome."""
         for outcome, table in job.tables.items():
@@ -109,13 +119,13 @@ class JobStore:
 
     def read(self, job: Job, outcome: str) -> DataFrame:
         """The job's published rows of an outcome, ``fact`` or ``reject``."""
-        published = F.col("load_number") <= self._settle(job)
+        published = F.col("load_number") <= self.settle(job)
         return self._catalog.read(job.tables[outcome]).where(_is_of(job) & published)
 
     def begin(self, job: Job) -> "Run":
         """Start a run from the job's last published load."""
         folder = f"{self.location}/runs/{job.feed.name}/{job.component}/{uuid.uuid4().hex}"
-        return Run(job, self._settle(job) + 1, folder)
+        return Run(job, self.settle(job) + 1, folder)
 
     def publish(self, run: "Run") -> None:
         """Make a run's files part of the tables.
@@ -132,7 +142,7 @@ class JobStore:
                 return
         raise ConcurrentLoad(f"load {run.number} of {run.job.component} was overtaken")
 
-    def _settle(self, job: Job) -> int:
+    def settle(self, job: Job) -> int:
         """Finish publishing the job's last load, and return its number, or 0."""
         while loads := self._loads(job):
             last = max(loads)

@@ -1,14 +1,17 @@
+import threading
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from streamhealth.feeds import AVAILABILITY
+from streamhealth.plans import scheduled_loads
 from streamhealth.plans.scheduled_loads import loaded_deliveries, run_job, run_together
 from streamhealth.sinks import job_store
 from streamhealth.sinks.catalog import Catalog
 from streamhealth.sinks.job_store import Job, JobStore
 from tests.compare import assert_rows
+from tests.plans import recorded_writes
 from tests.rows import delivery, feed, frame, report
 from tests.stops import Stop, is_stopped
 
@@ -40,6 +43,37 @@ def test_jobs_started_together_load_each_delivery_once(store, rows, listed):
     assert_rows(store.read(EDGE, "reject").select("reject_reason"), [("bad_time",)])
 
 
+def test_runs_of_one_job_roll_its_deliveries_up_once(spark, store, rows):
+    listed = frame(spark, "deliveries", map(delivery, (1, 1, 2, None)))
+    with recorded_writes() as writes:
+        loaded = run_together(store, [EDGE] * 3, {"availability": rows}, listed)
+    assert sorted(loaded) == [0, 0, 2]
+    assert sum(path.endswith("/groups") for path, _ in writes) == 1
+    assert_rows(loaded_deliveries(store, [EDGE]), EDGE_FIGURES)
+
+
+def test_different_jobs_do_not_wait_for_each_other(store, rows, listed):
+    publish, both_written = store.publish, threading.Barrier(2)
+
+    def together(run):
+        both_written.wait(timeout=300)
+        publish(run)
+
+    with patch.object(store, "publish", together):
+        assert run_together(store, [EDGE, PILLAR], {"availability": rows}, listed) == [2, 1]
+
+
+@pytest.mark.parametrize(("per_load", "searches"), [(3, 1), (2, 2), (1, 3)])
+def test_a_run_looks_for_more_deliveries_only_after_a_full_load(
+    store, rows, listed, monkeypatch, per_load, searches
+):
+    monkeypatch.setattr(scheduled_loads, "DELIVERIES_PER_LOAD", per_load)
+    with patch.object(store, "audit_before", wraps=store.audit_before) as search:
+        assert run_job(store, EDGE, rows, listed) == 2
+    assert search.call_count == searches
+    assert_rows(loaded_deliveries(store, [EDGE]), EDGE_FIGURES)
+
+
 def test_an_overtaken_run_shows_nothing_and_loads_what_is_left(spark, store, rows, listed):
     publish = store.publish
 
