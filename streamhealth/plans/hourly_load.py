@@ -84,13 +84,17 @@ def load_new_deliveries(
 def write_facts(load: Load, model: FactModel, rows: DataFrame) -> int:
     """Append one fact per delivery and group, and quarantine the groups that fail, in one pass."""
     tables = FeedTables.of(model.feed)
-    groups = as_stored(model.judge(model.rollup(rows, PER_DELIVERY)))
+    sums = model.rollup(rows, PER_DELIVERY)
+    fact_date = F.when(F.isnull("reject_reason"), F.col("date_key")).alias("fact_date")
+    table = F.when(F.isnull("fact_date"), tables.rejects.name).otherwise(tables.facts.name)
+    # Only the sums are shuffled and sorted for the write. What follows from them is added after.
+    routed = model.judge(sums).select(fact_date, *sums.columns).hint("rebalance", "fact_date")
+    groups = as_stored(model.judge(routed.sortWithinPartitions(table, "fact_date")))
     columns = {
         tables.facts: model.facts_of(groups, PER_DELIVERY, "merged_facts").columns,
         tables.rejects: model.rejects_of(groups, PER_DELIVERY).columns,
     }
-    table = F.when(F.isnull("reject_reason"), tables.facts.name).otherwise(tables.rejects.name)
-    return load.append_split(groups, table, columns).counts[tables.facts]
+    return load.append_split(groups, table, columns, regrouped_by="fact_date").counts[tables.facts]
 
 
 def as_stored(facts: DataFrame) -> DataFrame:

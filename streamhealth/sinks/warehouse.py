@@ -352,12 +352,18 @@ class Load:
         return sum(count for *_, count in written)
 
     def append_split(
-        self, rows: DataFrame, table_name: Column, columns: Mapping[Table, Sequence[str]]
+        self,
+        rows: DataFrame,
+        table_name: Column,
+        columns: Mapping[Table, Sequence[str]],
+        regrouped_by: str | None = None,
     ) -> Split:
         """Add each row to the table that it names, unless that is ``NO_TABLE``, in one pass.
 
         One job writes a folder per table and slice, and each table then sees its own ``columns``
         of the files in its folders. So however many tables there are, the rows are computed once.
+        Rows that come ``regrouped_by`` a column aren't shuffled again. That column must hold each
+        row's slice, or null if its table has none.
         """
         slice_value = F.lit(None)
         for table, own in columns.items():
@@ -369,9 +375,10 @@ class Load:
                 slice_value = F.when(is_own, value.cast("string")).otherwise(slice_value)
         routing = ["into_table", "into_slice"]
         needed = dict.fromkeys(column for own in columns.values() for column in own)
-        rows = rows.select(*needed, table_name.alias("into_table"))
-        rows = rows.withColumn("into_slice", slice_value.cast("string"))
-        if all(table.regroup for table in columns):
+        into_slice = F.col(regrouped_by) if regrouped_by else slice_value.cast("string")
+        rows = rows.withColumn("into_table", table_name).withColumn("into_slice", into_slice)
+        rows = rows.select(*needed, *routing)
+        if not regrouped_by and all(table.regroup for table in columns):
             rows = rows.hint("rebalance", *routing)
 
         folder = f"{self.warehouse.log.folder}/split/{LOAD_ID}={self.number}/{uuid.uuid4().hex}"

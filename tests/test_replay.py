@@ -1,7 +1,13 @@
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
+
 from streamhealth.feeds import AVAILABILITY
+from streamhealth.operators.facts import AVAILABILITY_FACTS, PER_DELIVERY
 from streamhealth.plans import replay
 from streamhealth.plans.hourly_load import FeedTables
 from tests.compare import assert_rows
+from tests.plans import plan_of
 from tests.rows import feed, report, title
 from tests.stops import run_through_stops
 
@@ -37,3 +43,36 @@ def test_repaired_rows_become_facts_once_and_the_others_stay(spark, warehouse):
             (9, title(), "null_rate"),
         ],
     )
+
+
+def test_only_the_sums_are_shuffled_and_sorted_to_store_facts(spark, warehouse):
+    write = DataFrameWriter.parquet
+    with patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        replay.store_with_quarantine(warehouse, feed(spark, [report(), report(24 * 60)]))
+    (groups,) = (call.args[0]._df for call in writes.call_args_list if "/split/" in call.args[1])
+    after, before = plan_of(groups).split("- Sort ")
+    assert "REBALANCE" in before and "Exchange" not in after
+    for column in ("stream_id", "availability", "merged_facts", "reject_reason", "into_table"):
+        assert f" AS {column}#" in after
+    # The writer would sort rows in any other order once more.
+    order = groups._jdf.queryExecution().sparkPlan().outputOrdering().mkString("\n")
+    assert [key.partition("#")[0] for key in order.splitlines()] == ["into_table", "into_slice"]
+
+
+def test_odd_rows_are_stored_in_the_right_table_and_date(spark, warehouse):
+    # Made-up rows with deliberately missing and broken values, each of them twice.
+    odd = [
+        *({}, {"minutes": 24 * 60}, {"time_text": "0001-01-01 00:00:00Z"}),
+        *({"delivery_id": None}, {"component": None}, {"host": None}, {"host": ""}),
+        *({"time_text": None}, {"title": None}, {"title": "x" * 25}),
+        *({"errors": None, "host": "silent"}, {"total": 0, "host": "idle"}),
+    ]
+    rows, tables = feed(spark, [report(**own) for own in odd] * 2), FeedTables.of(AVAILABILITY)
+    assert replay.store_with_quarantine(warehouse, feed(spark, [])) == 0
+    assert replay.store_with_quarantine(warehouse, rows) == 4
+    for table, expected, pieces in (
+        (tables.facts, AVAILABILITY_FACTS.facts(rows, PER_DELIVERY), 3),
+        (tables.rejects, AVAILABILITY_FACTS.rejects(rows, PER_DELIVERY), 1),
+    ):
+        assert_rows(warehouse.read(table).select(*expected.columns), expected.collect())
+        assert warehouse.pieces(table) == pieces
