load_rollback: search the tables once per withdrawal

Symptom: A withdrawal scanned facts, quarantine and archive to count the deliveries' rows, and then again to find their partitions.
Evidence: On 5.3 M feed rows, each of those two passes of load_rollback read 3,660,212 rows, and neither gave the scans a filter on the ids.
Fix: One count per delivery and partition gives both the record and the partitions to rewrite. The range of the withdrawn ids reaches the scans, which skip the files outside it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1294 -> 933 s, shuffle 5.29 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 1.60 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5578 -> 3706 s, shuffle 31.93 -> 18.76 GB, spill 0.00 -> 0.00 GB, read 18.49 -> 11.11 GB, longest task 39 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1324 -> 976 s, shuffle 6.03 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 1.67 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -17,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamhealth.feeds import Feed
-from streamhealth.frames import concurrently, distinct_values
+from streamhealth.frames import concurrently, distinct_values, union_all
 from streamhealth.functions import clock
 from streamhealth.operators.facts import FACT_MODELS, FactModel
 from streamhealth.plans.hourly_load import FeedTables, with_row_counts
 from streamhealth.plans.maintenance import backfill_dates
 from streamhealth.scratch import materialize
-from streamhealth.sinks.warehouse import Load, Warehouse
+from streamhealth.sinks.catalog import partition_of_row
+from streamhealth.sinks.warehouse import Load, Table, Warehouse
 
 
 class MergedFacts(ValueError):
@@ -79,7 +80,9 @@ def _withdraw(
     if load.warehouse.exists(tables.withdrawn):
         chosen = chosen.join(load.published(tables.withdrawn), "delivery_id", "left_anti")
     chosen = materialize(chosen.join(load.published(tables.audit), "delivery_id", "left"))
-    count, first_load = chosen.agg(F.count("*"), F.min("loaded_by")).first()
+    count, first_load, lowest, highest = chosen.agg(
+        F.count("*"), F.min("loaded_by"), F.min("delivery_id"), F.max("delivery_id")
+    ).first()
     if not count:
         return 0
 
@@ -90,21 +93,38 @@ def _withdraw(
         "removed_rejects": tables.rejects,
         "removed_archived_rows": tables.archive,
     }
-    held = {name: load.published(table, since) for name, table in holders.items()}
-    load.append(tables.withdrawn, with_row_counts(ids, **held))
+    # One search gives both the record and the partitions to rewrite. The range reaches the scans.
+    held = union_all(_partition_counts(load, table, since, name) for name, table in holders.items())
+    nearby = held.where(F.col("delivery_id").between(lowest, highest))
+    found = materialize(nearby.join(ids, "delivery_id", "left_semi"))
+    totals = (F.sum(F.when(F.col("of") == name, F.col("count"))).alias(name) for name in holders)
+    removed = found.groupBy("delivery_id").agg(*totals)
+    load.append(tables.withdrawn, ids.join(removed, "delivery_id", "left").fillna(0))
     recorded = load.written(tables.withdrawn).join(chosen, "delivery_id")
-    merged_facts = held["removed_facts"].where(F.isnull("delivery_id"))
+    merged_facts = load.published(tables.facts, since).where(F.isnull("delivery_id"))
     merged_dates = merged_facts.select("date_key").distinct()
-    merged = _merged_deliveries(recorded, held["removed_rejects"], merged_dates)
+    merged = _merged_deliveries(recorded, load.published(tables.rejects, since), merged_dates)
     if one := merged.first():
         if not open_feed:
             raise MergedFacts(f"facts of delivery {one.delivery_id} were merged; give the feed")
         _sum_again(load, FACT_MODELS[feed.name], open_feed(), materialize(merged), merged_dates)
-    removals = [partial(load.remove, table, ids, since) for table in holders.values()]
+    partitions = dict(found.groupBy("of").agg(F.collect_set("partition")).collect())
+    removals = [
+        partial(load.remove, table, ids, found=partitions.get(name, []))
+        for name, table in holders.items()
+    ]
     concurrently(load.warehouse.spark, removals)
     return count
 
 
+def _partition_counts(load: Load, table: Table, since: int, name: str) -> DataFrame:
+    """The ``count`` of each delivery's rows in each ``partition``, with the name in ``of``."""
+    rows = load.published(table, since, with_load_id=True)
+    counted = rows.groupBy("delivery_id", *table.partitioning).count()
+    partition = partition_of_row(table.partitioning).alias("partition")
+    return counted.select("delivery_id", F.lit(name).alias("of"), partition, "count")
+
+
 def _merged_deliveries(recorded: DataFrame, rejects: DataFrame, dates: DataFrame) -> DataFrame:
     """The deliveries that miss facts, or whose rejected counts a backfill may have added in."""
     countable = rejects.where(F.col("reject_reason").isin("null_count", "null_rate"))

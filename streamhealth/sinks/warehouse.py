@@ -409,21 +409,26 @@ class Load:
             listed = self.warehouse.catalog.partitions(table.name, within)
             self._retire(table, [one for one in listed if self._is_earlier(one)])
 
-    def remove(self, table: Table, keys: DataFrame, since: int = 0) -> None:
+    def remove(
+        self, table: Table, keys: DataFrame, since: int = 0, found: Collection[str] | None = None
+    ) -> None:
         """Remove the published rows that match a row of ``keys`` in all of its columns.
 
         Only the partitions that hold such rows are rewritten. Those of loads before ``since``
-        aren't even searched.
+        aren't even searched, and none is if the caller has already ``found`` them.
         """
-        matching = self.published(table, since, True).join(keys, keys.columns, "left_semi")
-        found = matching.select(*table.partitioning).distinct().collect()
-        partitions = [partition_name(**row.asDict()) for row in found]
+        if found is None:
+            matching = self.published(table, since, True).join(keys, keys.columns, "left_semi")
+            holding = matching.select(*table.partitioning).distinct().collect()
+            found = [partition_name(**row.asDict()) for row in holding]
+        partitions = set(found) - self._replaced.get(table.name, set())
         if not table.sliced_by:
             self.rewrite(table, partitions, lambda rows: rows.join(keys, keys.columns, "left_anti"))
         elif partitions:
             rows = self.published(table, with_load_id=True).where(_in_partitions(partitions))
             kept = rows.drop(LOAD_ID).join(keys, keys.columns, "left_anti")
-            values = {row[table.sliced_by] for row in found}
+            names = {partition_values(partition)[table.sliced_by] for partition in partitions}
+            values = [None if name == NULL_VALUE else name for name in names]
             self.append_slices(table, {own: kept.where(table.in_slices([own])) for own in values})
             self._retire(table, partitions)
 

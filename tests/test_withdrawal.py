@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -12,7 +13,7 @@ from streamhealth.plans import hourly_load, maintenance
 from streamhealth.plans.hourly_load import FeedTables
 from streamhealth.plans.withdrawal import MergedFacts, delivery_holdings, withdraw_deliveries
 from tests.compare import assert_rows
-from tests.plans import recorded_writes
+from tests.plans import plan_of, recorded_writes
 from tests.rows import delivery, feed, frame, report
 from tests.stops import before_publishing, run_through_stops
 
@@ -147,6 +148,27 @@ def test_raw_rows_are_not_sorted_or_shuffled_to_archive_or_remove_them(
     assert_holds(warehouse, [1, 2, 3, 4, 5], [0])
 
 
+def test_the_archive_is_searched_once_and_only_near_the_withdrawn_ids(
+    warehouse, rows, load, withdraw
+):
+    load(0, 1, 2, 3, 4)
+    collecting = patch.object(type(rows), "collect", autospec=True, side_effect=type(rows).collect)
+    with recorded_writes() as writes, collecting as collects:
+        assert withdraw(1, 3) == 2
+    plans = [plan for path, plan in writes if TABLES.archive.name not in path]
+    plans += [plan_of(call.args[0]) for call in collects.call_args_list]
+    (search,) = (plan for plan in plans if f".{TABLES.archive.name}[" in plan)
+    assert "GreaterThanOrEqual(delivery_id,1), LessThanOrEqual(delivery_id,3)" in search
+    assert_holds(warehouse, [0, 2, 4], [1, 3])
+
+
+def test_a_delivery_listed_twice_or_without_rows_keeps_its_own_counts(warehouse, load, withdraw):
+    load(0, 1, 1, 9, None)
+    withdraw(1, 9, None)
+    assert_rows(warehouse.read(TABLES.withdrawn), [(1, 2, 1, 4), (1, 2, 1, 4), (9, 0, 0, 0)])
+    assert_rows(warehouse.read(TABLES.archive).select("delivery_id"), [(0,)] * 4)
+
+
 def test_the_dates_to_sum_again_are_found_without_a_rollup(
     warehouse, rows, load, withdraw, monkeypatch
 ):
